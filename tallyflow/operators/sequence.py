@@ -8,6 +8,11 @@ processed on its own, and a small per-block summary (one row per block, or per k
 carries what earlier blocks contribute -- a row count, a running maximum, the last row -- back to
 the rows of later blocks.
 
+Range bounds come from a sample, so two evaluations of the same range repartition can cut the
+order at different places. The block-tagged rows are therefore written once with ``checkpoint()``
+to the session's checkpoint folder; every later step reads the same blocks, and a lost executor
+re-reads them instead of re-cutting them.
+
 Orders passed here must be total (end with unique columns) so results do not depend on how ties
 fall into blocks.
 """
@@ -41,7 +46,7 @@ def range_blocks(df: DataFrame, order: Sequence[Column | str],
     block ``b + 1``.
     """
     ranged = df.repartitionByRange(_num_blocks(df, num_blocks), *_names(order))
-    return ranged.withColumn(BLOCK, F.spark_partition_id())
+    return ranged.withColumn(BLOCK, F.spark_partition_id()).checkpoint(eager=True)
 
 
 def global_row_number(df: DataFrame, order: Sequence[Column | str], name: str = "row_number",
@@ -56,7 +61,8 @@ def global_row_number(df: DataFrame, order: Sequence[Column | str], name: str =
     order_cols = _names(order)
     ranged = (df.repartitionByRange(_num_blocks(df, num_blocks), *order_cols)
               .sortWithinPartitions(*order_cols)
-              .withColumn("_id", F.monotonically_increasing_id()))
+              .withColumn("_id", F.monotonically_increasing_id())
+              .checkpoint(eager=True))
     local = (ranged
              .withColumn(BLOCK, F.shiftright("_id", 33))
              .withColumn("_local", F.col("_id").bitwiseAND(F.lit((1 << 33) - 1)) + 1)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -42,9 +41,14 @@ def shared_dir(spark: SparkSession) -> str:
     ``SparkContext.setCheckpointDir``). Jobs never fall back to a machine-local folder: a job that
     needs one fails with a clear message when the setting is missing.
     """
-    configured = spark.conf.get(CHECKPOINT_DIR_KEY, None)
-    if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
+    configured = spark.sparkContext.getCheckpointDir()
+    if configured:
+        # The context adds a per-application folder; jobs keep their folders beside it.
+        configured = configured.rstrip("/").rsplit("/", 1)[0]
+    else:
+        configured = spark.conf.get(CHECKPOINT_DIR_KEY, None)
+        if configured:
+            spark.sparkContext.setCheckpointDir(configured)
     if not configured:
         raise RuntimeError(
             f"{CHECKPOINT_DIR_KEY} is not set; point it at a folder every executor can reach")
@@ -60,6 +64,3 @@ def default_parallelism(spark: SparkSession) -> int:
     """Number of task slots, used to size range blocks and partition counts."""
     return max(int(spark.sparkContext.defaultParallelism), 1)
 
-
-def env_flag(name: str) -> bool:
-    return os.environ.get(name, "").lower() in ("1", "true", "yes")

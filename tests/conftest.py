@@ -16,8 +16,11 @@ def spark():
                .config("spark.sql.session.timeZone", "UTC")
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="tallyflow-test-"))
+    if not session.sparkContext.getCheckpointDir():
+        folder = session.conf.get("spark.checkpoint.dir", None) or tempfile.mkdtemp(
+            prefix="tallyflow-test-")
+        session.conf.set("spark.checkpoint.dir", folder)
+        session.sparkContext.setCheckpointDir(folder)
     yield session
 
 
