@@ -39,13 +39,16 @@ class SnapshotTable:
     batch rewrites only its own folder.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, prepare: Callable[[DataFrame], DataFrame] | None = None):
         self.path = path.rstrip("/")
+        self.prepare = prepare
 
     def batch_path(self, batch_id: int) -> str:
         return f"{self.path}/batch={batch_id:012d}"
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
+        if self.prepare is not None:
+            batch = self.prepare(batch)
         batch.write.mode("overwrite").parquet(self.batch_path(batch_id))
         spark = batch.sparkSession
         (spark.createDataFrame([(int(batch_id),)], "batch_id bigint")
@@ -68,9 +71,15 @@ class SnapshotTable:
 
 
 def sink_snapshot_table(stream: DataFrame, path: str, checkpoint: str,
-                        mode: str = "complete", trigger: str | None = None) -> StreamingQuery:
-    """Keep ``path`` equal to the latest complete result of an aggregating stream."""
-    table = SnapshotTable(path)
+                        mode: str = "complete", trigger: str | None = None,
+                        prepare: Callable[[DataFrame], DataFrame] | None = None
+                        ) -> StreamingQuery:
+    """Keep ``path`` equal to the latest complete result of an aggregating stream.
+
+    ``prepare`` may finish each complete result before it is written (for example, add keys that
+    must always appear).
+    """
+    table = SnapshotTable(path, prepare)
     writer = (stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
               .foreachBatch(table.write))
     return _trigger(writer, trigger).start()
