@@ -67,7 +67,16 @@ def stream_text_lines(spark: SparkSession, source_format: str = "text",
     return df.select(F.col("value").cast("string").alias("value"))
 
 
-TOPIC_COLUMNS = ["key", "value", "topic", "partition", "offset", "timestamp", "timestampType"]
+TOPIC_SCHEMA = T.StructType([
+    T.StructField("key", T.BinaryType()),
+    T.StructField("value", T.BinaryType()),
+    T.StructField("topic", T.StringType()),
+    T.StructField("partition", T.IntegerType()),
+    T.StructField("offset", T.LongType()),
+    T.StructField("timestamp", T.TimestampType()),
+    T.StructField("timestampType", T.IntegerType()),
+])
+TOPIC_COLUMNS = TOPIC_SCHEMA.fieldNames()
 
 
 def topic_options(bootstrap_servers: str, **client: str) -> dict[str, str]:
@@ -100,7 +109,13 @@ def stream_topic_records(spark: SparkSession, topic: str, options: Mapping[str,
         return reader.load().select(*TOPIC_COLUMNS)
     if path is None:
         raise ValueError("a topic stand-in needs a path")
-    reader = spark.readStream.format(source_format)
+    schema = spark.read.format(source_format).load(path).schema
+    reader = spark.readStream.format(source_format).schema(schema)
     for key, value in (options or {}).items():
         reader = reader.option(key, value)
-    return reader.load(path).where(F.col("topic") == topic).select(*TOPIC_COLUMNS)
+    df = reader.load(path).where(F.col("topic") == topic)
+    # A stand-in folder may hold only key, value and topic; the other columns are then null.
+    for field in TOPIC_SCHEMA.fields:
+        if field.name not in df.columns:
+            df = df.withColumn(field.name, F.lit(None).cast(field.dataType))
+    return df.select(*TOPIC_COLUMNS)
