@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from tallyflow.operators import frequency as freq
 from tallyflow.operators import sketches
 from tallyflow.session import run_dir
+from tallyflow.sources.streams import stream_table
 from tallyflow.sources.tables import read_table
+from tallyflow.streaming.sinks import SnapshotTable, run_to_end, sink_append, sink_snapshot_table
 
 FACTOR = 2
 
@@ -73,6 +75,29 @@ def doubled_value_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return freq.rank_by_count(freq.count_by_value(freq.scaled_values(lines, FACTOR)))
 
 
+def frequency_stream_job(lines: DataFrame, out_dir: str, factor: int = FACTOR,
+                         trigger: str | None = None) -> DataFrame:
+    """The frequency job on a stream of lines: running counts plus a quarantine of bad lines.
+
+    ``<out>/counts`` always holds the latest complete counts; ``<out>/rejects`` receives each
+    invalid line once. Both queries checkpoint under ``<out>/_checkpoints``, so a restart counts
+    no line twice. Returns the counts table.
+    """
+    rejects = sink_append(freq.invalid_lines(lines), f"{out_dir}/rejects",
+                          f"{out_dir}/_checkpoints/rejects", trigger=trigger)
+    counts = freq.count_by_value(freq.scaled_values(lines, factor))
+    table = sink_snapshot_table(counts, f"{out_dir}/counts", f"{out_dir}/_checkpoints/counts",
+                                trigger=trigger)
+    run_to_end(rejects, table)
+    return SnapshotTable(f"{out_dir}/counts").read(lines.sparkSession, schema=counts.schema)
+
+
+def doubled_value_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The frequency job over lines arriving as a stream, with a complete running count."""
+    lines = stream_table(spark, data_dir, "number_lines").select("line_no", "value")
+    return frequency_stream_job(lines, run_dir(spark, "doubled_value_counts_stream"))
+
+
 def distinct_doubled_values_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated number of distinct doubled values (HyperLogLog++, about 1% standard error)."""
     values = freq.scaled_values(_lines(spark, data_dir), FACTOR)
@@ -128,3 +153,4 @@ SELECT n, count(*) AS cnt FROM doubled GROUP BY n ORDER BY cnt DESC, n LIMIT 1""
 DOUBLED_VALUE_RANKING_SQL = TOKENS_CTE + """
 SELECT row_number() OVER (ORDER BY cnt DESC, n) AS rank, n, cnt
 FROM (SELECT n, count(*) AS cnt FROM doubled GROUP BY n) ORDER BY rank"""
+DOUBLED_VALUE_COUNTS_STREAM_SQL = DOUBLED_VALUE_COUNTS_SQL

@@ -133,6 +133,9 @@ class JsonLinesWriter:
     """
 
     def __init__(self, out_dir: str):
+        if "://" not in out_dir:
+            path = out_dir[len("file:"):] if out_dir.startswith("file:") else out_dir
+            out_dir = "file://" + path
         self.out_dir = out_dir
 
     def open(self, partition_id, epoch_id):
@@ -162,8 +165,7 @@ def window_counts_foreach_writer(spark: SparkSession, data_dir: str) -> DataFram
     out = run_dir(spark, "window_counts_foreach_writer")
     stream = stream_table(spark, data_dir, TABLE).select("seq", "value")
     counts = W.sliding_window_count(W.timed_words(stream))
-    target = out if "://" in out else "file://" + out
-    q = sink_foreach_writer(counts, JsonLinesWriter(f"{target}/delivered"), f"{out}/_checkpoint")
+    q = sink_foreach_writer(counts, JsonLinesWriter(f"{out}/delivered"), f"{out}/_checkpoint")
     run_to_end(q)
     delivered = (spark.read.schema("window_start timestamp_ntz, window_end timestamp_ntz, "
                                    "word string, cnt bigint, batch_id bigint")
@@ -226,3 +228,4 @@ WORD_TOTALS_SQL = WORDS_CTE + "SELECT word, count(*) AS cnt FROM valid GROUP BY
 DUPLICATE_WORD_LINES_SQL = """
 SELECT value, count(*) AS copies, min(seq) AS first_seq, max(seq) AS last_seq
 FROM word_lines GROUP BY value HAVING count(*) >= 2"""
+WINDOW_COUNTS_FOREACH_WRITER_SQL = SLIDING_WINDOW_WORD_COUNTS_SQL
