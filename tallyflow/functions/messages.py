@@ -38,16 +38,21 @@ def _absent_or(field: Column, ok: Column) -> Column:
     return field.isNull() | F.is_variant_null(field) | ok
 
 
-def decode_message(value: Column | str) -> Column:
+def parse_message_json(value: Column | str) -> Column:
+    """The value as text parsed to a VARIANT (null when it is no JSON at all)."""
+    return F.try_parse_json(_col(value).cast("string"))
+
+
+def decode_message(value: Column | str, parsed: Column | str | None = None) -> Column:
     """``struct<ok, threadName, number, createTime>`` decoded from a binary or string value.
 
     ``ok`` is false for malformed JSON, a non-object, or a field of the wrong JSON type (a
     number that is not an integer within 32 bits, a non-string name or time). A null value and
     the text ``null`` are accepted and give null fields. Missing fields are null; unknown fields
-    are ignored.
+    are ignored. ``parsed`` may name a column already holding ``parse_message_json(value)``.
     """
     text = _col(value).cast("string")
-    parsed = F.try_parse_json(text)
+    parsed = parse_message_json(value) if parsed is None else _col(parsed)
     is_object = F.schema_of_variant(parsed).startswith("OBJECT")
     name, number, created = (_field(parsed, f) for f in ("threadName", "number", "createTime"))
     number_value = F.try_variant_get(parsed, "$.number", "int")

@@ -17,6 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyflow.functions.once import with_computed
 from tallyflow.functions.text import parse_int32, split_dropping_trailing
 
 # Keys that every totals table starts with, at zero.
@@ -36,29 +37,28 @@ def _entries(counters: Column) -> Column:
         parse_int32(p["parts"][1]).alias("value")))
 
 
-def counter_fields(counters: Column | str) -> Column:
-    """``struct<rejected, bad_entry, entries: array<struct<key, value>>>`` of one string.
+def counter_parse(df: DataFrame, col: str = "counters") -> DataFrame:
+    """Add ``_counter``: ``struct<rejected, bad_entry, entries: array<struct<key, value>>>``.
 
     ``rejected`` is true when a counting entry's value is no 32-bit integer, and ``bad_entry`` is
     the first such entry as written. ``entries`` keeps the last entry of every key, in order.
     Null and empty strings have no entries.
+
+    The parsed entries are materialized as a column first, so the per-entry checks below read
+    them instead of splitting the string again for every entry.
     """
-    c = F.col(counters) if isinstance(counters, str) else counters
-    entries = _entries(c)
+    parsed = with_computed(df, _entries=_entries(F.col(col)))
+    parsed = parsed.withColumn("_keys", F.reverse(F.transform("_entries", lambda x: x["key"])))
+    entries, keys = F.col("_entries"), F.col("_keys")
     bad = F.filter(entries, lambda x: x["value"].isNull())
-    last = F.filter(entries, lambda x, i: ~F.exists(
-        F.slice(entries, i + 2, F.greatest(F.size(entries), F.lit(1))),
-        lambda y: y["key"] == x["key"]))
+    # Keep entry i when the last occurrence of its key (first in the reversed key list) is i.
+    last = F.filter(entries, lambda x, i: F.array_position(keys, x["key"]) == F.size(keys) - i)
     kv = F.transform(last, lambda x: F.struct(x["key"].alias("key"), x["value"].alias("value")))
-    return F.struct(
+    return with_computed(parsed, _counter=F.struct(
         F.coalesce(F.size(bad) > 0, F.lit(False)).alias("rejected"),
         F.get(bad, 0)["entry"].alias("bad_entry"),
-        F.coalesce(kv, F.array().cast("array<struct<key:string,value:bigint>>")).alias("entries"))
-
-
-def counter_parse(df: DataFrame, col: str = "counters") -> DataFrame:
-    """Add ``_counter`` (see ``counter_fields``) to every row."""
-    return df.withColumn("_counter", counter_fields(col))
+        F.coalesce(kv, F.array().cast("array<struct<key:string,value:bigint>>")).alias("entries"),
+    )).drop("_entries", "_keys")
 
 
 def accepted(df: DataFrame, col: str = "counters") -> DataFrame:
@@ -71,17 +71,22 @@ def rejected(df: DataFrame, id_col: str = "counter_id", col: str = "counters") -
             .select(id_col, col, F.col("_counter.bad_entry").alias("bad_entry")))
 
 
+def _accepted_entries() -> Column:
+    """The surviving entries of an accepted string; none for a rejected one."""
+    return F.explode(F.when(~F.col("_counter.rejected"), F.col("_counter.entries"))).alias("e")
+
+
 def counter_entries(df: DataFrame, id_col: str = "counter_id", col: str = "counters") -> DataFrame:
     """One row per accepted string and surviving key: ``id_col, key, value`` (bigint)."""
-    return (accepted(df, col)
-            .select(id_col, F.explode("_counter.entries").alias("e"))
+    return (counter_parse(df, col)
+            .select(id_col, _accepted_entries())
             .select(id_col, F.col("e.key").alias("key"), F.col("e.value").cast("bigint").alias("value")))
 
 
 def counter_totals(df: DataFrame, col: str = "counters",
                    seed_keys: Sequence[str] = SEED_KEYS) -> DataFrame:
     """Per-key totals over accepted strings, seed keys always present: ``key, total``."""
-    values = (accepted(df, col).select(F.explode("_counter.entries").alias("e"))
+    values = (counter_parse(df, col).select(_accepted_entries())
               .select(F.col("e.key").alias("key"), F.col("e.value").cast("bigint").alias("value")))
     return sum_by_key(values, seed_keys)
 

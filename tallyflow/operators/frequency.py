@@ -11,14 +11,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyflow.functions.once import with_computed
 from tallyflow.functions.text import parse_int32, split_dropping_trailing
 
 
 def tokenize(lines: DataFrame, value_col: str = "value", sep: str = ",") -> DataFrame:
     """Add ``tokens`` (the line split with trailing empty tokens dropped) and ``ints``."""
-    return (lines
-            .withColumn("tokens", split_dropping_trailing(value_col, sep))
-            .withColumn("ints", F.transform("tokens", parse_int32)))
+    tokens = with_computed(lines, tokens=split_dropping_trailing(value_col, sep))
+    return with_computed(tokens, ints=F.transform("tokens", parse_int32))
 
 
 def _line_is_valid() -> Column:

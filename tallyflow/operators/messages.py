@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyflow.functions.messages import decode_message, encode_message
+from tallyflow.functions.messages import decode_message, encode_message, parse_message_json
+from tallyflow.functions.once import with_computed
 from tallyflow.functions.text import parse_timestamp_text
 from tallyflow.functions.timecols import micros_since_epoch
 from tallyflow.operators.sequence import number_within_key, previous_in_key
@@ -26,7 +27,8 @@ def of_topic(records: DataFrame, topic: str = MESSAGE_TOPIC) -> DataFrame:
 
 
 def with_decoded(records: DataFrame) -> DataFrame:
-    return records.withColumn("_msg", decode_message("value"))
+    parsed = with_computed(records, _json=parse_message_json("value"))
+    return with_computed(parsed, _msg=decode_message("value", "_json")).drop("_json")
 
 
 def json_decode_messages(records: DataFrame, keep: tuple[str, ...] = ("partition", "offset")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyflow.functions.csvline import csv_fields
+from tallyflow.functions.once import with_computed
 from tallyflow.functions.text import parse_timestamp_text
 from tallyflow.operators.messages import latest_per_key
 
@@ -34,9 +35,7 @@ DANMAKU = r"^([0-9]+)弹幕$"
 
 def record_lines(lines: DataFrame) -> DataFrame:
     """Record lines (every line after line 1) with ``_fields`` and ``_ok`` (ten fields)."""
-    fields = csv_fields("line")
-    return (lines.where(F.col("line_no") > 1)
-            .withColumn("_fields", fields)
+    return (with_computed(lines.where(F.col("line_no") > 1), _fields=csv_fields("line"))
             .withColumn("_ok", F.coalesce(F.size("_fields") == len(VIDEO_COLUMNS), F.lit(False))))
 
 

@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyflow.functions.once import with_computed
 from tallyflow.functions.text import parse_timestamp_text
 from tallyflow.functions.timecols import instant_to_wall_clock, wall_clock_to_instant
 from tallyflow.operators.sequence import prefix_max_before
@@ -32,7 +33,7 @@ def timed_word_fields(value: Column | str) -> Column:
 
 def parse_timed_words(lines: DataFrame, value_col: str = "value") -> DataFrame:
     """Add ``ts`` and ``word`` to every line (null for lines that do not parse)."""
-    return (lines.withColumn("_parsed", timed_word_fields(value_col))
+    return (with_computed(lines, _parsed=timed_word_fields(value_col))
             .withColumn("ts", F.col("_parsed.ts"))
             .withColumn("word", F.col("_parsed.word"))
             .drop("_parsed"))
@@ -47,7 +48,7 @@ def timed_words(lines: DataFrame, key_col: str = "seq", value_col: str = "value"
 
 def rejected_lines(lines: DataFrame, key_col: str = "seq", value_col: str = "value") -> DataFrame:
     """Lines that do not parse, unchanged: ``key_col, value_col``."""
-    return (lines.where(timed_word_fields(value_col)["ts"].isNull())
+    return (parse_timed_words(lines, value_col).where(F.col("ts").isNull())
             .select(key_col, value_col))
 
 

@@ -10,13 +10,25 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = True) -> DataFrame:
     """Read one parquet table ``<data_dir>/<name>.parquet``.
 
     Callers select the columns they need right away, so the scan's ``ReadSchema`` stays narrow and
-    their filters reach the parquet reader.
+    their filters reach the parquet reader. With ``spread``, an input that comes in fewer splits
+    than there are task slots (a small file with one row group) is spread round-robin over all
+    slots, so per-row parsing uses every core; large inputs already have enough splits and are
+    left alone.
     """
-    return spark.read.parquet(table_path(data_dir, name))
+    df = spark.read.parquet(table_path(data_dir, name))
+    return spread_partitions(df) if spread else df
+
+
+def spread_partitions(df: DataFrame, minimum: int | None = None) -> DataFrame:
+    """Round-robin ``df`` over ``minimum`` partitions (default: the task slots) if it has fewer."""
+    slots = minimum or max(int(df.sparkSession.sparkContext.defaultParallelism), 1)
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
 
 
 def scan_text_lines(spark: SparkSession, path: str) -> DataFrame:
