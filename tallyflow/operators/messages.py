@@ -101,21 +101,22 @@ def latency_summary(messages: DataFrame, percents: tuple[int, ...] = (50, 95)) -
               .select("threadName", "partition", "offset",
                       (micros_since_epoch("timestamp") - micros_since_epoch(created))
                       .alias("delay_us")))
-    stats = delays.groupBy("threadName").agg(F.count(F.lit(1)).alias("messages"),
-                                             F.max("delay_us").alias("max_us"))
     ranked = number_within_key(delays, "threadName", ["delay_us", "partition", "offset"],
                                name="rank", start=1)
-    targets = stats.select("threadName", *[_nearest_rank("messages", p).alias(f"k{p}")
-                                           for p in percents])
+    # The numbered rows are materialized, so the per-producer counts come from them too.
+    stats = ranked.groupBy("threadName").agg(F.count(F.lit(1)).alias("messages"),
+                                             F.max("delay_us").alias("max_us"))
+    targets = stats.select("threadName", "messages", "max_us",
+                           *[_nearest_rank("messages", p).alias(f"k{p}") for p in percents])
     picked = (ranked.join(targets, "threadName")
-              .groupBy("threadName")
+              .where(F.col("rank").isin(*[F.col(f"k{p}") for p in percents]))
+              .groupBy("threadName", "messages", "max_us")
               .agg(*[F.max(F.when(F.col("rank") == F.col(f"k{p}"), F.col("delay_us")))
                      .alias(f"p{p}_us") for p in percents]))
     ms = 1000.0
-    return (stats.join(picked, "threadName")
-            .select("threadName", "messages",
-                    *[(F.col(f"p{p}_us") / ms).alias(f"p{p}_ms") for p in percents],
-                    (F.col("max_us") / ms).alias("max_ms")))
+    return picked.select("threadName", "messages",
+                         *[(F.col(f"p{p}_us") / ms).alias(f"p{p}_ms") for p in percents],
+                         (F.col("max_us") / ms).alias("max_ms"))
 
 
 def latest_per_key(records: DataFrame, key: str, order: list[str], name: str = "_latest"
