@@ -17,6 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyflow.functions.errors import check_on_error, fail_on
 from tallyflow.functions.once import with_computed
 from tallyflow.functions.text import parse_int32, split_dropping_trailing
 
@@ -76,17 +77,32 @@ def _accepted_entries() -> Column:
     return F.explode(F.when(~F.col("_counter.rejected"), F.col("_counter.entries"))).alias("e")
 
 
-def counter_entries(df: DataFrame, id_col: str = "counter_id", col: str = "counters") -> DataFrame:
-    """One row per accepted string and surviving key: ``id_col, key, value`` (bigint)."""
-    return (counter_parse(df, col)
+def _parsed(df: DataFrame, col: str, on_error: str) -> DataFrame:
+    check_on_error(on_error)
+    parsed = counter_parse(df, col)
+    if on_error == "fail":
+        parsed = fail_on(parsed, F.col("_counter.rejected"),
+                         F.concat(F.lit("counter entry is not an integer: "),
+                                  F.col("_counter.bad_entry")))
+    return parsed
+
+
+def counter_entries(df: DataFrame, id_col: str = "counter_id", col: str = "counters",
+                    on_error: str = "drop") -> DataFrame:
+    """One row per accepted string and surviving key: ``id_col, key, value`` (bigint).
+
+    ``on_error="drop"`` leaves rejected strings out (``rejected`` lists them); ``"fail"`` stops
+    the job at the first one.
+    """
+    return (_parsed(df, col, on_error)
             .select(id_col, _accepted_entries())
             .select(id_col, F.col("e.key").alias("key"), F.col("e.value").cast("bigint").alias("value")))
 
 
 def counter_totals(df: DataFrame, col: str = "counters",
-                   seed_keys: Sequence[str] = SEED_KEYS) -> DataFrame:
+                   seed_keys: Sequence[str] = SEED_KEYS, on_error: str = "drop") -> DataFrame:
     """Per-key totals over accepted strings, seed keys always present: ``key, total``."""
-    values = (counter_parse(df, col).select(_accepted_entries())
+    values = (_parsed(df, col, on_error).select(_accepted_entries())
               .select(F.col("e.key").alias("key"), F.col("e.value").cast("bigint").alias("value")))
     return sum_by_key(values, seed_keys)
 
@@ -120,6 +136,19 @@ def counter_format(df: DataFrame, id_col: str = "counter_id", col: str = "counte
     return accepted(df, col).select(id_col, packed.alias(col))
 
 
+def counter_pack(totals: DataFrame, by: str | None = None, key: str = "key",
+                 value: str = "total", name: str = "counters") -> DataFrame:
+    """Pack each group's totals into one ``KEY:value;KEY:value`` string sorted by key.
+
+    Without ``by`` the whole table becomes one string. A group's entries are gathered into one
+    row, which is what packing means; groups are the keys of one counter, so they stay small.
+    """
+    entry = F.struct(F.col(key).alias("k"), F.col(value).alias("v"))
+    packed = F.array_join(F.transform(F.array_sort(F.collect_list(entry)), lambda e: F.concat(
+        e["k"], F.lit(":"), e["v"].cast("string"))), ";").alias(name)
+    return totals.groupBy(by).agg(packed) if by else totals.agg(packed)
+
+
 def _matches(part: Column, key: str) -> Column:
     """Case-insensitive equality, character by character (no length-changing mappings)."""
     k = F.lit(key)

@@ -6,7 +6,7 @@ carries one row per task (global folds) or per key and task (keyed folds).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -30,9 +30,10 @@ def count_and_sum_by_key(df: DataFrame, key: str = "key", col: str = "value") ->
         F.coalesce(F.sum(F.col(col).cast("bigint")), F.lit(0)).cast("bigint").alias("total"))
 
 
-def map_increment(df: DataFrame, col: str = "value", by: int = 1, name: str = "n") -> Column:
-    """``col + by`` in 64 bits (null stays null), as a column of ``df``."""
-    return (F.col(col).cast("bigint") + F.lit(by).cast("bigint")).alias(name)
+def map_increment(df: DataFrame, col: str = "value", by: int = 1, name: str = "n",
+                  keep: tuple[str, ...] = ()) -> DataFrame:
+    """``*keep, col + by`` in 64 bits (null stays null)."""
+    return df.select(*keep, (F.col(col).cast("bigint") + F.lit(by).cast("bigint")).alias(name))
 
 
 def broadcast_scalar_add(df: DataFrame, col: str = "value", scalar: int | DataFrame = 2,

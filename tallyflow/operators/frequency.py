@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyflow.functions.errors import check_on_error, fail_on
 from tallyflow.functions.once import with_computed
 from tallyflow.functions.text import parse_int32, split_dropping_trailing
 
@@ -34,9 +35,19 @@ def split_explode(lines: DataFrame, value_col: str = "value", sep: str = ",",
                     F.col("col").alias("token")))
 
 
-def valid_lines(lines: DataFrame, value_col: str = "value", sep: str = ",") -> DataFrame:
-    """Lines whose tokens are all integers, with their parsed ``ints`` array."""
-    return tokenize(lines, value_col, sep).where(_line_is_valid())
+def valid_lines(lines: DataFrame, value_col: str = "value", sep: str = ",",
+                on_error: str = "drop") -> DataFrame:
+    """Lines whose tokens are all integers, with their parsed ``ints`` array.
+
+    ``on_error="drop"`` leaves other lines out (``invalid_lines`` lists them); ``"fail"`` stops
+    the job at the first such line.
+    """
+    check_on_error(on_error)
+    tokens = tokenize(lines, value_col, sep)
+    if on_error == "fail":
+        tokens = fail_on(tokens, ~_line_is_valid(),
+                         F.concat(F.lit("not a line of integers: "), F.col(value_col)))
+    return tokens.where(_line_is_valid())
 
 
 def invalid_lines(lines: DataFrame, key_col: str = "line_no", value_col: str = "value",
@@ -49,9 +60,9 @@ def invalid_lines(lines: DataFrame, key_col: str = "line_no", value_col: str = "
 
 
 def parse_int_scale(lines: DataFrame, factor: int = 2, key_col: str = "line_no",
-                    value_col: str = "value", sep: str = ",") -> DataFrame:
+                    value_col: str = "value", sep: str = ",", on_error: str = "drop") -> DataFrame:
     """One row per token of each valid line: ``key_col, pos`` and ``n = token * factor`` (bigint)."""
-    return (valid_lines(lines, value_col, sep)
+    return (valid_lines(lines, value_col, sep, on_error)
             .select(key_col, F.posexplode("ints"))
             .select(key_col, (F.col("pos") + 1).cast("int").alias("pos"),
                     (F.col("col") * F.lit(factor).cast("bigint")).alias("n")))

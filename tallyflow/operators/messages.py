@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyflow.functions.messages import decode_message, encode_message, parse_message_json
+from tallyflow.functions.errors import check_on_error, fail_on
 from tallyflow.functions.once import with_computed
 from tallyflow.functions.text import parse_timestamp_text
 from tallyflow.functions.timecols import micros_since_epoch
@@ -31,10 +32,20 @@ def with_decoded(records: DataFrame) -> DataFrame:
     return with_computed(parsed, _msg=decode_message("value", "_json")).drop("_json")
 
 
-def json_decode_messages(records: DataFrame, keep: tuple[str, ...] = ("partition", "offset")
-                         ) -> DataFrame:
-    """Accepted records as ``*keep, threadName, number, createTime``; the record key is unused."""
-    return (with_decoded(records).where(F.col("_msg.ok"))
+def json_decode_messages(records: DataFrame, keep: tuple[str, ...] = ("partition", "offset"),
+                         on_error: str = "drop") -> DataFrame:
+    """Accepted records as ``*keep, threadName, number, createTime``; the record key is unused.
+
+    ``on_error="drop"`` leaves undecodable records out (``decode_rejects`` lists them);
+    ``"fail"`` stops the job at the first one.
+    """
+    check_on_error(on_error)
+    decoded = with_decoded(records)
+    if on_error == "fail":
+        decoded = fail_on(decoded, ~F.col("_msg.ok"),
+                          F.concat(F.lit("not a message: "),
+                                   F.coalesce(F.col("value").cast("string"), F.lit(""))))
+    return (decoded.where(F.col("_msg.ok"))
             .select(*keep, "_msg.threadName", "_msg.number", "_msg.createTime"))
 
 

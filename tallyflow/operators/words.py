@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyflow.functions.errors import check_on_error, fail_on
 from tallyflow.functions.once import with_computed
 from tallyflow.functions.text import parse_timestamp_text
 from tallyflow.functions.timecols import instant_to_wall_clock, wall_clock_to_instant
@@ -39,11 +40,15 @@ def parse_timed_words(lines: DataFrame, value_col: str = "value") -> DataFrame:
             .drop("_parsed"))
 
 
-def timed_words(lines: DataFrame, key_col: str = "seq", value_col: str = "value") -> DataFrame:
-    """Valid lines as ``key_col, ts, word``."""
-    return (parse_timed_words(lines, value_col)
-            .where(F.col("ts").isNotNull())
-            .select(key_col, "ts", "word"))
+def timed_words(lines: DataFrame, key_col: str = "seq", value_col: str = "value",
+                on_error: str = "drop") -> DataFrame:
+    """Valid lines as ``key_col, ts, word``; ``on_error="fail"`` stops at the first bad line."""
+    check_on_error(on_error)
+    parsed = parse_timed_words(lines, value_col)
+    if on_error == "fail":
+        parsed = fail_on(parsed, F.col("ts").isNull(),
+                         F.concat(F.lit("not a timed word line: "), F.coalesce(value_col, F.lit(""))))
+    return parsed.where(F.col("ts").isNotNull()).select(key_col, "ts", "word")
 
 
 def rejected_lines(lines: DataFrame, key_col: str = "seq", value_col: str = "value") -> DataFrame:

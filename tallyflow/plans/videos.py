@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyflow.operators import sketches
 from tallyflow.operators import videos as V
+from tallyflow.operators.sql import stream_sql_projection
 from tallyflow.session import run_dir
 from tallyflow.sources.streams import stream_table
 from tallyflow.sources.tables import read_table
@@ -28,12 +29,6 @@ def _latest(spark: SparkSession, data_dir: str) -> DataFrame:
     return V.latest_stats(V.video_metrics(_lines(spark, data_dir)))
 
 
-def stream_sql_projection(stream: DataFrame, view: str, sql: str) -> DataFrame:
-    """Name a stream as a temporary view and query it with SQL (the result is a stream too)."""
-    stream.createOrReplaceTempView(view)
-    return stream.sparkSession.sql(sql)
-
-
 def video_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Title and like of every record, from files read once each as they arrive."""
     out = run_dir(spark, "video_csv_ingest")

@@ -47,11 +47,7 @@ def test_labels_with_documented_digits(spark):
     labels = spark.createDataFrame([(1, "ONE", 3), (2, "TWO", 5), (3, "THREE", 0), (4, "ONE", 4)],
                                    "label_id bigint, label string, digit int")
     tagged = C.tag_with_digit(labels, digit="digit")
-    packed = C.counter_format(
-        C.counter_totals(tagged, col="tagged")
-        .selectExpr("1L AS counter_id", "concat(key, ':', total) AS counters")
-        .groupBy("counter_id").agg({"counters": "collect_list"})
-        .selectExpr("counter_id", "array_join(`collect_list(counters)`, ';') AS counters"))
+    packed = C.counter_pack(C.counter_totals(tagged, col="tagged"))
     assert [r.counters for r in packed.collect()] == ["ONE:7;THREE:0;TWO:5"]
 
 
