@@ -34,6 +34,7 @@ def _entries(counters: Column) -> Column:
     return F.transform(counting, lambda p: F.struct(
         p["entry"].alias("entry"),
         F.upper(p["parts"][0]).alias("key"),
+        p["parts"][0].alias("spelling"),
         p["parts"][1].alias("raw"),
         parse_int32(p["parts"][1]).alias("value")))
 
@@ -99,6 +100,19 @@ def counter_entries(df: DataFrame, id_col: str = "counter_id", col: str = "count
             .select(id_col, F.col("e.key").alias("key"), F.col("e.value").cast("bigint").alias("value")))
 
 
+def key_spellings(df: DataFrame, col: str = "counters") -> DataFrame:
+    """Every spelling of each key over accepted strings: ``key, spelling, entries``.
+
+    Counts every counting entry as written, before the last-wins rule, so keys that differ only
+    in case or spacing show up side by side.
+    """
+    parsed = with_computed(df, _entries=_entries(F.col(col)))
+    parsed = with_computed(parsed, _rejected=F.exists("_entries", lambda x: x["value"].isNull()))
+    entries = parsed.select(F.explode(F.when(~F.col("_rejected"), F.col("_entries"))).alias("e"))
+    return (entries.groupBy(F.col("e.key").alias("key"), F.col("e.spelling").alias("spelling"))
+            .agg(F.count(F.lit(1)).alias("entries")))
+
+
 def counter_totals(df: DataFrame, col: str = "counters",
                    seed_keys: Sequence[str] = SEED_KEYS, on_error: str = "drop") -> DataFrame:
     """Per-key totals over accepted strings, seed keys always present: ``key, total``."""

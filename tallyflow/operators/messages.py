@@ -153,3 +153,12 @@ def json_encode_messages(numbered: DataFrame, key: str = "producer",
     """``id_col, key, value``: the producer as key and the JSON message as value (text)."""
     return numbered.select(id_col, F.col(key).alias("key"),
                            encode_message(key, "number", created).alias("value"))
+
+
+def throughput_per_minute(messages: DataFrame, ts: str = "timestamp") -> DataFrame:
+    """Per minute of record time: ``minute_start, messages, producers`` (distinct names)."""
+    minute = F.window(ts, "1 minute").start.alias("minute_start")
+    return (messages.where(F.col("threadName").isNotNull())
+            .groupBy(minute)
+            .agg(F.count(F.lit(1)).alias("messages"),
+                 F.count_distinct("threadName").alias("producers")))

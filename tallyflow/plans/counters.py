@@ -75,6 +75,11 @@ def counter_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.sum_by_key(current.unionByName(seeded), (), "total")
 
 
+def counter_key_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each upper-cased key with every spelling it was written in and how often."""
+    return C.key_spellings(_strings(spark, data_dir))
+
+
 def distinct_counter_keys_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated number of distinct keys over accepted strings."""
     return sketches.approx_distinct(C.counter_entries(_strings(spark, data_dir)), "key")
@@ -125,6 +130,9 @@ WITH base AS (
 ), entries AS (
   SELECT id, key, arg_max(v, pos)::BIGINT AS value FROM checked
   WHERE id NOT IN (SELECT id FROM rejected) GROUP BY id, key
+), spelled AS (
+  SELECT key, p[1] AS spelling FROM checked c JOIN parts USING (id, pos)
+  WHERE id NOT IN (SELECT id FROM rejected)
 ), seeded AS (
   SELECT key, value FROM entries
   UNION ALL SELECT unnest(['ONE', 'TWO', 'THREE']), 0
@@ -194,3 +202,5 @@ SELECT counter_id,
               AND upper(string_split(rtrim(e, ':'), ':')[1]) = 'ONE'
          THEN string_split(rtrim(e, ':'), ':')[1] || ':9' ELSE e END), ';') AS counters
 FROM base"""
+COUNTER_KEY_SPELLINGS_SQL = _entries_cte(_STRINGS) + """
+SELECT key, spelling, count(*) AS entries FROM spelled GROUP BY key, spelling"""

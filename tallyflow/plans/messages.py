@@ -92,6 +92,11 @@ def message_latency_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.latency_summary(_messages_once(spark, data_dir, extra=("timestamp",)))
 
 
+def producer_throughput_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages and distinct producers per minute of record time (deliveries counted once)."""
+    return M.throughput_per_minute(_messages_once(spark, data_dir, extra=("timestamp",)))
+
+
 def message_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages per producer in 10 s windows sliding by 5 s, kept as a complete stream result."""
     out = run_dir(spark, "message_window_counts")
@@ -286,3 +291,7 @@ MESSAGE_ROUND_TRIP_SQL = OUTBOX_CTE + """
 SELECT producer AS threadName, number::INTEGER AS number,
        strftime(created_at, '%Y-%m-%d %H:%M:%S') AS createTime
 FROM numbered"""
+PRODUCER_THROUGHPUT_PER_MINUTE_SQL = DECODE_CTE + """
+SELECT time_bucket(INTERVAL 1 MINUTE, "timestamp") AS minute_start, count(*) AS messages,
+       count(DISTINCT threadName) AS producers
+FROM once WHERE threadName IS NOT NULL GROUP BY ALL"""

@@ -126,12 +126,14 @@ def heavy_hitter_words_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 class JsonLinesWriter:
     """A per-partition writer: each (partition, batch) becomes one JSON-lines file.
 
-    ``open`` runs once per partition and micro-batch and opens the file, ``process`` writes one
-    row, ``close`` flushes and releases it. The file name is fixed by partition and batch id, so a
+    ``open`` runs once per partition and micro-batch and opens the file, ``process`` takes one
+    row (written in blocks of ``FLUSH_ROWS``), ``close`` flushes and releases the file. The file name is fixed by partition and batch id, so a
     replayed batch overwrites its own file instead of adding a copy. Paths may be local or any
     filesystem that pyarrow can open (``hdfs://``, ``s3://``, ...).
     """
 
+    FLUSH_ROWS = 5000
+
     def __init__(self, out_dir: str):
         if "://" not in out_dir:
             path = out_dir[len("file:"):] if out_dir.startswith("file:") else out_dir
@@ -144,6 +146,7 @@ class JsonLinesWriter:
         filesystem, root = fs.FileSystem.from_uri(self.out_dir)
         filesystem.create_dir(root, recursive=True)
         self.batch_id = epoch_id
+        self.pending = []
         self.stream = filesystem.open_output_stream(
             f"{root}/batch{epoch_id:09d}-part{partition_id:06d}.json")
         return True
@@ -154,9 +157,18 @@ class JsonLinesWriter:
         record = {k: (v.isoformat() if hasattr(v, "isoformat") else v)
                   for k, v in row.asDict().items()}
         record["batch_id"] = self.batch_id
-        self.stream.write((json.dumps(record, ensure_ascii=False) + "\n").encode("utf-8"))
+        self.pending.append(json.dumps(record, ensure_ascii=False))
+        if len(self.pending) >= self.FLUSH_ROWS:
+            self._flush()
+
+    def _flush(self):
+        if self.pending:
+            self.stream.write(("\n".join(self.pending) + "\n").encode("utf-8"))
+            self.pending = []
 
     def close(self, error):
+        if error is None:
+            self._flush()
         self.stream.close()
 
 

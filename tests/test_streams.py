@@ -93,3 +93,14 @@ def test_consume_exactly_once_across_restart(spark, sf001, tmp_path):
     expected = M.json_decode_messages(M.deliveries_once(records))
     assert _rows(result) == _rows(expected)
     assert result.groupBy("partition", "offset").count().where(F.col("count") > 1).count() == 0
+
+
+def test_upsert_keeps_the_newest_row_and_ignores_late_batches(spark, tmp_path):
+    from tallyflow.streaming.upsert import UpsertTable
+
+    table = UpsertTable(str(tmp_path / "t"), "k", ["ts", "n"], tombstone="v")
+    schema = "k string, ts int, n int, v string"
+    table.merge(spark.createDataFrame([("a", 2, 1, "x"), ("b", 1, 1, "y"), ("a", 1, 5, "old")], schema), 0)
+    table.merge(spark.createDataFrame([("a", 1, 9, "late"), ("b", 3, 1, None)], schema), 1)
+    table.merge(spark.createDataFrame([("a", 1, 9, "late"), ("b", 3, 1, None)], schema), 1)  # replay
+    assert _rows(table.read(spark)) == [("a", 2, 1, "x")]
