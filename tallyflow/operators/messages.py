@@ -11,12 +11,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tallyflow.functions.messages import decode_message, encode_message, parse_message_json
 from tallyflow.functions.errors import check_on_error, fail_on
 from tallyflow.functions.once import with_computed
 from tallyflow.functions.text import parse_timestamp_text
-from tallyflow.functions.timecols import micros_since_epoch
+from tallyflow.functions.timecols import micros_since_epoch, wall_clock_to_instant
 from tallyflow.operators.sequence import number_within_key, previous_in_key
 
 MESSAGE_TOPIC = "demo-messages"
@@ -56,9 +57,22 @@ def decode_rejects(records: DataFrame) -> DataFrame:
                     F.col("value").cast("string").alias("value")))
 
 
-def deliveries_once(records: DataFrame) -> DataFrame:
-    """One record per (partition, offset): a record delivered again is the same row."""
-    return records.dropDuplicates(["partition", "offset"])
+def deliveries_once(records: DataFrame, within: str | None = None, ts: str = "timestamp"
+                    ) -> DataFrame:
+    """One record per (partition, offset): a record delivered again is the same row.
+
+    On a stream, plain ``dropDuplicates`` remembers every position ever seen (exact, but the state
+    grows with the topic). With ``within`` (for example ``"1 hour"``) a position is remembered
+    only until the record-time watermark passes it by that much, which bounds the state; a copy
+    arriving later than that would be kept again.
+    """
+    if within is None:
+        return records.dropDuplicates(["partition", "offset"])
+    event = F.col(ts)
+    if isinstance(records.schema[ts].dataType, T.TimestampNTZType):
+        event = wall_clock_to_instant(ts)
+    return (records.withColumn("_event", event).withWatermark("_event", within)
+            .dropDuplicatesWithinWatermark(["partition", "offset"]).drop("_event"))
 
 
 def duplicate_deliveries(records: DataFrame) -> DataFrame:

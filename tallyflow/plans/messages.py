@@ -33,15 +33,15 @@ def _stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def consume_job(records: DataFrame, out_dir: str, exactly_once: bool = False,
-                trigger: str | None = None) -> DataFrame:
+                trigger: str | None = None, dedupe_within: str | None = None) -> DataFrame:
     """Decode a topic stream into ``<out>/messages``; undecodable records go to ``<out>/rejects``.
 
     With ``exactly_once`` a record delivered again at the same (partition, offset) is dropped;
     the positions seen are kept in the query's state, so this holds across restarts too.
+    ``dedupe_within`` bounds that state by record time (see ``deliveries_once``).
     """
-    decoded = M.json_decode_messages(records, keep=("partition", "offset"))
-    if exactly_once:
-        decoded = decoded.dropDuplicates(["partition", "offset"])
+    source = M.deliveries_once(records, dedupe_within) if exactly_once else records
+    decoded = M.json_decode_messages(source, keep=("partition", "offset"))
     messages = sink_append(decoded, f"{out_dir}/messages", f"{out_dir}/_checkpoints/messages",
                            trigger=trigger)
     rejects = sink_append(M.decode_rejects(records), f"{out_dir}/rejects",

@@ -104,3 +104,11 @@ def test_upsert_keeps_the_newest_row_and_ignores_late_batches(spark, tmp_path):
     table.merge(spark.createDataFrame([("a", 1, 9, "late"), ("b", 3, 1, None)], schema), 1)
     table.merge(spark.createDataFrame([("a", 1, 9, "late"), ("b", 3, 1, None)], schema), 1)  # replay
     assert _rows(table.read(spark)) == [("a", 2, 1, "x")]
+
+
+def test_bounded_dedupe_state_gives_the_same_messages(spark, sf001, tmp_path):
+    stream = M.of_topic(stream_table(spark, sf001, "topic_records"))
+    result = message_plans.consume_job(stream, str(tmp_path / "out"), exactly_once=True,
+                                       dedupe_within="1 hour")
+    expected = M.json_decode_messages(M.deliveries_once(message_plans._records(spark, sf001)))
+    assert _rows(result) == _rows(expected)
