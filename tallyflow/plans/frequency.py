@@ -7,7 +7,6 @@ Each valid line's integers are doubled and counted. A line is valid only when ev
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyflow.operators import frequency as freq
 from tallyflow.operators import sketches
