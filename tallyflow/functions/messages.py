@@ -30,41 +30,43 @@ def encode_message(thread_name: Column | str, number: Column | str,
         _col(thread_name).cast("string").alias("threadName")))
 
 
-def _field(parsed: Column, name: str) -> Column:
-    return F.variant_get(parsed, f"$.{name}", "variant")
+_FIELDS_TYPE = "struct<threadName: variant, number: variant, createTime: variant>"
 
 
 def _absent_or(field: Column, ok: Column) -> Column:
     return field.isNull() | F.is_variant_null(field) | ok
 
 
-def parse_message_json(value: Column | str) -> Column:
-    """The value as text parsed to a VARIANT (null when it is no JSON at all)."""
-    return F.try_parse_json(_col(value).cast("string"))
+def parse_message_fields(value: Column | str) -> Column:
+    """The three message fields of a JSON object value, each still a VARIANT.
+
+    Null when the value is no JSON, or JSON but not an object. Unknown fields are never looked at.
+    """
+    parsed = F.try_parse_json(_col(value).cast("string"))
+    return F.try_variant_get(parsed, "$", _FIELDS_TYPE)
 
 
-def decode_message(value: Column | str, parsed: Column | str | None = None) -> Column:
+def decode_message(value: Column | str, fields: Column | str | None = None) -> Column:
     """``struct<ok, threadName, number, createTime>`` decoded from a binary or string value.
 
     ``ok`` is false for malformed JSON, a non-object, or a field of the wrong JSON type (a
     number that is not an integer within 32 bits, a non-string name or time). A null value and
     the text ``null`` are accepted and give null fields. Missing fields are null; unknown fields
-    are ignored. ``parsed`` may name a column already holding ``parse_message_json(value)``.
+    are ignored. ``fields`` may name a column already holding ``parse_message_fields(value)``.
     """
     text = _col(value).cast("string")
-    parsed = parse_message_json(value) if parsed is None else _col(parsed)
-    is_object = F.schema_of_variant(parsed).startswith("OBJECT")
-    name, number, created = (_field(parsed, f) for f in ("threadName", "number", "createTime"))
-    number_value = F.try_variant_get(parsed, "$.number", "int")
+    fields = parse_message_fields(value) if fields is None else _col(fields)
+    name, number, created = fields["threadName"], fields["number"], fields["createTime"]
+    number_value = F.try_variant_get(number, "$", "int")
     types_ok = (_absent_or(name, F.schema_of_variant(name) == "STRING")
                 & _absent_or(number, F.schema_of_variant(number).isin(*_INTEGER_TYPES)
                              & number_value.isNotNull())
                 & _absent_or(created, F.schema_of_variant(created) == "STRING"))
     no_message = text.isNull() | (text == "null")
-    ok = no_message | F.coalesce(is_object & types_ok, F.lit(False))
+    ok = no_message | F.coalesce(fields.isNotNull() & types_ok, F.lit(False))
     decoded = ok & ~no_message
     return F.struct(
         ok.alias("ok"),
-        F.when(decoded, F.variant_get(parsed, "$.threadName", "string")).alias("threadName"),
+        F.when(decoded, F.variant_get(name, "$", "string")).alias("threadName"),
         F.when(decoded, number_value).alias("number"),
-        F.when(decoded, F.variant_get(parsed, "$.createTime", "string")).alias("createTime"))
+        F.when(decoded, F.variant_get(created, "$", "string")).alias("createTime"))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyflow.functions.messages import decode_message, encode_message, parse_message_json
+from tallyflow.functions.messages import decode_message, encode_message, parse_message_fields
 from tallyflow.functions.errors import check_on_error, fail_on
 from tallyflow.functions.once import with_computed
 from tallyflow.functions.text import parse_timestamp_text
@@ -29,8 +29,8 @@ def of_topic(records: DataFrame, topic: str = MESSAGE_TOPIC) -> DataFrame:
 
 
 def with_decoded(records: DataFrame) -> DataFrame:
-    parsed = with_computed(records, _json=parse_message_json("value"))
-    return with_computed(parsed, _msg=decode_message("value", "_json")).drop("_json")
+    parsed = with_computed(records, _fields=parse_message_fields("value"))
+    return with_computed(parsed, _msg=decode_message("value", "_fields")).drop("_fields")
 
 
 def json_decode_messages(records: DataFrame, keep: tuple[str, ...] = ("partition", "offset"),
