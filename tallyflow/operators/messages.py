@@ -158,8 +158,12 @@ def latest_per_key(records: DataFrame, key: str, order: list[str], name: str = "
 
 def sequence_per_key(outbox: DataFrame, key: str = "producer",
                      order: tuple[str, ...] = ("created_at", "outbox_id")) -> DataFrame:
-    """Number each producer's rows from 0 in ``order`` (skew-safe keyed row number)."""
-    return number_within_key(outbox, key, list(order), name="number", start=0)
+    """Number each producer's rows from 0 in ``order`` (skew-safe keyed row number).
+
+    Message numbers are 32-bit integers, as in the message format.
+    """
+    numbered = number_within_key(outbox, key, list(order), name="number", start=0)
+    return numbered.withColumn("number", F.col("number").cast("int"))
 
 
 def json_encode_messages(numbered: DataFrame, key: str = "producer",

@@ -100,7 +100,7 @@ def number_within_key(df: DataFrame, key: str, order: Sequence[Column | str],
     joined = local.join(before, local[key].eqNullSafe(before[key]) & (local[BLOCK] == before[BLOCK]))
     return (joined
             .select(local["*"], before["_before"])
-            .withColumn(name, (F.col("_before") + F.col("_local") - 1 + start).cast("int"))
+            .withColumn(name, (F.col("_before") + F.col("_local") - 1 + start).cast("bigint"))
             .drop(BLOCK, "_local", "_before"))
 
 
