@@ -7,6 +7,7 @@ keep a checkpoint, so a restart resumes after the last processed offset.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -130,19 +131,15 @@ def publish_job(outbox: DataFrame, topic_path: str, ledger_path: str, topic: str
     """Number, encode and publish outbox rows; rows without producer go to ``<ledger>_rejects``.
 
     The ledger keeps every published ``outbox_id, key, value``. A rerun publishes only rows not
-    yet in the ledger, so no message goes out twice. (If a run stops between writing the topic
-    and the ledger, the rerun resends that run's rows; the topic then holds each of them twice,
-    which consumers drop by position.)
+    yet in the ledger, so no message goes out twice. Only a run that stops between writing the
+    topic and writing the ledger leaves its rows to be sent again by the next run; a consumer
+    can recognise those copies by producer and number.
     """
     spark = outbox.sparkSession
     accepted = outbox.where(F.col("producer").isNotNull())
-    outbox.where(F.col("producer").isNull()).write.mode("append").parquet(ledger_path + "_rejects")
+    _append_new(outbox.where(F.col("producer").isNull()), ledger_path + "_rejects")
     records = M.json_encode_messages(M.sequence_per_key(accepted))
-    try:
-        published = spark.read.schema(records.schema).parquet(ledger_path)
-        pending = records.join(published.select("outbox_id"), "outbox_id", "left_anti")
-    except Exception:  # first run: nothing published yet
-        pending = records
+    pending = _not_yet_in(records, ledger_path)
     pending = pending.checkpoint(eager=True)
     sink_topic_records(pending.select(F.col("key").cast("binary").alias("key"),
                                       F.col("value").cast("binary").alias("value")),
@@ -151,6 +148,19 @@ def publish_job(outbox: DataFrame, topic_path: str, ledger_path: str, topic: str
     return spark.read.schema(records.schema).parquet(ledger_path)
 
 
+def _not_yet_in(rows: DataFrame, table_path: str, key: str = "outbox_id") -> DataFrame:
+    """Rows whose key is not in the table at ``table_path`` yet (all rows if it does not exist)."""
+    try:
+        done = rows.sparkSession.read.schema(rows.schema).parquet(table_path)
+    except AnalysisException:  # first run: the table does not exist yet
+        return rows
+    return rows.join(done.select(key), key, "left_anti")
+
+
+def _append_new(rows: DataFrame, table_path: str, key: str = "outbox_id") -> None:
+    _not_yet_in(rows, table_path, key).write.mode("append").parquet(table_path)
+
+
 def message_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outbox numbered per producer, encoded as JSON and written to the topic."""
     out = run_dir(spark, "message_publish")

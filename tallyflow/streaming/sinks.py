@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -57,7 +58,7 @@ class SnapshotTable:
     def current_batch(self, spark: SparkSession) -> int | None:
         try:
             row = spark.read.schema("batch_id bigint").json(f"{self.path}/_current").first()
-        except Exception:  # no batch committed yet
+        except AnalysisException:  # the pointer does not exist yet: no batch committed
             return None
         return None if row is None else int(row["batch_id"])
 

@@ -43,7 +43,7 @@ def test_totals_are_seeded(spark):
     assert empty == {"ONE": 0, "TWO": 0, "THREE": 0}
 
 
-def test_labels_with_documented_digits(spark):
+def test_labels_with_fixed_digits(spark):
     labels = spark.createDataFrame([(1, "ONE", 3), (2, "TWO", 5), (3, "THREE", 0), (4, "ONE", 4)],
                                    "label_id bigint, label string, digit int")
     tagged = C.tag_with_digit(labels, digit="digit")

@@ -10,7 +10,7 @@ def _lines(spark, values):
                                  "line_no bigint, value string")
 
 
-def test_documented_example(spark):
+def test_worked_example(spark):
     lines = _lines(spark, ["1,2,3,4,5,2"])
     counts = freq.count_by_value(freq.scaled_values(lines))
     assert sorted(tuple(r) for r in counts.collect()) == [(2, 1), (4, 2), (6, 1), (8, 1), (10, 1)]

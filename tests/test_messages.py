@@ -76,3 +76,18 @@ def test_numbering_per_producer(spark):
     got = {(r.producer, r.number): r.outbox_id for r in numbered.collect()}
     hot = sorted((i for i in range(1, 41) if i % 4), reverse=True)
     assert [got[("hot", n)] for n in range(len(hot))] == hot
+
+
+def test_publishing_twice_sends_each_message_once(spark, tmp_path):
+    from tallyflow.plans.messages import publish_job
+
+    outbox = spark.createDataFrame(
+        [(1, "p", dt.datetime(2024, 1, 1)), (2, "p", dt.datetime(2024, 1, 2)),
+         (3, None, dt.datetime(2024, 1, 3))],
+        "outbox_id bigint, producer string, created_at timestamp_ntz")
+    topic, ledger = str(tmp_path / "topic"), str(tmp_path / "ledger")
+    publish_job(outbox, topic, ledger)
+    published = publish_job(outbox, topic, ledger)
+    assert sorted(r.outbox_id for r in published.collect()) == [1, 2]
+    assert spark.read.parquet(topic).count() == 2
+    assert spark.read.parquet(ledger + "_rejects").count() == 1

@@ -39,7 +39,7 @@ def test_csv_folder_stream_with_sql_projection(spark, tmp_path):
 def test_text_line_stream_into_window_counts(spark, tmp_path):
     folder = tmp_path / "lines"
     folder.mkdir()
-    # The documented five timed words, split over two files that arrive one per batch.
+    # Five timed words (the last two out of time order), split over two files that arrive one per batch.
     _write(folder / "1.txt", "2020-02-20 20:10:00,a\n2020-02-20 20:10:10,b\n")
     _write(folder / "2.txt", "2020-02-20 20:10:15,c\n2020-02-20 20:10:14,d\n2020-02-20 20:10:14,d\n")
     lines = stream_text_lines(spark, "text", str(folder), {"maxFilesPerTrigger": "1"})

@@ -13,7 +13,7 @@ def _lines(spark, values):
     return spark.createDataFrame([(i + 1, v) for i, v in enumerate(values)], "seq bigint, value string")
 
 
-def test_documented_sliding_windows(spark):
+def test_sliding_windows_worked_example(spark):
     # Five timed words, the last two out of time order; letters stand in for words.
     lines = _lines(spark, ["2020-02-20 20:10:00,a", "2020-02-20 20:10:10,b", "2020-02-20 20:10:15,c",
                            "2020-02-20 20:10:14,d", "2020-02-20 20:10:14,d"])
