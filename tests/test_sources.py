@@ -61,3 +61,14 @@ def test_numbered_lines_per_file(spark, tmp_path):
                   for r in read_numbered_lines(spark, str(folder)).collect())
     assert rows == [("x.txt", 1, "1,2"), ("x.txt", 2, "3"), ("x.txt", 3, ""), ("x.txt", 4, "4,5,6"),
                     ("y.txt", 1, "7")]
+
+
+def test_topic_options_carry_client_settings():
+    from tallyflow.sources.streams import topic_options
+
+    # Made-up broker address for the test.
+    opts = topic_options("broker.example:9092", acks="1", retries="0", batch_size=1000,
+                         compression_type="gzip")
+    assert opts == {"kafka.bootstrap.servers": "broker.example:9092", "kafka.acks": "1",
+                    "kafka.retries": "0", "kafka.batch.size": "1000",
+                    "kafka.compression.type": "gzip"}
