@@ -32,17 +32,28 @@ def sink_append(stream: DataFrame, path: str, checkpoint: str, fmt: str = "parqu
     return _trigger(writer, trigger).start()
 
 
+def _delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder through the Hadoop file system the session uses for ``path``."""
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(jvm_path, True)
+
+
 class SnapshotTable:
     """A table folder that always presents the latest complete result of a stream.
 
     Batch ``n`` is written to ``<path>/batch=<n>`` and then recorded in ``<path>/_current``.
     Readers take the recorded batch, so they never see a half-written result, and a replayed
-    batch rewrites only its own folder.
+    batch rewrites only its own folder. Of the versions this writer made, the newest
+    ``keep_versions`` stay (so a reader still on the previous one can finish); older ones are
+    deleted, which keeps storage flat however many batches run.
     """
 
-    def __init__(self, path: str, prepare: Callable[[DataFrame], DataFrame] | None = None):
+    def __init__(self, path: str, prepare: Callable[[DataFrame], DataFrame] | None = None,
+                 keep_versions: int = 2):
         self.path = path.rstrip("/")
         self.prepare = prepare
+        self.keep_versions = max(keep_versions, 1)
+        self._written: list[int] = []
 
     def batch_path(self, batch_id: int) -> str:
         return f"{self.path}/batch={batch_id:012d}"
@@ -54,6 +65,10 @@ class SnapshotTable:
         spark = batch.sparkSession
         (spark.createDataFrame([(int(batch_id),)], "batch_id bigint")
          .coalesce(1).write.mode("overwrite").json(f"{self.path}/_current"))
+        if batch_id not in self._written:
+            self._written.append(batch_id)
+        while len(self._written) > self.keep_versions:
+            _delete_folder(spark, self.batch_path(self._written.pop(0)))
 
     def current_batch(self, spark: SparkSession) -> int | None:
         try:

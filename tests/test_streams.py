@@ -112,3 +112,15 @@ def test_bounded_dedupe_state_gives_the_same_messages(spark, sf001, tmp_path):
                                        dedupe_within="1 hour")
     expected = M.json_decode_messages(M.deliveries_once(message_plans._records(spark, sf001)))
     assert _rows(result) == _rows(expected)
+
+
+def test_snapshot_table_keeps_the_newest_versions(spark, tmp_path):
+    from tallyflow.streaming.sinks import SnapshotTable
+
+    table = SnapshotTable(str(tmp_path / "snap"), keep_versions=2)
+    for batch_id in range(4):
+        table.write(spark.createDataFrame([(batch_id,)], "n int"), batch_id)
+    table.write(spark.createDataFrame([(3,)], "n int"), 3)  # a replayed batch
+    kept = sorted(p.name for p in (tmp_path / "snap").iterdir() if p.name.startswith("batch="))
+    assert kept == ["batch=000000000002", "batch=000000000003"]
+    assert [r.n for r in table.read(spark).collect()] == [3]
