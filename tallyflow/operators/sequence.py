@@ -83,25 +83,36 @@ def number_within_key(df: DataFrame, key: str, order: Sequence[Column | str],
                       num_blocks: int | None = None) -> DataFrame:
     """Number each key's rows in ``order`` from ``start`` (``row_number`` per key), skew-safe.
 
-    Rows are range-partitioned on ``(key, *order)``, numbered inside ``(key, block)``, and shifted
-    by the number of the key's rows in earlier blocks. The shift table has one row per key and
-    block, i.e. at most (#keys + #blocks) rows.
+    Rows are range-partitioned on ``(key, *order)`` and sorted inside each block, so a row's
+    position in its block comes from ``monotonically_increasing_id`` without another shuffle.
+    A summary with one row per key and block (at most #keys + #blocks rows) holds the position of
+    the key's first row in the block and the number of the key's rows in earlier blocks; one join
+    with it turns positions into numbers. Adaptive execution broadcasts the summary when its
+    measured size allows.
     """
     order_cols = _names(order)
-    blocks = range_blocks(df, [F.col(key), *order_cols], num_blocks)
-    local = blocks.withColumn(
-        "_local", F.row_number().over(Window.partitionBy(key, BLOCK).orderBy(*order_cols)))
-    sizes = blocks.groupBy(key, BLOCK).agg(F.count(F.lit(1)).alias("_size"))
-    before = sizes.select(
-        key, BLOCK,
+    sort_cols = [F.col(key), *order_cols]
+    ranged = (df.repartitionByRange(_num_blocks(df, num_blocks), *sort_cols)
+              .sortWithinPartitions(*sort_cols)
+              .withColumn("_id", F.monotonically_increasing_id())
+              .checkpoint(eager=True))
+    local = (ranged
+             .withColumn(BLOCK, F.shiftright("_id", 33))
+             .withColumn("_pos", F.col("_id").bitwiseAND(F.lit((1 << 33) - 1)))
+             .drop("_id"))
+    summary = local.groupBy(key, BLOCK).agg(F.min("_pos").alias("_first"),
+                                            F.count(F.lit(1)).alias("_size"))
+    summary = summary.select(
+        key, BLOCK, "_first",
         F.coalesce(F.sum("_size").over(
             Window.partitionBy(key).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)),
             F.lit(0)).alias("_before"))
-    joined = local.join(before, local[key].eqNullSafe(before[key]) & (local[BLOCK] == before[BLOCK]))
-    return (joined
-            .select(local["*"], before["_before"])
-            .withColumn(name, (F.col("_before") + F.col("_local") - 1 + start).cast("bigint"))
-            .drop(BLOCK, "_local", "_before"))
+    joined = local.join(summary,
+                        local[key].eqNullSafe(summary[key]) & (local[BLOCK] == summary[BLOCK]))
+    number = F.col("_before") + F.col("_pos") - F.col("_first") + start
+    return (joined.select(local["*"], summary["_first"], summary["_before"])
+            .withColumn(name, number.cast("bigint"))
+            .drop(BLOCK, "_pos", "_first", "_before"))
 
 
 def prefix_max_before(df: DataFrame, order: Sequence[Column | str], value: str,
