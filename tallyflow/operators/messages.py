@@ -18,7 +18,7 @@ from tallyflow.functions.errors import check_on_error, fail_on
 from tallyflow.functions.once import with_computed
 from tallyflow.functions.text import parse_timestamp_text
 from tallyflow.functions.timecols import micros_since_epoch, wall_clock_to_instant
-from tallyflow.operators.sequence import number_within_key, previous_in_key
+from tallyflow.operators.sequence import number_within_key, previous_in_key, rows_at_ranks
 
 MESSAGE_TOPIC = "demo-messages"
 
@@ -110,38 +110,27 @@ def producer_restarts(messages: DataFrame) -> DataFrame:
                  F.max("offset").alias("last_offset")))
 
 
-def _nearest_rank(n: str, percent: int):
-    """ceil(n * percent / 100) in exact integer arithmetic."""
-    return F.expr(f"({n} * {int(percent)} + 99) div 100")
-
-
 def latency_summary(messages: DataFrame, percents: tuple[int, ...] = (50, 95)) -> DataFrame:
     """Per producer: messages, nearest-rank delay percentiles and the maximum delay, in ms.
 
     The delay is the record timestamp minus the message's stated creation time. Percentiles are
-    exact: delays are numbered per producer in range blocks, and the ceil(p * n)-th is picked.
+    exact: the ceil(p * n)-th smallest delay is found from per-block counts of each producer's
+    sorted delays, so only a handful of rows per producer is ever joined or gathered.
     """
     created = parse_timestamp_text("createTime")
     delays = (messages.where(F.col("threadName").isNotNull() & created.isNotNull())
               .select("threadName", "partition", "offset",
                       (micros_since_epoch("timestamp") - micros_since_epoch(created))
                       .alias("delay_us")))
-    ranked = number_within_key(delays, "threadName", ["delay_us", "partition", "offset"],
-                               name="rank", start=1)
-    # The numbered rows are materialized, so the per-producer counts come from them too.
-    stats = ranked.groupBy("threadName").agg(F.count(F.lit(1)).alias("messages"),
-                                             F.max("delay_us").alias("max_us"))
-    targets = stats.select("threadName", "messages", "max_us",
-                           *[_nearest_rank("messages", p).alias(f"k{p}") for p in percents])
-    picked = (ranked.join(targets, "threadName")
-              .where(F.col("rank").isin(*[F.col(f"k{p}") for p in percents]))
-              .groupBy("threadName", "messages", "max_us")
-              .agg(*[F.max(F.when(F.col("rank") == F.col(f"k{p}"), F.col("delay_us")))
-                     .alias(f"p{p}_us") for p in percents]))
+    labels = [f"p{p}" for p in percents] + ["max"]
+    # ceil(n * p / 100) in integer arithmetic; the n-th smallest is the maximum.
+    ranks = F.array(*[F.expr(f"(rows * {int(p)} + 99) div 100") for p in percents], F.col("rows"))
+    picked = rows_at_ranks(delays, "threadName", ["delay_us", "partition", "offset"], ranks, labels)
     ms = 1000.0
-    return picked.select("threadName", "messages",
-                         *[(F.col(f"p{p}_us") / ms).alias(f"p{p}_ms") for p in percents],
-                         (F.col("max_us") / ms).alias("max_ms"))
+    return (picked.groupBy("threadName")
+            .agg(F.max("rows").alias("messages"),
+                 *[(F.max(F.when(F.col("label") == name, F.col("delay_us"))) / ms)
+                   .alias(f"{name}_ms") for name in labels]))
 
 
 def latest_per_key(records: DataFrame, key: str, order: list[str], name: str = "_latest"

@@ -78,18 +78,11 @@ def global_row_number(df: DataFrame, order: Sequence[Column | str], name: str =
             .drop(BLOCK, "_local", "_before"))
 
 
-def number_within_key(df: DataFrame, key: str, order: Sequence[Column | str],
-                      name: str = "number", start: int = 0,
-                      num_blocks: int | None = None) -> DataFrame:
-    """Number each key's rows in ``order`` from ``start`` (``row_number`` per key), skew-safe.
-
-    Rows are range-partitioned on ``(key, *order)`` and sorted inside each block, so a row's
-    position in its block comes from ``monotonically_increasing_id`` without another shuffle.
-    A summary with one row per key and block (at most #keys + #blocks rows) holds the position of
-    the key's first row in the block and the number of the key's rows in earlier blocks; one join
-    with it turns positions into numbers. Adaptive execution broadcasts the summary when its
-    measured size allows.
-    """
+def _positioned_blocks(df: DataFrame, key: str, order: Sequence[Column | str],
+                       num_blocks: int | None) -> tuple[DataFrame, DataFrame]:
+    """Rows with ``_block`` and ``_pos`` (position in the sorted block), and the per-(key, block)
+    summary with ``_first`` (position of the key's first row), ``_size`` and ``_before`` (the
+    key's rows in earlier blocks)."""
     order_cols = _names(order)
     sort_cols = [F.col(key), *order_cols]
     ranged = (df.repartitionByRange(_num_blocks(df, num_blocks), *sort_cols)
@@ -102,19 +95,64 @@ def number_within_key(df: DataFrame, key: str, order: Sequence[Column | str],
              .drop("_id"))
     summary = local.groupBy(key, BLOCK).agg(F.min("_pos").alias("_first"),
                                             F.count(F.lit(1)).alias("_size"))
-    summary = summary.select(
-        key, BLOCK, "_first",
-        F.coalesce(F.sum("_size").over(
-            Window.partitionBy(key).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0)).alias("_before"))
-    joined = local.join(summary,
-                        local[key].eqNullSafe(summary[key]) & (local[BLOCK] == summary[BLOCK]))
+    summary = summary.withColumn("_before", F.coalesce(F.sum("_size").over(
+        Window.partitionBy(key).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)),
+        F.lit(0)))
+    return local, summary
+
+
+def _same_key(left: DataFrame, right: DataFrame, key: str) -> Column:
+    return left[key].eqNullSafe(right[key]) & (left[BLOCK] == right[BLOCK])
+
+
+def number_within_key(df: DataFrame, key: str, order: Sequence[Column | str],
+                      name: str = "number", start: int = 0,
+                      num_blocks: int | None = None) -> DataFrame:
+    """Number each key's rows in ``order`` from ``start`` (``row_number`` per key), skew-safe.
+
+    Rows are range-partitioned on ``(key, *order)`` and sorted inside each block, so a row's
+    position in its block comes from ``monotonically_increasing_id`` without another shuffle.
+    A summary with one row per key and block (at most #keys + #blocks rows) holds the position of
+    the key's first row in the block and the number of the key's rows in earlier blocks; one join
+    with it turns positions into numbers. Adaptive execution broadcasts the summary when its
+    measured size allows.
+    """
+    local, summary = _positioned_blocks(df, key, order, num_blocks)
+    joined = local.join(summary, _same_key(local, summary, key))
     number = F.col("_before") + F.col("_pos") - F.col("_first") + start
     return (joined.select(local["*"], summary["_first"], summary["_before"])
             .withColumn(name, number.cast("bigint"))
             .drop(BLOCK, "_pos", "_first", "_before"))
 
 
+def rows_at_ranks(df: DataFrame, key: str, order: Sequence[Column | str],
+                  ranks: Column | None = None, labels: Sequence[str] = (),
+                  num_blocks: int | None = None) -> DataFrame:
+    """Pick, per key, the rows at given 1-based ranks of ``order``: ``label, rows, *df``.
+
+    ``ranks`` is an array column of ``labels``-aligned rank expressions over ``rows`` (the key's
+    row count), for example ``F.array(((F.col("rows") * 50 + 99) / 100).cast("long"))``. Only the
+    per-(key, block) summary is searched for the block holding each rank, so the big side is
+    joined with a table of (#keys x #ranks) rows and a hot key never lands in one task.
+    """
+    local, summary = _positioned_blocks(df, key, order, num_blocks)
+    totals = summary.groupBy(F.col(key).alias("_want_key")).agg(F.sum("_size").alias("rows"))
+    wanted = totals.select("_want_key", "rows", F.posexplode(ranks).alias("_i", "_rank"))
+    wanted = wanted.withColumn("label", F.element_at(F.array(*[F.lit(x) for x in labels]),
+                                                     F.col("_i") + 1))
+    # Column names differ on both sides of each join, so plain names resolve unambiguously.
+    located = (wanted.join(summary, F.col("_want_key").eqNullSafe(F.col(key)))
+               .where((F.col("_rank") > F.col("_before"))
+                      & (F.col("_rank") <= F.col("_before") + F.col("_size")))
+               .select(F.col(key).alias("_at_key"), F.col(BLOCK).alias("_at_block"),
+                       (F.col("_first") + F.col("_rank") - F.col("_before") - 1).alias("_at_pos"),
+                       "label", "rows"))
+    picked = local.join(located, F.col(key).eqNullSafe(F.col("_at_key"))
+                        & (F.col(BLOCK) == F.col("_at_block"))
+                        & (F.col("_pos") == F.col("_at_pos")))
+    return picked.select("label", "rows", *local.columns).drop(BLOCK, "_pos")
+
+
 def prefix_max_before(df: DataFrame, order: Sequence[Column | str], value: str,
                       name: str = "max_before", num_blocks: int | None = None) -> DataFrame:
     """For every row, the greatest ``value`` among all rows earlier in ``order`` (null for none).

@@ -51,3 +51,20 @@ def test_prefix_max_and_global_row_number(spark, skewed, blocks):
     numbered = S.global_row_number(skewed, ["pos"], num_blocks=blocks)
     ref = skewed.withColumn("ref", F.row_number().over(Window.orderBy("pos")))
     assert numbered.join(ref, "pos").where(F.col("row_number") != F.col("ref")).count() == 0
+
+
+@pytest.mark.parametrize("blocks", [1, 6])
+def test_rows_at_ranks(spark, skewed, blocks):
+    ranks = F.array(F.lit(1).cast("bigint"), F.expr("(rows * 50 + 99) div 100"), F.col("rows"))
+    got = S.rows_at_ranks(skewed, "key", ["v", "pos"], ranks, ["first", "median", "last"],
+                          num_blocks=blocks)
+    picked = {(r.key, r.label): (r.v, r.pos, r.rows) for r in got.collect()}
+    by_key = {}
+    for r in skewed.collect():
+        by_key.setdefault(r.key, []).append((r.v, r.pos))
+    for key, rows in by_key.items():
+        rows.sort()
+        n = len(rows)
+        assert picked[(key, "first")] == (*rows[0], n)
+        assert picked[(key, "median")] == (*rows[(n * 50 + 99) // 100 - 1], n)
+        assert picked[(key, "last")] == (*rows[-1], n)
