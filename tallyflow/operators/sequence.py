@@ -27,11 +27,12 @@ from pyspark.sql import functions as F
 BLOCK = "_block"
 
 
-def _num_blocks(df: DataFrame, num_blocks: int | None) -> int:
+def _range_partition(df: DataFrame, cols: list[Column], num_blocks: int | None) -> DataFrame:
+    """Range-partition on ``cols``; without ``num_blocks`` the session's shuffle partition count
+    is used and adaptive execution may merge small neighbouring blocks (they stay contiguous)."""
     if num_blocks:
-        return num_blocks
-    spark = df.sparkSession
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
+        return df.repartitionByRange(num_blocks, *cols)
+    return df.repartitionByRange(*cols)
 
 
 def _names(order: Sequence[Column | str]) -> list[Column]:
@@ -45,7 +46,7 @@ def range_blocks(df: DataFrame, order: Sequence[Column | str],
     Block numbers increase along the order: every row of block ``b`` sorts before every row of
     block ``b + 1``.
     """
-    ranged = df.repartitionByRange(_num_blocks(df, num_blocks), *_names(order))
+    ranged = _range_partition(df, _names(order), num_blocks)
     return ranged.withColumn(BLOCK, F.spark_partition_id()).checkpoint(eager=True)
 
 
@@ -59,7 +60,7 @@ def global_row_number(df: DataFrame, order: Sequence[Column | str], name: str =
     all earlier blocks. That table has one row per block, so it is broadcast by construction.
     """
     order_cols = _names(order)
-    ranged = (df.repartitionByRange(_num_blocks(df, num_blocks), *order_cols)
+    ranged = (_range_partition(df, order_cols, num_blocks)
               .sortWithinPartitions(*order_cols)
               .withColumn("_id", F.monotonically_increasing_id())
               .checkpoint(eager=True))
@@ -85,7 +86,7 @@ def _positioned_blocks(df: DataFrame, key: str, order: Sequence[Column | str],
     key's rows in earlier blocks)."""
     order_cols = _names(order)
     sort_cols = [F.col(key), *order_cols]
-    ranged = (df.repartitionByRange(_num_blocks(df, num_blocks), *sort_cols)
+    ranged = (_range_partition(df, sort_cols, num_blocks)
               .sortWithinPartitions(*sort_cols)
               .withColumn("_id", F.monotonically_increasing_id())
               .checkpoint(eager=True))
