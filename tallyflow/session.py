@@ -14,6 +14,9 @@ def build_session(master: str | None = None, app_name: str = "tallyflow",
     """Create (or reuse) a session with the settings the jobs are tuned for.
 
     Adaptive execution stays on so shuffle partitions coalesce and skewed joins split at run time.
+    Streaming state lives in RocksDB (off the JVM heap, with changelog checkpoints), so large
+    window and deduplication states neither exhaust executor memory nor rewrite themselves in
+    full at every batch.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -25,6 +28,9 @@ def build_session(master: str | None = None, app_name: str = "tallyflow",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     }
     if shuffle_partitions:
         settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
