@@ -115,3 +115,51 @@ def test_timed_word_rules_on_random_lines(spark):
     got = {r.seq: (r.ts, r.word) for r in W.timed_words(df).collect()}
     for i, line in enumerate(lines):
         assert got.get(i) == python_timed_word(line), line
+
+
+def python_csv_fields(line):
+    """Fields of a quoted-CSV line (quotes removed, empty as None), or None when malformed."""
+    fields, i, n = [], 0, len(line)
+    while True:
+        if i < n and line[i] == '"':
+            j, buf = i + 1, []
+            while True:
+                if j >= n:
+                    return None  # a quote left open
+                if line[j] == '"':
+                    if j + 1 < n and line[j + 1] == '"':
+                        buf.append('"')
+                        j += 2
+                        continue
+                    j += 1
+                    break
+                buf.append(line[j])
+                j += 1
+            value = "".join(buf)
+            i = j
+        else:
+            j = i
+            while j < n and line[j] not in ',"':
+                j += 1
+            value = line[i:j]
+            i = j
+            if i < n and line[i] == '"':
+                return None  # a quote inside an unquoted field
+        fields.append(value or None)
+        if i == n:
+            return fields
+        if line[i] != ",":
+            return None
+        i += 1
+
+
+def test_csv_fields_on_random_lines(spark):
+    from tallyflow.functions.csvline import csv_fields
+
+    rng = random.Random(21)
+    pieces = ['"', '""', ",", "a", "，", " ", "弹幕", '"x,y"', '"q""q"']
+    lines = ["".join(rng.choice(pieces) for _ in range(rng.randint(0, 8))) for _ in range(400)]
+    df = spark.createDataFrame(list(enumerate(lines)), "i bigint, line string")
+    got = {r.i: r.f for r in df.select("i", csv_fields("line").alias("f")).collect()}
+    for i, line in enumerate(lines):
+        assert got[i] == python_csv_fields(line), line

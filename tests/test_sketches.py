@@ -105,3 +105,10 @@ def test_view_quantiles_per_type_within_rank_bound(spark, sf001):
         n = len(values)
         ranks = [i + 1 for i, v in enumerate(values) if v == r.views]
         assert ranks and any(abs(k - r.q * n) <= 0.01 * n + 1 for k in ranks)
+
+
+def test_empty_input(spark):
+    empty = spark.createDataFrame([], "n bigint")
+    assert sketches.approx_distinct(empty, "n").first()[0] == 0.0
+    assert sketches.approx_quantiles(empty, "n", [0.5]).collect() == []
+    assert sketches.heavy_hitters(empty, "n").collect() == []
