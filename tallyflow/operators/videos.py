@@ -148,3 +148,17 @@ def file_audit(lines: DataFrame) -> DataFrame:
         F.sum(F.least(F.col("_copies") - 1, F.col("_records"))).cast("bigint")
         .alias("repeated_lines"))
     return per_file.withColumn("header_only", F.col("record_lines") == 0)
+
+
+def category_share_per_day(latest: DataFrame) -> DataFrame:
+    """Per upload day and type: current views and their share of the day's views.
+
+    ``upload_date, type, views, share``; videos without upload time or views are left out, and a
+    day whose views are all zero has a null share. The per-day total is a window over the already
+    aggregated (day, type) rows, a few dozen per day.
+    """
+    per_type = (latest.where(F.col("uploaded_at").isNotNull() & F.col("views").isNotNull())
+                .groupBy(F.to_date("uploaded_at").alias("upload_date"), "type")
+                .agg(F.sum("views").cast("bigint").alias("views")))
+    day_total = F.sum("views").over(Window.partitionBy("upload_date"))
+    return per_type.withColumn("share", F.when(day_total > 0, F.col("views") / day_total))

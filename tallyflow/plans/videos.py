@@ -81,6 +81,11 @@ def video_uploads_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return V.uploads_per_day(_latest(spark, data_dir))
 
 
+def video_category_share_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's share of the current views of videos uploaded on the same day."""
+    return V.category_share_per_day(_latest(spark, data_dir))
+
+
 def video_like_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Like growth between each video's first and latest record."""
     return V.like_growth(V.video_metrics(_lines(spark, data_dir)))
@@ -182,3 +187,12 @@ SELECT file_name, max(arrived_at) AS arrived_at, count(*) FILTER (WHERE line_no
          AS repeated_lines,
        count(*) FILTER (WHERE line_no > 1) = 0 AS header_only
 FROM per_line GROUP BY file_name"""
+VIDEO_CATEGORY_SHARE_PER_DAY_SQL = RECORDS_CTE + """
+, per_type AS (
+  SELECT uploaded_at::DATE AS upload_date, type, sum(views)::BIGINT AS views
+  FROM latest WHERE uploaded_at IS NOT NULL AND views IS NOT NULL GROUP BY ALL
+)
+SELECT upload_date, type, views,
+       CASE WHEN sum(views) OVER (PARTITION BY upload_date) > 0
+            THEN views / sum(views) OVER (PARTITION BY upload_date) END AS share
+FROM per_type"""
