@@ -124,3 +124,37 @@ def test_snapshot_table_keeps_the_newest_versions(spark, tmp_path):
     kept = sorted(p.name for p in (tmp_path / "snap").iterdir() if p.name.startswith("batch="))
     assert kept == ["batch=000000000002", "batch=000000000003"]
     assert [r.n for r in table.read(spark).collect()] == [3]
+
+
+def test_video_upserts_ignore_a_late_file_in_a_later_batch(spark, tmp_path):
+    import datetime as dt
+
+    from tallyflow.operators import videos as V
+    from tallyflow.streaming.sinks import run_to_end
+    from tallyflow.streaming.upsert import UpsertTable, sink_upsert_table
+
+    header = "﻿link,link-href,title,type,date,view,dm-count,like,coin,collect"
+
+    def record(like):
+        # Invented statistics line.
+        return f'"t","h1","t","教程","2020-01-05 08:00:00","12播放 ·","3弹幕","{like}","1","2"'
+
+    schema = "file_name string, line_no int, line string, arrived_at timestamp_ntz"
+    folder = tmp_path / "lines"
+    folder.mkdir()
+    newer = [("b.csv", 1, header, dt.datetime(2024, 1, 2)), ("b.csv", 2, record(9), dt.datetime(2024, 1, 2))]
+    older = [("a.csv", 1, header, dt.datetime(2024, 1, 1)), ("a.csv", 2, record(1), dt.datetime(2024, 1, 1))]
+    out = str(tmp_path / "out")
+
+    def run():
+        stream = spark.readStream.schema(schema).parquet(str(folder))
+        keyed = (V.video_metrics(stream).where(F.col("link_href").isNotNull())
+                 .select(*V.LATEST_COLUMNS, "line_no"))
+        table = UpsertTable(f"{out}/latest", "link_href", V.RECENCY)
+        run_to_end(sink_upsert_table(keyed, table, f"{out}/_checkpoint"))
+        return table.read(spark)
+
+    spark.createDataFrame(newer, schema).coalesce(1).write.mode("append").parquet(str(folder))
+    assert [r.likes for r in run().collect()] == [9]
+    spark.createDataFrame(older, schema).coalesce(1).write.mode("append").parquet(str(folder))
+    assert [(r.likes, r.file_name) for r in run().collect()] == [(9, "b.csv")]
