@@ -10,6 +10,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyflow.llm.blocks import both_blocks, in_block_pairs
 from tallyflow.llm.components import connected_components
 from tallyflow.sources.tables import table_path
 
@@ -69,34 +70,20 @@ def _planted(vectors: DataFrame, depth: int) -> DataFrame:
     return vectors.mapInPandas(plant, "vec_id bigint, vector binary, leaf string")
 
 
-def _in_blocks(rows: DataFrame, group: str) -> DataFrame:
-    """Deal each group of ``rows`` into pairs of blocks, so that no task holds a whole large group.
-
-    Every two rows of a group meet in just one ``(low, high)`` pair of blocks; ``block`` tells a
-    row's own.
-    """
-    sizes = rows.groupBy(group).agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
-    dealt = rows.join(sizes, group).withColumn("blocks", blocks).withColumn(
-        "block", F.pmod(F.xxhash64("vec_id"), F.col("blocks")).cast("int"))
-    met = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    return met.withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other"))
-
-
-def _split(pdf: pd.DataFrame) -> tuple[pd.DataFrame, pd.DataFrame, np.ndarray]:
-    """The two blocks of a pair and which of their vectors link; a block paired with itself: both."""
-    left, right = pdf[pdf["block"] == pdf["low"]], pdf[pdf["block"] == pdf["high"]]
+def _split(pair: pd.DataFrame) -> tuple[pd.DataFrame, pd.DataFrame, np.ndarray, bool]:
+    """The two blocks of a pair, which of their vectors link, and whether the blocks are the same."""
+    left, right, same = both_blocks(pair)
     if not len(left) or not len(right):
-        return left, right, np.zeros((len(left), len(right)), dtype=bool)
+        return left, right, np.zeros((len(left), len(right)), dtype=bool), same
     linked = _unit(left["vector"]) @ _unit(right["vector"]).T >= SIMILARITY
-    if pdf["low"].iloc[0] == pdf["high"].iloc[0]:
+    if same:
         np.fill_diagonal(linked, False)
-    return left, right, linked
+    return left, right, linked, same
 
 
-def _joined(pdf: pd.DataFrame) -> pd.DataFrame:
+def _joined(pair: pd.DataFrame) -> pd.DataFrame:
     """Edges that connect what is linked in a pair of blocks, at most two for each vector."""
-    left, right, linked = _split(pdf)
+    left, right, linked, _ = _split(pair)
     a, b = left["vec_id"].to_numpy(), right["vec_id"].to_numpy()
     rows, cols = linked.any(axis=1), linked.any(axis=0)
     linked, a, b = linked[rows][:, cols], a[rows], b[cols]
@@ -111,11 +98,11 @@ def _joined(pdf: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"a": np.concatenate([a, b]), "b": np.concatenate([low_a, low_b])})
 
 
-def _counted(pdf: pd.DataFrame) -> pd.DataFrame:
+def _counted(pair: pd.DataFrame) -> pd.DataFrame:
     """How many vectors each one links with in a pair of blocks, copies of those included."""
-    left, right, linked = _split(pdf)
+    left, right, linked, same = _split(pair)
     ids, links = left["vec_id"], linked @ right["copies"].to_numpy()
-    if pdf["low"].iloc[0] != pdf["high"].iloc[0]:
+    if not same:
         ids = pd.concat([ids, right["vec_id"]])
         links = np.concatenate([links, linked.T @ left["copies"].to_numpy()])
     return pd.DataFrame({"vec_id": ids.to_numpy(), "links": links})
@@ -142,10 +129,11 @@ def linked_vectors(vectors: DataFrame) -> DataFrame:
               .agg(F.min(F.struct("vec_id", "vector")).alias("one"), F.count(F.lit(1)).alias("copies"))
               .select("twin", "one.*", "copies").checkpoint())
     depth = max(0, math.ceil(math.log2(max(single.count(), 1) / LEAF)))
-    edges = (_in_blocks(_planted(single.select("vec_id", "vector"), depth), "leaf")
+    edges = (in_block_pairs(_planted(single.select("vec_id", "vector"), depth), "leaf", "vec_id", BLOCK)
              .groupBy("leaf", "low", "high").applyInPandas(_joined, "a bigint, b bigint"))
     found = connected_components(edges).withColumnRenamed("node", "vec_id").checkpoint()
-    links = (_in_blocks(single.join(found, "vec_id"), "component").groupBy("component", "low", "high")
+    links = (in_block_pairs(single.join(found, "vec_id"), "component", "vec_id", BLOCK)
+             .groupBy("component", "low", "high")
              .applyInPandas(_counted, "vec_id bigint, links bigint")
              .groupBy("vec_id").agg(F.sum("links").alias("links")))
     verdicts = (single.join(found, "vec_id", "left").join(links, "vec_id", "left")

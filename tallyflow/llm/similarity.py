@@ -7,10 +7,10 @@ The steps serve whole documents and paragraphs alike:
 2. Slices (bands) of the signatures deal the nodes into buckets. Similar sets meet in some bucket
    with a chance that ``bands_for`` keeps above a given recall.
 3. In each bucket, every node is compared with the bucket's best-connected node only. After the
-   links found are joined into components, the nodes that are still apart from their bucket's
-   best-connected node are compared with all others of the bucket outside their own component. So
-   every pair that met in a bucket is either compared or already connected, without listing the
-   pairs of a large group of copies.
+   links found are joined into components, buckets whose nodes are still apart are compared in
+   full, but for pairs within one component. So every pair that met in a bucket is either compared
+   or already connected. Pairs are listed only for buckets of up to ``SMALL`` nodes; larger ones
+   are compared inside tasks, in pairs of blocks, and only links leave the task.
 4. Pairs pass an estimate from their signatures, then an exact comparison of the full sets.
 """
 
@@ -24,12 +24,15 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyflow.llm.blocks import both_blocks, in_block_pairs
 from tallyflow.llm.components import connected_components
 from tallyflow.llm.shingles import set_id, shingle_set
 
 #: Pairs whose estimated similarity lies this far below the threshold are not compared in full:
-#: more than five standard deviations of an estimate from 100 places or more.
-MARGIN = 0.25
+#: five standard deviations of an estimate from 100 places.
+MARGIN = 0.18
+#: Buckets up to this size have their pairs listed; larger ones are compared in blocks of BLOCK.
+SMALL, BLOCK = 16, 512
 
 
 def bands_for(similarity: float, rows: int, recall: float) -> int:
@@ -75,6 +78,12 @@ def _candidate_sets(units: DataFrame, nodes: DataFrame) -> DataFrame:
             .dropDuplicates(["node"]).checkpoint())
 
 
+def _shares(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
+    """Whether two sorted sets share at least ``percent`` of a hundred of their union."""
+    shared = len(np.intersect1d(a, b, assume_unique=True))
+    return 100 * shared >= percent * (len(a) + len(b) - shared)
+
+
 def _similar_pairs(pairs: DataFrame, sets: DataFrame, kind, percent: int) -> DataFrame:
     """The pairs ``a, b`` whose sets share at least ``percent`` of a hundred of their union."""
     def side(name: str, *cols: str) -> DataFrame:
@@ -90,15 +99,11 @@ def _similar_pairs(pairs: DataFrame, sets: DataFrame, kind, percent: int) -> Dat
 
     def similar(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            right = []
-            for a, b in zip(batch["a_shingles"], batch["b_shingles"]):
-                a, b = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
-                shared = len(np.intersect1d(a, b, assume_unique=True))
-                right.append(100 * shared >= percent * (len(a) + len(b) - shared))
+            right = [_shares(np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64), percent)
+                     for a, b in zip(batch["a_shingles"], batch["b_shingles"])]
             yield batch.loc[right, ["a", "b"]]
 
-    sized = sets.withColumn("size", F.octet_length("shingles"))
-    sets = sized
+    sets = sets.withColumn("size", F.octet_length("shingles"))
     guessed = (pairs.join(side("a", "signature", "size"), "a").join(side("b", "signature", "size"), "b")
                .where(F.least("a_size", "b_size") * 100 >= F.greatest("a_size", "b_size") * percent)
                .mapInPandas(likely, "a bigint, b bigint"))
@@ -106,6 +111,45 @@ def _similar_pairs(pairs: DataFrame, sets: DataFrame, kind, percent: int) -> Dat
             .mapInPandas(similar, "a bigint, b bigint"))
 
 
+def _links_in_blocks(members: DataFrame, sets: DataFrame, kind, percent: int, width: int) -> DataFrame:
+    """Links ``a, b`` between components within the buckets ``members(bucket, band, node, node_in)``.
+
+    A pair that meets in several buckets is compared in the one of the first band (``width`` bytes
+    of the signature each).
+    """
+    def compare(pair: pd.DataFrame) -> pd.DataFrame:
+        left, right, same = both_blocks(pair)
+        if not len(left) or not len(right):
+            return pd.DataFrame({"a": [], "b": []}, dtype=np.int64)
+        one, two = (np.frombuffer(b"".join(side["signature"]), np.uint8).reshape(len(side), -1)
+                    for side in (left, right))
+        apart = left["node_in"].to_numpy()[:, None] != right["node_in"].to_numpy()[None, :]
+        if same:
+            apart = np.triu(apart, 1)
+        for start in range(0, int(pair["band"].iloc[0]) * width, width):
+            bands = [np.ascontiguousarray(x[:, start:start + width]).view(f"V{width}")[:, 0]
+                     for x in (one, two)]
+            names = np.unique(np.concatenate(bands), return_inverse=True)[1]
+            apart &= names[:len(one), None] != names[None, len(one):]
+        i, j = np.nonzero(apart)
+        a_sets, b_sets = ([np.frombuffer(x, np.uint64) for x in side["shingles"]]
+                          for side in (left, right))
+        a_size, b_size = (np.array([len(x) for x in s], dtype=float) for s in (a_sets, b_sets))
+        likely = []
+        for at in range(0, len(i), 50_000):
+            x, y = i[at:at + 50_000], j[at:at + 50_000]
+            guess = kind.estimate(one[x], two[y], np.stack([a_size[x], b_size[y]], axis=1))
+            likely.append(guess >= percent / 100 - MARGIN)
+        likely = np.concatenate(likely) if likely else np.zeros(0, dtype=bool)
+        found = [(x, y) for x, y in zip(i[likely], j[likely])
+                 if _shares(a_sets[x], b_sets[y], percent)]
+        return pd.DataFrame({"a": left["node"].to_numpy()[[x for x, _ in found]],
+                             "b": right["node"].to_numpy()[[y for _, y in found]]}, dtype=np.int64)
+
+    return (in_block_pairs(members.join(sets, "node"), "bucket", "node", BLOCK)
+            .groupBy("bucket", "low", "high").applyInPandas(compare, "a bigint, b bigint"))
+
+
 def similar_groups(units: DataFrame, kind, percent: int, rows: int, bands: int) -> DataFrame:
     """``doc_id, unit, n_shingles, node, component`` for ``units(doc_id, unit, text)``.
 
@@ -120,7 +164,7 @@ def similar_groups(units: DataFrame, kind, percent: int, rows: int, bands: int)
     width = rows * kind.width
     slices = F.array(*[F.xxhash64(F.lit(i), F.substring("signature", i * width + 1, width))
                        for i in range(bands)])
-    dealt = nodes.select("node", F.explode(slices).alias("bucket"))
+    dealt = nodes.select("node", F.posexplode(slices).alias("band", "bucket"))
     crowded = dealt.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     members = dealt.join(crowded, "bucket").checkpoint()
 
@@ -128,7 +172,7 @@ def similar_groups(units: DataFrame, kind, percent: int, rows: int, bands: int)
     leaders = (members.join(known, "node").groupBy("bucket")
                .agg(F.max(F.struct("known", "node")).alias("lead"))
                .select("bucket", F.col("lead.node").alias("lead")))
-    members = members.select("bucket", "node").join(leaders, "bucket").checkpoint()
+    members = members.join(leaders, "bucket").checkpoint()
     sets = _candidate_sets(units, nodes.join(known, "node", "left_semi"))
 
     def pairs(left: str, right: str, found: DataFrame) -> DataFrame:
@@ -144,10 +188,13 @@ def similar_groups(units: DataFrame, kind, percent: int, rows: int, bands: int)
             f"{name}_in", F.coalesce(f"{name}_in", name))
 
     settled = located(located(members, "node"), "lead").checkpoint()
-    apart = settled.where("node_in != lead_in").select(
-        "bucket", F.col("node").alias("other"), F.col("node_in").alias("other_in"))
-    rest = settled.where("node != lead").join(apart, "bucket").where("node_in != other_in")
-    more = _similar_pairs(pairs("node", "other", rest), sets, kind, percent)
+    split = settled.where("node_in != lead_in").select("bucket").distinct()
+    unsettled = settled.join(split, "bucket", "left_semi").select("bucket", "band", "n", "node", "node_in")
+    small = unsettled.where(F.col("n") <= SMALL)
+    others = small.select("bucket", F.col("node").alias("other"), F.col("node_in").alias("other_in"))
+    few = pairs("node", "other", small.join(others, "bucket").where("node_in != other_in"))
+    more = _similar_pairs(few, sets, kind, percent).unionByName(_links_in_blocks(
+        unsettled.where(F.col("n") > SMALL), sets, kind, percent, width))
     joined = connected_components(
         first.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more))
     return (placed.drop("signature").join(joined, "node", "left")
