@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import os
 import re
+import unicodedata
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import accumulate, chain, pairwise
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -30,30 +33,42 @@ class WordEncoder:
 
     #: Words kept in memory, about 150 MB; the store starts anew when it is full.
     KEPT = 1_000_000
-    #: Within ASCII text the tokenizer's own split, which makes fewer different pieces.
+    #: The split that such a tokenizer makes of small letters, digits and signs: fewer different
+    #: pieces than words. The first pattern is for ASCII text, where it finds the same faster.
     ASCII_PIECE = re.compile(r"'(?:[stmd]|re|ve|ll)|[a-z]+|[0-9]|[^\sa-z0-9]+", re.ASCII)
+    PIECE = regex.compile(r"'(?:[stmd]|re|ve|ll)|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
 
     def __init__(self, model: str):
         self.tokenizer = Tokenizer.from_str(model)
         self.known: dict[str, bytes] = {}
         probe = "It's one-two, a 37th ab"
         self.by_word = self._ids([probe])[0] == b"".join(self._ids(probe.split()))
-        pieces = self.ASCII_PIECE.findall(probe.lower())
+        pieces = self.PIECE.findall(probe.lower())
         self.by_piece = self.by_word and self._ids([probe])[0] == b"".join(self._ids(pieces))
 
     def _ids(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(one.ids, dtype="<u4").tobytes() for one in found]
+        found = [one.ids for one in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        data = np.fromiter(chain.from_iterable(found), "<u4").tobytes()
+        ends = [0, *accumulate(4 * len(ids) for ids in found)]
+        return [data[start:stop] for start, stop in pairwise(ends)]
+
+    def _parts(self, text: str) -> list[str]:
+        """Pieces whose ids in a row are the text's; words where marks or letters need care."""
+        if not self.by_piece or "<|" in text:
+            return text.split()
+        if text.isascii():
+            return self.ASCII_PIECE.findall(text.lower())
+        # A capital sigma's small form depends on its place, and composing may change letters.
+        if "\u03a3" in text or not unicodedata.is_normalized("NFC", text):
+            return text.split()
+        return self.PIECE.findall(text.lower())
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         if not self.by_word:
             yield from self._ids(texts)
             return
         for text in texts:
-            if self.by_piece and text.isascii() and "<|" not in text:
-                parts = self.ASCII_PIECE.findall(text.lower())
-            else:
-                parts = text.split()
+            parts = self._parts(text)
             try:
                 yield b"".join(map(self.known.__getitem__, parts))
             except KeyError:
