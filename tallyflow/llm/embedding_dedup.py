@@ -122,8 +122,10 @@ def linked_vectors(vectors: DataFrame) -> DataFrame:
     ``vec_id``, link with nothing. Vectors of different lengths don't link. Rows that repeat a ``vec_id``
     with the same vector count as copies of each other.
     """
-    rows = (vectors.select(F.col("vec_id").cast("long"), "embedding")
-            .mapInPandas(_usable, "vec_id bigint, vector binary")
+    # Ids travel as text: pandas would round large ones next to nulls.
+    rows = (vectors.select(F.col("vec_id").cast("string"), "embedding")
+            .mapInPandas(_usable, "vec_id string, vector binary")
+            .withColumn("vec_id", F.col("vec_id").cast("bigint"))
             .withColumn("twin", F.when(F.col("vec_id").isNotNull(), F.sha2("vector", 256))).checkpoint())
     single = (rows.where("twin is not null").groupBy("twin")
               .agg(F.min(F.struct("vec_id", "vector")).alias("one"), F.count(F.lit(1)).alias("copies"))

@@ -105,12 +105,13 @@ def mixture(docs: DataFrame, max_passes: float = 2.0, entropy: float | None = No
                       F.col("from").eqNullSafe(F.col("f1")), "left")
             .join(cut.select(F.col("from").alias("f2"), "cut"),
                   F.col("from").eqNullSafe(F.col("f2")), "left")
-            .select("from", "passes", "whole", F.coalesce("cut", F.col("floor") - 1).alias("cut"))
+            .select("from", "passes", "whole", "floor", "cut")
             .checkpoint())
 
     n_blocks = max(1, math.ceil(budget / block_tokens))
     mixed = with_plan(rows.withColumn("place", place), "row.source", plan)
-    copies = F.col("whole") + F.when(F.col("place") <= F.col("cut"), 1).otherwise(0)
+    copies = F.col("whole") + F.when(
+        (F.col("place") < F.col("floor")) | (F.col("place") <= F.col("cut")), 1).otherwise(0)
     mixed = (mixed.withColumn("copy", F.explode(F.when(copies > 0, F.sequence(F.lit(1), copies))))
              .withColumn("turn", F.xxhash64("place", "copy")))
     drawn = F.when(F.col("copy") > F.col("whole"), F.col("place")).otherwise(F.col("turn"))

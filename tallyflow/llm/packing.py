@@ -107,9 +107,11 @@ def tokenized_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPAC
                          for i in range(0, len(ids), step)]
             yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "tokens"])
 
-    return docs.select(F.col("doc_id").cast("long"),
+    # Ids travel as text: pandas would round large ones next to nulls.
+    return docs.select(F.col("doc_id").cast("string"),
                        F.coalesce("text", F.lit("")).alias("text")).mapInPandas(
-        cut, "doc_id bigint, piece int, start bigint, length bigint, tokens binary")
+        cut, "doc_id string, piece int, start bigint, length bigint, tokens binary"
+    ).withColumn("doc_id", F.col("doc_id").cast("bigint"))
 
 
 def best_fit_runs(counts: dict[int, int], capacity: int) -> list[tuple[int, ...]]:

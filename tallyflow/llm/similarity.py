@@ -52,12 +52,16 @@ def signed(units: DataFrame, kind, size: int) -> DataFrame:
                 shingles = shingle_set(text)
                 rows.append((len(shingles), set_id(shingles), kind.sign(shingles, size))
                             if len(shingles) else (0, None, None))
-            out = pd.DataFrame(rows, columns=["n_shingles", "node", "signature"])
-            out["node"] = out["node"].astype("Int64")
-            yield pd.concat([batch[["doc_id", "unit"]].reset_index(drop=True), out], axis=1)
-
-    return units.select("doc_id", "unit", "text").mapInPandas(
-        sign, "doc_id bigint, unit int, n_shingles bigint, node bigint, signature binary")
+            counts, names, signatures = zip(*rows) if rows else ((), (), ())
+            # An integer type with nulls: as floats, large names would lose their last digits.
+            yield pd.DataFrame({"doc_id": batch["doc_id"].to_numpy(), "unit": batch["unit"].to_numpy(),
+                                "n_shingles": counts, "node": pd.array(names, dtype="Int64"),
+                                "signature": signatures})
+
+    # Ids that may be null travel as text for the same reason.
+    return units.select(F.col("doc_id").cast("string"), "unit", "text").mapInPandas(
+        sign, "doc_id string, unit int, n_shingles bigint, node bigint, signature binary"
+    ).withColumn("doc_id", F.col("doc_id").cast("bigint"))
 
 
 def _candidate_sets(units: DataFrame, nodes: DataFrame) -> DataFrame:
