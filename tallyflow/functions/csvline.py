@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 # One field, with possessive quantifiers so long quoted titles never backtrack.
 FIELD_PATTERN = r'("(?:[^"]++|"")*+"|[^,"]*+)'
-LINE_PATTERN = rf'^{FIELD_PATTERN}(?:,{FIELD_PATTERN})*+$'
+LINE_PATTERN = rf'^{FIELD_PATTERN}(?:,{FIELD_PATTERN})*+\z'
 
 
 def _unquote(field: Column) -> Column:

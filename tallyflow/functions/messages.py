@@ -41,9 +41,12 @@ def parse_message_fields(value: Column | str) -> Column:
     """The three message fields of a JSON object value, each still a VARIANT.
 
     Null when the value is no JSON, or JSON but not an object. Unknown fields are never looked at.
+    The parser stops after one value, so the text is read as the only element of an array: anything
+    behind the object then makes it malformed or a second element.
     """
-    parsed = F.try_parse_json(_col(value).cast("string"))
-    return F.try_variant_get(parsed, "$", _FIELDS_TYPE)
+    listed = F.try_parse_json(F.concat(F.lit("["), _col(value).cast("string"), F.lit("]")))
+    alone = F.try_variant_get(listed, "$[1]", "variant").isNull()
+    return F.when(alone, F.try_variant_get(listed, "$[0]", _FIELDS_TYPE))
 
 
 def decode_message(value: Column | str, fields: Column | str | None = None) -> Column:

@@ -11,12 +11,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An optional sign followed by ASCII digits only (no spaces, no full-width digits, no fraction).
-INT_TOKEN_PATTERN = r"^[+-]?[0-9]+$"
+INT_TOKEN_PATTERN = r"^[+-]?[0-9]+\z"
 INT32_MIN = -2147483648
 INT32_MAX = 2147483647
 
 # 'yyyy-MM-dd HH:mm:ss' with every part zero-padded and no fraction.
-TIMESTAMP_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+TIMESTAMP_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -32,7 +32,7 @@ def split_dropping_trailing(c: Column | str, sep: str = ",") -> Column:
     """
     c = _col(c)
     escaped = re.escape(sep)
-    stripped = F.regexp_replace(c, escaped + "+$", "")
+    stripped = F.regexp_replace(c, escaped + r"+\z", "")
     return (F.when(c == "", F.array(F.lit("")))
             .when(stripped == "", F.array().cast("array<string>"))
             .otherwise(F.split(stripped, escaped, -1)))
@@ -61,4 +61,4 @@ def parse_timestamp_text(c: Column | str) -> Column:
 
 def format_timestamp_text(c: Column | str) -> Column:
     """Render a timestamp truncated to the second as ``yyyy-MM-dd HH:mm:ss``."""
-    return F.date_format(_col(c), "yyyy-MM-dd HH:mm:ss")
+    return F.substring(_col(c).cast("string"), 1, 19)

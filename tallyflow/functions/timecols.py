@@ -17,9 +17,17 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def micros_between(later: Column | str, earlier: Column | str) -> Column:
+    """Microseconds from one wall-clock time to another; no session zone is involved."""
+    gap = _col(later) - _col(earlier)
+    minutes = (F.extract(F.lit("DAY"), gap).cast("bigint") * 24
+               + F.extract(F.lit("HOUR"), gap)) * 60 + F.extract(F.lit("MINUTE"), gap)
+    return minutes * 60_000_000 + (F.extract(F.lit("SECOND"), gap) * 1_000_000).cast("bigint")
+
+
 def micros_since_epoch(c: Column | str) -> Column:
     """Microseconds between 1970-01-01 00:00:00 and a wall-clock time."""
-    return F.timestamp_diff("MICROSECOND", F.expr(_EPOCH_NTZ), _col(c))
+    return micros_between(c, F.expr(_EPOCH_NTZ))
 
 
 def wall_clock_to_instant(c: Column | str) -> Column:

@@ -91,6 +91,9 @@ def sequence_gaps(messages: DataFrame) -> DataFrame:
     usable = messages.where(F.col("threadName").isNotNull() & F.col("number").isNotNull())
     paired = previous_in_key(usable.select("threadName", "partition", "offset", "number"),
                              "threadName", ["partition", "offset"], ["number", "offset"])
+    # Numbers may reach the ends of 32 bits, where the next one needs more.
+    paired = (paired.withColumn("number", F.col("number").cast("bigint"))
+              .withColumn("prev_number", F.col("prev_number").cast("bigint")))
     gaps = paired.where(F.col("number") > F.col("prev_number") + 1)
     return gaps.select(
         "threadName",

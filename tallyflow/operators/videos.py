@@ -28,9 +28,9 @@ RECENCY = ["arrived_at", "file_name", "line_no"]
 
 # Unit forms of the count fields: '<n>播放 ·' plays, '<x.y>万播放 ·' ten-thousands of plays,
 # '<n>弹幕' on-screen comments.
-PLAYS = r"^([0-9]+)播放 ·$"
-PLAYS_WAN = r"^([0-9]+(?:\.[0-9]+)?)万播放 ·$"
-DANMAKU = r"^([0-9]+)弹幕$"
+PLAYS = r"^([0-9]+)播放 ·\z"
+PLAYS_WAN = r"^([0-9]+(?:\.[0-9]+)?)万播放 ·\z"
+DANMAKU = r"^([0-9]+)弹幕\z"
 
 
 def record_lines(lines: DataFrame) -> DataFrame:
@@ -52,7 +52,7 @@ def rejected_rows(lines: DataFrame) -> DataFrame:
 
 
 def _digits(c: Column) -> Column:
-    return F.when(c.rlike(r"^[0-9]+$"), c.try_cast("bigint"))
+    return F.when(c.rlike(r"^[0-9]+\z"), c.try_cast("bigint"))
 
 
 def _views(c: Column) -> Column:
@@ -80,10 +80,14 @@ LATEST_COLUMNS = ["link_href", "title", "type", "uploaded_at", "views", "danmaku
                   "coins", "collects", "file_name", "arrived_at"]
 
 
-def latest_stats(metrics: DataFrame) -> DataFrame:
-    """One row per video: its record from the newest (arrived_at, file_name, line_no)."""
-    keyed = metrics.where(F.col("link_href").isNotNull()).select(*LATEST_COLUMNS, "line_no")
-    return latest_per_key(keyed, "link_href", RECENCY).select(*LATEST_COLUMNS)
+def latest_stats(metrics: DataFrame, columns=tuple(LATEST_COLUMNS)) -> DataFrame:
+    """One row per video: ``columns`` of its record from the newest (arrived_at, file_name, line_no).
+
+    Only these columns and the ones that order records are shuffled.
+    """
+    carried = dict.fromkeys(["link_href", *columns, *RECENCY])
+    keyed = metrics.where(F.col("link_href").isNotNull()).select(*carried)
+    return latest_per_key(keyed, "link_href", RECENCY).select(*columns)
 
 
 def type_summary(latest: DataFrame) -> DataFrame:
@@ -110,7 +114,7 @@ def uploads_per_day(latest: DataFrame) -> DataFrame:
     """Distinct videos per upload date and type (current records, known upload time)."""
     return (latest.where(F.col("uploaded_at").isNotNull())
             .groupBy(F.to_date("uploaded_at").alias("upload_date"), "type")
-            .agg(F.count_distinct("link_href").alias("videos")))
+            .agg(F.count(F.lit(1)).alias("videos")))
 
 
 def like_growth(metrics: DataFrame) -> DataFrame:

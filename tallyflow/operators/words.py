@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from tallyflow.functions.errors import check_on_error, fail_on
 from tallyflow.functions.once import with_computed
 from tallyflow.functions.text import parse_timestamp_text
-from tallyflow.functions.timecols import instant_to_wall_clock, wall_clock_to_instant
+from tallyflow.functions.timecols import instant_to_wall_clock, micros_between, \
+    wall_clock_to_instant
 from tallyflow.operators.sequence import prefix_max_before
 
 
@@ -23,7 +24,7 @@ def timed_word_fields(value: Column | str) -> Column:
     are ignored.
     """
     value = F.col(value) if isinstance(value, str) else value
-    fields = F.split(F.regexp_replace(value, ",+$", ""), ",", 3)
+    fields = F.split(F.regexp_replace(value, r",+\z", ""), ",", 3)
     ts = parse_timestamp_text(F.get(fields, 0))
     word = F.get(fields, 1)
     ok = ts.isNotNull() & word.isNotNull()
@@ -90,14 +91,16 @@ def watermarked_window_count(events: DataFrame, ts: str = "ts", key: str = "word
 
 
 def mark_late(events: DataFrame, order: str = "seq", ts: str = "ts",
-              allowed_seconds: int = 60) -> DataFrame:
+              allowed_seconds: int = 60, seen: Column | None = None) -> DataFrame:
     """Add ``max_before`` (greatest earlier time in arrival order) and ``lateness_seconds``.
 
     A row is late when ``lateness_seconds`` exceeds ``allowed_seconds``; the first row is never
-    late. The running maximum is computed in range blocks (see ``prefix_max_before``).
+    late. ``seen`` is the greatest time that arrived before ``events``. The running maximum is computed in range blocks (see ``prefix_max_before``).
     """
     marked = prefix_max_before(events, [order], ts, name="max_before")
-    lateness = F.timestamp_diff("SECOND", F.col(ts), F.col("max_before"))
+    if seen is not None:
+        marked = marked.withColumn("max_before", F.greatest("max_before", seen))
+    lateness = F.floor(micros_between("max_before", ts) / 1_000_000)
     return (marked.withColumn("lateness_seconds", lateness.cast("bigint"))
             .withColumn("is_late", F.coalesce(F.col("lateness_seconds") > allowed_seconds,
                                               F.lit(False))))

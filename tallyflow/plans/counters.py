@@ -62,8 +62,13 @@ def counter_set(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def counter_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counter totals kept current while strings arrive; rejected strings set aside."""
-    out = run_dir(spark, "counter_totals_stream")
     stream = stream_table(spark, data_dir, "counter_strings").select("counter_id", "counters")
+    return counter_totals_job(stream, run_dir(spark, "counter_totals_stream"))
+
+
+def counter_totals_job(stream: DataFrame, out: str) -> DataFrame:
+    """Keep totals of a stream of strings; a later call with the same folder resumes."""
+    spark = stream.sparkSession
     rejects = sink_append(C.rejected(stream), f"{out}/rejects", f"{out}/_checkpoints/rejects")
     totals = C.counter_totals(stream, seed_keys=())
     table = sink_snapshot_table(totals, f"{out}/totals", f"{out}/_checkpoints/totals",

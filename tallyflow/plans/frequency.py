@@ -25,7 +25,7 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_frequency_job(lines: DataFrame, out_dir: str, factor: int = FACTOR) -> dict:
     """The complete batch job: count scaled values, quarantine bad lines, report the top value.
 
-    Writes ``counts`` and ``rejects`` parquet tables under ``out_dir`` and returns the written
+    Writes ``counts``, ``rejects`` and ``most_frequent`` parquet tables under ``out_dir`` and returns the written
     counts, the rejects and the most frequent value as DataFrames over those tables.
     """
     spark = lines.sparkSession
@@ -33,10 +33,11 @@ def run_frequency_job(lines: DataFrame, out_dir: str, factor: int = FACTOR) -> d
     counts = freq.count_by_value(freq.scaled_values(lines, factor))
     counts.write.mode("errorifexists").parquet(f"{out_dir}/counts")
     written = spark.read.parquet(f"{out_dir}/counts")
+    freq.most_frequent(written).write.mode("errorifexists").parquet(f"{out_dir}/most_frequent")
     return {
         "counts": written,
         "rejects": spark.read.parquet(f"{out_dir}/rejects"),
-        "most_frequent": freq.most_frequent(written),
+        "most_frequent": spark.read.parquet(f"{out_dir}/most_frequent"),
     }
 
 

@@ -100,15 +100,19 @@ def producer_throughput_per_minute(spark: SparkSession, data_dir: str) -> DataFr
 
 def message_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages per producer in 10 s windows sliding by 5 s, kept as a complete stream result."""
-    out = run_dir(spark, "message_window_counts")
-    messages = M.json_decode_messages(_stream(spark, data_dir), keep=())
+    return window_counts_job(_stream(spark, data_dir), run_dir(spark, "message_window_counts"))
+
+
+def window_counts_job(records: DataFrame, out: str) -> DataFrame:
+    """Count a topic stream's messages per window; a later call with the same folder resumes."""
+    messages = M.json_decode_messages(records, keep=())
     timed = (messages.where(F.col("threadName").isNotNull())
              .withColumn("ts", parse_timestamp_text("createTime"))
              .where(F.col("ts").isNotNull()))
     counts = sliding_window_count(timed, "ts", "threadName")
     q = sink_snapshot_table(counts, f"{out}/counts", f"{out}/_checkpoints/counts")
     run_to_end(q)
-    return SnapshotTable(f"{out}/counts").read(spark, schema=counts.schema)
+    return SnapshotTable(f"{out}/counts").read(records.sparkSession, schema=counts.schema)
 
 
 def latest_message_per_producer(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,35 +134,48 @@ def publish_job(outbox: DataFrame, topic_path: str, ledger_path: str, topic: str
                 fmt: str = "parquet", options=None) -> DataFrame:
     """Number, encode and publish outbox rows; rows without producer go to ``<ledger>_rejects``.
 
-    The ledger keeps every published ``outbox_id, key, value``. A rerun publishes only rows not
-    yet in the ledger, so no message goes out twice. Only a run that stops between writing the
-    topic and writing the ledger leaves its rows to be sent again by the next run; a consumer
-    can recognise those copies by producer and number.
+    New rows are first saved in the ledger as a numbered batch, then written to the batch's own
+    folder of the topic, and then marked as sent. A rerun repeats a batch that was not marked, with the
+    saved rows and over the same folder, so a stop at any moment neither loses nor doubles a message.
+    A broker can't take back records: there a batch cut off midway is sent again. Returns the ledger.
     """
     spark = outbox.sparkSession
     accepted = outbox.where(F.col("producer").isNotNull())
     _append_new(outbox.where(F.col("producer").isNull()), ledger_path + "_rejects")
     records = M.json_encode_messages(M.sequence_per_key(accepted))
-    pending = _not_yet_in(records, ledger_path)
-    pending = pending.checkpoint(eager=True)
-    sink_topic_records(pending.select(F.col("key").cast("binary").alias("key"),
-                                      F.col("value").cast("binary").alias("value")),
-                       topic, options, fmt=fmt, path=topic_path)
-    pending.write.mode("append").parquet(ledger_path)
-    return spark.read.schema(records.schema).parquet(ledger_path)
+    sent = SnapshotTable(f"{ledger_path}_sent")
+    ledger = SnapshotTable(ledger_path)
+
+    def send(number: int) -> None:
+        rows = ledger.read(spark).where(F.col("batch") == number)
+        pairs = rows.select(*[F.col(c).cast("binary").alias(c) for c in ("key", "value")])
+        if fmt == "kafka":
+            sink_topic_records(pairs, topic, options)
+        else:
+            (pairs.withColumn("topic", F.lit(topic)).write.mode("overwrite").format(fmt)
+             .save(f"{topic_path}/batch={number}"))
+        sent.write(spark.createDataFrame([(number,)], "batch int"), number)
+
+    schema = f"{records._jdf.schema().toDDL()}, batch int"
+    known = ledger.read(spark, schema)
+    last = known.agg(F.max("batch")).first()[0]
+    if last is not None and sent.read(spark, "batch int").where(F.col("batch") == last).isEmpty():
+        send(last)
+    number = 0 if last is None else last + 1
+    fresh = records.join(known.select("outbox_id"), "outbox_id", "left_anti")
+    ledger.write(known.unionByName(fresh.withColumn("batch", F.lit(number))), number)
+    send(number)
+    return ledger.read(spark).select(*records.columns)
 
 
-def _not_yet_in(rows: DataFrame, table_path: str, key: str = "outbox_id") -> DataFrame:
-    """Rows whose key is not in the table at ``table_path`` yet (all rows if it does not exist)."""
+def _append_new(rows: DataFrame, table_path: str, key: str = "outbox_id") -> None:
+    """Append the rows whose key is not in the table at ``table_path`` yet."""
     try:
         done = rows.sparkSession.read.schema(rows.schema).parquet(table_path)
-    except AnalysisException:  # first run: the table does not exist yet
-        return rows
-    return rows.join(done.select(key), key, "left_anti")
-
-
-def _append_new(rows: DataFrame, table_path: str, key: str = "outbox_id") -> None:
-    _not_yet_in(rows, table_path, key).write.mode("append").parquet(table_path)
+        rows = rows.join(done.select(key), key, "left_anti")
+    except AnalysisException:  # the first run: the table does not exist yet
+        pass
+    rows.write.mode("append").parquet(table_path)
 
 
 def message_publish(spark: SparkSession, data_dir: str) -> DataFrame:

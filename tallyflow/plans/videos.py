@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,16 +27,20 @@ def _stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_table(spark, data_dir, "video_files").select(*LINE_COLUMNS)
 
 
-def _latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    return V.latest_stats(V.video_metrics(_lines(spark, data_dir)))
+def _latest(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    return V.latest_stats(V.video_metrics(_lines(spark, data_dir)), columns or V.LATEST_COLUMNS)
 
 
 def video_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Title and like of every record, from files read once each as they arrive."""
-    out = run_dir(spark, "video_csv_ingest")
-    lines = _stream(spark, data_dir)
+    return csv_ingest_job(_stream(spark, data_dir), run_dir(spark, "video_csv_ingest"))
+
+
+def csv_ingest_job(lines: DataFrame, out: str) -> DataFrame:
+    """Append title and like of a stream of CSV lines; a later call with the same folder resumes."""
+    spark = lines.sparkSession
     rows = V.video_rows(lines)
-    view = f"video_records_{out.rsplit('/', 1)[-1]}"
+    view = f"video_records_{uuid.uuid4().hex}"
     projected = stream_sql_projection(rows, view,
                                       f"SELECT file_name, line_no, title, `like` FROM {view}")
     records = sink_append(projected, f"{out}/records", f"{out}/_checkpoints/records")
@@ -68,22 +74,22 @@ def video_latest_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def video_type_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Videos, views and likes per category over current statistics."""
-    return V.type_summary(_latest(spark, data_dir))
+    return V.type_summary(_latest(spark, data_dir, "type", "views", "likes"))
 
 
 def top_liked_videos_per_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five most liked videos of each category."""
-    return V.top_liked(_latest(spark, data_dir), 5)
+    return V.top_liked(_latest(spark, data_dir, "link_href", "title", "type", "likes"), 5)
 
 
 def video_uploads_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct videos per upload day and category."""
-    return V.uploads_per_day(_latest(spark, data_dir))
+    return V.uploads_per_day(_latest(spark, data_dir, "type", "uploaded_at"))
 
 
 def video_category_share_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's share of the current views of videos uploaded on the same day."""
-    return V.category_share_per_day(_latest(spark, data_dir))
+    return V.category_share_per_day(_latest(spark, data_dir, "type", "uploaded_at", "views"))
 
 
 def video_like_growth(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,14 +104,19 @@ def video_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def video_view_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median and 90th percentile of current views per category."""
-    latest = _latest(spark, data_dir).where(F.col("type").isNotNull() & F.col("views").isNotNull())
+    latest = _latest(spark, data_dir, "type", "views").where(F.col("type").isNotNull() & F.col("views").isNotNull())
     return sketches.approx_quantiles(latest, "views", [0.5, 0.9], by=["type"], value_name="views")
 
 
 def video_type_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running record count per category while files arrive, as a complete result table."""
-    out = run_dir(spark, "video_type_counts_stream")
-    counts = V.video_rows(_stream(spark, data_dir)).groupBy("type").agg(
+    return type_counts_job(_stream(spark, data_dir), run_dir(spark, "video_type_counts_stream"))
+
+
+def type_counts_job(lines: DataFrame, out: str) -> DataFrame:
+    """Count a stream's records per category; a later call with the same folder resumes."""
+    spark = lines.sparkSession
+    counts = V.video_rows(lines).groupBy("type").agg(
         F.count(F.lit(1)).alias("records"))
     run_to_end(sink_snapshot_table(counts, f"{out}/counts", f"{out}/_checkpoints/counts"))
     return SnapshotTable(f"{out}/counts").read(spark, schema=counts.schema)

@@ -79,22 +79,46 @@ def late_word_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def watermarked_window_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sliding window counts that drop lines over a minute late and emit each window once.
+    """Sliding window counts that drop lines over a minute late and emit each window once."""
+    stream = stream_table(spark, data_dir, TABLE).select("seq", "value")
+    return finished_windows_job(stream, run_dir(spark, "watermarked_window_word_counts"))
+
 
-    Lateness is decided per line in arrival order (``mark_late``), which does not depend on how
-    lines fall into micro-batches; the kept lines then stream through a watermarked window count
-    that appends every finished window once to the output folder.
+def finished_windows_job(lines: DataFrame, out_dir: str,
+                         late_after: int = LATE_AFTER_SECONDS) -> DataFrame:
+    """Append every finished window of a stream of lines once; a later call resumes.
+
+    Lateness is decided line by line against the greatest time that arrived before, and batches
+    bring lines in order of ``seq``, so results don't depend on where batches begin. Between batches
+    a small table keeps the greatest time (the row without a word) and the counts of windows
+    that may still grow. A repeated batch starts from the table of the batch before it and
+    replaces its own windows.
     """
-    out = run_dir(spark, "watermarked_window_word_counts")
-    kept = W.mark_late(_words(spark, data_dir), allowed_seconds=LATE_AFTER_SECONDS)
-    (kept.where(~F.col("is_late")).select("seq", "ts", "word")
-     .write.parquet(f"{out}/on_time"))
-    stream = (spark.readStream.schema("seq bigint, ts timestamp_ntz, word string")
-              .parquet(f"{out}/on_time"))
-    counts = W.watermarked_window_count(stream, delay=f"{LATE_AFTER_SECONDS} seconds")
-    q = sink_append(counts, f"{out}/windows", f"{out}/_checkpoints/windows")
-    run_to_end(q)
-    return spark.read.parquet(f"{out}/windows")
+    state = SnapshotTable(f"{out_dir}/open")
+    schema = "window_start timestamp_ntz, window_end timestamp_ntz, word string, cnt bigint"
+
+    def advance(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        before = state.read(spark, schema, before=batch_id)
+        seen = before.where(F.col("word").isNull()).select("window_end").first()
+        seen = F.lit(seen[0] if seen else None).cast("timestamp_ntz")
+        marked = W.mark_late(W.timed_words(batch), allowed_seconds=late_after, seen=seen).checkpoint()
+        latest = F.lit(marked.agg(F.greatest(F.max("ts"), seen)).first()[0]).cast("timestamp_ntz")
+        counts = (before.where(F.col("word").isNotNull())
+                  .unionByName(W.sliding_window_count(marked.where(~F.col("is_late"))))
+                  .groupBy("window_start", "window_end", "word").agg(F.sum("cnt").alias("cnt"))
+                  .checkpoint())
+        finished = F.coalesce(F.col("window_end") <= latest - F.expr(f"INTERVAL {late_after} SECONDS"),
+                              F.lit(False))
+        counts.where(finished).write.mode("overwrite").parquet(f"{out_dir}/windows/batch={batch_id}")
+        newest = spark.range(1).select(F.lit(None).cast("timestamp_ntz").alias("window_start"),
+                                       latest.alias("window_end"), F.lit(None).cast("string").alias("word"),
+                                       F.lit(0).cast("bigint").alias("cnt"))
+        state.write(counts.where(~finished).unionByName(newest), batch_id)
+
+    run_to_end(lines.writeStream.option("checkpointLocation", f"{out_dir}/_checkpoints/windows")
+               .trigger(availableNow=True).foreachBatch(advance).start())
+    return lines.sparkSession.read.schema(schema).parquet(f"{out_dir}/windows/batch=*")
 
 
 def top_words_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -64,9 +64,3 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared folder."""
     return f"{shared_dir(spark)}/tallyflow/{job}/{uuid.uuid4().hex}"
-
-
-def default_parallelism(spark: SparkSession) -> int:
-    """Number of task slots, used to size range blocks and partition counts."""
-    return max(int(spark.sparkContext.defaultParallelism), 1)
-

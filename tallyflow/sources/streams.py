@@ -12,22 +12,15 @@ from tallyflow.sources.tables import table_path
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str,
-                 max_files_per_trigger: int | None = None, spread: bool = True) -> DataFrame:
+                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the parquet files of table ``name`` in ``data_dir`` as they appear.
 
     The schema is taken from the files present now, and new files are picked up on later
     triggers. Only files named ``<name>.parquet`` or ``<name>-*.parquet`` belong to the table.
-    With ``spread``, a table whose files come in fewer splits than there are task slots (small
-    files of one row group) is spread round-robin over all slots in every micro-batch, so the
-    per-row parsing uses every core; tables of large files keep their own splits.
     """
     current = spark.read.parquet(table_path(data_dir, name))
-    stream = stream_parquet_folder(spark, data_dir, current.schema,
-                                   f"{{{name}.parquet,{name}-*.parquet}}", max_files_per_trigger)
-    slots = max(int(spark.sparkContext.defaultParallelism), 1)
-    if spread and current.rdd.getNumPartitions() < slots:
-        return stream.repartition(slots)
-    return stream
+    return stream_parquet_folder(spark, data_dir, current.schema,
+                                 f"{{{name}.parquet,{name}-*.parquet}}", max_files_per_trigger)
 
 
 def stream_parquet_folder(spark: SparkSession, folder: str, schema: T.StructType,

@@ -3,14 +3,15 @@
 Every sink takes a checkpoint location, so a restarted query resumes where it stopped: the
 source offsets and the state are recovered from the checkpoint, and each micro-batch id is
 written exactly once to the output (file sinks commit through their metadata log; the
-table sinks here write one folder per batch id, so a replayed batch overwrites its own output).
+table sinks here commit each complete version once it is written).
 """
 
 from __future__ import annotations
 
+import time
+import uuid
 from collections.abc import Callable, Mapping
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -32,58 +33,63 @@ def sink_append(stream: DataFrame, path: str, checkpoint: str, fmt: str = "parqu
     return _trigger(writer, trigger).start()
 
 
-def _delete_folder(spark: SparkSession, path: str) -> None:
-    """Delete a folder through the Hadoop file system the session uses for ``path``."""
+def _file_system(spark: SparkSession, path: str):
+    """The Hadoop file system the session uses for ``path``, and the path for it."""
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(jvm_path, True)
+    return jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()), jvm_path
 
 
 class SnapshotTable:
     """A table folder that always presents the latest complete result of a stream.
 
-    Batch ``n`` is written to ``<path>/batch=<n>`` and then recorded in ``<path>/_current``.
-    Readers take the recorded batch, so they never see a half-written result, and a replayed
-    batch rewrites only its own folder. Of the versions this writer made, the newest
-    ``keep_versions`` stay (so a reader still on the previous one can finish); older ones are
-    deleted, which keeps storage flat however many batches run.
+    Every attempt to write a batch fills a folder of its own, ``<path>/batch=<n>-<attempt>``, and is
+    then committed by creating one empty file of that name in ``<path>/_commits``. Nothing that a
+    reader may use is ever overwritten, so a stop at any moment leaves the last committed version in
+    place, and a repeated batch just adds a version. Versions that this writer made are deleted
+    ``keep_seconds`` after a newer one replaced them, when their readers have long finished.
     """
 
     def __init__(self, path: str, prepare: Callable[[DataFrame], DataFrame] | None = None,
-                 keep_versions: int = 2):
+                 keep_seconds: float = 3600):
         self.path = path.rstrip("/")
         self.prepare = prepare
-        self.keep_versions = max(keep_versions, 1)
-        self._written: list[int] = []
-
-    def batch_path(self, batch_id: int) -> str:
-        return f"{self.path}/batch={batch_id:012d}"
+        self.keep_seconds = keep_seconds
+        self._written: list[tuple[float, str]] = []
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
         if self.prepare is not None:
             batch = self.prepare(batch)
-        batch.write.mode("overwrite").parquet(self.batch_path(batch_id))
-        spark = batch.sparkSession
-        (spark.createDataFrame([(int(batch_id),)], "batch_id bigint")
-         .coalesce(1).write.mode("overwrite").json(f"{self.path}/_current"))
-        if batch_id not in self._written:
-            self._written.append(batch_id)
-        while len(self._written) > self.keep_versions:
-            _delete_folder(spark, self.batch_path(self._written.pop(0)))
-
-    def current_batch(self, spark: SparkSession) -> int | None:
-        try:
-            row = spark.read.schema("batch_id bigint").json(f"{self.path}/_current").first()
-        except AnalysisException:  # the pointer does not exist yet: no batch committed
+        version = f"{batch_id:012d}-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        batch.write.parquet(f"{self.path}/batch={version}")
+        self._commit(batch.sparkSession, version)
+
+    def _commit(self, spark: SparkSession, version: str) -> None:
+        files, commit = _file_system(spark, f"{self.path}/_commits/{version}")
+        files.create(commit, False).close()
+        now = time.monotonic()
+        # A version's time is that of its successor: it was current until then.
+        while len(self._written) > 1 and now - self._written[1][0] > self.keep_seconds:
+            _, old = self._written.pop(0)
+            for made in (f"{self.path}/_commits/{old}", f"{self.path}/batch={old}"):
+                files.delete(_file_system(spark, made)[1], True)
+        self._written.append((now, version))
+
+    def current_version(self, spark: SparkSession, before: int | None = None) -> str | None:
+        """The last committed version, or the last one of the batches before ``before``."""
+        files, commits = _file_system(spark, f"{self.path}/_commits")
+        if not files.exists(commits):
             return None
-        return None if row is None else int(row["batch_id"])
+        names = [entry.getPath().getName() for entry in files.listStatus(commits)]
+        return max((name for name in names if before is None or int(name[:12]) < before),
+                   default=None)
 
-    def read(self, spark: SparkSession, schema=None) -> DataFrame:
-        batch_id = self.current_batch(spark)
-        if batch_id is None:
+    def read(self, spark: SparkSession, schema=None, before: int | None = None) -> DataFrame:
+        version = self.current_version(spark, before)
+        if version is None:
             if schema is None:
                 raise FileNotFoundError(f"no result has been written to {self.path}")
             return spark.createDataFrame([], schema)
-        return spark.read.parquet(self.batch_path(batch_id))
+        return spark.read.parquet(f"{self.path}/batch={version}")
 
 
 def sink_snapshot_table(stream: DataFrame, path: str, checkpoint: str,
@@ -169,6 +175,3 @@ def run_to_end(*queries: StreamingQuery) -> None:
         q.awaitTermination()
         if q.exception() is not None:
             raise q.exception()
-
-
-ForeachBatch = Callable[[DataFrame, int], None]

@@ -30,7 +30,7 @@ class UpsertTable:
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         incoming = latest_per_key(batch, self.key, self.order)
-        if self.table.current_batch(spark) is not None:
+        if self.table.current_version(spark) is not None:
             stored = self.table.read(spark).select(*incoming.columns)
             incoming = latest_per_key(stored.unionByName(incoming), self.key, self.order)
         self.table.write(incoming, batch_id)

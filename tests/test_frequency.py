@@ -10,11 +10,27 @@ def _lines(spark, values):
                                  "line_no bigint, value string")
 
 
-def test_worked_example(spark):
-    lines = _lines(spark, ["1,2,3,4,5,2"])
-    counts = freq.count_by_value(freq.scaled_values(lines))
-    assert sorted(tuple(r) for r in counts.collect()) == [(2, 1), (4, 2), (6, 1), (8, 1), (10, 1)]
-    assert [tuple(r) for r in freq.most_frequent(counts).collect()] == [(4, 2)]
+def test_counts_by_hand(spark):
+    counts = freq.count_by_value(freq.scaled_values(_lines(spark, ["9,-3,9", "0"])))
+    assert sorted(tuple(r) for r in counts.collect()) == [(-6, 1), (0, 1), (18, 2)]
+    assert [tuple(r) for r in freq.most_frequent(counts).collect()] == [(18, 2)]
+
+
+def test_a_text_file_through_the_batch_job(spark, tmp_path):
+    from tallyflow.plans.frequency import run_frequency_job
+    from tallyflow.sources.text import read_numbered_lines
+
+    (tmp_path / "numbers.txt").write_text("4,4\nx\n-1,4\n")
+    job = run_frequency_job(read_numbered_lines(spark, str(tmp_path / "numbers.txt")),
+                            str(tmp_path / "out"))
+    assert sorted(tuple(r) for r in job["counts"].collect()) == [(-2, 1), (8, 3)]
+    assert [tuple(r) for r in job["most_frequent"].collect()] == [(8, 3)]
+    assert [r.line_no for r in job["rejects"].collect()] == [2]
+
+
+def test_a_trailing_line_break_is_no_part_of_an_integer(spark):
+    bad = {r.line_no: r.bad_token for r in freq.invalid_lines(_lines(spark, ["12\n", "1,2,\n"])).collect()}
+    assert bad == {1: "12\n", 2: "\n"}
 
 
 @pytest.mark.parametrize("line,tokens", [

@@ -91,3 +91,33 @@ def test_publishing_twice_sends_each_message_once(spark, tmp_path):
     assert sorted(r.outbox_id for r in published.collect()) == [1, 2]
     assert spark.read.parquet(topic).count() == 2
     assert spark.read.parquet(ledger + "_rejects").count() == 1
+
+
+def test_a_publish_that_stops_before_it_is_marked_sends_the_same_rows_again(spark, tmp_path):
+    import datetime as dt
+    import shutil
+
+    from tallyflow.plans.messages import publish_job
+
+    outbox = spark.createDataFrame([(1, "p", dt.datetime(2024, 1, 1)), (2, "p", dt.datetime(2024, 1, 2))],
+                                   "outbox_id bigint, producer string, created_at timestamp_ntz")
+    topic, ledger = str(tmp_path / "topic"), str(tmp_path / "ledger")
+    publish_job(outbox, topic, ledger)
+    shutil.rmtree(f"{ledger}_sent")  # as if the run had stopped right after writing the topic
+    published = publish_job(outbox, topic, ledger)
+    assert spark.read.parquet(topic).count() == published.count() == 2
+
+
+def test_gaps_at_the_end_of_32_bits(spark):
+    rows = spark.createDataFrame([("p", 0, 0, 2147483645), ("p", 0, 1, 2147483647), ("p", 0, 2, 0)],
+                                 "threadName string, partition int, offset bigint, number int")
+    assert [(r.missing_from, r.missing) for r in M.sequence_gaps(rows).collect()] == [(2147483646, 1)]
+
+
+def test_text_behind_the_object_is_malformed(spark):
+    good = '{"threadName":"a","number":1}'
+    values = [good, good + "}", good + " more", good + "," + good, good + " "]
+    rows = spark.createDataFrame([(v,) for v in values], "value string")
+    from tallyflow.functions.messages import decode_message
+    assert [r.ok for r in rows.select(decode_message("value").ok.alias("ok")).collect()] == [
+        True, False, False, False, True]

@@ -42,9 +42,10 @@ def test_no_python_in_plan(spark, sf001, job):
     assert not [node for node in PYTHON_NODES if node in plan]
 
 
-def test_heavy_hitters_use_python_once_per_partition(spark, sf001):
+def test_heavy_hitters_read_their_table_once_without_python(spark, sf001):
     plan = _plan(frequency.doubled_value_heavy_hitters_approx(spark, sf001))
-    assert "MapInPandas" in plan and "BatchEvalPython" not in plan
+    assert not any(node in plan for node in PYTHON_NODES)
+    assert plan.count("Scan parquet") == 2  # the node and its details
 
 
 def test_topic_filter_and_columns_reach_the_scan(spark, sf001):
@@ -71,3 +72,10 @@ def test_hot_keys_are_combined_map_side(spark, sf001):
     assert "partial_sum" in plan
     plan = _plan(videos.video_type_summary(spark, sf001), "simple")
     assert "partial_max_by" in plan
+
+
+def test_a_plain_sum_reads_its_table_without_a_round_robin_shuffle(spark, sf001):
+    from tallyflow.plans.folds import value_sum_total
+
+    plan = value_sum_total(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "RoundRobin" not in plan and "REPARTITION" not in plan

@@ -62,14 +62,10 @@ def test_heavy_hitter_words_with_tiny_summaries(spark, sf001):
     assert math.ceil(1 / k_error) < valid.select("word").distinct().count()
 
 
-def test_misra_gries_bound_holds_after_merging(spark):
-    data = spark.range(0, 20000, 1, 8).select((F.col("id") % 997).alias("v"))
-    summary = {r.value: r.cnt for r in sketches.misra_gries(data, "v", 50).collect()}
-    total = 20000
-    for value in range(997):
-        true = sum(1 for i in range(20000) if i % 997 == value)
-        est = summary.get(value, 0)
-        assert true - total / 51 <= est <= true
+def test_sketch_finds_a_frequent_value_among_many_rare_ones(spark):
+    data = spark.range(200_000, numPartitions=6).selectExpr("if(id % 50 = 0, -1, id) AS v")
+    rows = [(r.v, r.est_share) for r in sketches.heavy_hitters(data, "v", 0.01).collect()]
+    assert len(rows) == 1 and rows[0][0] == -1 and abs(rows[0][1] - 0.02) <= 0.001
 
 
 def test_distinct_words_per_hour_within_five_percent(spark, sf001):

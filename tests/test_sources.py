@@ -39,17 +39,17 @@ def test_csv_folder_stream_with_sql_projection(spark, tmp_path):
 def test_text_line_stream_into_window_counts(spark, tmp_path):
     folder = tmp_path / "lines"
     folder.mkdir()
-    # Five timed words (the last two out of time order), split over two files that arrive one per batch.
-    _write(folder / "1.txt", "2020-02-20 20:10:00,a\n2020-02-20 20:10:10,b\n")
-    _write(folder / "2.txt", "2020-02-20 20:10:15,c\n2020-02-20 20:10:14,d\n2020-02-20 20:10:14,d\n")
+    # Two files that arrive one per batch; the last word is out of order.
+    _write(folder / "1.txt", "2024-05-01 08:00:03,x\n2024-05-01 08:00:07,y\n")
+    _write(folder / "2.txt", "2024-05-01 08:00:12,x\n2024-05-01 08:00:08,x\n")
     lines = stream_text_lines(spark, "text", str(folder), {"maxFilesPerTrigger": "1"})
     counts = W.sliding_window_count(W.timed_words(lines.withColumn("seq", lines.value)))
     out = str(tmp_path / "counts")
     run_to_end(sink_snapshot_table(counts, out, str(tmp_path / "ckpt")))
     got = sorted(tuple(r) for r in SnapshotTable(out).read(spark).collect())
-    assert len(got) == 8
-    assert (dt.datetime(2020, 2, 20, 20, 10, 5), dt.datetime(2020, 2, 20, 20, 10, 15), "d", 2) in got
-    assert sum(r[3] for r in got) == 10
+    assert len(got) == 6
+    assert (dt.datetime(2024, 5, 1, 8, 0, 5), dt.datetime(2024, 5, 1, 8, 0, 15), "x", 2) in got
+    assert sum(r[3] for r in got) == 8
 
 
 def test_numbered_lines_per_file(spark, tmp_path):

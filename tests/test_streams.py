@@ -114,16 +114,78 @@ def test_bounded_dedupe_state_gives_the_same_messages(spark, sf001, tmp_path):
     assert _rows(result) == _rows(expected)
 
 
-def test_snapshot_table_keeps_the_newest_versions(spark, tmp_path):
+def test_snapshot_table_survives_stops_and_drops_old_versions(spark, tmp_path):
     from tallyflow.streaming.sinks import SnapshotTable
 
-    table = SnapshotTable(str(tmp_path / "snap"), keep_versions=2)
-    for batch_id in range(4):
-        table.write(spark.createDataFrame([(batch_id,)], "n int"), batch_id)
-    table.write(spark.createDataFrame([(3,)], "n int"), 3)  # a replayed batch
-    kept = sorted(p.name for p in (tmp_path / "snap").iterdir() if p.name.startswith("batch="))
-    assert kept == ["batch=000000000002", "batch=000000000003"]
-    assert [r.n for r in table.read(spark).collect()] == [3]
+    def rows(n):
+        return spark.createDataFrame([(n,)], "n int")
+
+    path = str(tmp_path / "snap")
+    table = SnapshotTable(path)
+    table.write(rows(0), 0)
+    rows(1).write.parquet(f"{path}/batch=000000000001-stopped")  # a stop before the commit
+    assert [r.n for r in SnapshotTable(path).read(spark).collect()] == [0]
+    reader = table.read(spark)
+    table.write(rows(1), 1)
+    table.write(rows(1), 1)  # the batch is repeated
+    assert [r.n for r in table.read(spark).collect()] == [1]
+    assert [r.n for r in table.read(spark, before=1).collect()] == [0]
+    assert [r.n for r in reader.collect()] == [0]  # a reader of the old version can finish
+    table.keep_seconds = 0
+    table.write(rows(2), 2)
+    table.write(rows(3), 3)
+    kept = [p.name for p in (tmp_path / "snap" / "_commits").iterdir() if not p.name.startswith(".")]
+    assert len(kept) == 2 and [r.n for r in table.read(spark).collect()] == [3]
+
+
+def test_keyed_table_keeps_all_keys_when_a_merge_stops_before_its_commit(spark, tmp_path):
+    from tallyflow.streaming.upsert import UpsertTable
+
+    def table():
+        return UpsertTable(str(tmp_path / "t"), "k", ["ts"])
+
+    schema = "k string, ts int"
+    table().merge(spark.createDataFrame([("a", 1), ("b", 1)], schema), 0)
+    stopped = table()
+    stopped.table._commit = lambda *_: None
+    stopped.merge(spark.createDataFrame([("a", 2)], schema), 1)
+    table().merge(spark.createDataFrame([("a", 2)], schema), 1)
+    assert _rows(table().read(spark)) == [("a", 2), ("b", 1)]
+
+
+def test_finished_windows_do_not_depend_on_batches_or_restarts(spark, sf001, tmp_path):
+    src = tmp_path / "in"
+    src.mkdir()
+    paths = _split(sf001, "word_lines", str(src), 4, "seq")
+    os.rename(paths[-1], paths[-1] + ".held")
+    out = str(tmp_path / "out")
+
+    def run():
+        stream = stream_table(spark, str(src), "word_lines", max_files_per_trigger=1)
+        return word_plans.finished_windows_job(stream.select("seq", "value"), out)
+
+    run()
+    os.rename(paths[-1] + ".held", paths[-1])
+    assert _rows(run()) == _rows(word_plans.watermarked_window_word_counts(spark, sf001))
+
+
+def test_stream_jobs_resume_in_their_folder(spark, sf001, tmp_path):
+    from tallyflow.plans import videos as video_plans
+
+    jobs = {"topic_records": (["partition", "offset"], lambda s, o: message_plans.window_counts_job(
+                M.of_topic(s), o), message_plans.message_window_counts),
+            "counter_strings": ("counter_id", counter_plans.counter_totals_job,
+                                counter_plans.counter_totals_stream),
+            "video_files": ("line_id", video_plans.csv_ingest_job, video_plans.video_csv_ingest)}
+    for name, (order, job, whole) in jobs.items():
+        src = tmp_path / name
+        src.mkdir()
+        paths = _split(sf001, name, str(src), 2, order)
+        os.rename(paths[-1], paths[-1] + ".held")
+        job(stream_table(spark, str(src), name), f"{tmp_path}/out-{name}")
+        os.rename(paths[-1] + ".held", paths[-1])
+        resumed = job(stream_table(spark, str(src), name), f"{tmp_path}/out-{name}")
+        assert _rows(resumed) == _rows(whole(spark, sf001)), name
 
 
 def test_video_upserts_ignore_a_late_file_in_a_later_batch(spark, tmp_path):

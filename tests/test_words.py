@@ -13,22 +13,30 @@ def _lines(spark, values):
     return spark.createDataFrame([(i + 1, v) for i, v in enumerate(values)], "seq bigint, value string")
 
 
-def test_sliding_windows_worked_example(spark):
-    # Five timed words, the last two out of time order; letters stand in for words.
-    lines = _lines(spark, ["2020-02-20 20:10:00,a", "2020-02-20 20:10:10,b", "2020-02-20 20:10:15,c",
-                           "2020-02-20 20:10:14,d", "2020-02-20 20:10:14,d"])
-    got = sorted(tuple(r) for r in W.sliding_window_count(W.timed_words(lines)).collect())
-    want = [
-        (T(2020, 2, 20, 20, 9, 55), T(2020, 2, 20, 20, 10, 5), "a", 1),
-        (T(2020, 2, 20, 20, 10, 0), T(2020, 2, 20, 20, 10, 10), "a", 1),
-        (T(2020, 2, 20, 20, 10, 5), T(2020, 2, 20, 20, 10, 15), "b", 1),
-        (T(2020, 2, 20, 20, 10, 5), T(2020, 2, 20, 20, 10, 15), "d", 2),
-        (T(2020, 2, 20, 20, 10, 10), T(2020, 2, 20, 20, 10, 20), "b", 1),
-        (T(2020, 2, 20, 20, 10, 10), T(2020, 2, 20, 20, 10, 20), "c", 1),
-        (T(2020, 2, 20, 20, 10, 10), T(2020, 2, 20, 20, 10, 20), "d", 2),
-        (T(2020, 2, 20, 20, 10, 15), T(2020, 2, 20, 20, 10, 25), "c", 1),
-    ]
-    assert got == want
+def test_sliding_windows_by_hand(spark):
+    lines = _lines(spark, ["2024-05-01 08:00:03,x", "2024-05-01 08:00:07,y", "2024-05-01 08:00:12,x",
+                           "2024-05-01 08:00:08,x"])
+    got = sorted((r.window_start.strftime("%M:%S"), r.window_end.strftime("%M:%S"), r.word, r.cnt)
+                 for r in W.sliding_window_count(W.timed_words(lines)).collect())
+    assert got == [("00:00", "00:10", "x", 2), ("00:00", "00:10", "y", 1), ("00:05", "00:15", "x", 2),
+                   ("00:05", "00:15", "y", 1), ("00:10", "00:20", "x", 1), ("59:55", "00:05", "x", 1)]
+
+
+def test_times_keep_their_clock_when_the_session_zone_skips_an_hour(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        lines = _lines(spark, ["2024-03-10 01:59:00,a", "2024-03-10 02:30:00,b", "2024-03-10 02:10:00,c",
+                               "2024-03-10 03:05:00,d"])
+        late = W.mark_late(W.timed_words(lines)).where("is_late").collect()
+        assert [(r.word, r.lateness_seconds) for r in late] == [("c", 1200)]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_a_trailing_line_break_is_no_part_of_a_time(spark):
+    lines = _lines(spark, ["2024-05-01 08:00:03\n,x", "2024-05-01 08:00:03,x\n"])
+    assert [r.word for r in W.timed_words(lines).collect()] == ["x\n"]
 
 
 def test_parse_rules(spark):
