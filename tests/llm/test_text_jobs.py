@@ -62,7 +62,7 @@ def test_later_passages_of_three_lines_go(spark):
     assert out.columns == docs.columns
     got = {r.doc_id: r.text for r in out.collect()}
     assert got == {1: "d\nown", 2: "x\ny", 3: "b\nc\nz", 4: "p\nq\nr", 5: None, 6: "", 7: "",
-                   None: "a\nb\nc"} or got[1] == "own"
+                   None: "a\nb\nc"}
     assert line_dedup.drop_repeated_lines(docs.limit(0)).count() == 0
 
 
