@@ -49,6 +49,12 @@ def parse_message_fields(value: Column | str) -> Column:
     return F.when(alone, F.try_variant_get(listed, "$[0]", _FIELDS_TYPE))
 
 
+def json_text_field(value: Column | str, name: str) -> Column:
+    """The text of field ``name`` of a JSON object; null for other values and other field types."""
+    field = F.try_variant_get(F.try_parse_json(_col(value).cast("string")), f"$.{name}", "variant")
+    return F.when(F.schema_of_variant(field) == "STRING", F.try_variant_get(field, "$", "string"))
+
+
 def decode_message(value: Column | str, fields: Column | str | None = None) -> Column:
     """``struct<ok, threadName, number, createTime>`` decoded from a binary or string value.
 

@@ -9,18 +9,22 @@ landing in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyflow.functions.messages import decode_message, encode_message, parse_message_fields
+from tallyflow.functions.messages import decode_message, encode_message, json_text_field, \
+    parse_message_fields
 from tallyflow.functions.errors import check_on_error, fail_on
 from tallyflow.functions.once import with_computed
 from tallyflow.functions.text import parse_timestamp_text
 from tallyflow.functions.timecols import micros_since_epoch, wall_clock_to_instant
-from tallyflow.operators.sequence import number_within_key, previous_in_key, rows_at_ranks
+from tallyflow.operators.sequence import number_within_key, prefix_max_in_key, previous_in_key, \
+    rows_at_ranks
 
 MESSAGE_TOPIC = "demo-messages"
+HEARTBEAT_TOPIC = "heartbeats"
+SESSION_GAP_SECONDS = 300
 
 
 def of_topic(records: DataFrame, topic: str = MESSAGE_TOPIC) -> DataFrame:
@@ -172,3 +176,65 @@ def throughput_per_minute(messages: DataFrame, ts: str = "timestamp") -> DataFra
             .groupBy(minute)
             .agg(F.count(F.lit(1)).alias("messages"),
                  F.count_distinct("threadName").alias("producers")))
+
+
+def activity_spans(messages: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """``threadName, stretch, first_at, last_at, messages`` per producer and stretch of the gap's length.
+
+    Messages of one stretch are never further apart than the gap, so they share a session, and
+    sessions can be found from these few rows instead of from every message.
+    """
+    return (messages.where(F.col("threadName").isNotNull())
+            .groupBy("threadName", F.window("timestamp", f"{gap_seconds} seconds").start.alias("stretch"))
+            .agg(F.min("timestamp").alias("first_at"), F.max("timestamp").alias("last_at"),
+                 F.count(F.lit(1)).alias("messages")))
+
+
+def sessions(spans: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """``threadName, session_start, session_end, messages`` from ``activity_spans``.
+
+    A session ends where a producer's next message is more than ``gap_seconds`` away.
+    """
+    order = Window.partitionBy("threadName").orderBy("stretch")
+    silent_from = F.lag("last_at").over(order) + F.expr(f"INTERVAL {gap_seconds} SECONDS")
+    opens = F.when(F.col("first_at") <= silent_from, 0).otherwise(1)
+    return (spans.withColumn("opens", opens).withColumn("session", F.sum("opens").over(order))
+            .groupBy("threadName", "session")
+            .agg(F.min("first_at").alias("session_start"), F.max("last_at").alias("session_end"),
+                 F.sum("messages").alias("messages"))
+            .drop("session"))
+
+
+def with_hosts(messages: DataFrame, heartbeats: DataFrame) -> DataFrame:
+    """``partition, offset, threadName, number, host, heartbeat_at``: who sent each message.
+
+    The host is the one that the producer's latest heartbeat at or before the message's record time
+    names; of equal times the greatest (partition, offset) counts. Both are put in one order per
+    producer, where the latest heartbeat is a running maximum, so a busy producer is spread over
+    tasks and nothing is joined pair by pair.
+    """
+    beat = F.struct("timestamp", "partition", "offset", F.col("host").alias("host"))
+    named = (heartbeats.withColumn("host", json_text_field("value", "host"))
+             .where(F.col("key").isNotNull() & F.col("host").isNotNull())
+             .select(F.col("key").cast("string").alias("threadName"), "timestamp", "partition", "offset",
+                     F.lit(None).cast("int").alias("number"), beat.alias("beat"),
+                     F.lit(0).alias("is_message")))
+    rows = named.unionByName(messages.select(
+        "threadName", "timestamp", "partition", "offset", "number",
+        F.lit(None).cast(named.schema["beat"].dataType).alias("beat"), F.lit(1).alias("is_message")))
+    found = prefix_max_in_key(rows, "threadName", ["timestamp", "is_message", "partition", "offset"],
+                              "beat", "latest")
+    return found.where("is_message = 1").select(
+        "partition", "offset", "threadName", "number", "latest.host",
+        F.col("latest.timestamp").alias("heartbeat_at"))
+
+
+def hourly_summary(records: DataFrame) -> DataFrame:
+    """What each hour of record time holds, per topic and partition.
+
+    ``topic, partition, hour_start, records, first_offset, last_offset, value_bytes``
+    """
+    return (records.groupBy("topic", "partition", F.window("timestamp", "1 hour").start.alias("hour_start"))
+            .agg(F.count(F.lit(1)).alias("records"), F.min("offset").alias("first_offset"),
+                 F.max("offset").alias("last_offset"),
+                 F.sum(F.coalesce(F.octet_length("value"), F.lit(0)).cast("bigint")).alias("value_bytes")))

@@ -177,6 +177,23 @@ def prefix_max_before(df: DataFrame, order: Sequence[Column | str], value: str,
             .drop(BLOCK, "_local_max", "_before"))
 
 
+def prefix_max_in_key(df: DataFrame, key: str, order: Sequence[Column | str], value: str,
+                      name: str, num_blocks: int | None = None) -> DataFrame:
+    """For every row, the greatest ``value`` among the key's rows up to it in ``order`` (null for none)."""
+    order_cols = _names(order)
+    blocks = range_blocks(df, [F.col(key), *order_cols], num_blocks)
+    so_far = (Window.partitionBy(key, BLOCK).orderBy(*order_cols)
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    local = blocks.withColumn("_local_max", F.max(value).over(so_far))
+    earlier = Window.partitionBy(key).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    carried = (blocks.groupBy(key, BLOCK).agg(F.max(value).alias("_block_max"))
+               .select(key, BLOCK, F.max("_block_max").over(earlier).alias("_carry")))
+    joined = local.join(carried, _same_key(local, carried, key))
+    return (joined.select(local["*"], carried["_carry"])
+            .withColumn(name, F.greatest("_local_max", "_carry"))
+            .drop(BLOCK, "_local_max", "_carry"))
+
+
 def previous_in_key(df: DataFrame, key: str, order: Sequence[Column | str],
                     cols: Sequence[str], prefix: str = "prev_",
                     num_blocks: int | None = None) -> DataFrame:

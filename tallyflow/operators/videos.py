@@ -129,6 +129,19 @@ def like_growth(metrics: DataFrame) -> DataFrame:
             .withColumn("growth", F.col("latest_likes") - F.col("first_likes")))
 
 
+def daily_view_gain(metrics: DataFrame) -> DataFrame:
+    """Per video and day of arrival: ``link_href, day, views, gain``.
+
+    ``views`` are those of the day's newest record and ``gain`` what they added to the video's closest
+    earlier day (null on its first). The window sees one row per video and day.
+    """
+    usable = metrics.where(F.col("link_href").isNotNull() & F.col("views").isNotNull())
+    closing = usable.groupBy("link_href", F.to_date("arrived_at").alias("day")).agg(
+        F.max_by("views", F.struct(*RECENCY)).alias("views"))
+    before = F.lag("views").over(Window.partitionBy("link_href").orderBy("day"))
+    return closing.withColumn("gain", F.col("views") - before)
+
+
 def file_audit(lines: DataFrame) -> DataFrame:
     """Per file: arrival, record lines, rejected lines, lines repeating an earlier line, and
     whether the file holds only its header.

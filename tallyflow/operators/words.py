@@ -12,7 +12,7 @@ from tallyflow.functions.errors import check_on_error, fail_on
 from tallyflow.functions.once import with_computed
 from tallyflow.functions.text import parse_timestamp_text
 from tallyflow.functions.timecols import instant_to_wall_clock, micros_between, \
-    wall_clock_to_instant
+    micros_since_epoch, wall_clock_to_instant
 from tallyflow.operators.sequence import prefix_max_before
 
 
@@ -106,6 +106,38 @@ def mark_late(events: DataFrame, order: str = "seq", ts: str = "ts",
                                               F.lit(False))))
 
 
+def corrected_window_counts(marked: DataFrame, late_after: int = 60, size: str = "10 seconds",
+                            slide: str = "5 seconds") -> DataFrame:
+    """Finished windows of ``mark_late`` rows, late ones counted in.
+
+    ``window_start, window_end, word, emitted_cnt, late_cnt, cnt``: lines in time, late lines and
+    their sum. A window is finished when it ends ``late_after`` seconds before the greatest time.
+    """
+    counts = (marked.groupBy(F.window("ts", size, slide).alias("window"), "word")
+              .agg(F.count_if(~F.col("is_late")).alias("emitted_cnt"),
+                   F.count_if("is_late").alias("late_cnt"), F.count(F.lit(1)).alias("cnt")))
+    latest = marked.agg(F.max("ts")).scalar()
+    return (counts.where(F.col("window.end") <= latest - F.expr(f"INTERVAL {late_after} SECONDS"))
+            .select("window.start", "window.end", "word", "emitted_cnt", "late_cnt", "cnt")
+            .withColumnsRenamed({"start": "window_start", "end": "window_end"}))
+
+
+def word_bursts(events: DataFrame, factor: int = 5, least: int = 3) -> DataFrame:
+    """Minutes in which a word occurs ``factor`` times as often as on average in the hour before.
+
+    ``window_start, window_end, word, cnt, hour_cnt``; ``cnt`` is at least ``least``. Minutes less than
+    an hour after the first line to arrive are left out. Lines are counted per minute first, so the
+    window over a frequent word sees one row a minute.
+    """
+    first = events.agg(F.min_by("ts", F.struct("seq", "ts"))).scalar()
+    counts = sliding_window_count(events, size="1 minute", slide=None)
+    minute = F.round(micros_since_epoch("window_start") / 60_000_000).cast("bigint")
+    hour = Window.partitionBy("word").orderBy(minute).rangeBetween(-60, -1)
+    counts = counts.withColumn("hour_cnt", F.coalesce(F.sum("cnt").over(hour), F.lit(0)))
+    return counts.where((F.col("cnt") >= least) & (60 * F.col("cnt") >= factor * F.col("hour_cnt"))
+                        & (F.col("window_start") >= first + F.expr("INTERVAL 1 HOUR")))
+
+
 def top_k_per_window(events: DataFrame, ts: str = "ts", key: str = "word",
                      size: str = "1 hour", k: int = 5) -> DataFrame:
     """The ``k`` most frequent keys of each tumbling window: ``window_start, rank, key, cnt``.

@@ -115,6 +115,61 @@ def window_counts_job(records: DataFrame, out: str) -> DataFrame:
     return SnapshotTable(f"{out}/counts").read(records.sparkSession, schema=counts.schema)
 
 
+def sessions_job(records: DataFrame, out: str) -> DataFrame:
+    """Keep a table of every producer's sessions from a topic stream; a later call resumes.
+
+    Repeated deliveries are dropped by the query's state. Each batch is merged into a small table of
+    activity spans, from which the sessions follow, so late messages can join sessions.
+    """
+    spark = records.sparkSession
+    spans, table = SnapshotTable(f"{out}/spans"), SnapshotTable(f"{out}/sessions")
+    once = M.json_decode_messages(M.deliveries_once(records), keep=("timestamp",))
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        new = M.activity_spans(batch)
+        known = spans.read(batch.sparkSession, new.schema, before=batch_id).unionByName(new)
+        spans.write(known.groupBy("threadName", "stretch").agg(
+            F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"),
+            F.sum("messages").alias("messages")), batch_id)
+        table.write(M.sessions(spans.read(batch.sparkSession)), batch_id)
+
+    run_to_end(once.writeStream.option("checkpointLocation", f"{out}/_checkpoints/sessions")
+               .trigger(availableNow=True).foreachBatch(merge).start())
+    return table.read(spark, "threadName string, session_start timestamp_ntz, "
+                             "session_end timestamp_ntz, messages bigint")
+
+
+def producer_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each producer was sending: stretches without more than five minutes of silence."""
+    return sessions_job(_stream(spark, data_dir), run_dir(spark, "producer_sessions"))
+
+
+def message_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The host that sent each message, from its producer's latest heartbeat."""
+    beats = M.of_topic(read_table(spark, data_dir, "topic_records"), M.HEARTBEAT_TOPIC)
+    return M.with_hosts(_messages_once(spark, data_dir, extra=("timestamp",)), beats)
+
+
+def archive_job(records: DataFrame, out: str) -> DataFrame:
+    """Archive a stream of records in folders by topic and hour, each once; a later call resumes.
+
+    Returns the archived records with their own columns. Folder names are separate columns, so
+    reading them back can't change a topic's name.
+    """
+    once = records.dropDuplicates(["topic", "partition", "offset"])
+    hour = F.replace(F.substring(F.col("timestamp").cast("string"), 1, 13), F.lit(" "), F.lit("T"))
+    run_to_end(sink_append(once.withColumns({"of_topic": F.col("topic"), "of_hour": hour}),
+                           f"{out}/archive", f"{out}/_checkpoints/archive",
+                           partition_by=("of_topic", "of_hour")))
+    return records.sparkSession.read.schema(records.schema).parquet(f"{out}/archive").select(*records.columns)
+
+
+def topic_archive_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The topics' records archived by hour, and what every hour of the archive holds."""
+    return M.hourly_summary(archive_job(stream_table(spark, data_dir, "topic_records"),
+                                        run_dir(spark, "topic_archive_hourly")))
+
+
 def latest_message_per_producer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic compacted to its latest record per producer, kept as an upserted table."""
     out = run_dir(spark, "latest_message_per_producer")
@@ -322,3 +377,32 @@ PRODUCER_THROUGHPUT_PER_MINUTE_SQL = DECODE_CTE + """
 SELECT time_bucket(INTERVAL 1 MINUTE, "timestamp") AS minute_start, count(*) AS messages,
        count(DISTINCT threadName) AS producers
 FROM once WHERE threadName IS NOT NULL GROUP BY ALL"""
+PRODUCER_SESSIONS_SQL = DECODE_CTE + """
+, opened AS (
+  SELECT threadName, "timestamp" AS seen_at, coalesce("timestamp" - lag("timestamp") OVER w
+         > INTERVAL 5 MINUTE, true) AS opens
+  FROM once WHERE threadName IS NOT NULL WINDOW w AS (PARTITION BY threadName ORDER BY "timestamp")
+), numbered AS (
+  SELECT *, sum(opens::INTEGER) OVER (PARTITION BY threadName ORDER BY seen_at
+                                      ROWS UNBOUNDED PRECEDING) AS session
+  FROM opened
+)
+SELECT threadName, min(seen_at) AS session_start, max(seen_at) AS session_end, count(*) AS messages
+FROM numbered GROUP BY threadName, session"""
+MESSAGE_HOSTS_SQL = DECODE_CTE + """
+, beats AS (
+  SELECT decode(key) AS producer, "timestamp" AS seen_at, partition AS p, "offset" AS o,
+         CASE WHEN json_valid(decode(value)) THEN
+           CASE WHEN json_type(decode(value), '$.host') = 'VARCHAR'
+                THEN json_extract_string(decode(value), '$.host') END END AS host
+  FROM topic_records WHERE topic = 'heartbeats' AND key IS NOT NULL
+), latest AS (
+  SELECT producer, seen_at, arg_max(host, (p, o)) AS host FROM beats WHERE host IS NOT NULL GROUP BY ALL
+)
+SELECT partition, "offset", threadName, number, host, seen_at AS heartbeat_at
+FROM once ASOF LEFT JOIN latest ON threadName = producer AND "timestamp" >= seen_at"""
+TOPIC_ARCHIVE_HOURLY_SQL = """
+SELECT topic, partition, time_bucket(INTERVAL 1 HOUR, "timestamp") AS hour_start, count(*) AS records,
+       min("offset") AS first_offset, max("offset") AS last_offset,
+       sum(coalesce(octet_length(value), 0))::BIGINT AS value_bytes
+FROM (SELECT DISTINCT ON (topic, partition, "offset") * FROM topic_records) GROUP BY ALL"""

@@ -97,6 +97,11 @@ def video_like_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return V.like_growth(V.video_metrics(_lines(spark, data_dir)))
 
 
+def video_daily_view_gain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each video's views at the end of every day, and their gain since its previous day."""
+    return V.daily_view_gain(V.video_metrics(_lines(spark, data_dir)))
+
+
 def video_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-file counts of record, rejected and repeated lines."""
     return V.file_audit(_lines(spark, data_dir))
@@ -207,3 +212,10 @@ SELECT upload_date, type, views,
        CASE WHEN sum(views) OVER (PARTITION BY upload_date) > 0
             THEN views / sum(views) OVER (PARTITION BY upload_date) END AS share
 FROM per_type"""
+VIDEO_DAILY_VIEW_GAIN_SQL = RECORDS_CTE + """
+, closing AS (
+  SELECT link_href, arrived_at::DATE AS day,
+         arg_max(views, (arrived_at, file_name, line_no)) AS views
+  FROM metrics WHERE link_href IS NOT NULL AND views IS NOT NULL GROUP BY ALL
+)
+SELECT *, views - lag(views) OVER (PARTITION BY link_href ORDER BY day) AS gain FROM closing"""

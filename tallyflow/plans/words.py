@@ -121,6 +121,22 @@ def finished_windows_job(lines: DataFrame, out_dir: str,
     return lines.sparkSession.read.schema(schema).parquet(f"{out_dir}/windows/batch=*")
 
 
+def late_count_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Finished windows whose emitted count misses late lines, with the corrected count.
+
+    The table of all finished windows stays in the shared folder.
+    """
+    marked = W.mark_late(_words(spark, data_dir), allowed_seconds=LATE_AFTER_SECONDS)
+    table = f"{run_dir(spark, 'late_count_corrections')}/windows"
+    W.corrected_window_counts(marked, LATE_AFTER_SECONDS).write.parquet(table)
+    return spark.read.parquet(table).where("late_cnt > 0")
+
+
+def word_burst_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Minutes in which a word occurs at least five times as often as in the hour before."""
+    return W.word_bursts(_words(spark, data_dir))
+
+
 def top_words_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five most frequent words of every event-time hour."""
     return W.top_k_per_window(_words(spark, data_dir), size="1 hour", k=5)
@@ -265,3 +281,27 @@ DUPLICATE_WORD_LINES_SQL = """
 SELECT value, count(*) AS copies, min(seq) AS first_seq, max(seq) AS last_seq
 FROM word_lines GROUP BY value HAVING count(*) >= 2"""
 WINDOW_COUNTS_FOREACH_WRITER_SQL = SLIDING_WINDOW_WORD_COUNTS_SQL
+LATE_COUNT_CORRECTIONS_SQL = WORDS_CTE + """
+, counted AS (
+  SELECT window_start, word, count(*) FILTER (WHERE NOT late) AS emitted_cnt,
+         count(*) FILTER (WHERE late) AS late_cnt, count(*) AS cnt
+  FROM (SELECT time_bucket(INTERVAL 5 SECOND, ts) - i * INTERVAL 5 SECOND AS window_start, word,
+               coalesce(m - ts > INTERVAL 60 SECOND, false) AS late
+        FROM marked, (VALUES (0), (1)) AS o(i))
+  GROUP BY ALL
+)
+SELECT window_start, window_start + INTERVAL 10 SECOND AS window_end, word, emitted_cnt, late_cnt, cnt
+FROM counted WHERE late_cnt > 0
+  AND window_start + INTERVAL 10 SECOND <= (SELECT max(ts) FROM valid) - INTERVAL 60 SECOND"""
+WORD_BURST_WINDOWS_SQL = WORDS_CTE + """
+, minutes AS (
+  SELECT time_bucket(INTERVAL 60 SECOND, ts) AS window_start, word, count(*) AS cnt
+  FROM valid GROUP BY ALL
+), counted AS (
+  SELECT *, coalesce(sum(cnt) OVER (PARTITION BY word ORDER BY window_start
+    RANGE BETWEEN INTERVAL 60 MINUTE PRECEDING AND INTERVAL 1 MINUTE PRECEDING), 0)::BIGINT AS hour_cnt
+  FROM minutes
+)
+SELECT window_start, window_start + INTERVAL 60 SECOND AS window_end, word, cnt, hour_cnt
+FROM counted WHERE cnt >= 3 AND 60 * cnt >= 5 * hour_cnt
+  AND window_start >= (SELECT arg_min(ts, seq) FROM valid) + INTERVAL 1 HOUR"""

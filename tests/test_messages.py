@@ -121,3 +121,29 @@ def test_text_behind_the_object_is_malformed(spark):
     from tallyflow.functions.messages import decode_message
     assert [r.ok for r in rows.select(decode_message("value").ok.alias("ok")).collect()] == [
         True, False, False, False, True]
+
+
+def test_a_session_goes_on_at_exactly_the_gap(spark):
+    start = dt.datetime(2024, 1, 1, 0, 4)
+    at = [start + dt.timedelta(seconds=s) for s in (0, 300, 600, 901, 901)]
+    rows = spark.createDataFrame([("p", t) for t in at] + [(None, start)],
+                                 "threadName string, timestamp timestamp_ntz")
+    found = sorted(tuple(r) for r in M.sessions(M.activity_spans(rows)).collect())
+    assert found == [("p", at[0], at[2], 3), ("p", at[3], at[3], 2)]
+
+
+def test_the_latest_heartbeat_names_the_host(spark):
+    def at(second):
+        return dt.datetime(2024, 1, 1, 0, 0, second)
+
+    beats = spark.createDataFrame(
+        [(b"p", b'{"host":"a"}', 0, 9, at(1)), (b"p", b'{"host":"b"}', 1, 2, at(5)),
+         (b"p", b'{"host":"c"}', 1, 1, at(5)), (b"p", b'{"host":7}', 0, 10, at(6)), (b"p", b"cut", 0, 11, at(6)),
+         (None, b'{"host":"x"}', 0, 12, at(0)), (b"q", b'{"host":"q"}', 0, 13, at(0))],
+        "key binary, value binary, partition int, offset bigint, timestamp timestamp_ntz")
+    messages = spark.createDataFrame(
+        [("p", 0, 1, 0, at(0)), ("p", 0, 2, 1, at(4)), ("p", 0, 3, 2, at(5)), ("p", 0, 4, 3, at(9)),
+         (None, 0, 5, 4, at(9))],
+        "threadName string, partition int, offset bigint, number int, timestamp timestamp_ntz")
+    found = {r.offset: (r.host, r.heartbeat_at) for r in M.with_hosts(messages, beats).collect()}
+    assert found == {1: (None, None), 2: ("a", at(1)), 3: ("b", at(5)), 4: ("b", at(5)), 5: (None, None)}

@@ -220,3 +220,23 @@ def test_video_upserts_ignore_a_late_file_in_a_later_batch(spark, tmp_path):
     assert [r.likes for r in run().collect()] == [9]
     spark.createDataFrame(older, schema).coalesce(1).write.mode("append").parquet(str(folder))
     assert [(r.likes, r.file_name) for r in run().collect()] == [(9, "b.csv")]
+
+
+def test_sessions_and_archive_do_not_depend_on_batches_or_restarts(spark, sf001, tmp_path):
+    src = tmp_path / "in"
+    src.mkdir()
+    paths = _split(sf001, "topic_records", str(src), 3, ["timestamp"])
+    os.rename(paths[0], str(src / "topic_records-9999.parquet.held"))  # the oldest records arrive last
+
+    def run():
+        stream = stream_table(spark, str(src), "topic_records", max_files_per_trigger=1)
+        archived = message_plans.archive_job(stream, f"{tmp_path}/archive")
+        return message_plans.sessions_job(M.of_topic(stream), f"{tmp_path}/sessions"), archived
+
+    os.rename(paths[1], paths[0])
+    run()
+    os.rename(str(src / "topic_records-9999.parquet.held"), str(src / "topic_records-9999.parquet"))
+    found, archived = run()
+    assert _rows(found) == _rows(message_plans.producer_sessions(spark, sf001))
+    records = spark.read.parquet(f"{sf001}/topic_records.parquet").distinct()
+    assert archived.count() == records.count() and archived.exceptAll(records).isEmpty()

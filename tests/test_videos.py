@@ -65,3 +65,11 @@ def test_file_audit(spark):
     audit = {r.file_name: (r.record_lines, r.rejected_lines, r.repeated_lines, r.header_only)
              for r in V.file_audit(lines).collect()}
     assert audit == {"a.csv": (4, 1, 2, False), "b.csv": (0, 0, 0, True)}
+
+
+def test_daily_gain_skips_days_without_records(spark):
+    lines = _lines(spark, [("b.csv", T(2024, 1, 1, 9), [_rec("h1", view="10播放 ·")]),
+                           ("a.csv", T(2024, 1, 1, 8), [_rec("h1", view="99播放 ·")]),
+                           ("c.csv", T(2024, 1, 4), [_rec("h1", view="7播放 ·"), _rec("h1", view="?")])])
+    found = V.daily_view_gain(V.video_metrics(lines)).orderBy("day").collect()
+    assert [(r.day.day, r.views, r.gain) for r in found] == [(1, 10, None), (4, 7, -3)]

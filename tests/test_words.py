@@ -86,3 +86,19 @@ def test_window_counts_sum_to_twice_the_lines(spark, sf001):
     valid = W.timed_words(table_lines(spark, sf001))
     total = W.sliding_window_count(valid).agg(F.sum("cnt")).first()[0]
     assert total == 2 * valid.count()
+
+
+def test_bursts_need_a_full_hour_before_them(spark):
+    times = ["08:00:30"] + ["08:30:01"] * 4 + ["09:01:00", "09:01:20", "09:01:59"] + ["09:02:00"] * 3
+    lines = _lines(spark, [f"2024-05-01 {t},x" for t in times])
+    found = [(r.window_start.strftime("%H:%M"), r.cnt, r.hour_cnt)
+             for r in W.word_bursts(W.timed_words(lines)).orderBy("window_start").collect()]
+    assert found == [("09:01", 3, 4), ("09:02", 3, 7)]
+
+
+def test_late_lines_correct_finished_windows(spark):
+    lines = _lines(spark, ["2024-05-01 08:00:00,x", "2024-05-01 08:02:00,y", "2024-05-01 08:00:04,x",
+                           "2024-05-01 08:01:58,y"])
+    found = W.corrected_window_counts(W.mark_late(W.timed_words(lines)))
+    assert sorted((r.window_start.strftime("%H:%M:%S"), r.word, r.emitted_cnt, r.late_cnt, r.cnt)
+                  for r in found.collect()) == [("07:59:55", "x", 1, 1, 2), ("08:00:00", "x", 1, 1, 2)]
