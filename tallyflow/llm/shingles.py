@@ -9,7 +9,7 @@ import xxhash
 
 SHINGLE = 5
 _MIX = np.uint64(0x9E3779B97F4A7C15)
-_ODD = np.random.default_rng(20240229).integers(0, 1 << 63, 1024, dtype=np.uint64) * 2 + 1
+_ODD = np.random.default_rng(20240229).integers(0, 1 << 31, 1024, dtype=np.uint32) * 2 + 1
 
 
 def shingle_set(text: str | None) -> np.ndarray:
@@ -27,7 +27,8 @@ def shingle_set(text: str | None) -> np.ndarray:
     mixed = np.zeros(count, dtype=np.uint64)
     for k in range(SHINGLE):
         mixed = (mixed ^ (mixed >> np.uint64(29)) ^ hashes[k:k + count]) * _MIX
-    return np.unique(mixed ^ (mixed >> np.uint64(32)))
+    mixed = np.sort(mixed ^ (mixed >> np.uint64(32)))
+    return mixed[np.append(True, mixed[1:] != mixed[:-1])]
 
 
 def set_id(shingles: np.ndarray) -> int:
@@ -36,11 +37,12 @@ def set_id(shingles: np.ndarray) -> int:
 
 
 def minima(shingles: np.ndarray, size: int) -> np.ndarray:
-    """The smallest value of each of ``size`` hash functions over a non-empty set."""
-    low = np.full(size, np.iinfo(np.uint64).max, dtype=np.uint64)
-    for start in range(0, len(shingles), 2048):
-        part = shingles[start:start + 2048, None] * _ODD[None, :size]
-        np.minimum(low, part.min(axis=0), out=low)
+    """The smallest value of each of ``size`` 32-bit hash functions over a non-empty set."""
+    short = (shingles >> np.uint64(32)).astype(np.uint32)
+    low = np.full(size, np.iinfo(np.uint32).max, dtype=np.uint32)
+    for start in range(0, len(short), 1024):
+        part = _ODD[:size, None] * short[None, start:start + 1024]
+        np.minimum(low, part.min(axis=1), out=low)
     return low
 
 
@@ -51,7 +53,7 @@ class MinHash:
 
     def sign(self, shingles: np.ndarray, size: int) -> bytes:
         low = minima(shingles, size)
-        return ((low * _MIX) >> np.uint64(48)).astype("<u2").tobytes()
+        return ((low.astype(np.uint64) * _MIX) >> np.uint64(48)).astype("<u2").tobytes()
 
     def estimate(self, left: np.ndarray, right: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         """Jaccard similarity of row pairs of signatures."""
@@ -70,7 +72,7 @@ class SetSketch:
     BASE, RATE = 1.1, 20.0
 
     def sign(self, shingles: np.ndarray, size: int) -> bytes:
-        low = (minima(shingles, size).astype(np.float64) + 1.0) / 2.0 ** 64
+        low = (minima(shingles, size).astype(np.float64) + 1.0) / 2.0 ** 32
         steps = np.floor(1.0 - np.log(-np.log1p(-np.minimum(low, 1 - 1e-16)) / self.RATE)
                          / math.log(self.BASE))
         return np.clip(steps, 0, 255).astype(np.uint8).tobytes()
