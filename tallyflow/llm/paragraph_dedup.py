@@ -1,11 +1,15 @@
-"""Repeated paragraphs across documents, found by MinHash bands and confirmed on their shingles."""
+"""Repeated passages across documents, found by MinHash bands and confirmed on their shingles."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyflow.llm.shingles import MinHash
+from tallyflow.llm.shingles import MinHash, anchored_windows
 from tallyflow.llm.similarity import bands_for, similar_groups
 from tallyflow.llm.text import words
 from tallyflow.sources.tables import table_path
@@ -13,6 +17,8 @@ from tallyflow.sources.tables import table_path
 PERCENT = 80
 MIN_WORDS = 25
 ROWS = 5
+#: Passages of PASSAGE words that stand anywhere in two documents share a window of WINDOW words.
+WINDOW, PASSAGE = 30, 50
 
 
 def paragraphs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -22,29 +28,79 @@ def paragraphs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     return lines.where(F.size(words(F.col("text"))) >= min_words)
 
 
+def shared_windows(docs: DataFrame) -> DataFrame:
+    """``window, doc_id, word``: windows of ``WINDOW`` words that stand in two documents or more.
+
+    Windows are placed by content, not by lines, so they find passages that start inside a line.
+    ``window`` names the words, and ``word`` is the place of the first one, from 0.
+    """
+    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = [anchored_windows(text, WINDOW, PASSAGE) for text in batch["text"]]
+            if found:
+                yield pd.DataFrame({
+                    "window": np.concatenate([names for _, names in found]),
+                    "doc_id": np.repeat(batch["doc_id"].to_numpy(), [len(at) for at, _ in found]),
+                    "word": np.concatenate([at for at, _ in found])})
+
+    placed = (docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
+              .mapInPandas(place, "window bigint, doc_id bigint, word int").checkpoint())
+    shared = (placed.groupBy("window").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
+              .where("low < high").select("window"))
+    return placed.join(shared, "window").distinct().checkpoint()
+
+
+def _window_texts(docs: DataFrame, windows: DataFrame) -> DataFrame:
+    """``doc_id, unit, text`` of ``windows(doc_id, word)``; ``unit`` is ``-1 - word``."""
+    wanted = windows.groupBy("doc_id").agg(F.collect_set("word").alias("at"))
+    found = docs.select(F.col("doc_id").cast("long"), words(F.col("text")).alias("all")).join(wanted, "doc_id")
+    return found.select("doc_id", F.inline(F.transform("at", lambda word: F.struct(
+        (-1 - word).alias("unit"),
+        F.array_join(F.slice("all", word + 1, F.lit(WINDOW)), " ").alias("text")))))
+
+
 def repeated_paragraphs(docs: DataFrame, percent: int = PERCENT, min_words: int = MIN_WORDS,
                         recall: float = 0.999) -> DataFrame:
-    """``doc_id, paragraph, first_doc_id, first_paragraph, removed`` for paragraphs that repeat.
-
-    A paragraph is a line of ``docs(doc_id, text)`` with ``min_words`` words or more; shorter ones are
-    left alone. Two are linked when their 5-word shingles share ``percent`` of a hundred of the union,
-    and links are followed through. Each group keeps its first paragraph (smallest ``doc_id``,
-    then place) and has the others ``removed``. The number of bands follows from the ``recall``
-    wanted for pairs just at the threshold. Null texts, and rows without ``doc_id``, have no
-    paragraphs; rows that repeat a ``doc_id`` with the same text count as one.
+    """The places of passages that repeat, each with the place that keeps its passage.
+
+    Returns ``doc_id, paragraph, word, first_doc_id, first_paragraph, first_word, removed``. Two kinds
+    of passages of ``docs(doc_id, text)`` are compared:
+
+    * whole lines of ``min_words`` words or more (``paragraph`` is the line, from 0, ``word`` null);
+    * windows of ``WINDOW`` words that occur in several documents (``word`` is the place of the first
+      one, ``paragraph`` null). Any ``PASSAGE`` words that two documents share hold such a window,
+      also where they start and end inside lines.
+
+    Two are linked when their 5-word shingles share ``percent`` of a hundred of the union, and links
+    are followed through. Each group keeps its first line (smallest ``doc_id``, then place) and the
+    windows of its first document, and has the others ``removed``. The number of bands follows from
+    the ``recall`` wanted for pairs just at the threshold. Null texts, and rows without ``doc_id``,
+    have no passages; rows that repeat a ``doc_id`` with the same text count as one.
     """
-    found = similar_groups(paragraphs(docs, min_words), MinHash(), percent, ROWS,
-                           bands_for(percent / 100, ROWS, recall))
-    found = found.where("doc_id is not null").select("doc_id", "unit", "component").distinct()
-    found = found.checkpoint()
-    first = (found.groupBy("component").agg(F.min(F.struct("doc_id", "unit")).alias("first"),
-                                            F.count(F.lit(1)).alias("n")).where("n > 1"))
-    return found.join(first, "component").select(
-        "doc_id", F.col("unit").alias("paragraph"), F.col("first.doc_id").alias("first_doc_id"),
-        F.col("first.unit").alias("first_paragraph"),
-        (F.struct("doc_id", "unit") != F.col("first")).alias("removed"))
+    windows = shared_windows(docs)
+    named = windows.groupBy("window").agg(F.min(F.struct("doc_id", "word")).alias("one"))
+    named = named.select("window", "one.*").checkpoint()
+    units = paragraphs(docs, min_words).unionByName(_window_texts(docs, named))
+    found = similar_groups(units, MinHash(), percent, ROWS, bands_for(percent / 100, ROWS, recall))
+    found = found.where("doc_id is not null").select("doc_id", "unit", "component").distinct().checkpoint()
+
+    groups = named.join(found.withColumn("word", -1 - F.col("unit")), ["doc_id", "word"])
+    places = found.where("unit >= 0").select(
+        "component", "doc_id", F.col("unit").alias("paragraph"), F.lit(None).cast("int").alias("word"))
+    places = places.unionByName(windows.join(groups.select("window", "component"), "window").select(
+        "component", "doc_id", F.lit(None).cast("int").alias("paragraph"), "word"))
+    kind = F.col("word").isNull().alias("line")
+    first = (places.groupBy("component", kind)
+             .agg(F.min(F.struct("doc_id", "paragraph", "word")).alias("first"), F.count(F.lit(1)).alias("n"))
+             .where("n > 1"))
+    later = (F.col("doc_id") != F.col("first.doc_id")) | (
+        F.col("line") & (F.col("paragraph") != F.col("first.paragraph")))
+    return places.withColumn("line", F.col("word").isNull()).join(first, ["component", "line"]).select(
+        "doc_id", "paragraph", "word", F.col("first.doc_id").alias("first_doc_id"),
+        F.col("first.paragraph").alias("first_paragraph"), F.col("first.word").alias("first_word"),
+        later.alias("removed"))
 
 
 def repeated_document_paragraphs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every paragraph that occurs again in another place, with the place that keeps it."""
+    """Every passage that occurs again in another place, with the place that keeps it."""
     return repeated_paragraphs(spark.read.parquet(table_path(data_dir, "documents")))

@@ -12,8 +12,8 @@ _MIX = np.uint64(0x9E3779B97F4A7C15)
 _ODD = np.random.default_rng(20240229).integers(0, 1 << 31, 1024, dtype=np.uint32) * 2 + 1
 
 
-def shingle_set(text: str | None) -> np.ndarray:
-    """The distinct 5-word shingles of ``text`` as sorted 64-bit hashes.
+def shingle_hashes(text: str | None) -> np.ndarray:
+    """The 5-word shingles of ``text`` in their order, as 64-bit hashes.
 
     ASCII capitals count as small letters. A text of one to four words has its whole word sequence
     as its only shingle; null and blank texts have none.
@@ -27,8 +27,38 @@ def shingle_set(text: str | None) -> np.ndarray:
     mixed = np.zeros(count, dtype=np.uint64)
     for k in range(SHINGLE):
         mixed = (mixed ^ (mixed >> np.uint64(29)) ^ hashes[k:k + count]) * _MIX
-    mixed = np.sort(mixed ^ (mixed >> np.uint64(32)))
-    return mixed[np.append(True, mixed[1:] != mixed[:-1])]
+    return mixed ^ (mixed >> np.uint64(32))
+
+
+def shingle_set(text: str | None) -> np.ndarray:
+    """The distinct shingles of ``text``, sorted."""
+    shingles = np.sort(shingle_hashes(text))
+    return shingles[np.append(True, shingles[1:] != shingles[:-1])] if len(shingles) else shingles
+
+
+def anchored_windows(text: str | None, width: int, passage: int) -> tuple[np.ndarray, np.ndarray]:
+    """First words and signed hashes of windows of ``width`` words, placed by the text's content.
+
+    A window starts where a shingle's hash is the smallest in some run of ``passage - width + 1``
+    window starts. So two texts that share ``passage`` words in a row share a window at least,
+    wherever the passage stands in them. ``width`` is a multiple of the shingle's five words.
+    """
+    shingles = shingle_hashes(text)
+    starts = len(shingles) - (width - SHINGLE)
+    if starts < 1:
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    order, run = shingles[:starts], min(passage - width + 1, starts)
+    runs = starts - run + 1
+    low, high = order[:runs].copy(), np.zeros(starts, np.uint64)
+    for k in range(1, run):
+        np.minimum(low, order[k:k + runs], out=low)
+    for k in range(run):
+        np.maximum(high[k:k + runs], low, out=high[k:k + runs])
+    at = np.flatnonzero(order == high)
+    name = np.zeros(len(at), dtype=np.uint64)
+    for k in range(0, width, SHINGLE):
+        name = (name ^ (name >> np.uint64(29)) ^ shingles[at + k]) * _MIX
+    return at, name.view(np.int64)
 
 
 def set_id(shingles: np.ndarray) -> int:

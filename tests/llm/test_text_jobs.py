@@ -8,7 +8,7 @@ from collections import Counter
 
 from tallyflow.llm import document_dedup, line_dedup, paragraph_dedup, quality
 from tallyflow.llm.components import connected_components
-from tallyflow.llm.shingles import shingle_set
+from tallyflow.llm.shingles import anchored_windows, shingle_set
 
 DOCS = "doc_id bigint, text string"
 
@@ -120,10 +120,40 @@ def test_repeated_paragraphs_name_their_first_place(spark):
         (5, own[0] + "\n" + " ".join(shared)), (6, _edited(rng, shared, 1) + "\n" + own[1]), (7, own[2]),
         (8, "short line\n" * 3), (9, None)], DOCS)
     rows = {(r.doc_id, r.paragraph): (r.first_doc_id, r.first_paragraph, r.removed)
-            for r in paragraph_dedup.repeated_paragraphs(docs).collect()}
+            for r in paragraph_dedup.repeated_paragraphs(docs).collect() if r.word is None}
     assert rows == {(5, 1): (5, 1, False), (6, 0): (5, 1, True)}
 
 
+def test_repeated_passages_inside_lines_are_found(spark):
+    rng = random.Random(4)
+    passage = _words(rng, 50)
+    inside = {2: " ".join(_words(rng, 70) + passage + _words(rng, 80)),
+              4: " ".join(_words(rng, 33)) + "\n" + " ".join(_words(rng, 61) + passage[:20]) + "\n"
+                 + " ".join(passage[20:] + _words(rng, 90)),
+              9: " ".join(passage + _words(rng, 200))}
+    clean = {i: " ".join(_words(rng, 150)) for i in (1, 3, 5)}
+    odd = [(None, inside[2]), (2, inside[2]), (6, None), (7, ""), (8, " ".join(passage[:20]))]
+    docs = spark.createDataFrame([*inside.items(), *clean.items(), *odd], DOCS)
+    rows = paragraph_dedup.repeated_paragraphs(docs).collect()
+    assert {(r.doc_id, r.first_doc_id, r.removed) for r in rows} == {(2, 2, False), (4, 2, True), (9, 2, True)}
+    starts = {2: 70, 4: 33 + 61, 9: 0}
+    assert all(0 <= r.word - starts[r.doc_id] <= 50 - paragraph_dedup.WINDOW for r in rows)
+    assert len(rows) == len({(r.doc_id, r.word) for r in rows})
+    assert paragraph_dedup.repeated_paragraphs(docs.limit(0)).count() == 0
+
+
+def test_texts_that_share_a_passage_share_a_window():
+    rng = random.Random(5)
+    for many in (1, 2, 1000):
+        for _ in range(50):
+            def some(most):
+                return [f"w{rng.randrange(many)}" for _ in range(rng.randrange(most))]
+            passage = [f"w{rng.randrange(many)}" for _ in range(50)]
+            one, two = (anchored_windows(" ".join(some(90) + passage + some(90)), 30, 50)[1]
+                        for _ in range(2))
+            assert set(one) & set(two)
+
+
 def test_components_of_chains_stars_and_loops(spark):
     chain = [(i, i + 1) for i in range(0, 60)]
     edges = chain + [(100, i) for i in range(101, 140)] + [(200, 200), (300, 301), (301, 300)]
