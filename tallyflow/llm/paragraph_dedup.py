@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyflow.llm.shingles import MinHash, anchored_windows
 from tallyflow.llm.similarity import bands_for, similar_groups
-from tallyflow.llm.text import words
+from tallyflow.llm.text import bind, words
 from tallyflow.sources.tables import table_path
 
 PERCENT = 80
@@ -29,10 +29,11 @@ def paragraphs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
 
 
 def shared_windows(docs: DataFrame) -> DataFrame:
-    """``window, doc_id, word``: windows of ``WINDOW`` words that stand in two documents or more.
+    """``passage, doc_id, word``: windows of ``WINDOW`` words that stand in two documents or more.
 
     Windows are placed by content, not by lines, so they find passages that start inside a line.
-    ``window`` names the words, and ``word`` is the place of the first one, from 0.
+    ``word`` is the place of the first word, from 0. Windows that the same documents share have the
+    same ``passage``, so copies of a long text need only one comparison with other passages.
     """
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -45,18 +46,21 @@ def shared_windows(docs: DataFrame) -> DataFrame:
 
     placed = (docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
               .mapInPandas(place, "window bigint, doc_id bigint, word int").checkpoint())
-    shared = (placed.groupBy("window").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
-              .where("low < high").select("window"))
-    return placed.join(shared, "window").distinct().checkpoint()
+    holders = F.sum(F.xxhash64("doc_id").cast("decimal(20,0)"))
+    shared = (placed.groupBy("window").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"),
+                                           holders.alias("holders"))
+              .where("low < high").select("window", F.xxhash64("low", "holders").alias("passage")))
+    return placed.join(shared, "window").select("passage", "doc_id", "word").distinct().checkpoint()
 
 
 def _window_texts(docs: DataFrame, windows: DataFrame) -> DataFrame:
     """``doc_id, unit, text`` of ``windows(doc_id, word)``; ``unit`` is ``-1 - word``."""
     wanted = windows.groupBy("doc_id").agg(F.collect_set("word").alias("at"))
-    found = docs.select(F.col("doc_id").cast("long"), words(F.col("text")).alias("all")).join(wanted, "doc_id")
-    return found.select("doc_id", F.inline(F.transform("at", lambda word: F.struct(
+    found = docs.select(F.col("doc_id").cast("long"), "text").join(wanted, "doc_id")
+    texts = bind(words(F.col("text")), lambda every: F.transform("at", lambda word: F.struct(
         (-1 - word).alias("unit"),
-        F.array_join(F.slice("all", word + 1, F.lit(WINDOW)), " ").alias("text")))))
+        F.array_join(F.slice(every, word + 1, F.lit(WINDOW)), " ").alias("text"))))
+    return found.select("doc_id", F.inline(texts)).checkpoint()
 
 
 def repeated_paragraphs(docs: DataFrame, percent: int = PERCENT, min_words: int = MIN_WORDS,
@@ -78,8 +82,8 @@ def repeated_paragraphs(docs: DataFrame, percent: int = PERCENT, min_words: int
     have no passages; rows that repeat a ``doc_id`` with the same text count as one.
     """
     windows = shared_windows(docs)
-    named = windows.groupBy("window").agg(F.min(F.struct("doc_id", "word")).alias("one"))
-    named = named.select("window", "one.*").checkpoint()
+    named = windows.groupBy("passage").agg(F.min(F.struct("doc_id", "word")).alias("one"))
+    named = named.select("passage", "one.*").checkpoint()
     units = paragraphs(docs, min_words).unionByName(_window_texts(docs, named))
     found = similar_groups(units, MinHash(), percent, ROWS, bands_for(percent / 100, ROWS, recall))
     found = found.where("doc_id is not null").select("doc_id", "unit", "component").distinct().checkpoint()
@@ -87,7 +91,7 @@ def repeated_paragraphs(docs: DataFrame, percent: int = PERCENT, min_words: int
     groups = named.join(found.withColumn("word", -1 - F.col("unit")), ["doc_id", "word"])
     places = found.where("unit >= 0").select(
         "component", "doc_id", F.col("unit").alias("paragraph"), F.lit(None).cast("int").alias("word"))
-    places = places.unionByName(windows.join(groups.select("window", "component"), "window").select(
+    places = places.unionByName(windows.join(groups.select("passage", "component"), "passage").select(
         "component", "doc_id", F.lit(None).cast("int").alias("paragraph"), "word"))
     kind = F.col("word").isNull().alias("line")
     first = (places.groupBy("component", kind)
