@@ -142,6 +142,22 @@ def test_repeated_passages_inside_lines_are_found(spark):
     assert paragraph_dedup.repeated_paragraphs(docs.limit(0)).count() == 0
 
 
+def test_text_that_only_later_copies_hold_keeps_one_place(spark):
+    rng = random.Random(6)
+    common, own = _words(rng, 60), _words(rng, 400)
+    # The later copies start with a passage of the earlier ones, then go on with text of their own.
+    docs = spark.createDataFrame([(i, " ".join(common)) for i in (1, 2)]
+                                 + [(i, " ".join(common[:58] + own)) for i in (3, 4)], DOCS)
+    texts = {r.doc_id: r.text.split() for r in docs.collect()}
+    rows = paragraph_dedup.repeated_paragraphs(docs).where("word is not null").collect()
+    left = {i: set(range(len(text))) for i, text in texts.items()}
+    for r in rows:
+        if r.removed:
+            left[r.doc_id] -= set(range(r.word, r.word + paragraph_dedup.WINDOW))
+    assert set(own) <= {texts[i][at] for i in left for at in left[i]}
+    assert any(r.removed for r in rows if r.doc_id == 4 and r.word > 60)
+
+
 def test_texts_that_share_a_passage_share_a_window():
     rng = random.Random(5)
     for many in (1, 2, 1000):
