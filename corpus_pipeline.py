@@ -28,8 +28,8 @@ def line_dedup(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near copies."""
-    return keep_one_of_each(docs)
+    """One document of each group of near copies, linked from four fifths of their shingles on."""
+    return keep_one_of_each(docs, percent=80)
 
 
 def source_mixing(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

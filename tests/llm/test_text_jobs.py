@@ -6,6 +6,7 @@ All texts are made up for the tests.
 import random
 from collections import Counter
 
+import corpus_pipeline
 from tallyflow.llm import document_dedup, line_dedup, paragraph_dedup, quality
 from tallyflow.llm.components import connected_components
 from tallyflow.llm.shingles import anchored_windows, shingle_set
@@ -112,6 +113,15 @@ def test_document_groups_match_all_pairs(spark, monkeypatch):
     assert document_dedup.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_corpus_keeps_one_of_copies_that_share_four_fifths(spark):
+    words = [f"w{i}" for i in range(104)]
+    # Two edits far apart change 10 of 100 shingles: 90 of 110 are shared, 82 percent.
+    edited = words[:30] + ["new"] + words[31:70] + ["other"] + words[71:]
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(edited))], DOCS)
+    assert [r.doc_id for r in corpus_pipeline.near_dedup(spark, docs, "").collect()] == [1]
+    assert document_dedup.keep_one_of_each(docs).count() == 2
+
+
 def test_repeated_paragraphs_name_their_first_place(spark):
     rng = random.Random(3)
     shared = _words(rng, 60)
