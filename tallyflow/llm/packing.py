@@ -37,6 +37,8 @@ class WordEncoder:
     #: pieces than words. The first pattern is for ASCII text, where it finds the same faster.
     ASCII_PIECE = re.compile(r"'(?:[stmd]|re|ve|ll)|[a-z]+|[0-9]|[^\sa-z0-9]+", re.ASCII)
     PIECE = regex.compile(r"'(?:[stmd]|re|ve|ll)|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
+    #: Unlike ``str.split``, this keeps the control characters U+001C to U+001F, which have ids.
+    WORD = regex.compile(r"\P{White_Space}+")
 
     def __init__(self, model: str):
         self.tokenizer = Tokenizer.from_str(model)
@@ -55,12 +57,12 @@ class WordEncoder:
     def _parts(self, text: str) -> list[str]:
         """Pieces whose ids in a row are the text's; words where marks or letters need care."""
         if not self.by_piece or "<|" in text:
-            return text.split()
+            return self.WORD.findall(text)
         if text.isascii():
             return self.ASCII_PIECE.findall(text.lower())
         # A capital sigma's small form depends on its place, and composing may change letters.
         if "\u03a3" in text or not unicodedata.is_normalized("NFC", text):
-            return text.split()
+            return self.WORD.findall(text)
         return self.PIECE.findall(text.lower())
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:

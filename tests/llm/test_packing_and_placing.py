@@ -24,7 +24,8 @@ def test_ids_equal_those_of_whole_texts(name):
     with open(path, encoding="utf-8") as file:
         encoder = packing.WordEncoder(file.read())
     texts = ["", " \n", "It's HERE, isn't it? 'Tis 42%", "Straße ÉTÉ été ΟΔΟΣ İx ﬁ", "a b c\x1cd\x85e",
-             "<|endoftext|> <|ENDOFTEXT|>", "弹幕 播放·万", "we'll they'RE x'''s", "́ a ̀b", "🎈🎈 ‍ ok"]
+             "<|endoftext|> <|ENDOFTEXT|>", "弹幕 播放·万", "we'll they'RE x'''s", "́ a ̀b", "🎈🎈 ‍ ok",
+             "Σ a\x1cb \x1f", "<| a\x1db\x85c", "e\u0301 a\x1eb"]
     whole = Tokenizer.from_file(path)
     want = [whole.encode(t, add_special_tokens=False).ids for t in texts]
     assert [np.frombuffer(b, "<u4").tolist() for b in encoder.encode(texts)] == want
