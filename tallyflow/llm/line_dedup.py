@@ -26,21 +26,23 @@ def _line_windows(text: Column) -> Column:
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
-    """``doc_id, spans``: the line ranges (``start, stop``, from 0, both included) to remove.
+    """``doc_id, version, spans``: line ranges (``start, stop``, from 0, both included) to remove.
+
+    ``version`` is a hash of the text, so texts that share a ``doc_id`` have ranges of their own.
 
     A range is removed when the same three lines stand earlier: in a document with a smaller
-    ``doc_id``, or further up in the same one. The first occurrence is found by a minimum that is
+    ``doc_id`` (then ``version``), or further up in the same one. The first occurrence is found by a minimum that is
     combined before the shuffle, and joined back to the occurrences; adaptive execution splits
     that join where one passage has very many of them.
     """
-    found = (docs.select("doc_id", F.inline(_line_windows(F.col("text"))))
+    found = (docs.select("doc_id", F.xxhash64("text").alias("version"), F.inline(_line_windows(F.col("text"))))
              .checkpoint())
     first = (found.groupBy("hash", "check")
-             .agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count(F.lit(1)).alias("n"))
+             .agg(F.min(F.struct("doc_id", "version", "start")).alias("first"), F.count(F.lit(1)).alias("n"))
              .where("n > 1").select("hash", "check", "first"))
     later = (found.join(first, ["hash", "check"])
-             .where(~F.struct("doc_id", "start").eqNullSafe(F.col("first"))))
-    return later.groupBy("doc_id").agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
+             .where(~F.struct("doc_id", "version", "start").eqNullSafe(F.col("first"))))
+    return later.groupBy("doc_id", "version").agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
 
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
@@ -50,17 +52,19 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     compared exactly; blank lines take no part and stay unless a removed run encloses them. Null
     and empty texts, and texts of fewer than three lines, are returned as they are; a text whose
     every line repeats becomes empty. Rows without a ``doc_id`` are left as they are and count as the
-    first place of their lines; rows that repeat a ``doc_id`` with the same text count as one place.
+    first place of their lines; rows that repeat a ``doc_id`` with the same text count as one place, and with other texts as other
+    documents.
     """
     rows = boxed(docs)
     spans = repeated_lines(rows.select("row.doc_id", "row.text")).select(
-        F.col("doc_id").alias("changed"), "spans")
+        F.col("doc_id").alias("changed"), "version", "spans")
     covered = F.flatten(F.transform("spans", lambda s: F.sequence(s["start"], s["stop"])))
     kept = bind(F.split(F.col("row.text"), "\n"), lambda lines: F.array_join(F.transform(
         F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), covered),
         lambda i: F.get(lines, i)), "\n"))
     text = F.when(F.col("spans").isNull(), F.col("row.text")).otherwise(kept)
-    return (rows.join(spans, F.col("row.doc_id") == F.col("changed"), "left")
+    same = (F.col("row.doc_id") == F.col("changed")) & (F.xxhash64("row.text") == F.col("version"))
+    return (rows.join(spans, same, "left")
             .select(*[text.alias(name) if name == "text" else F.col("row")[name].alias(name)
                       for name in docs.columns]))
 

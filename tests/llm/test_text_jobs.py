@@ -67,6 +67,12 @@ def test_later_passages_of_three_lines_go(spark):
     assert line_dedup.drop_repeated_lines(docs.limit(0)).count() == 0
 
 
+def test_texts_that_share_an_id_lose_only_their_own_repeats(spark):
+    docs = spark.createDataFrame([(1, "a\nb\nc"), (2, "a\nb\nc\nd"), (2, "p\nq\nr\ns")], DOCS)
+    got = {tuple(r) for r in line_dedup.drop_repeated_lines(docs).collect()}
+    assert got == {(1, "a\nb\nc"), (2, "d"), (2, "p\nq\nr\ns")}
+
+
 def _plain_groups(texts, percent):
     """Smallest reachable id per text, from all pairs."""
     sets = {i: set(shingle_set(t).tolist()) for i, t in texts.items()}
