@@ -37,11 +37,32 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
 
 
 def keep_one_of_each(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """``docs`` without the documents that ``near_duplicates`` does not keep, columns unchanged."""
-    removed = near_duplicates(docs, percent).where("not kept").select(
-        F.col("doc_id").alias("removed")).distinct()
-    return (boxed(docs).join(removed, F.col("row.doc_id") == F.col("removed"), "left_anti")
-            .select("row.*"))
+    """``docs`` with one row of each group of near copies, columns unchanged.
+
+    Groups are linked as in ``near_duplicates``, but between rows: those without a ``doc_id``, and
+    different texts under one, take part like any other. The row of the smallest ``doc_id`` stays,
+    one without an id only where no other is in its group. Documents without words all stay.
+    """
+    text = F.hash("row.text").bitwiseAND(F.lit(0x7FFFFFFF))
+    doc_id = F.col("row.doc_id").cast("long")
+    rows = boxed(docs).select("row", F.coalesce(doc_id, F.xxhash64("row.text")).alias("doc_id"),
+                              F.when(doc_id.isNull(), -1 - text).otherwise(text).alias("unit"))
+    found = similar_groups(rows.select("doc_id", "unit", F.col("row.text").alias("text")), SetSketch(),
+                           percent, ROWS, bands_for(percent / 100, ROWS, RECALL))
+    places = (found.where("node is not null").groupBy("component", "doc_id", "unit")
+              .agg(F.count(F.lit(1)).alias("n")).checkpoint())
+    first = places.groupBy("component").agg(
+        F.min(F.struct(F.col("unit") < 0, "doc_id", "unit")).alias("first"))
+    stays = (F.col("doc_id") == F.col("first.doc_id")) & (F.col("unit") == F.col("first.unit"))
+    judged = places.join(first, "component").select("doc_id", "unit", "n", stays.alias("stays"))
+    kept = rows.join(judged.where("not stays"), ["doc_id", "unit"], "left_anti")
+    repeated = judged.where("stays and n > 1").select("doc_id", "unit").checkpoint()
+    if repeated.isEmpty():
+        return kept.select("row.*")
+    one = (kept.join(repeated, ["doc_id", "unit"], "left_semi").groupBy("doc_id", "unit")
+           .agg(F.first("row").alias("row")))
+    return (kept.join(repeated, ["doc_id", "unit"], "left_anti").select("row.*")
+            .unionByName(one.select("row.*")))
 
 
 def document_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -115,10 +115,20 @@ def test_document_groups_match_all_pairs(spark, monkeypatch):
     assert got == _plain_groups(texts, document_dedup.PERCENT)
     assert all(r.kept == (r.doc_id == r.component_id) for r in rows if r.doc_id is not None)
     kept = {r.doc_id for r in document_dedup.keep_one_of_each(docs).collect()}
-    assert kept == set(got.values()) | {None}
+    assert kept == set(got.values())
     assert document_dedup.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    rng = random.Random(7)
+    one, two, three, four = (" ".join(_words(rng, 40)) for _ in range(4))
+    docs = spark.createDataFrame([(1, one), (1, one), (1, two), (2, two.upper()), (3, three), (None, three),
+                                  (None, four), (None, four), (None, None), (4, " ")], DOCS)
+    rows = [tuple(r) for r in document_dedup.keep_one_of_each(docs).collect()]
+    assert len(rows) == 6
+    assert set(rows) == {(1, one), (1, two), (3, three), (None, four), (None, None), (4, " ")}
+
+
 def test_corpus_keeps_one_of_copies_that_share_four_fifths(spark):
     words = [f"w{i}" for i in range(104)]
     # Two edits far apart change 10 of 100 shingles: 90 of 110 are shared, 82 percent.
