@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyflow.llm.shingles import MinHash, anchored_windows
@@ -17,19 +18,30 @@ from tallyflow.sources.tables import table_path
 PERCENT = 80
 MIN_WORDS = 25
 ROWS = 5
-#: Passages of PASSAGE words that stand anywhere in two documents share a window of WINDOW words.
+#: Passages of PASSAGE words that stand in two places share a window of WINDOW words.
 WINDOW, PASSAGE = 30, 50
 
 
+def _runs(items: Column, together: Callable[[Column, Column], Column]) -> Column:
+    """``first, last`` of every run of ``items`` whose neighbours are ``together``."""
+    def ends(linked: Callable[[Column, Column], Column]) -> Column:
+        return F.filter(items, lambda item, i: ~F.coalesce(linked(item, i), F.lit(False)))
+
+    return F.zip_with(ends(lambda item, i: together(F.get(items, i - 1), item)),
+                      ends(lambda item, i: together(item, F.get(items, i + 1))),
+                      lambda first, last: F.struct(first.alias("first"), last.alias("last")))
+
+
 def paragraphs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """``doc_id, unit, text``: the lines of at least ``min_words`` words, ``unit`` from 0."""
+    """``doc_id, unit, last_line, text``: the lines of at least ``min_words`` words, ``unit`` from 0."""
     lines = docs.select(F.col("doc_id").cast("long"), F.posexplode(F.split("text", "\n"))
                         .alias("unit", "text"))
-    return lines.where(F.size(words(F.col("text"))) >= min_words)
+    return (lines.where(F.size(words(F.col("text"))) >= min_words)
+            .select("doc_id", "unit", F.col("unit").alias("last_line"), "text"))
 
 
 def shared_windows(docs: DataFrame) -> DataFrame:
-    """``window, doc_id, word``: windows of ``WINDOW`` words that stand in two documents or more.
+    """``window, doc_id, word``: windows of ``WINDOW`` words that stand in two places or more.
 
     Windows are placed by content, not by lines, so they find passages that start inside a line.
     ``window`` names the words, and ``word`` is the place of the first one, from 0.
@@ -45,8 +57,9 @@ def shared_windows(docs: DataFrame) -> DataFrame:
 
     placed = (docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
               .mapInPandas(place, "window bigint, doc_id bigint, word int").checkpoint())
-    shared = (placed.groupBy("window").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
-              .where("low < high").select("window"))
+    shared = (placed.groupBy("window")
+              .agg(*[F.min(c) < F.max(c) for c in ("doc_id", "word")]).toDF("window", "docs", "words")
+              .where("docs").select("window"))
     return placed.join(shared, "window").distinct().checkpoint()
 
 
@@ -60,46 +73,115 @@ def _window_texts(docs: DataFrame, windows: DataFrame) -> DataFrame:
     return found.select("doc_id", F.inline(texts)).checkpoint()
 
 
+def _reached(docs: DataFrame, copies: DataFrame) -> DataFrame:
+    """``copies(doc_id, word, last_word, first_doc_id, first_word)`` made as long as their words repeat.
+
+    Passages of ``PASSAGE`` words hold a window at most ``PASSAGE - WINDOW`` words from each end, so
+    no more words are compared on either side.
+    """
+    most = PASSAGE - WINDOW
+    shift = F.col("word") - F.col("first_word")
+    edges = copies.select("doc_id", "first_doc_id", shift.alias("shift"),
+                          F.explode(F.array("word", F.col("last_word") + 1)).alias("edge"))
+    wanted = edges.select("doc_id", "edge").union(edges.select("first_doc_id", F.col("edge") - F.col("shift")))
+    wanted = wanted.groupBy("doc_id").agg(F.collect_set("edge").alias("at"))
+    plain = F.translate("text", ascii_uppercase, ascii_lowercase)
+    around = bind(words(plain), lambda every: F.transform("at", lambda edge: F.struct(
+        edge.alias("edge"),
+        F.reverse(F.slice(every, F.greatest(edge - most, F.lit(0)) + 1, F.least(edge, F.lit(most))))
+        .alias("before"),
+        F.slice(every, edge + 1, F.lit(most)).alias("after"))))
+    around = (docs.select(F.col("doc_id").cast("long"), "text").join(wanted, "doc_id")
+              .select("doc_id", F.inline(around)).dropDuplicates(["doc_id", "edge"]).checkpoint())
+
+    def same(found: DataFrame, side: str, edge: Column, name: str) -> DataFrame:
+        here, there = (around.select(F.col("doc_id").alias(f"{k}_doc"), F.col("edge").alias(f"{k}_edge"),
+                                     F.col(side).alias(k)) for k in ("here", "there"))
+        pairs = (found.join(here, (F.col("doc_id") == F.col("here_doc")) & (edge == F.col("here_edge")))
+                 .join(there, (F.col("first_doc_id") == F.col("there_doc"))
+                       & (edge - shift == F.col("there_edge"))))
+        equal = F.zip_with("here", "there", lambda a, b: a.eqNullSafe(b))
+        until = F.array_position(equal, F.lit(False))
+        return pairs.select(*found.columns, F.when(until > 0, until - 1).otherwise(F.size(equal))
+                            .cast("int").alias(name))
+
+    found = same(copies, "before", F.col("word"), "left")
+    found = same(found, "after", F.col("last_word") + 1, "right")
+    return found.select("doc_id", (F.col("word") - F.col("left")).alias("word"),
+                        (F.col("last_word") + F.col("right")).alias("last_word"), "first_doc_id",
+                        (F.col("first_word") - F.col("left")).alias("first_word")).distinct()
+
+
+def _copied_passages(docs: DataFrame, windows: DataFrame, named: DataFrame) -> DataFrame:
+    """``doc_id, word, last_word, first_doc_id, first_word``: passages and the places that keep them.
+
+    ``named(window, doc_id, word, component)`` has the first place of each window. Windows that lie
+    equally far from their kept places and touch are one passage.
+    """
+    lead = named.groupBy("component").agg(F.min(F.struct("doc_id", "word")).alias("lead"))
+    own = F.col("doc_id") == F.col("lead.doc_id")
+    kept = named.join(lead, "component").select(
+        "window", F.when(own, F.struct("doc_id", "word")).otherwise(F.col("lead")).alias("first"))
+    shift = F.col("word") - F.col("first.word")
+    copies = (windows.join(kept, "window")
+              .where((F.col("doc_id") != F.col("first.doc_id")) | (shift >= WINDOW))
+              .groupBy("doc_id", F.col("first.doc_id").alias("first_doc_id"), shift.alias("shift"))
+              .agg(F.sort_array(F.collect_set("word")).alias("at")))
+    runs = bind(F.col("at"), lambda at: _runs(at, lambda a, b: b - a <= WINDOW))
+    copies = copies.select("doc_id", "first_doc_id", "shift", F.inline(runs)).select(
+        "doc_id", F.col("first").alias("word"), (F.col("last") + WINDOW - 1).alias("last_word"),
+        "first_doc_id", (F.col("first") - F.col("shift")).alias("first_word"))
+    return _reached(docs, copies.checkpoint()).checkpoint()
+
+
 def repeated_paragraphs(docs: DataFrame, percent: int = PERCENT, min_words: int = MIN_WORDS,
                         recall: float = 0.999) -> DataFrame:
     """The places of passages that repeat, each with the place that keeps its passage.
 
-    Returns ``doc_id, paragraph, word, first_doc_id, first_paragraph, first_word, removed``. Two kinds
-    of passages of ``docs(doc_id, text)`` are compared:
-
-    * whole lines of ``min_words`` words or more (``paragraph`` is the line, from 0, ``word`` null);
-    * windows of ``WINDOW`` words that occur in several documents (``word`` is the place of the first
-      one, ``paragraph`` null). Any ``PASSAGE`` words that two documents share hold such a window,
-      also where they start and end inside lines.
-
-    Two are linked when their 5-word shingles share ``percent`` of a hundred of the union, and links
-    are followed through. Each group keeps its first line (smallest ``doc_id``, then place) and the
-    windows of its first document, and has the others ``removed``. The number of bands follows from
-    the ``recall`` wanted for pairs just at the threshold. Null texts, and rows without ``doc_id``,
-    have no passages; rows that repeat a ``doc_id`` with the same text count as one.
+    Returns ``doc_id, paragraph, last_line, word, last_word, first_doc_id, first_paragraph, first_word,
+    removed``. Two kinds of passages of ``docs(doc_id, text)`` are compared:
+
+    * ``paragraphs`` of ``min_words`` words or more, from line ``paragraph`` to ``last_line``;
+    * passages found by windows of ``WINDOW`` words that occur in several places, from ``word`` to
+      ``last_word``. Any ``PASSAGE`` words that stand in two places hold such a window, also where
+      they start and end inside lines, or stand in one document. A passage reaches as far as its
+      words equal those at the kept place.
+
+    All places count from 0, and those of the other kind are null. Two paragraphs or windows are
+    linked when their 5-word shingles share ``percent`` of a hundred of the union, and links are
+    followed through. Each group keeps its first paragraph (smallest ``doc_id``, then place) and the
+    windows of its first document, each once, and has the others ``removed``. The number of bands
+    follows from the ``recall`` wanted for pairs just at the threshold. Null texts, and rows without
+    ``doc_id``, have no passages; rows that repeat a ``doc_id`` with the same text count as one.
     """
     windows = shared_windows(docs)
     named = windows.groupBy("window").agg(F.min(F.struct("doc_id", "word")).alias("one"))
     named = named.select("window", "one.*").checkpoint()
-    units = paragraphs(docs, min_words).unionByName(_window_texts(docs, named))
+    lines = paragraphs(docs, min_words)
+    units = lines.drop("last_line").unionByName(_window_texts(docs, named))
     found = similar_groups(units, MinHash(), percent, ROWS, bands_for(percent / 100, ROWS, recall))
     found = found.where("doc_id is not null").select("doc_id", "unit", "component").distinct().checkpoint()
 
-    groups = named.join(found.withColumn("word", -1 - F.col("unit")), ["doc_id", "word"])
-    places = found.where("unit >= 0").select(
-        "component", "doc_id", F.col("unit").alias("paragraph"), F.lit(None).cast("int").alias("word"))
-    places = places.unionByName(windows.join(groups.select("window", "component"), "window").select(
-        "component", "doc_id", F.lit(None).cast("int").alias("paragraph"), "word"))
-    kind = F.col("word").isNull().alias("line")
-    first = (places.groupBy("component", kind)
-             .agg(F.min(F.struct("doc_id", "paragraph", "word")).alias("first"), F.count(F.lit(1)).alias("n"))
-             .where("n > 1"))
-    later = (F.col("doc_id") != F.col("first.doc_id")) | (
-        F.col("line") & (F.col("paragraph") != F.col("first.paragraph")))
-    return places.withColumn("line", F.col("word").isNull()).join(first, ["component", "line"]).select(
-        "doc_id", "paragraph", "word", F.col("first.doc_id").alias("first_doc_id"),
-        F.col("first.paragraph").alias("first_paragraph"), F.col("first.word").alias("first_word"),
-        later.alias("removed"))
+    places = found.where("unit >= 0")
+    first = (places.groupBy("component").agg(F.min(F.struct("doc_id", "unit")).alias("first"),
+                                             F.count(F.lit(1)).alias("n")).where("n > 1"))
+    ends = lines.groupBy("doc_id", "unit").agg(F.max("last_line").alias("last_line"))
+    none = F.lit(None).cast("int")
+    whole = places.join(first, "component").join(ends, ["doc_id", "unit"]).select(
+        "doc_id", F.col("unit").alias("paragraph"), "last_line", none.alias("word"), none.alias("last_word"),
+        F.col("first.doc_id").alias("first_doc_id"), F.col("first.unit").alias("first_paragraph"),
+        none.alias("first_word"), (F.struct("doc_id", "unit") != F.col("first")).alias("removed"))
+
+    copies = _copied_passages(docs, windows, named.join(
+        found.select("doc_id", (-1 - F.col("unit")).alias("word"), "component"), ["doc_id", "word"]))
+    length = F.col("last_word") - F.col("word")
+    kept = (copies.groupBy(F.col("first_doc_id").alias("doc_id"), F.col("first_word").alias("word"))
+            .agg(F.max(F.col("first_word") + length).alias("last_word"))
+            .select("*", F.col("doc_id").alias("first_doc_id"), F.col("word").alias("first_word")))
+    inside = copies.withColumn("removed", F.lit(True)).unionByName(kept.withColumn("removed", F.lit(False)))
+    return whole.unionByName(inside.select(
+        "doc_id", none.alias("paragraph"), none.alias("last_line"), "word", "last_word", "first_doc_id",
+        none.alias("first_paragraph"), "first_word", "removed"))
 
 
 def repeated_document_paragraphs(spark: SparkSession, data_dir: str) -> DataFrame:

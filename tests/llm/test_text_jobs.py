@@ -179,9 +179,20 @@ def test_text_that_only_later_copies_hold_keeps_one_place(spark):
     left = {i: set(range(len(text))) for i, text in texts.items()}
     for r in rows:
         if r.removed:
-            left[r.doc_id] -= set(range(r.word, r.word + paragraph_dedup.WINDOW))
+            left[r.doc_id] -= set(range(r.word, r.last_word + 1))
     assert set(own) <= {texts[i][at] for i in left for at in left[i]}
-    assert any(r.removed for r in rows if r.doc_id == 4 and r.word > 60)
+    assert any(r.removed for r in rows if r.doc_id == 4 and r.last_word > 60)
+
+
+def test_passages_are_returned_from_end_to_end(spark):
+    rng = random.Random(8)
+    passage = _words(rng, 50)
+    docs = spark.createDataFrame([
+        (1, " ".join(_words(rng, 40) + passage + _words(rng, 45))),
+        (2, " ".join(_words(rng, 63) + passage + _words(rng, 31)))], DOCS)
+    rows = {(r.doc_id, r.word, r.last_word, r.first_doc_id, r.first_word, r.removed)
+            for r in paragraph_dedup.repeated_paragraphs(docs).collect()}
+    assert rows == {(1, 40, 89, 1, 40, False), (2, 63, 112, 1, 40, True)}
 
 
 def test_texts_that_share_a_passage_share_a_window():
