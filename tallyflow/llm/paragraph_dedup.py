@@ -33,11 +33,22 @@ def _runs(items: Column, together: Callable[[Column, Column], Column]) -> Column
 
 
 def paragraphs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """``doc_id, unit, last_line, text``: the lines of at least ``min_words`` words, ``unit`` from 0."""
-    lines = docs.select(F.col("doc_id").cast("long"), F.posexplode(F.split("text", "\n"))
-                        .alias("unit", "text"))
-    return (lines.where(F.size(words(F.col("text"))) >= min_words)
-            .select("doc_id", "unit", F.col("unit").alias("last_line"), "text"))
+    """``doc_id, unit, last_line, text``: the paragraphs of at least ``min_words`` words.
+
+    A line of that many words is a paragraph. Shorter lines in a row are one together, as in wrapped
+    text; a blank line ends it. ``unit`` is the first line and ``last_line`` the last one, from 0.
+    """
+    def joined(lines: Column) -> Column:
+        sized = F.transform(lines, lambda line, i: F.struct(i.alias("line"), F.size(words(line)).alias("n")))
+        runs = bind(F.filter(sized, lambda line: line["n"] > 0), lambda some: _runs(some, lambda a, b: (
+            F.greatest(a["n"], b["n"]) < min_words) & (a["line"] + 1 == b["line"])))
+        return F.transform(runs, lambda run: F.struct(
+            run["first"]["line"].alias("unit"), run["last"]["line"].alias("last_line"),
+            F.array_join(F.slice(lines, run["first"]["line"] + 1, run["last"]["line"] - run["first"]["line"] + 1),
+                         "\n").alias("text")))
+
+    found = docs.select(F.col("doc_id").cast("long"), F.inline(bind(F.split("text", "\n"), joined)))
+    return found.where(F.size(words(F.col("text"))) >= min_words)
 
 
 def shared_windows(docs: DataFrame) -> DataFrame:
@@ -59,7 +70,7 @@ def shared_windows(docs: DataFrame) -> DataFrame:
               .mapInPandas(place, "window bigint, doc_id bigint, word int").checkpoint())
     shared = (placed.groupBy("window")
               .agg(*[F.min(c) < F.max(c) for c in ("doc_id", "word")]).toDF("window", "docs", "words")
-              .where("docs").select("window"))
+              .where("docs or words").select("window"))
     return placed.join(shared, "window").distinct().checkpoint()
 
 

@@ -195,6 +195,30 @@ def test_passages_are_returned_from_end_to_end(spark):
     assert rows == {(1, 40, 89, 1, 40, False), (2, 63, 112, 1, 40, True)}
 
 
+def test_passages_that_repeat_in_one_document_are_found(spark):
+    rng = random.Random(10)
+    twice = _words(rng, 70)
+    docs = spark.createDataFrame([(3, " ".join(twice + _words(rng, 35) + twice))], DOCS)
+    rows = {(r.doc_id, r.word, r.last_word, r.first_doc_id, r.first_word, r.removed)
+            for r in paragraph_dedup.repeated_paragraphs(docs).collect()}
+    assert rows == {(3, 0, 69, 3, 0, False), (3, 105, 174, 3, 0, True)}
+
+
+def test_edited_paragraphs_of_short_lines_are_found(spark):
+    rng = random.Random(9)
+    shared = _words(rng, 60)
+    edited = shared[:29] + ["new"] + shared[30:]
+
+    def wrapped(words, width):
+        return "\n".join(" ".join(words[i:i + width]) for i in range(0, len(words), width))
+
+    docs = spark.createDataFrame([(1, " ".join(_words(rng, 40)) + "\n" + wrapped(shared, 12)),
+                                  (2, wrapped(edited, 10) + "\n\n" + wrapped(_words(rng, 30), 10))], DOCS)
+    rows = {(r.doc_id, r.paragraph, r.last_line, r.first_doc_id, r.first_paragraph, r.removed)
+            for r in paragraph_dedup.repeated_paragraphs(docs).collect() if r.word is None}
+    assert rows == {(1, 1, 5, 1, 1, False), (2, 0, 5, 1, 1, True)}
+
+
 def test_texts_that_share_a_passage_share_a_window():
     rng = random.Random(5)
     for many in (1, 2, 1000):
