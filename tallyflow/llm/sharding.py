@@ -3,6 +3,10 @@
 from __future__ import annotations
 
 from bisect import bisect_right
+from collections.abc import Callable
+from functools import reduce
+from itertools import pairwise
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -11,8 +15,10 @@ from tallyflow.operators.sequence import number_within_key
 from tallyflow.sources.tables import table_path
 
 SHARDS = 16
-#: Sections that one pass over the groups measures. The driver never holds more group ends per pass.
+#: Sections that one pass over the groups measures. The driver gets two group ends of each at most.
 SECTIONS = 4096
+#: Returns group ends ``(end, nth)`` from inside gaps between known ones.
+Look = Callable[[list[list[tuple[int, int]]]], list[tuple[int, int]]]
 
 
 def _group_ends(sizes: DataFrame) -> DataFrame:
@@ -63,36 +69,55 @@ def _smallest(known: list[tuple[int, int]], low: int, shards: int, hopeful: bool
     return low
 
 
-def minimax_cuts(ends: DataFrame, shards: int) -> list[int]:
+def _open_gaps(known: list[tuple[int, int]], first: int, last: int) -> list[tuple[int, int]]:
+    """Neighbouring known ends from around ``first`` to ``last`` that have unknown ones between them."""
+    start = max(bisect_right(known, (first, -1)) - 1, 0)
+    stop = bisect_right(known, (last, float("inf"))) + 1
+    return [(a, b) for (a, i), (b, j) in pairwise(known[start:stop]) if j > i + 1]
+
+
+def minimax_cuts(last: tuple[int, int], shards: int, look: Look) -> list[int]:
     """The ends of ``shards`` contiguous shards whose largest is as small as the groups allow.
 
-    Capacities are checked greedily against group ends that the driver knows: at first only the
-    last one. Each pass over ``ends`` splits the stretches in which a cut may still lie into
-    sections and learns the last group end of each, until the capacity that surely works equals
-    the one that might. A pass returns ``SECTIONS`` ends at most.
+    ``last`` is the end of the last group and the number of groups. Capacities are checked greedily
+    against known group ends, at first only the last one. As long as the capacity that surely works
+    exceeds the one that might, ``look`` is given the gaps between known ends in which cuts may still
+    lie, a list for each cut, and returns some ends from inside. Every gap given holds unknown ends and
+    becomes smaller, so the search ends.
     """
-    last = ends.agg(F.max("end"), F.max("nth")).first()
-    if last[0] is None:
-        return []
-    known = [(0, 0), (last[0], last[1])]
+    known = [(0, 0), last]
     while True:
         low = _smallest(known, -(-last[0] // shards), shards, hopeful=True)
         high = _smallest(known, low, shards, hopeful=False)
         if low == high:
             return _greedy(known, high, shards, hopeful=False)
-        section = F.lit(None).cast("string")
-        for k, (start, stop) in enumerate(zip(_greedy(known, low, shards, hopeful=False),
-                                              _greedy(known, high, shards, hopeful=True))):
-            i = bisect_right(known, (start, -1))
-            start, stop = known[max(i - 1, 0)][0], known[min(
-                bisect_right(known, (stop, float("inf"))), len(known) - 1)][0]
-            width = max(1, -(-(stop - start) // (SECTIONS // shards)))
-            nth = F.floor((F.col("end") - start - 1) / width)
-            section = F.when((F.col("end") > start) & (F.col("end") <= stop),
-                             F.concat_ws(":", F.lit(k), nth)).otherwise(section)
-        found = (ends.withColumn("section", section).where("section is not null").groupBy("section")
-                 .agg(F.max("end").alias("end"), F.max("nth").alias("nth")).collect())
-        known = sorted({*known, *((r["end"], r["nth"]) for r in found)})
+        gaps = [_open_gaps(known, first, final) for first, final in zip(
+            _greedy(known, low, shards, hopeful=False), _greedy(known, high, shards, hopeful=True))]
+        known = sorted({*known, *look([one for one in gaps if one])})
+
+
+def sections(gaps: list[list[tuple[int, int]]]) -> list[tuple[int, int, int]]:
+    """``start, stop, width``: the gaps in order, and the width of the sections that one pass measures."""
+    every = sorted({gap for of_cut in gaps for gap in of_cut})[:SECTIONS]
+    each = SECTIONS // len(every)
+    return [(start, stop, -(-(stop - start) // each)) for start, stop in every]
+
+
+def look_into(ends: DataFrame) -> Look:
+    """One pass over ``ends`` per call: the first and the last group end of every section of the gaps."""
+    def look(gaps: list[list[tuple[int, int]]]) -> list[tuple[int, int]]:
+        end = F.col("end")
+        starts, stops, widths = (F.array(*map(F.lit, column)) for column in zip(*sections(gaps)))
+        # Few ends lie near a cut; only for these is the gap looked up, the last that starts before them.
+        near = reduce(or_, [(end > of_cut[0][0]) & (end < of_cut[-1][1]) for of_cut in gaps])
+        gap = F.size(F.filter(starts, lambda start: start < end)) - 1
+        inside = ends.where(near).withColumn("gap", gap).where((F.col("gap") >= 0) & (end < F.get(stops, "gap")))
+        section = F.floor((end - F.get(starts, "gap") - 1) / F.get(widths, "gap"))
+        place = F.struct("end", "nth")
+        found = inside.groupBy("gap", section).agg(F.min(place), F.max(place)).collect()
+        return [tuple(place) for row in found for place in row[2:]]
+
+    return look
 
 
 def shard_documents(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
@@ -109,7 +134,8 @@ def shard_documents(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
                         (F.octet_length(text) + 1).cast("long").alias("size"),
                         F.crc32(text).alias("text_crc32")).checkpoint()
     ends = _group_ends(sized.groupBy("key").agg(F.sum("size").alias("size"))).checkpoint()
-    cuts = minimax_cuts(ends, shards)
+    last = ends.agg(F.max("end"), F.max("nth")).first()
+    cuts = minimax_cuts(tuple(last), shards, look_into(ends)) if last[0] else []
     last_keys = sorted(r["key"] for r in ends.where(F.col("end").isin(cuts[:-1])).collect())
     shard = F.lit(0)
     for key in last_keys:

@@ -89,6 +89,39 @@ def test_shards_are_as_equal_as_groups_allow(spark):
     assert sharding.shard_documents(docs.limit(0), 5).count() == 0
 
 
+def test_the_search_for_cuts_ends_within_ten_passes():
+    for seed in range(120):
+        rng = np.random.default_rng(seed)
+        sizes = rng.lognormal(rng.uniform(0, 8), rng.uniform(0, 2.5), int(rng.integers(20_000, 60_000))).astype(int) + 1
+        if seed % 4 == 0:
+            sizes[rng.integers(len(sizes))] = sizes.sum() // 3
+        ends, passes = np.cumsum(sizes), []
+
+        def look(gaps):
+            passes.append(gaps)
+            found = []
+            for start, stop, width in sharding.sections(gaps):
+                inside = ends[np.searchsorted(ends, start, "right"):np.searchsorted(ends, stop)]
+                section = (inside - start - 1) // width
+                edge = np.flatnonzero(np.diff(section))
+                found += inside[[0, *edge, *(edge + 1), -1]].tolist()
+            return [(end, int(np.searchsorted(ends, end)) + 1) for end in found]
+
+        cuts = sharding.minimax_cuts((int(ends[-1]), len(ends)), 16, look)
+        assert len(passes) <= 10
+
+        def fits(capacity):
+            at = 0
+            for _ in range(16):
+                i = np.searchsorted(ends, at + capacity, "right")
+                at = int(ends[i - 1]) if i else 0
+            return at == ends[-1]
+
+        largest = int(np.diff([0, *cuts]).max())
+        assert cuts[-1] == ends[-1] and set(cuts) <= set(ends.tolist()) | {0}
+        assert fits(largest) and not fits(largest - 1)
+
+
 def docs_text(texts, doc_id):
     return texts[doc_id] if doc_id < len(texts) else ""
 
