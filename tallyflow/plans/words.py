@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tallyflow.operators import sketches
 from tallyflow.operators import words as W
 from tallyflow.session import run_dir
+from tallyflow.sources.files import open_store
 from tallyflow.sources.streams import stream_table
 from tallyflow.sources.tables import read_table
 from tallyflow.streaming.sinks import SnapshotTable, run_to_end, sink_append, sink_foreach_writer, \
@@ -167,23 +168,18 @@ class JsonLinesWriter:
     """A per-partition writer: each (partition, batch) becomes one JSON-lines file.
 
     ``open`` runs once per partition and micro-batch and opens the file, ``process`` takes one
-    row (written in blocks of ``FLUSH_ROWS``), ``close`` flushes and releases the file. The file name is fixed by partition and batch id, so a
-    replayed batch overwrites its own file instead of adding a copy. Paths may be local or any
-    filesystem that pyarrow can open (``hdfs://``, ``s3://``, ...).
+    row (written in blocks of ``FLUSH_ROWS``), ``close`` flushes and releases the file. The file name
+    is fixed by partition and batch id, so a replayed batch overwrites its own file instead of
+    adding a copy. ``out_dir`` is a path or URI that ``open_store`` accepts.
     """
 
     FLUSH_ROWS = 5000
 
     def __init__(self, out_dir: str):
-        if "://" not in out_dir:
-            path = out_dir[len("file:"):] if out_dir.startswith("file:") else out_dir
-            out_dir = "file://" + path
         self.out_dir = out_dir
 
     def open(self, partition_id, epoch_id):
-        from pyarrow import fs
-
-        filesystem, root = fs.FileSystem.from_uri(self.out_dir)
+        filesystem, root = open_store(self.out_dir)
         filesystem.create_dir(root, recursive=True)
         self.batch_id = epoch_id
         self.pending = []
