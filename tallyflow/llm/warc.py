@@ -7,29 +7,30 @@ import hashlib
 import uuid
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 from urllib.parse import quote
 
 import pandas as pd
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyflow.session import run_dir
+from tallyflow.sources.files import open_store
 from tallyflow.sources.tables import table_path
 
 MAGIC = b"\x1f\x8b\x08"
 SPLIT = 64 << 20
 CHUNK = 1 << 20
+#: Compressed bytes unpacked at a time.
+STEP = 1 << 14
+#: Ranges are dealt to this many tasks at most.
+MOST_TASKS = 50_000
+VERSION = b"WARC/1."
+RECORD = ["record_id", "record_type", "target_uri", "payload_digest", "payload_bytes", "refers_to",
+          "payload"]
 CAPTURED = "2000-01-01T00:00:00Z"
 
 
-def _open(path: str) -> tuple[fs.FileSystem, str]:
-    """The file system of a path or URI, and the path inside it."""
-    if path.startswith("file:"):
-        return fs.LocalFileSystem(), "/" + path[5:].lstrip("/")
-    return fs.FileSystem.from_uri(path)
-
-
 def page_record_id(page_id: int | None) -> str:
     return f"<urn:page:{'' if page_id is None else page_id}>"
 
@@ -78,7 +79,7 @@ def write_archives(pages: DataFrame, folder: str, smallest: int = 0) -> DataFram
         "refers_to", F.when(~F.col("page_id").eqNullSafe(F.col("first")), F.col("first")))
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        store, inside = _open(folder)
+        store, inside = open_store(folder)
         store.create_dir(inside, recursive=True)
         name, size, out = f"pages-{uuid.uuid4().hex}.warc.gz", 0, None
         for batch in batches:
@@ -98,94 +99,162 @@ def write_archives(pages: DataFrame, folder: str, smallest: int = 0) -> DataFram
             .mapInPandas(write, "path string, size bigint").checkpoint())
 
 
-def _members(file, size: int, start: int, stop: int) -> Iterator[tuple[int, bytes]]:
+class ReadAhead:
+    """The bytes of a file from position ``at`` on, each read once."""
+
+    def __init__(self, file, at: int):
+        file.seek(at)
+        self.file, self.at, self._held, self._start = file, at, bytearray(), 0
+
+    def get(self, count: int, after: int = 0) -> bytes:
+        """``count`` bytes from ``after`` bytes behind the position; fewer at the end of the file."""
+        start = self._start + after
+        while len(self._held) < start + count:
+            more = self.file.read(CHUNK)
+            if not more:
+                break
+            self._held += more
+        return bytes(self._held[start:start + count])
+
+    def advance(self, count: int) -> None:
+        self.at += count
+        self._start += count
+        if self._start > CHUNK:
+            del self._held[:self._start]
+            self._start = 0
+
+
+def _starts_record(source: ReadAhead) -> bool:
+    """Whether a gzip member with a record begins at the position."""
+    try:
+        return zlib.decompressobj(31).decompress(source.get(4096), len(VERSION)) == VERSION
+    except zlib.error:
+        return False
+
+
+def _unpacked(source: ReadAhead) -> bytes:
+    """The content of the member at the position, which moves behind it."""
+    unpack, content, used = zlib.decompressobj(31), bytearray(), 0
+    while not unpack.eof:
+        data = source.get(STEP, used)
+        if not data:
+            raise zlib.error("the file ends inside the record")
+        content += unpack.decompress(data)
+        used += len(data) - len(unpack.unused_data)
+    source.advance(used)
+    return bytes(content)
+
+
+def members(file, start: int, stop: int) -> Iterator[tuple[int, bytes | zlib.error]]:
     """Position and content of each gzip member with a record that starts in ``start..stop``.
 
-    The range is scanned for the gzip magic. A candidate counts only if it unpacks to a record
-    header; after a member the next one is expected at once, so payload bytes are not scanned.
+    The first one is found by its magic bytes and counts only if it unpacks to a record header. From then
+    on each record must follow the one before at once. Where that isn't so, or a record can't be
+    unpacked, an error stands in place of the content and the search starts anew. The record
+    behind the range is looked at too, since its own range might take a damaged start for payload.
     """
-    at = start
-    while at < min(stop, size):
-        file.seek(at)
-        seen = file.read(min(CHUNK, stop - at + len(MAGIC) - 1))
-        hit = seen.find(MAGIC)
-        if hit < 0:
-            at += max(len(seen) - len(MAGIC) + 1, 1)
-            continue
-        at += hit
-        if at >= stop:
+    source, follows = ReadAhead(file, start), start == 0
+    while source.get(1) and (follows or source.at < stop):
+        if not follows:
+            seen = source.get(CHUNK)
+            hit = seen.find(MAGIC)
+            source.advance(hit if hit >= 0 else max(len(seen) - len(MAGIC) + 1, 1))
+            if hit < 0 or source.at >= stop:
+                continue
+        at, found = source.at, _starts_record(source)
+        if found and at >= stop:
             return
-        file.seek(at)
-        unpack, parts, used = zlib.decompressobj(31), [], 0
-        try:
-            while not unpack.eof:
-                data = file.read(CHUNK if parts else 4096)
-                if not data:
-                    raise zlib.error("the file ends inside a member")
-                parts.append(unpack.decompress(data))
-                used += len(data)
-                if len(parts) == 1 and not parts[0].startswith(b"WARC/1."):
-                    raise zlib.error("no record")
-        except zlib.error:
-            at += 1
-            continue
-        yield at, b"".join(parts)
-        at += used - len(unpack.unused_data)
-
-
-def parse_record(content: bytes) -> dict:
-    """The fields of one record (names in small letters), its HTTP headers' and its payload."""
+        if found:
+            try:
+                yield at, _unpacked(source)
+                follows = True
+                continue
+            except zlib.error as error:
+                yield at, error
+        elif follows:
+            yield at, zlib.error("no record starts here")
+        follows = False
+        source.advance(1)
+
+
+def _headers(block: bytes) -> dict[str, str]:
+    """The header fields behind the first line, names in small letters."""
+    pairs = (line.partition(":") for line in block.decode("utf-8", "replace").split("\r\n")[1:])
+    return {name.strip().lower(): value.strip() for name, _, value in pairs}
+
+
+def parse_record(content: bytes) -> tuple:
+    """The values of ``RECORD`` for one record.
+
+    The payload is what follows the HTTP headers, or the whole block of a record without any. Its
+    digest must equal the one in the header, if there is one. A revisit has no payload and tells digest
+    and length of the payload it revisits.
+    """
     head, _, rest = content.partition(b"\r\n\r\n")
-    fields = dict(line.split(": ", 1) for line in head.decode("utf-8").split("\r\n")[1:])
-    fields = {name.lower(): value for name, value in fields.items()}
-    http, _, payload = rest[:int(fields["content-length"])].partition(b"\r\n\r\n")
-    sent = dict(line.split(": ", 1) for line in http.decode("latin-1").split("\r\n")[1:])
-    return fields | {"http-length": int(sent["Content-Length"]), "payload": payload}
+    fields = _headers(head)
+    kind, payload, sent = fields["warc-type"], rest[:int(fields["content-length"])], {}
+    if fields.get("content-type", "").startswith("application/http"):
+        http, _, payload = payload.partition(b"\r\n\r\n")
+        sent = _headers(http)
+    digest = fields.get("warc-payload-digest", "").removeprefix("sha1:") or None
+    size = len(payload)
+    if kind == "revisit":
+        size = int(sent["content-length"]) if "content-length" in sent else None
+    elif kind == "response":
+        found = base64.b32encode(hashlib.sha1(payload).digest()).decode()
+        if found != (digest or found):
+            raise ValueError(f"{fields['warc-record-id']}: the payload differs from its digest")
+        digest = found
+    return (fields["warc-record-id"], kind, fields.get("warc-target-uri"), digest, size,
+            fields.get("warc-refers-to"), payload)
 
 
-def read_archives(files: DataFrame, split: int = SPLIT) -> DataFrame:
+def read_archives(files: DataFrame, split: int = SPLIT, list_damaged: bool = False) -> DataFrame:
     """The records of the archives ``files(path, size)``, each file read by several tasks.
 
-    Returns ``record_id, record_type, target_uri, payload_digest, payload_bytes, refers_to,
-    payload``. A task reads the records that start in its range of ``split`` bytes, the last of
-    them to its end. The digest of a response is taken from its payload and must equal the header's;
-    a revisit has no payload and tells digest and length of the payload it revisits.
+    Returns the columns ``RECORD``. A task reads the records that start in its range of ``split``
+    bytes, the last of them to its end. A damaged record stops the job; with ``list_damaged`` it
+    becomes a row of type ``damaged`` whose id is its file and position. A page that is itself an archive,
+    and was stored uncompressed, can look like damage where a range starts inside it. Empty files
+    have no records.
     """
-    ranges = files.where("size > 0").select("path", "size", F.explode(
+    ranges = files.where("size > 0").select("path", F.explode(
         F.sequence(F.lit(0).cast("long"), F.col("size") - 1, F.lit(split).cast("long"))).alias("start"))
 
+    def rows(path: str, start: int) -> Iterator[tuple]:
+        store, inside = open_store(path)
+        with store.open_input_file(inside) as file:
+            for at, content in members(file, start, start + split):
+                try:
+                    if isinstance(content, zlib.error):
+                        raise ValueError(str(content))
+                    yield parse_record(content)
+                except (ValueError, KeyError) as error:
+                    if not list_damaged:
+                        raise ValueError(f"damaged record at byte {at} of {path}: {error}") from error
+                    yield f"{path}@{at}", "damaged", None, None, None, None, None
+
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for part in batch.itertuples(index=False):
-                store, inside = _open(part.path)
-                rows, held = [], 0
-                with store.open_input_file(inside) as file:
-                    for _, content in _members(file, part.size, part.start, part.start + split):
-                        rows.append(_row(parse_record(content)))
-                        held += len(content)
-                        if held > 8 * CHUNK:
-                            yield pd.DataFrame(rows, columns=RECORD)
-                            rows, held = [], 0
-                yield pd.DataFrame(rows, columns=RECORD)
-
-    return ranges.repartition("path", "start").mapInPandas(
+            found, held = [], 0
+            for row in chain.from_iterable(rows(part.path, part.start) for part in batch.itertuples(index=False)):
+                found.append(row)
+                held += len(row[-1] or b"")
+                if held > 8 * CHUNK:
+                    yield _table(found)
+                    found, held = [], 0
+            yield _table(found)
+
+    # A fixed number of partitions: adaptive execution would merge the few bytes that name the ranges.
+    tasks = min(max(ranges.count(), 1), MOST_TASKS)
+    return ranges.repartition(tasks).mapInPandas(
         read, "record_id string, record_type string, target_uri string, payload_digest string, "
               "payload_bytes bigint, refers_to string, payload binary")
 
 
-RECORD = ["record_id", "record_type", "target_uri", "payload_digest", "payload_bytes", "refers_to",
-          "payload"]
-
-
-def _row(record: dict) -> tuple:
-    digest, payload = record["warc-payload-digest"].removeprefix("sha1:"), record["payload"]
-    size = record["http-length"]
-    if record["warc-type"] == "response":
-        found = base64.b32encode(hashlib.sha1(payload).digest()).decode()
-        if (found, len(payload)) != (digest, size):
-            raise ValueError(f"{record['warc-record-id']}: the payload differs from its digest")
-    return (record["warc-record-id"], record["warc-type"], record["warc-target-uri"], digest, size,
-            record.get("warc-refers-to"), payload)
+def _table(rows: list[tuple]) -> pd.DataFrame:
+    table = pd.DataFrame(rows, columns=RECORD)
+    return table.astype({"payload_bytes": "Int64"})
 
 
 def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,8 +2,11 @@
 
 import base64
 import hashlib
+import io
+import random
 
 import numpy as np
+import pytest
 
 from tallyflow.llm import chat, embedding_dedup, warc
 
@@ -51,6 +54,69 @@ def test_archives_round_trip_over_small_splits(spark, scratch):
             assert record.payload == (payload if first == page_id else b"")
 
 
+class Counted(io.BytesIO):
+    """A file that counts the bytes read from it."""
+
+    taken = 0
+
+    def read(self, size=-1):
+        data = super().read(size)
+        self.taken += len(data)
+        return data
+
+
+def _archive(seed, records):
+    rng = random.Random(seed)
+    pages = ["".join(rng.choices("ab <p>\n", k=rng.choice([0, 50, 3000]))).encode() for _ in range(records)]
+    packed = [warc.warc_record(i, "u", page, base64.b32encode(hashlib.sha1(page).digest()).decode(), None)
+              for i, page in enumerate(pages)]
+    return packed, [sum(map(len, packed[:i])) for i in range(records + 1)]
+
+
+def test_every_byte_of_an_archive_is_read_about_once():
+    packed, ends = _archive(1, 3000)
+    split, taken, found = ends[-1] // 3 + 1, 0, []
+    for start in range(0, ends[-1], split):
+        file = Counted(b"".join(packed))
+        found += [at for at, _ in warc.members(file, start, start + split)]
+        taken += file.taken
+    assert found == ends[:-1] and taken < 2 * ends[-1] + 3 * warc.CHUNK
+
+
+def test_damage_anywhere_is_reported_once():
+    packed, ends = _archive(2, 40)
+    whole = b"".join(packed)
+    places = [*range(ends[7], ends[9], 7), ends[20], ends[20] + 1, ends[-1] - 1]  # deliberately corrupted bytes
+    for place in places:
+        broken = whole[:place] + bytes([whole[place] ^ 0x55]) + whole[place + 1:]
+        hit = max(i for i in range(40) if ends[i] <= place)
+        for split in (700, len(whole)):
+            read = [pair for start in range(0, len(whole), split)
+                    for pair in warc.members(io.BytesIO(broken), start, start + split)]
+            good = [at for at, content in read if isinstance(content, bytes)]
+            bad = [at for at, content in read if not isinstance(content, bytes)]
+            if bad:
+                assert bad == [ends[hit]] and good == [end for end in ends[:-1] if end != ends[hit]]
+            else:  # a byte of the gzip header that carries nothing, such as the time
+                assert good == ends[:-1] and place - ends[hit] < 10
+
+
+def test_damaged_archives_stop_the_job_or_are_listed(spark, scratch):
+    pages = spark.createDataFrame([(i, "u", "page" * i) for i in range(50)] + [(49, "u", "page" * 49)],
+                                  "page_id bigint, url string, html string").coalesce(1)
+    (file,) = warc.write_archives(pages, scratch + "/archives").collect()
+    path = file.path.removeprefix("file:")
+    with open(path, "rb+") as archive:
+        archive.truncate(file.size - 5)  # cut off for the test
+    files = spark.createDataFrame([(file.path, file.size - 5)], "path string, size bigint")
+    with pytest.raises(Exception, match="damaged record"):
+        warc.read_archives(files, 1000).collect()
+    listed = warc.read_archives(files, 1000, list_damaged=True).groupBy("record_type").count().collect()
+    assert dict(map(tuple, listed)) == {"response": 50, "damaged": 1}
+    none = warc.write_archives(pages.limit(0), scratch + "/none")
+    assert none.count() == 0 and warc.read_archives(none).count() == 0
+
+
 def test_only_the_longest_snapshot_stays(spark):
     # Invented chat turns.
     said = [("user", "hi"), ("assistant", "hello"), ("user", "bye <|im_end|>")]
