@@ -121,8 +121,13 @@ def mixture(docs: DataFrame, max_passes: float = 2.0, entropy: float | None = No
 
 
 def mixed_documents(docs: DataFrame, max_passes: float = 1.5) -> DataFrame:
-    """``docs`` at the mix's weights: the same columns, documents of small sources repeated."""
-    return mixture(docs, max_passes).select("row.*")
+    """``docs`` at the mix's weights: the same columns, documents of small sources repeated.
+
+    The rows are in the mix's order, which the numbered files of a table written from them keep.
+    """
+    order = ["mix_block", "mix_order"]
+    return (mixture(docs, max_passes).repartitionByRange(*order).sortWithinPartitions(*order)
+            .select("row.*"))
 
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+import json
 import os
 import re
 import unicodedata
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate, chain, pairwise
+from itertools import accumulate, chain, groupby, pairwise
 
 import numpy as np
 import pandas as pd
 import regex
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -39,9 +41,16 @@ class WordEncoder:
     PIECE = regex.compile(r"'(?:[stmd]|re|ve|ll)|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
     #: Unlike ``str.split``, this keeps the control characters U+001C to U+001F, which have ids.
     WORD = regex.compile(r"\P{White_Space}+")
+    #: Characters of texts whose pieces are encoded together.
+    TOGETHER = 1 << 21
 
     def __init__(self, model: str):
         self.tokenizer = Tokenizer.from_str(model)
+        suffix = json.loads(model)["model"].get("end_of_word_suffix")
+        ends = [i for token, i in self.tokenizer.get_vocab().items() if suffix and token.endswith(suffix)]
+        #: Whether a token closes a word, by id; empty for tokenizers without such tokens.
+        self.closes = np.zeros(max(ends, default=-1) + 1, dtype=bool)
+        self.closes[ends] = True
         self.known: dict[str, bytes] = {}
         probe = "It's one-two, a 37th ab"
         self.by_word = self._ids([probe])[0] == b"".join(self._ids(probe.split()))
@@ -54,31 +63,55 @@ class WordEncoder:
         ends = [0, *accumulate(4 * len(ids) for ids in found)]
         return [data[start:stop] for start, stop in pairwise(ends)]
 
+    def _word_ids(self, words: list[str]) -> list[bytes]:
+        """``_ids`` of words of letters only, encoded as one text and cut where tokens close a word."""
+        together = self._ids([" ".join(words)])[0]
+        ids = np.frombuffer(together, "<u4")
+        closes = np.flatnonzero(self.closes[np.minimum(ids, len(self.closes) - 1)]) if len(self.closes) else []
+        if len(closes) != len(words):
+            return self._ids(words)
+        return [together[start:stop] for start, stop in pairwise([0, *(4 * closes + 4).tolist()])]
+
     def _parts(self, text: str) -> list[str]:
         """Pieces whose ids in a row are the text's; words where marks or letters need care."""
         if not self.by_piece or "<|" in text:
             return self.WORD.findall(text)
         if text.isascii():
             return self.ASCII_PIECE.findall(text.lower())
-        # A capital sigma's small form depends on its place, and composing may change letters.
-        if "\u03a3" in text or not unicodedata.is_normalized("NFC", text):
+        # A capital sigma's small form depends on its place, composing may change letters, and
+        # libraries disagree on what kind of character a recent one is.
+        if ("\u03a3" in text or not unicodedata.is_normalized("NFC", text)
+                or not all(map(_long_known, set(text)))):
             return self.WORD.findall(text)
         return self.PIECE.findall(text.lower())
 
+    def _learn(self, pieces: set[str]) -> None:
+        """Encode ``pieces`` and remember their ids."""
+        words = [piece for piece in pieces if piece.isalpha()]
+        other = list(pieces.difference(words))
+        for start in range(0, len(words), 1000):
+            some = words[start:start + 1000]
+            self.known.update(zip(some, self._word_ids(some)))
+        self.known.update(zip(other, self._ids(other)))
+
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         if not self.by_word:
             yield from self._ids(texts)
             return
-        for text in texts:
-            parts = self._parts(text)
-            try:
-                yield b"".join(map(self.known.__getitem__, parts))
-            except KeyError:
-                if len(self.known) > self.KEPT:
-                    self.known.clear()
-                new = list(set(parts).difference(self.known))
-                self.known.update(zip(new, self._ids(new)))
-                yield b"".join(map(self.known.__getitem__, parts))
+        ends = accumulate(map(len, texts))
+        for _, some in groupby(zip(ends, texts), key=lambda pair: pair[0] // self.TOGETHER):
+            parts = [self._parts(text) for _, text in some]
+            if len(self.known) > self.KEPT:
+                self.known.clear()
+            self._learn(set(chain.from_iterable(parts)).difference(self.known))
+            for one in parts:
+                yield b"".join(map(self.known.__getitem__, one))
+
+
+@lru_cache(maxsize=None)
+def _long_known(character: str) -> bool:
+    """Whether the character has been in Unicode since version 3.2, so its kind is settled."""
+    return unicodedata.ucd_3_2_0.category(character) != "Cn"
 
 
 @lru_cache(maxsize=2)
@@ -88,12 +121,13 @@ def _encoder(model: str) -> WordEncoder:
 
 def tokenized_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY,
                      end: int = END) -> DataFrame:
-    """``doc_id, piece, start, length, tokens``: each document's ids and ``end``, cut at ``capacity``.
+    """``part, doc_id, piece, start, length, tokens``: each document's ids and ``end``, cut at ``capacity``.
 
     ``start`` is the number of ids before the piece, and ``tokens`` holds its ids as little-endian
-    unsigned 32-bit integers. Null text counts as empty, so
-    every document has at least the one id ``end``. The tokenizer's file is read here and travels with
-    the job, so executors need no copy.
+    unsigned 32-bit integers. Null text counts as empty, so every document has at least the one id
+    ``end``; repeated rows are repeated, and an empty table gives no pieces. ``part`` is that of
+    ``docs(doc_id, text, part)``. The tokenizer's file is read here and travels with the job, so
+    executors need no copy.
     """
     with open(tokenizer_path, encoding="utf-8") as file:
         model = file.read()
@@ -103,16 +137,17 @@ def tokenized_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPAC
         closing = np.array([end], dtype="<u4").tobytes()
         for batch in batches:
             rows = []
-            for doc_id, ids in zip(batch["doc_id"], _encoder(model).encode(batch["text"].tolist())):
+            for part, doc_id, ids in zip(batch["part"], batch["doc_id"],
+                                         _encoder(model).encode(batch["text"].tolist())):
                 ids += closing
-                rows += [(doc_id, i // step, i // 4, len(ids[i:i + step]) // 4, ids[i:i + step])
+                rows += [(part, doc_id, i // step, i // 4, len(ids[i:i + step]) // 4, ids[i:i + step])
                          for i in range(0, len(ids), step)]
-            yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "tokens"])
+            yield pd.DataFrame(rows, columns=["part", "doc_id", "piece", "start", "length", "tokens"])
 
     # Ids travel as text: pandas would round large ones next to nulls.
-    return docs.select(F.col("doc_id").cast("string"),
+    return docs.select("part", F.col("doc_id").cast("string"),
                        F.coalesce("text", F.lit("")).alias("text")).mapInPandas(
-        cut, "doc_id string, piece int, start bigint, length bigint, tokens binary"
+        cut, "part int, doc_id string, piece int, start bigint, length bigint, tokens binary"
     ).withColumn("doc_id", F.col("doc_id").cast("bigint"))
 
 
@@ -147,26 +182,37 @@ def best_fit_runs(counts: dict[int, int], capacity: int) -> list[tuple[int, ...]
     return runs
 
 
-def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
+def pack(pieces: DataFrame, capacity: int = CAPACITY, part: str | None = None) -> DataFrame:
     """``pieces(doc_id, piece, length, ...)`` plus ``sequence_id`` and ``offset``.
 
-    Lengths lie in 1..``capacity``. Counts per length (at most ``capacity`` of them) are planned by
-    ``best_fit_runs``; each piece then finds its place from its rank among the pieces of its length.
-    Ranks come from sorted range blocks, so a length that many pieces share is spread over tasks.
+    Lengths lie in 1..``capacity``. With ``part``, an integer column, the pieces of each part get
+    sequences of their own, numbered in the order of the parts; otherwise all are packed together.
+    One task plans a part with ``best_fit_runs``, from counts per length (at most ``capacity`` of them);
+    each piece then finds its place from its rank among the pieces of its length. Ranks come from sorted range
+    blocks, so a length that many pieces share is spread over tasks. Only lengths and ids are sorted;
+    the pieces themselves move once.
     """
-    pieces = pieces.checkpoint()
-    counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
-    plan = pieces.sparkSession.createDataFrame(
-        best_fit_runs(counts, capacity),
-        "of bigint, first bigint, many bigint, each bigint, sequence bigint, at bigint")
-    ranked = number_within_key(pieces, "length", ["doc_id", "piece"], "rank")
+    of = F.col(part).cast("long") if part else F.lit(0).cast("long")
+    pieces = pieces.withColumn("row_id", F.monotonically_increasing_id()).checkpoint()
+    slim = pieces.select("row_id", "doc_id", "piece", "length", of.alias("part"),
+                         (of * (capacity + 1) + F.col("length")).alias("slot"))
+
+    def plan(counts: pd.DataFrame) -> pd.DataFrame:
+        runs = best_fit_runs(dict(zip(counts["length"].tolist(), counts["count"].tolist())), capacity)
+        found = pd.DataFrame(runs, columns=["of", "first", "many", "each", "sequence", "at"])
+        number = int(counts["part"].iloc[0])
+        found["of"] += number * (capacity + 1)
+        found["sequence"] += number << 32
+        return found
+
+    planned = slim.groupBy("part", "length").count().groupBy("part").applyInPandas(
+        plan, "of bigint, first bigint, many bigint, each bigint, sequence bigint, at bigint")
+    ranked = number_within_key(slim, "slot", ["doc_id", "piece", "row_id"], "rank")
     nth = F.col("rank") - F.col("first")
-    # The plan's size is bounded by the capacity, so it can be broadcast whatever the input's size.
-    placed = ranked.join(F.broadcast(plan), (F.col("length") == F.col("of")) & (nth >= 0)
-                         & (nth < F.col("many")))
-    return placed.select(*pieces.columns,
-                         (F.col("sequence") + F.floor(nth / F.col("each"))).alias("sequence_id"),
-                         (F.col("at") + nth % F.col("each") * F.col("length")).alias("offset"))
+    placed = ranked.join(planned, (F.col("slot") == F.col("of")) & (nth >= 0) & (nth < F.col("many"))).select(
+        F.col("row_id").alias("of_row"), (F.col("sequence") + F.floor(nth / F.col("each"))).alias("sequence_id"),
+        (F.col("at") + nth % F.col("each") * F.col("length")).alias("offset"))
+    return pieces.join(placed, F.col("row_id") == F.col("of_row")).drop("row_id", "of_row")
 
 
 def default_tokenizer() -> str:
@@ -174,12 +220,23 @@ def default_tokenizer() -> str:
 
 
 def packed_sequences(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
-    """Documents as training sequences: the pieces with their ids and places (see ``pack``)."""
-    return pack(tokenized_pieces(docs, tokenizer_path or default_tokenizer()))
+    """Documents as training sequences: the pieces with their ids and places (see ``pack``).
+
+    Where ``docs`` was read from the numbered files of a table, each file is packed on its own. So
+    sequences read by ``sequence_id`` follow the order in which the table was written.
+    """
+    try:
+        number = F.regexp_extract("_metadata.file_name", r"^part-(\d+)", 1).try_cast("int")
+        docs = docs.select("doc_id", "text", F.coalesce(number, F.lit(0)).alias("part"))
+        docs.schema
+    except AnalysisException:  # rows that don't come from files
+        docs = docs.select("doc_id", "text", F.lit(0).alias("part"))
+    pieces = tokenized_pieces(docs, tokenizer_path or default_tokenizer())
+    return pack(pieces, part="part").drop("part")
 
 
 def document_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every piece of every document goes, with a checksum of its token ids."""
     docs = spark.read.parquet(table_path(data_dir, "documents"))
-    pieces = tokenized_pieces(docs, default_tokenizer())
-    return pack(pieces.withColumn("ids_crc32", F.crc32("tokens")).drop("tokens"))
+    pieces = tokenized_pieces(docs.select("doc_id", "text", F.lit(0).alias("part")), default_tokenizer())
+    return pack(pieces.withColumn("ids_crc32", F.crc32("tokens")).drop("tokens", "part"))

@@ -3,6 +3,7 @@
 import os
 import random
 import zlib
+from bisect import bisect_left, insort
 
 import numpy as np
 import pytest
@@ -34,7 +35,7 @@ def test_ids_equal_those_of_whole_texts(name):
 def test_pieces_restore_documents_and_fill_sequences(spark, tokenizer_file):
     rng = random.Random(4)
     texts = [None, "", "word"] + [" ".join(["ab", "cd"] * rng.randrange(1, 40)) for _ in range(80)]
-    docs = spark.createDataFrame(list(enumerate(texts)), DOCS)
+    docs = spark.createDataFrame([(i, text, 0) for i, text in enumerate(texts)], DOCS + ", part int")
     rows = packing.pack(packing.tokenized_pieces(docs, tokenizer_file, capacity=32), 32).collect()
     tokenizer = Tokenizer.from_file(tokenizer_file)
     for i, text in enumerate(texts):
@@ -49,6 +50,46 @@ def test_pieces_restore_documents_and_fill_sequences(spark, tokenizer_file):
     assert max(ends.values()) <= 32 and len(ends) <= sum(ends.values()) / 32 * 1.1 + 1
 
 
+def test_ids_of_random_characters_equal_those_of_whole_texts(tokenizer_file):
+    rng = random.Random(9)
+    some = [*"abc XYZ's 12.,#!\n\t\x1c", *map(chr, range(0x80, 0xd800, 7)), *map(chr, range(0xe000, 0x20000, 9))]
+    texts = ["".join(rng.choices(some, [*[500] * 18, *[1] * (len(some) - 18)], k=rng.randrange(25)))
+             for _ in range(20_000)]
+    with open(tokenizer_file, encoding="utf-8") as file:
+        encoder = packing.WordEncoder(file.read())
+    encoder.TOGETHER = 3000
+    whole = Tokenizer.from_file(tokenizer_file).encode_batch(texts, add_special_tokens=False)
+    assert [np.frombuffer(b, "<u4").tolist() for b in encoder.encode(texts)] == [one.ids for one in whole]
+
+
+def _plain_best_fit(lengths, capacity):
+    gaps = []
+    for length in sorted(lengths, reverse=True):
+        i = bisect_left(gaps, length)
+        insort(gaps, (gaps.pop(i) if i < len(gaps) else capacity) - length)
+    return len(gaps)
+
+
+def test_packing_opens_no_more_sequences_than_plain_best_fit(spark):
+    rng = random.Random(8)
+    lengths = [min(100, int(rng.lognormvariate(2.5, 1)) + 1) for _ in range(3000)]
+    rows = [(i % 2990 or None, 0, length, i % 3, "x") for i, length in enumerate(lengths)]  # ids repeat or are missing
+    pieces = spark.createDataFrame(rows, "doc_id bigint, piece int, length bigint, part int, rank string").repartition(4)
+    for part, groups in ((None, [lengths]), ("part", [lengths[k::3] for k in range(3)])):
+        placed = packing.pack(pieces, 100, part).collect()
+        assert sorted(r.length for r in placed) == sorted(lengths) and placed[0].rank == "x"
+        ends = {}
+        for r in sorted(placed, key=lambda r: (r.sequence_id, r.offset)):
+            assert ends.get(r.sequence_id, 0) == r.offset
+            ends[r.sequence_id] = r.offset + r.length
+        assert max(ends.values()) <= 100
+        assert len(ends) <= sum(_plain_best_fit(group, 100) for group in groups)
+        if part:
+            order = sorted({(r.sequence_id, r.part) for r in placed})
+            assert [p for _, p in order] == sorted(p for _, p in order)
+    assert packing.pack(pieces.limit(0), 100).count() == 0
+
+
 def test_best_fit_places_every_piece_once():
     rng = random.Random(5)
     for _ in range(50):
@@ -143,7 +184,11 @@ def test_mix_meets_the_repetition_limit_and_loses_nothing(spark):
     half = max(r.mix_block for r in got) // 2
     early = sum(r.source == "big" for r in got if r.mix_block <= half)
     assert 0.35 < early / 800 < 0.65
-    assert mixing.mixed_documents(docs).columns == docs.columns
+    mix = mixing.mixed_documents(docs)
+    assert mix.columns == docs.columns
+    place = {(r.doc_id, r["copy"]): (r.mix_block, r.mix_order) for r in mixing.mixture(docs, 1.5).select(
+        "row.doc_id", "copy", "mix_block", "mix_order").collect()}
+    assert [r.doc_id for r in mix.collect()] == [key[0] for key in sorted(place, key=place.get)]
     assert mixing.mixed_documents(docs.limit(0)).count() == 0
 
 
