@@ -26,43 +26,48 @@ def _line_windows(text: Column) -> Column:
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
-    """``doc_id, version, spans``: line ranges (``start, stop``, from 0, both included) to remove.
+    """``doc_id, version, later, first``: line ranges (``start, stop``, from 0, both included).
 
     ``version`` is a hash of the text, so texts that share a ``doc_id`` have ranges of their own.
-
-    A range is removed when the same three lines stand earlier: in a document with a smaller
-    ``doc_id`` (then ``version``), or further up in the same one. The first occurrence is found by a minimum that is
-    combined before the shuffle, and joined back to the occurrences; adaptive execution splits
-    that join where one passage has very many of them.
+    ``later`` are three lines that stand earlier too: in a document with a smaller ``doc_id`` (then
+    ``version``), or further up in the same one. ``first`` are three lines that stand again later.
+    The first occurrence is found by a minimum that is combined before the shuffle, and joined back to
+    the occurrences; adaptive execution splits that join where one passage has very many of them.
     """
+    place = F.struct("doc_id", "version", "start")
     found = (docs.select("doc_id", F.xxhash64("text").alias("version"), F.inline(_line_windows(F.col("text"))))
              .checkpoint())
-    first = (found.groupBy("hash", "check")
-             .agg(F.min(F.struct("doc_id", "version", "start")).alias("first"), F.count(F.lit(1)).alias("n"))
-             .where("n > 1").select("hash", "check", "first"))
-    later = (found.join(first, ["hash", "check"])
-             .where(~F.struct("doc_id", "version", "start").eqNullSafe(F.col("first"))))
-    return later.groupBy("doc_id", "version").agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
+    lowest = (found.groupBy("hash", "check").agg(F.min(place).alias("lowest"), F.count(F.lit(1)).alias("n"))
+              .where("n > 1").select("hash", "check", "lowest"))
+    span, is_first = F.struct("start", "stop"), place.eqNullSafe(F.col("lowest"))
+    return (found.join(lowest, ["hash", "check"]).groupBy("doc_id", "version")
+            .agg(F.collect_set(F.when(~is_first, span)).alias("later"),
+                 F.collect_set(F.when(is_first, span)).alias("first"))
+            .where(F.size("later") > 0))
 
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` with repeated runs of three or more lines removed from ``text``.
 
-    The columns of ``docs`` are returned, plus none. The first occurrence of a run stays. Lines are
-    compared exactly; blank lines take no part and stay unless a removed run encloses them. Null
-    and empty texts, and texts of fewer than three lines, are returned as they are; a text whose
-    every line repeats becomes empty. Rows without a ``doc_id`` are left as they are and count as the
-    first place of their lines; rows that repeat a ``doc_id`` with the same text count as one place, and with other texts as other
-    documents.
+    The columns of ``docs`` are returned, and no others. Lines go where they are part of a later
+    occurrence, unless they are part of the first occurrence of three other lines: of any three lines in
+    a row that the documents hold several times, the first occurrence stays as it is. Lines are compared
+    exactly; blank lines take no part and stay unless a removed run encloses them. Null and empty
+    texts, and texts of fewer than three lines, are returned as they are; a text whose every line
+    repeats becomes empty. Rows without a ``doc_id`` are left as they are and count as the first
+    place of their lines; rows that repeat a ``doc_id`` with the same text count as one place, and
+    with other texts as other documents.
     """
     rows = boxed(docs)
-    spans = repeated_lines(rows.select("row.doc_id", "row.text")).select(
-        F.col("doc_id").alias("changed"), "version", "spans")
-    covered = F.flatten(F.transform("spans", lambda s: F.sequence(s["start"], s["stop"])))
+    spans = repeated_lines(rows.select("row.doc_id", "row.text")).withColumnRenamed("doc_id", "changed")
+
+    def covered(ranges: str) -> Column:
+        return F.flatten(F.transform(ranges, lambda s: F.sequence(s["start"], s["stop"])))
+
     kept = bind(F.split(F.col("row.text"), "\n"), lambda lines: F.array_join(F.transform(
-        F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), covered),
+        F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.array_except(covered("later"), covered("first"))),
         lambda i: F.get(lines, i)), "\n"))
-    text = F.when(F.col("spans").isNull(), F.col("row.text")).otherwise(kept)
+    text = F.when(F.col("changed").isNull(), F.col("row.text")).otherwise(kept)
     same = (F.col("row.doc_id") == F.col("changed")) & (F.xxhash64("row.text") == F.col("version"))
     return (rows.join(spans, same, "left")
             .select(*[text.alias(name) if name == "text" else F.col("row")[name].alias(name)

@@ -3,6 +3,7 @@
 All texts are made up for the tests.
 """
 
+import os
 import random
 from collections import Counter
 
@@ -54,6 +55,40 @@ def test_policies_and_ablation_read_only_bits(spark):
     assert alone == {"few_words": (1, 1), "repeated_windows": (1, 1)}
 
 
+def _without_repeats(texts):
+    """Later copies of three worded lines go, except for lines inside a first copy of three lines."""
+    places = {}
+    for i, text in texts.items():
+        lines = (text or "").split("\n")
+        worded = [k for k, line in enumerate(lines) if line.strip()]
+        for three in zip(worded, worded[1:], worded[2:]):
+            places.setdefault(tuple(lines[k] for k in three), []).append((i, three[0], three[2]))
+    first, later = set(), set()
+    for found in places.values():
+        for n, (i, start, stop) in enumerate(found):
+            if len(found) > 1:
+                (later if n else first).update((i, k) for k in range(start, stop + 1))
+    return {i: text and "\n".join(line for k, line in enumerate(text.split("\n")) if (i, k) not in later - first)
+            for i, text in texts.items()}
+
+
+def test_lines_with_overlapping_repeats_match_a_plain_version(spark):
+    rng = random.Random(12)
+    texts = {i: "\n".join(rng.choices("abcdefgh ", [3, 3, 2, 2, 1, 1, 1, 1, 1], k=rng.randrange(12)))
+             for i in range(300)}
+    texts |= {300: "a\na\na\na", 301: None, 302: texts[7], 303: "q\nr\ns", 304: "q\nr\ns\nt", 305: "x\nq\nr\ns\nt"}
+    docs = spark.createDataFrame(list(texts.items()), DOCS).repartition(5)
+    got = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(docs).collect()}
+    assert got == _without_repeats(texts)
+
+    def passages(found):
+        lines = ([line for line in (text or "").split("\n") if line.strip()] for text in found.values())
+        return Counter(three for some in lines for three in zip(some, some[1:], some[2:]))
+
+    # No repeated passage is lost altogether.
+    assert {three for three, n in passages(texts).items() if n > 1} <= set(passages(got))
+
+
 def test_later_passages_of_three_lines_go(spark):
     docs = spark.createDataFrame([
         (1, "a\nb\nc\nd\nown"), (2, "x\nb\nc\n\nd\ny"), (3, "b\nc\nz"), (4, "p\nq\nr\np\nq\nr"),
@@ -62,7 +97,8 @@ def test_later_passages_of_three_lines_go(spark):
     out = line_dedup.drop_repeated_lines(docs)
     assert out.columns == docs.columns
     got = {r.doc_id: r.text for r in out.collect()}
-    assert got == {1: "d\nown", 2: "x\ny", 3: "b\nc\nz", 4: "p\nq\nr", 5: None, 6: "", 7: "",
+    # The first copy of b, c, d stays whole, though b and c also belong to a later copy of a, b, c.
+    assert got == {1: "b\nc\nd\nown", 2: "x\ny", 3: "b\nc\nz", 4: "p\nq\nr", 5: None, 6: "", 7: "",
                    None: "a\nb\nc"}
     assert line_dedup.drop_repeated_lines(docs.limit(0)).count() == 0
 
@@ -238,3 +274,22 @@ def test_components_of_chains_stars_and_loops(spark):
         spark.createDataFrame(edges, "a bigint, b bigint")).collect()}
     want = {i: 0 for i in range(61)} | {i: 100 for i in range(100, 140)} | {300: 300, 301: 300}
     assert got == want
+
+
+def test_the_whole_pipeline_packs_what_its_stages_keep(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    pieces = corpus_pipeline.run(spark, folder).collect()
+    kept = docs
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        before, kept = kept, stage(spark, kept, folder).checkpoint()
+        assert kept.columns == docs.columns, name
+        assert kept.select("doc_id").subtract(before.select("doc_id")).isEmpty()
+    assert Counter(r.doc_id for r in pieces if r.piece == 0) == Counter(r.doc_id for r in kept.collect())
+    ends = {}
+    for r in sorted(pieces, key=lambda r: (r.sequence_id, r.offset)):
+        assert ends.get(r.sequence_id, 0) == r.offset and len(r.tokens) == 4 * r.length
+        ends[r.sequence_id] = r.offset + r.length
+    assert max(ends.values()) <= 4096
+    for name, stage in corpus_pipeline.STAGES:  # tables without rows
+        assert stage(spark, docs.limit(0), folder).count() == 0, name
