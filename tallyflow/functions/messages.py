@@ -37,21 +37,31 @@ def _absent_or(field: Column, ok: Column) -> Column:
     return field.isNull() | F.is_variant_null(field) | ok
 
 
+def parse_alone(value: Column | str) -> Column:
+    """The text parsed as an array that holds it as the only element; null if it is no single JSON value.
+
+    Spark's parser stops after one value and ignores what follows. Inside an array anything behind the
+    value is malformed or a second element, unless the text itself closes the array. That takes a
+    bracket, and then the text can't close an object as well.
+    """
+    text = _col(value).cast("string")
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    alone = F.try_variant_get(listed, "$[1]", "variant").isNull()
+    inside = F.when(text.contains("]"), F.try_parse_json(F.concat(F.lit('{"value":'), text, F.lit("}"))).isNotNull())
+    return F.when(alone & F.coalesce(inside, F.lit(True)), listed)
+
+
 def parse_message_fields(value: Column | str) -> Column:
     """The three message fields of a JSON object value, each still a VARIANT.
 
     Null when the value is no JSON, or JSON but not an object. Unknown fields are never looked at.
-    The parser stops after one value, so the text is read as the only element of an array: anything
-    behind the object then makes it malformed or a second element.
     """
-    listed = F.try_parse_json(F.concat(F.lit("["), _col(value).cast("string"), F.lit("]")))
-    alone = F.try_variant_get(listed, "$[1]", "variant").isNull()
-    return F.when(alone, F.try_variant_get(listed, "$[0]", _FIELDS_TYPE))
+    return F.try_variant_get(parse_alone(value), "$[0]", _FIELDS_TYPE)
 
 
 def json_text_field(value: Column | str, name: str) -> Column:
     """The text of field ``name`` of a JSON object; null for other values and other field types."""
-    field = F.try_variant_get(F.try_parse_json(_col(value).cast("string")), f"$.{name}", "variant")
+    field = F.try_variant_get(parse_alone(value), f"$[0].{name}", "variant")
     return F.when(F.schema_of_variant(field) == "STRING", F.try_variant_get(field, "$", "string"))
 
 

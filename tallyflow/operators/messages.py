@@ -163,10 +163,11 @@ def sequence_per_key(outbox: DataFrame, key: str = "producer",
 
 
 def json_encode_messages(numbered: DataFrame, key: str = "producer",
-                         created: str = "created_at", id_col: str = "outbox_id") -> DataFrame:
-    """``id_col, key, value``: the producer as key and the JSON message as value (text)."""
+                         created: str = "created_at", id_col: str = "outbox_id",
+                         keep: tuple[str, ...] = ()) -> DataFrame:
+    """``id_col, key, value, *keep``: the producer as key and the JSON message as value (text)."""
     return numbered.select(id_col, F.col(key).alias("key"),
-                           encode_message(key, "number", created).alias("value"))
+                           encode_message(key, "number", created).alias("value"), *keep)
 
 
 def throughput_per_minute(messages: DataFrame, ts: str = "timestamp") -> DataFrame:
@@ -190,6 +191,12 @@ def activity_spans(messages: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS)
                  F.count(F.lit(1)).alias("messages")))
 
 
+def merged_spans(spans: DataFrame) -> DataFrame:
+    """One row per producer and stretch for spans that were found in different batches."""
+    return spans.groupBy("threadName", "stretch").agg(
+        F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"), F.sum("messages").alias("messages"))
+
+
 def sessions(spans: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """``threadName, session_start, session_end, messages`` from ``activity_spans``.
 

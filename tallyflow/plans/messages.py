@@ -17,9 +17,9 @@ from tallyflow.operators.words import sliding_window_count
 from tallyflow.session import run_dir
 from tallyflow.sources.streams import stream_table, stream_topic_records
 from tallyflow.sources.tables import read_table
-from tallyflow.streaming.sinks import SnapshotTable, run_to_end, sink_append, \
+from tallyflow.streaming.sinks import BatchTable, SnapshotTable, run_to_end, sink_append, \
     sink_snapshot_table, sink_topic_records
-from tallyflow.streaming.upsert import UpsertTable, sink_upsert_table
+from tallyflow.streaming.upsert import KeyedTable, UpsertTable, sink_keyed_table, sink_upsert_table
 
 TOPIC = M.MESSAGE_TOPIC
 DECODED = ["partition", "offset", "threadName", "number", "createTime"]
@@ -116,27 +116,18 @@ def window_counts_job(records: DataFrame, out: str) -> DataFrame:
 
 
 def sessions_job(records: DataFrame, out: str) -> DataFrame:
-    """Keep a table of every producer's sessions from a topic stream; a later call resumes.
+    """Every producer's sessions from a topic stream; a later call resumes.
 
     Repeated deliveries are dropped by the query's state. Each batch is merged into a small table of
-    activity spans, from which the sessions follow, so late messages can join sessions.
+    activity spans, of which only the parts with the batch's producers are rewritten. Sessions follow
+    from the spans, so late messages can join them.
     """
-    spark = records.sparkSession
-    spans, table = SnapshotTable(f"{out}/spans"), SnapshotTable(f"{out}/sessions")
     once = M.json_decode_messages(M.deliveries_once(records), keep=("timestamp",))
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        new = M.activity_spans(batch)
-        known = spans.read(batch.sparkSession, new.schema, before=batch_id).unionByName(new)
-        spans.write(known.groupBy("threadName", "stretch").agg(
-            F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"),
-            F.sum("messages").alias("messages")), batch_id)
-        table.write(M.sessions(spans.read(batch.sparkSession)), batch_id)
-
-    run_to_end(once.writeStream.option("checkpointLocation", f"{out}/_checkpoints/sessions")
-               .trigger(availableNow=True).foreachBatch(merge).start())
-    return table.read(spark, "threadName string, session_start timestamp_ntz, "
-                             "session_end timestamp_ntz, messages bigint")
+    spans = KeyedTable(f"{out}/spans", "threadName", M.merged_spans)
+    run_to_end(sink_keyed_table(once, spans, f"{out}/_checkpoints/sessions", M.activity_spans))
+    return M.sessions(spans.read(records.sparkSession,
+                                 "threadName string, stretch timestamp_ntz, first_at timestamp_ntz, "
+                                 "last_at timestamp_ntz, messages bigint"))
 
 
 def producer_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -189,21 +180,21 @@ def publish_job(outbox: DataFrame, topic_path: str, ledger_path: str, topic: str
                 fmt: str = "parquet", options=None) -> DataFrame:
     """Number, encode and publish outbox rows; rows without producer go to ``<ledger>_rejects``.
 
-    New rows are first saved in the ledger as a numbered batch, then written to the batch's own
-    folder of the topic, and then marked as sent. A rerun repeats a batch that was not marked, with the
-    saved rows and over the same folder, so a stop at any moment neither loses nor doubles a message.
-    A broker can't take back records: there a batch cut off midway is sent again. Returns the ledger.
+    Rows that the ledger doesn't hold yet become its next batch. They are numbered in order of creation,
+    from the number after the producer's last published one, so a row that turns up late gets a
+    number of its own. The batch is written to a folder of the topic and then marked as sent. A rerun
+    repeats a batch that was not marked, with the saved rows and over the same folder, so a stop at any
+    moment neither loses nor doubles a message. A broker can't take back records: there a batch cut off
+    midway is sent again. Returns the ledger.
     """
     spark = outbox.sparkSession
-    accepted = outbox.where(F.col("producer").isNotNull())
     _append_new(outbox.where(F.col("producer").isNull()), ledger_path + "_rejects")
-    records = M.json_encode_messages(M.sequence_per_key(accepted))
-    sent = SnapshotTable(f"{ledger_path}_sent")
-    ledger = SnapshotTable(ledger_path)
+    ledger, sent = BatchTable(ledger_path), SnapshotTable(f"{ledger_path}_sent")
+    columns = ["outbox_id", "key", "value"]
 
     def send(number: int) -> None:
-        rows = ledger.read(spark).where(F.col("batch") == number)
-        pairs = rows.select(*[F.col(c).cast("binary").alias(c) for c in ("key", "value")])
+        pairs = (spark.read.parquet(ledger.batches(spark)[number])
+                 .select(*[F.col(c).cast("binary").alias(c) for c in ("key", "value")]))
         if fmt == "kafka":
             sink_topic_records(pairs, topic, options)
         else:
@@ -211,16 +202,17 @@ def publish_job(outbox: DataFrame, topic_path: str, ledger_path: str, topic: str
              .save(f"{topic_path}/batch={number}"))
         sent.write(spark.createDataFrame([(number,)], "batch int"), number)
 
-    schema = f"{records._jdf.schema().toDDL()}, batch int"
-    known = ledger.read(spark, schema)
-    last = known.agg(F.max("batch")).first()[0]
-    if last is not None and sent.read(spark, "batch int").where(F.col("batch") == last).isEmpty():
+    last = max(ledger.batches(spark), default=-1)
+    if last >= 0 and sent.read(spark, "batch int").where(F.col("batch") == last).isEmpty():
         send(last)
-    number = 0 if last is None else last + 1
-    fresh = records.join(known.select("outbox_id"), "outbox_id", "left_anti")
-    ledger.write(known.unionByName(fresh.withColumn("batch", F.lit(number))), number)
-    send(number)
-    return ledger.read(spark).select(*records.columns)
+    known = ledger.read(spark, "outbox_id bigint, key string, value string, number int")
+    fresh = outbox.where(F.col("producer").isNotNull()).join(known.select("outbox_id"), "outbox_id", "left_anti")
+    following = known.groupBy(F.col("key").alias("of")).agg((F.max("number") + 1).alias("following"))
+    numbered = (M.sequence_per_key(fresh).join(following, F.col("producer") == F.col("of"), "left")
+                .withColumn("number", F.col("number") + F.coalesce("following", F.lit(0))))
+    ledger.write(M.json_encode_messages(numbered, keep=("number",)), last + 1)
+    send(last + 1)
+    return ledger.read(spark).select(*columns)
 
 
 def _append_new(rows: DataFrame, table_path: str, key: str = "outbox_id") -> None:

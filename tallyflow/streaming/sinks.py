@@ -92,6 +92,26 @@ class SnapshotTable:
         return spark.read.parquet(f"{self.path}/batch={version}")
 
 
+class BatchTable(SnapshotTable):
+    """A table folder that grows by batches: its rows are those of the last version of every batch.
+
+    Written batches stay as they are; a batch that is written again replaces only itself.
+    """
+
+    def __init__(self, path: str):
+        super().__init__(path, keep_seconds=float("inf"))
+
+    def batches(self, spark: SparkSession) -> dict[int, str]:
+        """The folder of every committed batch, by its number."""
+        files, commits = _file_system(spark, f"{self.path}/_commits")
+        names = [entry.getPath().getName() for entry in files.listStatus(commits)] if files.exists(commits) else []
+        return {int(name[:12]): f"{self.path}/batch={name}" for name in sorted(names)}
+
+    def read(self, spark: SparkSession, schema=None) -> DataFrame:
+        folders = self.batches(spark)
+        return spark.read.parquet(*folders.values()) if folders else super().read(spark, schema)
+
+
 def sink_snapshot_table(stream: DataFrame, path: str, checkpoint: str,
                         mode: str = "complete", trigger: str | None = None,
                         prepare: Callable[[DataFrame], DataFrame] | None = None

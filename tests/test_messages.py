@@ -108,6 +108,22 @@ def test_a_publish_that_stops_before_it_is_marked_sends_the_same_rows_again(spar
     assert spark.read.parquet(topic).count() == published.count() == 2
 
 
+def test_a_late_outbox_row_gets_an_unused_number_in_a_batch_of_its_own(spark, tmp_path):
+    from tallyflow.plans.messages import publish_job
+
+    schema = "outbox_id bigint, producer string, created_at timestamp_ntz"
+    rows = [(1, "p", dt.datetime(2024, 1, 1)), (2, "p", dt.datetime(2024, 1, 3)), (3, "q", dt.datetime(2024, 1, 1))]
+    topic, ledger = str(tmp_path / "topic"), str(tmp_path / "ledger")
+    publish_job(spark.createDataFrame(rows, schema), topic, ledger)
+    first = {path: path.stat().st_mtime_ns for path in (tmp_path / "ledger").rglob("*.parquet")}
+    late = [(4, "p", dt.datetime(2024, 1, 2)), (5, "r", dt.datetime(2024, 1, 2))]
+    published = publish_job(spark.createDataFrame(rows + late, schema), topic, ledger)
+    numbers = {r.outbox_id: json.loads(r.value)["number"] for r in published.collect()}
+    assert numbers == {1: 0, 2: 1, 3: 0, 4: 2, 5: 0}
+    assert all(path.stat().st_mtime_ns == written for path, written in first.items())
+    assert spark.read.parquet(f"{topic}/batch=1").count() == 2
+
+
 def test_gaps_at_the_end_of_32_bits(spark):
     rows = spark.createDataFrame([("p", 0, 0, 2147483645), ("p", 0, 1, 2147483647), ("p", 0, 2, 0)],
                                  "threadName string, partition int, offset bigint, number int")
@@ -116,11 +132,12 @@ def test_gaps_at_the_end_of_32_bits(spark):
 
 def test_text_behind_the_object_is_malformed(spark):
     good = '{"threadName":"a","number":1}'
-    values = [good, good + "}", good + " more", good + "," + good, good + " "]
+    values = [good, good + "}", good + " more", good + "," + good, good + " ",
+              good + "],[1", good + ",null", good + "]}", '{"number":1,"extra":["]",[1]]}', "[1],[2"]
     rows = spark.createDataFrame([(v,) for v in values], "value string")
     from tallyflow.functions.messages import decode_message
     assert [r.ok for r in rows.select(decode_message("value").ok.alias("ok")).collect()] == [
-        True, False, False, False, True]
+        True, False, False, False, True, False, False, False, True, False]
 
 
 def test_a_session_goes_on_at_exactly_the_gap(spark):
@@ -139,6 +156,7 @@ def test_the_latest_heartbeat_names_the_host(spark):
     beats = spark.createDataFrame(
         [(b"p", b'{"host":"a"}', 0, 9, at(1)), (b"p", b'{"host":"b"}', 1, 2, at(5)),
          (b"p", b'{"host":"c"}', 1, 1, at(5)), (b"p", b'{"host":7}', 0, 10, at(6)), (b"p", b"cut", 0, 11, at(6)),
+         (b"p", b'{"host":"d"}}', 0, 14, at(7)), (b"p", b'{"host":"d"} junk', 0, 15, at(7)),
          (None, b'{"host":"x"}', 0, 12, at(0)), (b"q", b'{"host":"q"}', 0, 13, at(0))],
         "key binary, value binary, partition int, offset bigint, timestamp timestamp_ntz")
     messages = spark.createDataFrame(

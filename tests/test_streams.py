@@ -153,6 +153,25 @@ def test_keyed_table_keeps_all_keys_when_a_merge_stops_before_its_commit(spark,
     assert _rows(table().read(spark)) == [("a", 2), ("b", 1)]
 
 
+def test_a_merge_leaves_parts_without_new_keys_alone(spark, tmp_path):
+    from tallyflow.streaming.upsert import KeyedTable
+
+    def total(rows):
+        return rows.groupBy("k").agg(F.sum("n").alias("n"))
+
+    table = KeyedTable(str(tmp_path / "t"), "k", total, parts=8, keep_seconds=0)
+    table.merge(spark.range(100).selectExpr("id AS k", "1 AS n"), 0)
+    before = table.files(spark)
+    one = spark.createDataFrame([(7, 5)], "k bigint, n bigint")
+    table.merge(one, 1)
+    table.merge(one, 1)  # the batch is repeated and counts once
+    after = table.files(spark)
+    assert len(before) == 8 and sum(before[k] != after[k] for k in before) == 1
+    assert _rows(table.read(spark)) == [(k, 6 if k == 7 else 1) for k in range(100)]
+    table.merge(one.limit(0), 2)
+    assert table.files(spark) == after
+
+
 def test_finished_windows_do_not_depend_on_batches_or_restarts(spark, sf001, tmp_path):
     src = tmp_path / "in"
     src.mkdir()
