@@ -38,3 +38,10 @@ def wall_clock_to_instant(c: Column | str) -> Column:
 def instant_to_wall_clock(c: Column | str) -> Column:
     """The UTC wall clock of an instant, as ``timestamp_ntz``."""
     return F.timestamp_add("MICROSECOND", F.unix_micros(_col(c)), F.expr(_EPOCH_NTZ))
+
+
+def start_of(c: Column | str, unit: str) -> Column:
+    """A wall-clock time cut down to its ``"hour"`` or ``"minute"``; no session zone is involved."""
+    c = _col(c)
+    minutes = F.minute(c) if unit == "hour" else F.lit(0)
+    return c - F.make_dt_interval(mins=minutes, secs=F.extract(F.lit("SECOND"), c))

@@ -106,3 +106,27 @@ def rank_by_count(counts: DataFrame, col: str = "n") -> DataFrame:
     ordered = counts.select(col, "cnt")
     ranked = global_row_number(ordered, [F.desc("cnt"), F.asc(col)], "rank")
     return ranked.select("rank", col, "cnt").orderBy("rank")
+
+
+def frequent_pairs(lines: DataFrame, percent: int = 1) -> DataFrame:
+    """Integers that share at least ``percent`` of a hundred valid lines: ``a, b, cnt, a_cnt, b_cnt, lift``.
+
+    A pair can't be more frequent than its rarer integer, so only frequent integers are paired. Of
+    these there are at most ``100 / percent`` times as many as a line holds integers on average; the
+    driver gets this list. ``lift`` is how many times more often than by chance the two meet.
+    """
+    values = valid_lines(lines).select(F.array_distinct("ints").alias("some")).checkpoint()
+    total = values.count()
+    single = (values.select(F.explode("some").alias("n")).groupBy("n").count()
+              .where(F.col("count") * 100 >= total * percent).collect())
+    frequent = F.array(*[F.lit(r["n"]).cast("bigint") for r in single]).cast("array<bigint>")
+    kept = values.select(F.array_sort(F.array_intersect("some", frequent)).alias("some")).where(F.size("some") > 1)
+    pairs = F.flatten(F.transform("some", lambda a, i: F.transform(
+        F.slice("some", i + 2, F.size("some")), lambda b: F.struct(a.alias("a"), b.alias("b")))))
+    counts = kept.select(F.inline(pairs)).groupBy("a", "b").agg(F.count(F.lit(1)).alias("cnt"))
+    known = lines.sparkSession.createDataFrame([(r["n"], r["count"]) for r in single], "n bigint, n_cnt bigint")
+    for side in ("a", "b"):
+        counts = counts.join(known.withColumnsRenamed({"n": side, "n_cnt": f"{side}_cnt"}), side)
+    lift = F.col("cnt") * F.lit(float(total)) / (F.col("a_cnt") * F.col("b_cnt"))
+    return (counts.where(F.col("cnt") * 100 >= total * percent)
+            .select("a", "b", "cnt", "a_cnt", "b_cnt", lift.alias("lift")))

@@ -9,7 +9,7 @@ landing in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -18,7 +18,7 @@ from tallyflow.functions.messages import decode_message, encode_message, json_te
 from tallyflow.functions.errors import check_on_error, fail_on
 from tallyflow.functions.once import with_computed
 from tallyflow.functions.text import parse_timestamp_text
-from tallyflow.functions.timecols import micros_since_epoch, wall_clock_to_instant
+from tallyflow.functions.timecols import micros_since_epoch, start_of, wall_clock_to_instant
 from tallyflow.operators.sequence import number_within_key, prefix_max_in_key, previous_in_key, \
     rows_at_ranks
 
@@ -245,3 +245,42 @@ def hourly_summary(records: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("records"), F.min("offset").alias("first_offset"),
                  F.max("offset").alias("last_offset"),
                  F.sum(F.coalesce(F.octet_length("value"), F.lit(0)).cast("bigint")).alias("value_bytes")))
+
+
+def silences(found: DataFrame, clock: Column, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """``threadName, last_seen, alert_at, resumed_at``: the silences after ``sessions``.
+
+    A producer is silent when its next message is more than ``gap_seconds`` away. The last silence, with
+    a null ``resumed_at``, counts once the ``clock`` is past ``alert_at``.
+    """
+    resumed = F.lead("session_start").over(Window.partitionBy("threadName").orderBy("session_start"))
+    alert = F.col("session_end") + F.expr(f"INTERVAL {gap_seconds} SECONDS")
+    return (found.select("threadName", F.col("session_end").alias("last_seen"), alert.alias("alert_at"),
+                         resumed.alias("resumed_at"))
+            .where(F.col("resumed_at").isNotNull() | (F.col("alert_at") < clock)))
+
+
+def peak_active(sessions: DataFrame) -> DataFrame:
+    """``hour_start, peak, peak_at``: how many sessions ran at once at most in each hour, and since when.
+
+    Both ends of a session belong to it, and a session counts in every hour it touches. Starts and ends
+    are counted per instant, then swept minute by minute: a minute begins with what the earlier
+    ones of its hour left running. So a busy hour is spread over up to sixty tasks.
+    """
+    hours = sessions.select("session_start", "session_end", F.explode(F.sequence(
+        start_of("session_start", "hour"), start_of("session_end", "hour"), F.expr("INTERVAL 1 HOUR"))).alias("hour_start"))
+    ends = F.when(F.col("session_end") < F.col("hour_start") + F.expr("INTERVAL 1 HOUR"), F.col("session_end"))
+    events = hours.select("hour_start", F.inline(F.array(
+        F.struct(F.greatest("session_start", "hour_start").alias("at"), F.lit(1).alias("begin"), F.lit(0).alias("end")),
+        F.struct(ends.alias("at"), F.lit(0).alias("begin"), F.lit(1).alias("end"))))).where("at is not null")
+    moments = (events.groupBy("hour_start", "at").agg(F.sum("begin").alias("begin"), F.sum("end").alias("end"))
+               .withColumn("minute", start_of("at", "minute")))
+    earlier = Window.partitionBy("hour_start").orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (moments.groupBy("hour_start", "minute").agg(F.sum(F.col("begin") - F.col("end")).alias("change"))
+               .select("minute", F.coalesce(F.sum("change").over(earlier), F.lit(0)).alias("running")))
+    so_far = Window.partitionBy("minute").orderBy("at")
+    # Sessions that end at an instant are still active in it.
+    active = F.col("running") + F.sum(F.col("begin") - F.col("end")).over(so_far) + F.col("end")
+    return (moments.join(carried, "minute").withColumn("less", -active).groupBy("hour_start")
+            .agg(F.min(F.struct("less", "at")).alias("best"))
+            .select("hour_start", (-F.col("best.less")).alias("peak"), F.col("best.at").alias("peak_at")))

@@ -17,6 +17,7 @@ from tallyflow.functions.csvline import csv_fields
 from tallyflow.functions.once import with_computed
 from tallyflow.functions.text import parse_timestamp_text
 from tallyflow.operators.messages import latest_per_key
+from tallyflow.operators.sequence import previous_in_key
 
 # The declared columns of a statistics file, in order.
 VIDEO_COLUMNS = ("link", "link-href", "title", "type", "date", "view", "dm-count", "like",
@@ -179,3 +180,45 @@ def category_share_per_day(latest: DataFrame) -> DataFrame:
                 .agg(F.sum("views").cast("bigint").alias("views")))
     day_total = F.sum("views").over(Window.partitionBy("upload_date"))
     return per_type.withColumn("share", F.when(day_total > 0, F.col("views") / day_total))
+
+
+def views_cube(latest: DataFrame) -> DataFrame:
+    """Videos and views by type and upload month, with subtotals for each and the grand total.
+
+    ``all_types, all_months, type, upload_month, videos, total_views``: the flags tell a total from a group
+    of videos without a type or upload time. No video gives no rows.
+    """
+    month = F.trunc(F.to_date("uploaded_at"), "month").alias("upload_month")
+    return (latest.select("type", month, "views").cube("type", "upload_month")
+            .agg(F.grouping("type").cast("boolean").alias("all_types"),
+                 F.grouping("upload_month").cast("boolean").alias("all_months"),
+                 F.count(F.lit(1)).alias("videos"),
+                 F.coalesce(F.sum("views"), F.lit(0)).cast("bigint").alias("total_views"))
+            .where("videos > 0")
+            .select("all_types", "all_months", "type", "upload_month", "videos", "total_views"))
+
+
+SIGHTING = ["link_href", "arrived_at", "file_name", "line_no", "title", "type"]
+
+
+def sightings(metrics: DataFrame) -> DataFrame:
+    """One row per video and time of arrival, from the last record of that time."""
+    others = [c for c in SIGHTING if c not in ("link_href", "arrived_at")]
+    last = F.max_by(F.struct(*others), F.struct("file_name", "line_no")).alias("last")
+    return (metrics.where(F.col("link_href").isNotNull()).groupBy("link_href", "arrived_at").agg(last)
+            .select("link_href", "arrived_at", "last.*"))
+
+
+def title_versions(seen: DataFrame) -> DataFrame:
+    """``link_href, title, type, valid_from, valid_to`` from ``sightings``.
+
+    Sightings in a row with the same title and type are one version. It is valid from the first of them
+    until the next version, whose start is null for the current one. A video that is in most files is
+    spread over tasks; only its versions come together.
+    """
+    rows = previous_in_key(seen, "link_href", ["arrived_at"], ["arrived_at", "title", "type"])
+    same = F.col("title").eqNullSafe(F.col("prev_title")) & F.col("type").eqNullSafe(F.col("prev_type"))
+    changes = rows.where(F.col("prev_arrived_at").isNull() | ~same)
+    following = F.lead("arrived_at").over(Window.partitionBy("link_href").orderBy("arrived_at"))
+    return changes.select("link_href", "title", "type", F.col("arrived_at").alias("valid_from"),
+                          following.alias("valid_to"))

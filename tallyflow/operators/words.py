@@ -5,6 +5,10 @@ The parse is a pure column expression, so the same functions serve tables and st
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import reduce
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -159,3 +163,83 @@ def repeated_values(lines: DataFrame, value_col: str = "value", seq_col: str = "
             .agg(F.count(F.lit(1)).alias("copies"),
                  F.min(seq_col).alias("first_seq"), F.max(seq_col).alias("last_seq"))
             .where(F.col("copies") >= 2))
+
+
+def fading_scores(events: DataFrame, points: int = 1000) -> DataFrame:
+    """``window_start, word, score, cnt`` for every word and hour in which its score is above 0.
+
+    At the end of an hour a word's score is half the one before, rounded down, plus ``points`` for each
+    line of the hour. Lines are counted per word and hour first, so a frequent word is as little work
+    as any other; the scores then follow from one walk over each word's hours.
+    """
+    start = F.window("ts", "1 hour").start.alias("window_start")
+    hour = F.round(micros_since_epoch("window_start") / 3_600_000_000).cast("bigint").alias("hour")
+    counts = events.groupBy(start, "word").agg(F.count(F.lit(1)).alias("cnt")).select("word", hour, "cnt")
+
+    def walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        word, hour, score = None, 0, 0
+        for batch in batches:
+            found = []
+            for row in batch.itertuples(index=False):
+                last, until = word, row.hour if row.word == word else None
+                while score > 1 and (until is None or hour + 1 < until):  # hours without a line
+                    hour, score = hour + 1, score // 2
+                    found.append((last, hour, score, 0))
+                gap = row.hour - hour if row.word == word else 64
+                word, hour, score = row.word, row.hour, (score >> gap) + points * row.cnt
+                found.append((word, hour, score, row.cnt))
+            yield pd.DataFrame(found, columns=["word", "hour", "score", "cnt"])
+        found = []
+        while score > 1:
+            hour, score = hour + 1, score // 2
+            found.append((word, hour, score, 0))
+        yield pd.DataFrame(found, columns=["word", "hour", "score", "cnt"])
+
+    scores = counts.repartition("word").sortWithinPartitions("word", "hour").mapInPandas(
+        walk, "word string, hour bigint, score bigint, cnt bigint")
+    begin = F.timestamp_add("HOUR", F.col("hour"), F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"))
+    return scores.select(begin.alias("window_start"), "word", "score", "cnt")
+
+
+def trending(events: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` words with the highest ``fading_scores`` of each hour that has lines."""
+    hours = events.select(F.window("ts", "1 hour").start.alias("window_start")).distinct()
+    order = Window.partitionBy("window_start").orderBy(F.desc("score"), "word")
+    return (fading_scores(events).join(hours, "window_start", "left_semi")
+            .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+            .select("window_start", F.col("rank").cast("int"), "word", "score", "cnt"))
+
+
+def misspellings(events: DataFrame, factor: int = 10, least: int = 4) -> DataFrame:
+    """Words one edit away from one that occurs ``factor`` times as often: ``word, correction, cnt, correction_cnt``.
+
+    Two words are one edit apart if one of them becomes the other by leaving out a character, or both become
+    the same by leaving out the one at the same place. So words meet through hashes of what is left
+    of them, and no word is compared with all others. Both have ``least`` characters or more.
+    """
+    counts = (events.groupBy("word").agg(F.count(F.lit(1)).alias("cnt"))
+              .where(F.length("word") >= least).checkpoint())
+
+    def cut(word: str | Column, at: Column) -> Column:
+        return F.concat(F.substring(word, F.lit(1), at), F.substring(word, at + 2, F.length(word)))
+
+    def shortened(words: DataFrame) -> DataFrame:
+        places = F.sequence(F.lit(0), F.length("word") - 1)
+        return words.select("word", "cnt", F.posexplode(F.transform(
+            places, lambda at: F.xxhash64(cut(F.col("word"), at)))).alias("at", "rest"))
+
+    def whole(words: DataFrame) -> DataFrame:
+        return words.select("word", "cnt", F.lit(-1).alias("at"), F.xxhash64("word").alias("rest"))
+
+    often = counts.where(F.col("cnt") >= factor)
+    pairs = []
+    for rare, frequent in ((shortened(counts), whole(often)), (whole(counts), shortened(often)),
+                           (shortened(counts), shortened(often))):
+        frequent = frequent.toDF("correction", "correction_cnt", "place", "other")
+        same_place = (F.col("at") == F.col("place")) | (F.col("at") < 0) | (F.col("place") < 0)
+        pairs.append(rare.join(frequent, (F.col("rest") == F.col("other")) & same_place
+                               & (F.col("correction_cnt") >= factor * F.col("cnt"))))
+    left = F.when(F.col("at") < 0, F.col("word")).otherwise(cut(F.col("word"), F.col("at")))
+    right = F.when(F.col("place") < 0, F.col("correction")).otherwise(cut(F.col("correction"), F.col("place")))
+    return (reduce(DataFrame.unionByName, pairs).where((left == right) & (F.col("word") != F.col("correction")))
+            .select("word", "correction", "cnt", "correction_cnt").distinct())

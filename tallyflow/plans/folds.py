@@ -32,6 +32,11 @@ def keyed_count_and_sum_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     return folds.count_and_sum_by_key(_pairs(spark, data_dir))
 
 
+def incremented_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every value plus one."""
+    return folds.map_increment(_pairs(spark, data_dir), keep=("pair_id",))
+
+
 def broadcast_scalar_add(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every value plus one shared number (here read from a one-row table)."""
     shared = spark.createDataFrame([(SCALAR,)], "scalar bigint")
@@ -76,3 +81,4 @@ GROUP BY key"""
 BROADCAST_SCALAR_ADD_SQL = "SELECT pair_id, value::BIGINT + 2 AS n FROM keyed_values"
 MAP_PARTITIONS_INCREMENT_SQL = "SELECT pair_id, value::BIGINT + 1 AS n FROM keyed_values"
 PARTITION_CALL_COUNT_SQL = "SELECT 3::BIGINT AS partitions, count(*) AS cnt FROM keyed_values"
+INCREMENTED_VALUES_SQL = "SELECT pair_id, value::BIGINT + 1 AS n FROM keyed_values"

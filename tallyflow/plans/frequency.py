@@ -12,7 +12,7 @@ from tallyflow.operators import frequency as freq
 from tallyflow.operators import sketches
 from tallyflow.session import run_dir
 from tallyflow.sources.streams import stream_table
-from tallyflow.sources.tables import read_table
+from tallyflow.sources.tables import read_table, scan_text_lines
 from tallyflow.streaming.sinks import SnapshotTable, run_to_end, sink_append, sink_snapshot_table
 
 FACTOR = 2
@@ -116,6 +116,16 @@ def doubled_value_heavy_hitters_approx(spark: SparkSession, data_dir: str) -> Da
     return sketches.heavy_hitters(values, "n", threshold=0.01)
 
 
+def text_file_counts(spark: SparkSession, path: str) -> DataFrame:
+    """How often each doubled integer occurs in the text files at ``path``."""
+    return freq.count_by_value(freq.scaled_values(scan_text_lines(spark, path), FACTOR))
+
+
+def frequent_number_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Integers that share at least a hundredth of all valid lines, and how far that exceeds chance."""
+    return freq.frequent_pairs(_lines(spark, data_dir))
+
+
 # DuckDB statements over the tables registered as views under their own names.
 TOKENS_CTE = """
 WITH lines AS (
@@ -154,3 +164,15 @@ DOUBLED_VALUE_RANKING_SQL = TOKENS_CTE + """
 SELECT row_number() OVER (ORDER BY cnt DESC, n) AS rank, n, cnt
 FROM (SELECT n, count(*) AS cnt FROM doubled GROUP BY n) ORDER BY rank"""
 DOUBLED_VALUE_COUNTS_STREAM_SQL = DOUBLED_VALUE_COUNTS_SQL
+
+
+FREQUENT_NUMBER_PAIRS_SQL = TOKENS_CTE + '''
+, good AS (SELECT line_no FROM lines WHERE line_no NOT IN (SELECT line_no FROM bad_lines)),
+held AS (SELECT DISTINCT line_no, n // 2 AS n FROM doubled),
+single AS (SELECT n, count(*) AS cnt FROM held GROUP BY n)
+SELECT p.a, p.b, p.cnt, s.cnt AS a_cnt, t.cnt AS b_cnt,
+       p.cnt * (SELECT count(*) FROM good) / (s.cnt * t.cnt)::DOUBLE AS lift
+FROM (SELECT x.n AS a, y.n AS b, count(*) AS cnt FROM held x JOIN held y USING (line_no)
+      WHERE x.n < y.n GROUP BY ALL) p
+JOIN single s ON s.n = p.a JOIN single t ON t.n = p.b
+WHERE 100 * p.cnt >= (SELECT count(*) FROM good)'''

@@ -22,6 +22,8 @@ from tallyflow.streaming.sinks import BatchTable, SnapshotTable, run_to_end, sin
 from tallyflow.streaming.upsert import KeyedTable, UpsertTable, sink_keyed_table, sink_upsert_table
 
 TOPIC = M.MESSAGE_TOPIC
+SPANS = ("threadName string, stretch timestamp_ntz, first_at timestamp_ntz, last_at timestamp_ntz, "
+         "messages bigint")
 DECODED = ["partition", "offset", "threadName", "number", "createTime"]
 
 
@@ -125,9 +127,7 @@ def sessions_job(records: DataFrame, out: str) -> DataFrame:
     once = M.json_decode_messages(M.deliveries_once(records), keep=("timestamp",))
     spans = KeyedTable(f"{out}/spans", "threadName", M.merged_spans)
     run_to_end(sink_keyed_table(once, spans, f"{out}/_checkpoints/sessions", M.activity_spans))
-    return M.sessions(spans.read(records.sparkSession,
-                                 "threadName string, stretch timestamp_ntz, first_at timestamp_ntz, "
-                                 "last_at timestamp_ntz, messages bigint"))
+    return M.sessions(spans.read(records.sparkSession, SPANS))
 
 
 def producer_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,6 +135,49 @@ def producer_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessions_job(_stream(spark, data_dir), run_dir(spark, "producer_sessions"))
 
 
+def silence_job(records: DataFrame, out: str) -> DataFrame:
+    """Alerts for producers that fell silent, from a stream of all topics; a later call resumes.
+
+    Each batch updates the activity spans of its producers and the clock, which any record moves on.
+    Silences that this opens are appended to ``<out>/raised`` at once, each a single time. The returned table
+    tells what is known now: when producers sent again, and no silence that a late message filled.
+    """
+    spark = records.sparkSession
+    spans, clock = KeyedTable(f"{out}/spans", "threadName", M.merged_spans), SnapshotTable(f"{out}/clock")
+    raised = BatchTable(f"{out}/raised")
+    alert = "threadName string, last_seen timestamp_ntz, alert_at timestamp_ntz"
+
+    def known() -> DataFrame:
+        found = M.sessions(spans.read(spark, SPANS))
+        now = clock.read(spark, "now timestamp_ntz").agg(F.max("now")).first()[0]
+        return M.silences(found, F.lit(now).cast("timestamp_ntz"))
+
+    def watch(batch: DataFrame, batch_id: int) -> None:
+        messages = M.json_decode_messages(M.of_topic(batch), keep=("timestamp",))
+        spans.merge(M.activity_spans(messages), batch_id)
+        times = batch.select(F.col("timestamp").alias("now")).unionByName(
+            clock.read(batch.sparkSession, "now timestamp_ntz", before=batch_id))
+        clock.write(times.agg(F.max("now").alias("now")), batch_id)
+        opened = known().where("resumed_at is null").select("threadName", "last_seen", "alert_at")
+        before = raised.read(batch.sparkSession, alert, before=batch_id)
+        raised.write(opened.join(before, ["threadName", "last_seen"], "left_anti"), batch_id)
+
+    run_to_end(records.writeStream.option("checkpointLocation", f"{out}/_checkpoints/silence")
+               .trigger(availableNow=True).foreachBatch(watch).start())
+    return known()
+
+
+def producer_silence_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each producer fell silent for more than five minutes, and when it sent again."""
+    return silence_job(stream_table(spark, data_dir, "topic_records"), run_dir(spark, "producer_silence_alerts"))
+
+
+def peak_active_producers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The greatest number of producers that were sending at the same time, hour by hour."""
+    spans = M.activity_spans(_messages_once(spark, data_dir, extra=("timestamp",)))
+    return M.peak_active(M.sessions(spans))
+
+
 def message_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The host that sent each message, from its producer's latest heartbeat."""
     beats = M.of_topic(read_table(spark, data_dir, "topic_records"), M.HEARTBEAT_TOPIC)
@@ -398,3 +441,25 @@ SELECT topic, partition, time_bucket(INTERVAL 1 HOUR, "timestamp") AS hour_start
        min("offset") AS first_offset, max("offset") AS last_offset,
        sum(coalesce(octet_length(value), 0))::BIGINT AS value_bytes
 FROM (SELECT DISTINCT ON (topic, partition, "offset") * FROM topic_records) GROUP BY ALL"""
+
+
+PEAK_ACTIVE_PRODUCERS_SQL = '''
+WITH sessions AS (''' + PRODUCER_SESSIONS_SQL + '''),
+hours AS (
+  SELECT unnest(generate_series(date_trunc('hour', session_start), date_trunc('hour', session_end),
+                                INTERVAL 1 HOUR)) AS h, session_start AS s, session_end AS e
+  FROM sessions
+), moments AS (SELECT DISTINCT h, greatest(h, s) AS t FROM hours),
+active AS (
+  SELECT m.h, m.t, count(*) AS n FROM moments m JOIN hours x ON x.h = m.h AND x.s <= m.t AND x.e >= m.t
+  GROUP BY ALL
+)
+SELECT h AS hour_start, max(n) AS peak, arg_min(t, (-n, t)) AS peak_at FROM active GROUP BY h'''
+PRODUCER_SILENCE_ALERTS_SQL = '''
+WITH sessions AS (''' + PRODUCER_SESSIONS_SQL + '''),
+paired AS (
+  SELECT threadName, session_end AS last_seen, session_end + INTERVAL 5 MINUTE AS alert_at,
+         lead(session_start) OVER (PARTITION BY threadName ORDER BY session_start) AS resumed_at
+  FROM sessions
+)
+SELECT * FROM paired WHERE resumed_at IS NOT NULL OR alert_at < (SELECT max("timestamp") FROM topic_records)'''

@@ -6,15 +6,16 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tallyflow.operators import sketches
 from tallyflow.operators import videos as V
 from tallyflow.operators.sql import stream_sql_projection
 from tallyflow.session import run_dir
-from tallyflow.sources.streams import stream_table
+from tallyflow.sources.streams import stream_csv_directory, stream_table
 from tallyflow.sources.tables import read_table
-from tallyflow.streaming.sinks import SnapshotTable, run_to_end, sink_append, sink_snapshot_table
-from tallyflow.streaming.upsert import UpsertTable, sink_upsert_table
+from tallyflow.streaming.sinks import BatchTable, SnapshotTable, run_to_end, sink_append, sink_snapshot_table
+from tallyflow.streaming.upsert import KeyedTable, UpsertTable, sink_keyed_table, sink_upsert_table
 
 LINE_COLUMNS = ["file_name", "line_no", "line", "arrived_at"]
 
@@ -49,6 +50,29 @@ def csv_ingest_job(lines: DataFrame, out: str) -> DataFrame:
     return spark.read.schema(projected.schema).parquet(f"{out}/records")
 
 
+def csv_folder_job(spark: SparkSession, folder: str, out: str) -> DataFrame:
+    """``file, title, like`` of every record of the CSV files that arrive in ``folder``.
+
+    Files are read once each, with the ten declared columns. Records that don't have these are kept in
+    ``<out>/rejects``. A later call with the same ``out`` resumes.
+    """
+    files = stream_csv_directory(spark, folder, T.StructType([*V.VIDEO_SCHEMA, T.StructField("malformed", T.StringType())]),
+                                 escape='"', columnNameOfCorruptRecord="malformed")
+    files = files.withColumn("file", F.col("_metadata.file_path"))
+    records, rejects = BatchTable(f"{out}/records"), BatchTable(f"{out}/rejects")
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        good = batch.where("malformed is null").select("file", *[F.nullif(c, F.lit("")).alias(c) for c in ("title", "like")])
+        records.write(good, batch_id)
+        rejects.write(batch.where("malformed is not null").select("file", "malformed"), batch_id)
+        batch.unpersist()
+
+    run_to_end(files.writeStream.option("checkpointLocation", f"{out}/_checkpoints/files")
+               .trigger(availableNow=True).foreachBatch(add).start())
+    return records.read(spark, "file string, title string, `like` string")
+
+
 def video_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten declared fields of every accepted record; malformed lines go to quarantine."""
     lines = _lines(spark, data_dir)
@@ -127,6 +151,28 @@ def type_counts_job(lines: DataFrame, out: str) -> DataFrame:
     return SnapshotTable(f"{out}/counts").read(spark, schema=counts.schema)
 
 
+def video_views_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current videos and views by category and upload month, with all totals."""
+    return V.views_cube(_latest(spark, data_dir, "type", "uploaded_at", "views"))
+
+
+def video_title_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which title and category each video had from when until when, merged file by file."""
+    return title_history_job(_stream(spark, data_dir), run_dir(spark, "video_title_history"))
+
+
+def title_history_job(lines: DataFrame, out: str) -> DataFrame:
+    """Keep what a stream of CSV lines tells about titles; a later call with the same folder resumes.
+
+    The stored table holds each video's title and category at every time of arrival. A batch rewrites only
+    the parts with its videos, so a late file finds its own place in time.
+    """
+    seen = V.video_metrics(lines).select(*V.SIGHTING)
+    table = KeyedTable(f"{out}/seen", "link_href", V.sightings)
+    run_to_end(sink_keyed_table(seen, table, f"{out}/_checkpoints/seen"))
+    return V.title_versions(table.read(lines.sparkSession, schema=seen.schema))
+
+
 # DuckDB statements over the tables registered as views under their own names.
 RECORDS_CTE = r"""
 WITH recs AS (
@@ -219,3 +265,22 @@ VIDEO_DAILY_VIEW_GAIN_SQL = RECORDS_CTE + """
   FROM metrics WHERE link_href IS NOT NULL AND views IS NOT NULL GROUP BY ALL
 )
 SELECT *, views - lag(views) OVER (PARTITION BY link_href ORDER BY day) AS gain FROM closing"""
+
+
+VIDEO_VIEWS_CUBE_SQL = RECORDS_CTE + '''
+SELECT grouping(type) = 1 AS all_types, grouping(upload_month) = 1 AS all_months, type, upload_month,
+       count(*) AS videos, coalesce(sum(views), 0)::BIGINT AS total_views
+FROM (SELECT type, date_trunc('month', uploaded_at)::DATE AS upload_month, views FROM latest)
+GROUP BY CUBE (type, upload_month) HAVING count(*) > 0'''
+VIDEO_TITLE_HISTORY_SQL = RECORDS_CTE + '''
+, seen AS (
+  SELECT DISTINCT ON (link_href, arrived_at) link_href, arrived_at, title, type FROM metrics
+  WHERE link_href IS NOT NULL ORDER BY link_href, arrived_at, file_name DESC, line_no DESC
+), changes AS (
+  SELECT *, row_number() OVER w = 1 OR lag(title) OVER w IS DISTINCT FROM title
+            OR lag(type) OVER w IS DISTINCT FROM type AS changed
+  FROM seen WINDOW w AS (PARTITION BY link_href ORDER BY arrived_at)
+)
+SELECT link_href, title, type, arrived_at AS valid_from,
+       lead(arrived_at) OVER (PARTITION BY link_href ORDER BY arrived_at) AS valid_to
+FROM changes WHERE changed'''

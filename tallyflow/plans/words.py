@@ -13,7 +13,7 @@ from tallyflow.operators import sketches
 from tallyflow.operators import words as W
 from tallyflow.session import run_dir
 from tallyflow.sources.files import open_store
-from tallyflow.sources.streams import stream_table
+from tallyflow.sources.streams import stream_table, stream_text_lines
 from tallyflow.sources.tables import read_table
 from tallyflow.streaming.sinks import SnapshotTable, run_to_end, sink_append, sink_foreach_writer, \
     sink_snapshot_table
@@ -164,6 +164,33 @@ def heavy_hitter_words_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.heavy_hitters(_words(spark, data_dir), "word", threshold=0.01)
 
 
+def text_window_counts(spark: SparkSession, folder: str, out: str) -> DataFrame:
+    """Sliding window counts of the text files that arrive in ``folder``; a later call resumes."""
+    counts = W.sliding_window_count(W.timed_words(stream_text_lines(spark, path=folder), key_col="value"))
+    run_to_end(sink_snapshot_table(counts, f"{out}/counts", f"{out}/_checkpoints/counts"))
+    return SnapshotTable(f"{out}/counts").read(spark, schema=counts.schema)
+
+
+def trending_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten words that lead at the end of each hour when older lines count less and less."""
+    return W.trending(_words(spark, data_dir))
+
+
+def likely_misspellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words one edit away from a word that occurs at least ten times as often."""
+    return W.misspellings(_words(spark, data_dir))
+
+
+def rolling_distinct_words_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct words of the 24 hours up to each hour, from stored hourly summaries."""
+    table = f"{run_dir(spark, 'rolling_distinct_words_approx')}/hours"
+    sketches.hourly_summaries(_words(spark, data_dir), "word").write.parquet(table)
+    stored = spark.read.parquet(table)
+    days = stored.select((F.col("hour") - F.expr("INTERVAL 23 HOURS")).alias("window_start"),
+                         (F.col("hour") + F.expr("INTERVAL 1 HOUR")).alias("window_end"))
+    return sketches.distinct_in_ranges(stored, days)
+
+
 class JsonLinesWriter:
     """A per-partition writer: each (partition, batch) becomes one JSON-lines file.
 
@@ -301,3 +328,31 @@ WORD_BURST_WINDOWS_SQL = WORDS_CTE + """
 SELECT window_start, window_start + INTERVAL 60 SECOND AS window_end, word, cnt, hour_cnt
 FROM counted WHERE cnt >= 3 AND 60 * cnt >= 5 * hour_cnt
   AND window_start >= (SELECT arg_min(ts, seq) FROM valid) + INTERVAL 1 HOUR"""
+
+
+TRENDING_WORDS_SQL = WORDS_CTE.replace("WITH", "WITH RECURSIVE", 1) + '''
+, hourly AS (
+  SELECT time_bucket(INTERVAL 1 HOUR, ts) AS h, word, count(*) AS cnt FROM valid GROUP BY ALL
+), scores AS (
+  SELECT min(h) - INTERVAL 1 HOUR AS h, word, 0::BIGINT AS score, 0::BIGINT AS cnt
+  FROM (SELECT word, min(h) OVER () AS h FROM hourly) GROUP BY word
+  UNION ALL
+  SELECT s.h + INTERVAL 1 HOUR, s.word, s.score // 2 + 1000 * coalesce(n.cnt, 0), coalesce(n.cnt, 0)
+  FROM scores s LEFT JOIN hourly n ON n.h = s.h + INTERVAL 1 HOUR AND n.word = s.word
+  WHERE s.h < (SELECT max(h) FROM hourly)
+)
+SELECT h AS window_start, rank::INTEGER AS rank, word, score, cnt FROM (
+  SELECT *, row_number() OVER (PARTITION BY h ORDER BY score DESC, word) AS rank
+  FROM scores WHERE score > 0 AND h IN (SELECT h FROM hourly))
+WHERE rank <= 10'''
+LIKELY_MISSPELLINGS_SQL = WORDS_CTE + '''
+, counts AS (
+  SELECT word, count(*) AS cnt, length(word) AS n FROM valid GROUP BY word HAVING length(word) >= 4
+), near AS (
+  SELECT a.word, b.word AS correction, a.cnt, b.cnt AS correction_cnt,
+         greatest(a.n, b.n) AS longer, a.n AS an, b.n AS bn
+  FROM counts a JOIN counts b ON b.cnt >= 10 * a.cnt AND abs(a.n - b.n) <= 1
+)
+SELECT word, correction, cnt, correction_cnt FROM near
+WHERE len(list_filter(range(0, longer), lambda i: word[:i] = correction[:i]
+  AND word[i + 1 + (an >= bn)::INTEGER:] = correction[i + 1 + (bn >= an)::INTEGER:])) > 0'''

@@ -107,9 +107,9 @@ class BatchTable(SnapshotTable):
         names = [entry.getPath().getName() for entry in files.listStatus(commits)] if files.exists(commits) else []
         return {int(name[:12]): f"{self.path}/batch={name}" for name in sorted(names)}
 
-    def read(self, spark: SparkSession, schema=None) -> DataFrame:
-        folders = self.batches(spark)
-        return spark.read.parquet(*folders.values()) if folders else super().read(spark, schema)
+    def read(self, spark: SparkSession, schema=None, before: int | None = None) -> DataFrame:
+        folders = [path for n, path in self.batches(spark).items() if before is None or n < before]
+        return spark.read.parquet(*folders) if folders else spark.createDataFrame([], schema)
 
 
 def sink_snapshot_table(stream: DataFrame, path: str, checkpoint: str,

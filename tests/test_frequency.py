@@ -68,3 +68,10 @@ def test_ranking_is_gap_free_across_blocks(spark):
     ranked = [tuple(r) for r in freq.rank_by_count(counts).collect()]
     assert [r[0] for r in ranked] == list(range(1, 40))
     assert ranked[0] == (1, 0, 39) and ranked[-1] == (39, 76, 1)
+
+
+def test_pairs_that_share_lines(spark):
+    lines = ["1,2,2,9", "2,+1,,", "3,1", "x,1,2", ",,", "005,5"]
+    found = freq.frequent_pairs(spark.createDataFrame([(v,) for v in lines], "value string"), percent=40).collect()
+    assert [tuple(r) for r in found] == [(1, 2, 2, 3, 2, 2 * 5 / 6)]
+    assert freq.frequent_pairs(spark.createDataFrame([], "value string")).count() == 0

@@ -165,3 +165,15 @@ def test_the_latest_heartbeat_names_the_host(spark):
         "threadName string, partition int, offset bigint, number int, timestamp timestamp_ntz")
     found = {r.offset: (r.host, r.heartbeat_at) for r in M.with_hosts(messages, beats).collect()}
     assert found == {1: (None, None), 2: ("a", at(1)), 3: ("b", at(5)), 4: ("b", at(5)), 5: (None, None)}
+
+
+def test_peak_counts_sessions_that_touch_or_cross_an_hour(spark):
+    def at(hour, minute, second=0):
+        return dt.datetime(2024, 1, 1, hour, minute, second)
+
+    sessions = [("a", at(0, 10), at(0, 20)), ("b", at(0, 20), at(0, 30)), ("c", at(0, 50), at(2, 5)),
+                ("d", at(1, 0), at(1, 0)), ("e", at(4, 59, 59), at(5, 0))]
+    found = M.peak_active(spark.createDataFrame(
+        sessions, "threadName string, session_start timestamp_ntz, session_end timestamp_ntz")).collect()
+    assert sorted(map(tuple, found)) == [(at(0, 0), 2, at(0, 20)), (at(1, 0), 2, at(1, 0)), (at(2, 0), 1, at(2, 0)),
+                                         (at(4, 0), 1, at(4, 59, 59)), (at(5, 0), 1, at(5, 0))]

@@ -2,6 +2,7 @@
 from the checkpoint neither repeats nor loses rows."""
 
 import os
+from collections import Counter
 
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
@@ -259,3 +260,45 @@ def test_sessions_and_archive_do_not_depend_on_batches_or_restarts(spark, sf001,
     assert _rows(found) == _rows(message_plans.producer_sessions(spark, sf001))
     records = spark.read.parquet(f"{sf001}/topic_records.parquet").distinct()
     assert archived.count() == records.count() and archived.exceptAll(records).isEmpty()
+
+
+def test_silences_and_title_history_do_not_depend_on_batches_or_restarts(spark, sf001, tmp_path):
+    from tallyflow.plans import videos as video_plans
+
+    jobs = {"topic_records": (["timestamp"], message_plans.silence_job, message_plans.producer_silence_alerts),
+            "video_files": (["line_id"], video_plans.title_history_job, video_plans.video_title_history)}
+    for name, (order, job, whole) in jobs.items():
+        src = tmp_path / name
+        src.mkdir()
+        first, second, _ = _split(sf001, name, str(src), 3, order)
+        last = f"{src}/{name}-9999.parquet"
+        os.rename(first, last + ".held")  # the oldest rows arrive last
+        os.rename(second, first)
+        out = f"{tmp_path}/out-{name}"
+        job(stream_table(spark, str(src), name, max_files_per_trigger=1), out)
+        os.rename(last + ".held", last)
+        found = job(stream_table(spark, str(src), name, max_files_per_trigger=1), out)
+        assert Counter(map(tuple, found.collect())) == Counter(map(tuple, whole(spark, sf001).collect())), name
+    from tallyflow.streaming.sinks import BatchTable
+    raised = BatchTable(f"{tmp_path}/out-topic_records/raised").read(spark).select("threadName", "last_seen")
+    assert 0 < raised.count() == raised.distinct().count()
+
+
+def test_csv_folder_sets_malformed_records_aside_and_resumes(spark, tmp_path):
+    from tallyflow.plans.videos import csv_folder_job
+    from tallyflow.streaming.sinks import BatchTable
+
+    header = "\ufefflink,link-href,title,type,date,view,dm-count,like,coin,collect\n"
+    folder, out = tmp_path / "files", str(tmp_path / "out")
+    folder.mkdir()
+
+    def rows():
+        return sorted(map(tuple, csv_folder_job(spark, str(folder), out).select("title", "like").collect()))
+
+    # Invented records.
+    (folder / "a.csv").write_text(header + '"t","h","a ""b"", c","x","","","","7","",""\nonly,three,fields\n')
+    assert rows() == [('a "b", c', "7")]
+    (folder / "b.csv").write_text(header + "t,h,second,x,,,,,,\n")
+    (folder / "c.csv").write_text(header)
+    assert rows() == [('a "b", c', "7"), ("second", None)]
+    assert [r.malformed for r in BatchTable(f"{out}/rejects").read(spark).collect()] == ["only,three,fields"]

@@ -73,3 +73,17 @@ def test_daily_gain_skips_days_without_records(spark):
                            ("c.csv", T(2024, 1, 4), [_rec("h1", view="7播放 ·"), _rec("h1", view="?")])])
     found = V.daily_view_gain(V.video_metrics(lines)).orderBy("day").collect()
     assert [(r.day.day, r.views, r.gain) for r in found] == [(1, 10, None), (4, 7, -3)]
+
+
+def test_totals_stay_apart_from_missing_categories(spark):
+    rows = [("x", "2024-01-31 10:00:00", 5), ("x", "2024-02-01 00:00:00", None), (None, None, 7)]
+    latest = spark.createDataFrame(rows, "type string, at string, views bigint").selectExpr(
+        "type", "at::timestamp_ntz AS uploaded_at", "views")
+    found = {tuple(None if x is None else str(x) for x in r) for r in V.views_cube(latest).collect()}
+    assert found == {
+        ("False", "False", "x", "2024-01-01", "1", "5"), ("False", "False", "x", "2024-02-01", "1", "0"),
+        ("False", "False", None, None, "1", "7"), ("False", "True", "x", None, "2", "5"),
+        ("False", "True", None, None, "1", "7"), ("True", "False", None, "2024-01-01", "1", "5"),
+        ("True", "False", None, "2024-02-01", "1", "0"), ("True", "False", None, None, "1", "7"),
+        ("True", "True", None, None, "3", "12")}
+    assert V.views_cube(latest.limit(0)).count() == 0

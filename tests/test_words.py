@@ -102,3 +102,48 @@ def test_late_lines_correct_finished_windows(spark):
     found = W.corrected_window_counts(W.mark_late(W.timed_words(lines)))
     assert sorted((r.window_start.strftime("%H:%M:%S"), r.word, r.emitted_cnt, r.late_cnt, r.cnt)
                   for r in found.collect()) == [("07:59:55", "x", 1, 1, 2), ("08:00:00", "x", 1, 1, 2)]
+
+
+def _lines_of(spark, counts):
+    rows = [(f"2026-03-02 {hour:02d}:00:01", word) for (hour, word), n in counts.items() for _ in range(n)]
+    return spark.createDataFrame(rows, "ts string, word string").selectExpr("ts::timestamp_ntz AS ts", "word")
+
+
+def test_scores_fade_by_half_each_hour(spark):
+    counts = {(0, "a"): 3, (4, "a"): 1, (0, "b"): 1, (14, "c"): 1}
+    scores, want = {}, {}
+    for hour in range(30):
+        for word in "abc":
+            cnt = counts.get((hour, word), 0)
+            scores[word] = scores.get(word, 0) // 2 + 1000 * cnt
+            if scores[word]:
+                want[hour, word] = (scores[word], cnt)
+    found = W.fading_scores(_lines_of(spark, counts)).collect()
+    assert {(r.window_start.day * 24 + r.window_start.hour - 48, r.word): (r.score, r.cnt) for r in found} == want
+    ranked = W.trending(_lines_of(spark, counts), 1).collect()
+    assert sorted((r.window_start.hour, r.word) for r in ranked) == [(0, "a"), (4, "a"), (14, "c")]
+
+
+def test_misspellings_are_one_character_away(spark):
+    often, rare = "mäuse\U0001f42d", ["mäuse", "mause\U0001f42d", "mäuse\U0001f42d!", "äuse\U0001f42d", "mmäuse\U0001f42d",
+                                     "muäse\U0001f42d", "mäusé", "Mäuse\U0001f42d"]
+    lines = _lines_of(spark, {(0, often): 10, (0, "cat"): 40, (0, "cut"): 1} | {(1, word): 1 for word in rare})
+    found = W.misspellings(lines).collect()
+    assert sorted(r.word for r in found) == sorted(set(rare) - {"muäse\U0001f42d", "mäusé"})
+    assert {(r.correction, r.cnt, r.correction_cnt) for r in found} == {(often, 1, 10)}
+
+
+def test_stored_hours_answer_any_range(spark, sf001):
+    from tallyflow.operators.sketches import distinct_in_ranges, hourly_summaries
+    from tallyflow.plans import words as plans
+
+    events = plans._words(spark, sf001)
+    hour = F.expr("INTERVAL 1 HOUR")
+    hours = events.select(F.window("ts", "1 hour").start.alias("window_start")).distinct()
+    ranges = hours.withColumn("window_end", F.col("window_start") + hour * F.expr("1 + hour(window_start) * 3"))
+    exact = (ranges.join(events, (F.col("ts") >= F.col("window_start")) & (F.col("ts") < F.col("window_end")))
+             .groupBy("window_start").agg(F.count_distinct("word").alias("n")))
+    found = distinct_in_ranges(hourly_summaries(events, "word"), ranges).join(exact, "window_start").collect()
+    assert len(found) == hours.count() and all(abs(r.est_distinct - r.n) <= 0.05 * r.n for r in found)
+    days = plans.rolling_distinct_words_approx(spark, sf001).collect()
+    assert len(days) == len(found) and {(r.window_end - r.window_start).days for r in days} == {1}
