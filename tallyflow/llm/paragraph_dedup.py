@@ -7,7 +7,7 @@ from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyflow.llm.shingles import MinHash, anchored_windows
@@ -74,13 +74,38 @@ def shared_windows(docs: DataFrame) -> DataFrame:
     return placed.join(shared, "window").distinct().checkpoint()
 
 
-def _window_texts(docs: DataFrame, windows: DataFrame) -> DataFrame:
-    """``doc_id, unit, text`` of ``windows(doc_id, word)``; ``unit`` is ``-1 - word``."""
-    wanted = windows.groupBy("doc_id").agg(F.collect_set("word").alias("at"))
+def shared_passages(windows: DataFrame) -> DataFrame:
+    """``passage, doc_id, word, last_word``: runs of windows that always stand together.
+
+    ``windows(window, doc_id, word)`` are those of ``shared_windows``. Two windows in a row belong to one
+    passage if each of them has the other as its neighbour, at the same distance, wherever it stands. So a text
+    that was copied as a whole is one passage, and all places of a passage hold the same words.
+    """
+    in_doc = Window.partitionBy("doc_id").orderBy("word")
+
+    def neighbour(side: Callable[[str], Column]) -> Column:
+        step = F.abs(side("word").over(in_doc) - F.col("word"))
+        return F.when(step <= WINDOW, F.struct(side("window").over(in_doc).alias("window"), step.alias("step")))
+
+    beside = windows.withColumns({"before": neighbour(F.lag), "behind": neighbour(F.lead)})
+    ends = beside.groupBy("window").agg(*[
+        ((F.count(c) < F.count(F.lit(1))) | (F.min(c) < F.max(c))).alias(name)
+        for c, name in (("before", "opens"), ("behind", "closes"))])
+    opens = F.col("opens") | F.lag("closes", 1, True).over(in_doc)
+    marked = windows.join(ends, "window").withColumn("opens", opens)
+    return (marked.withColumn("run", F.sum(F.col("opens").cast("int")).over(in_doc)).groupBy("doc_id", "run")
+            .agg(F.min_by("window", "word").alias("passage"), F.min("word").alias("word"),
+                 (F.max("word") + WINDOW - 1).alias("last_word"))
+            .select("passage", "doc_id", "word", "last_word").checkpoint())
+
+
+def _passage_texts(docs: DataFrame, places: DataFrame) -> DataFrame:
+    """``doc_id, unit, text`` of ``places(doc_id, word, last_word)``; ``unit`` is ``-1 - word``."""
+    wanted = places.groupBy("doc_id").agg(F.collect_set(F.struct("word", "last_word")).alias("at"))
     found = docs.select(F.col("doc_id").cast("long"), "text").join(wanted, "doc_id")
-    texts = bind(words(F.col("text")), lambda every: F.transform("at", lambda word: F.struct(
-        (-1 - word).alias("unit"),
-        F.array_join(F.slice(every, word + 1, F.lit(WINDOW)), " ").alias("text"))))
+    texts = bind(words(F.col("text")), lambda every: F.transform("at", lambda place: F.struct(
+        (-1 - place["word"]).alias("unit"), F.array_join(F.slice(
+            every, place["word"] + 1, place["last_word"] - place["word"] + 1), " ").alias("text"))))
     return found.select("doc_id", F.inline(texts)).checkpoint()
 
 
@@ -123,25 +148,25 @@ def _reached(docs: DataFrame, copies: DataFrame) -> DataFrame:
                         (F.col("first_word") - F.col("left")).alias("first_word")).distinct()
 
 
-def _copied_passages(docs: DataFrame, windows: DataFrame, named: DataFrame) -> DataFrame:
+def _copied_passages(docs: DataFrame, places: DataFrame, named: DataFrame) -> DataFrame:
     """``doc_id, word, last_word, first_doc_id, first_word``: passages and the places that keep them.
 
-    ``named(window, doc_id, word, component)`` has the first place of each window. Windows that lie
-    equally far from their kept places and touch are one passage.
+    ``named(passage, doc_id, word, component)`` has the first place of each passage. Passages that lie
+    equally far from their kept places and touch are one.
     """
     lead = named.groupBy("component").agg(F.min(F.struct("doc_id", "word")).alias("lead"))
     own = F.col("doc_id") == F.col("lead.doc_id")
     kept = named.join(lead, "component").select(
-        "window", F.when(own, F.struct("doc_id", "word")).otherwise(F.col("lead")).alias("first"))
+        "passage", F.when(own, F.struct("doc_id", "word")).otherwise(F.col("lead")).alias("first"))
     shift = F.col("word") - F.col("first.word")
-    copies = (windows.join(kept, "window")
+    copies = (places.join(kept, "passage")
               .where((F.col("doc_id") != F.col("first.doc_id")) | (shift >= WINDOW))
               .groupBy("doc_id", F.col("first.doc_id").alias("first_doc_id"), shift.alias("shift"))
-              .agg(F.sort_array(F.collect_set("word")).alias("at")))
-    runs = bind(F.col("at"), lambda at: _runs(at, lambda a, b: b - a <= WINDOW))
+              .agg(F.sort_array(F.collect_set(F.struct("word", "last_word"))).alias("at")))
+    runs = bind(F.col("at"), lambda at: _runs(at, lambda a, b: b["word"] <= a["last_word"] + 1))
     copies = copies.select("doc_id", "first_doc_id", "shift", F.inline(runs)).select(
-        "doc_id", F.col("first").alias("word"), (F.col("last") + WINDOW - 1).alias("last_word"),
-        "first_doc_id", (F.col("first") - F.col("shift")).alias("first_word"))
+        "doc_id", "first.word", "last.last_word", "first_doc_id",
+        (F.col("first.word") - F.col("shift")).alias("first_word"))
     return _reached(docs, copies.checkpoint()).checkpoint()
 
 
@@ -158,18 +183,18 @@ def repeated_paragraphs(docs: DataFrame, percent: int = PERCENT, min_words: int
       they start and end inside lines, or stand in one document. A passage reaches as far as its
       words equal those at the kept place.
 
-    All places count from 0, and those of the other kind are null. Two paragraphs or windows are
+    All places count from 0, and those of the other kind are null. Two paragraphs or passages are
     linked when their 5-word shingles share ``percent`` of a hundred of the union, and links are
     followed through. Each group keeps its first paragraph (smallest ``doc_id``, then place) and the
-    windows of its first document, each once, and has the others ``removed``. The number of bands
+    passages of its first document, each once, and has the others ``removed``. The number of bands
     follows from the ``recall`` wanted for pairs just at the threshold. Null texts, and rows without
     ``doc_id``, have no passages; rows that repeat a ``doc_id`` with the same text count as one.
     """
-    windows = shared_windows(docs)
-    named = windows.groupBy("window").agg(F.min(F.struct("doc_id", "word")).alias("one"))
-    named = named.select("window", "one.*").checkpoint()
+    copied = shared_passages(shared_windows(docs))
+    named = copied.groupBy("passage").agg(F.min(F.struct("doc_id", "word", "last_word")).alias("one"))
+    named = named.select("passage", "one.*").checkpoint()
     lines = paragraphs(docs, min_words)
-    units = lines.drop("last_line").unionByName(_window_texts(docs, named))
+    units = lines.drop("last_line").unionByName(_passage_texts(docs, named))
     found = similar_groups(units, MinHash(), percent, ROWS, bands_for(percent / 100, ROWS, recall))
     found = found.where("doc_id is not null").select("doc_id", "unit", "component").distinct().checkpoint()
 
@@ -183,7 +208,7 @@ def repeated_paragraphs(docs: DataFrame, percent: int = PERCENT, min_words: int
         F.col("first.doc_id").alias("first_doc_id"), F.col("first.unit").alias("first_paragraph"),
         none.alias("first_word"), (F.struct("doc_id", "unit") != F.col("first")).alias("removed"))
 
-    copies = _copied_passages(docs, windows, named.join(
+    copies = _copied_passages(docs, copied, named.drop("last_word").join(
         found.select("doc_id", (-1 - F.col("unit")).alias("word"), "component"), ["doc_id", "word"]))
     length = F.col("last_word") - F.col("word")
     kept = (copies.groupBy(F.col("first_doc_id").alias("doc_id"), F.col("first_word").alias("word"))
