@@ -260,6 +260,47 @@ def silences(found: DataFrame, clock: Column, gap_seconds: int = SESSION_GAP_SEC
             .where(F.col("resumed_at").isNotNull() | (F.col("alert_at") < clock)))
 
 
+UNSEEN = ("threadName string, minute timestamp_ntz, first_beat timestamp_ntz, last_beat timestamp_ntz, "
+          "partition int, offset bigint, number int, sent_at timestamp_ntz")
+
+
+def beats_and_messages(records: DataFrame) -> DataFrame:
+    """Heartbeats and messages of a stream of all topics as rows of one table (columns ``UNSEEN``).
+
+    A heartbeat row stands for a producer's heartbeats of one minute, a message row for one message.
+    """
+    def row(frame: DataFrame, **values: Column | str) -> DataFrame:
+        fields = [field.split() for field in UNSEEN.split(", ")]
+        return frame.select(*[(F.col(values[name]) if name in values else F.lit(None)).cast(kind).alias(name)
+                              for name, kind in fields])
+
+    beats = (of_topic(records, HEARTBEAT_TOPIC).where(F.col("key").isNotNull())
+             .select(F.col("key").cast("string").alias("of"), start_of("timestamp", "minute").alias("minute"), "timestamp"))
+    sent = (json_decode_messages(of_topic(records), keep=("partition", "offset", "timestamp"))
+            .where(F.col("threadName").isNotNull()).withColumn("minute", start_of("timestamp", "minute")))
+    return row(beats, threadName="of", minute="minute", first_beat="timestamp", last_beat="timestamp").unionByName(
+        row(sent, threadName="threadName", minute="minute", partition="partition", offset="offset", number="number",
+            sent_at="timestamp"))
+
+
+def without_heartbeat(rows: DataFrame) -> DataFrame:
+    """Rows of ``beats_and_messages`` without messages that have a heartbeat within a minute.
+
+    The first and the last heartbeat of each minute are enough to tell, so a message is compared with
+    three rows at most.
+    """
+    beats = (rows.where("sent_at is null").groupBy("threadName", "minute")
+             .agg(F.min("first_beat").alias("first_beat"), F.max("last_beat").alias("last_beat")))
+    near = beats.select(F.col("threadName").alias("of"), "first_beat", "last_beat", F.explode(F.array(*[
+        F.col("minute") + F.expr(f"INTERVAL {n} MINUTES") for n in (-1, 0, 1)])).alias("around"))
+    minute = F.expr("INTERVAL 1 MINUTE")
+    close = [near[c].between(F.col("sent_at") - minute, F.col("sent_at") + minute) for c in ("first_beat", "last_beat")]
+    sent = (rows.where("sent_at is not null").dropDuplicates(["partition", "offset"]).drop("first_beat", "last_beat")
+            .join(near, (F.col("threadName") == F.col("of")) & (F.col("minute") == F.col("around"))
+                  & (close[0] | close[1]), "left_anti"))
+    return beats.unionByName(sent, allowMissingColumns=True).select(*rows.columns)
+
+
 def peak_active(sessions: DataFrame) -> DataFrame:
     """``hour_start, peak, peak_at``: how many sessions ran at once at most in each hour, and since when.
 

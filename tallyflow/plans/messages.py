@@ -8,7 +8,7 @@ keep a checkpoint, so a restart resumes after the last processed offset.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyflow.functions.text import parse_timestamp_text
@@ -135,6 +135,51 @@ def producer_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessions_job(_stream(spark, data_dir), run_dir(spark, "producer_sessions"))
 
 
+def _move_on(clock: SnapshotTable, batch: DataFrame, batch_id: int) -> None:
+    """Set the clock to the greatest record time so far."""
+    times = batch.select(F.col("timestamp").alias("now")).unionByName(
+        clock.read(batch.sparkSession, "now timestamp_ntz", before=batch_id))
+    clock.write(times.agg(F.max("now").alias("now")), batch_id)
+
+
+def _now(clock: SnapshotTable, spark: SparkSession) -> Column:
+    return F.lit(clock.read(spark, "now timestamp_ntz").agg(F.max("now")).first()[0]).cast("timestamp_ntz")
+
+
+def lone_messages_job(records: DataFrame, out: str) -> DataFrame:
+    """Messages without a heartbeat of their producer within a minute, from a stream of all topics.
+
+    A table keeps messages that have none so far, and one row for each producer's minute with heartbeats.
+    A batch rewrites only the parts with its producers. Once the clock, which any record moves on, is more
+    than a minute past a message, it is appended to ``<out>/reported``, a single time. The returned table
+    tells what is known now, without messages whose heartbeat arrived late. A later call resumes.
+    """
+    spark = records.sparkSession
+    open_rows = KeyedTable(f"{out}/open", "threadName", M.without_heartbeat)
+    clock, reported = SnapshotTable(f"{out}/clock"), BatchTable(f"{out}/reported")
+    columns = ["partition", "offset", "threadName", "number", "sent_at"]
+
+    def known() -> DataFrame:
+        return open_rows.read(spark, M.UNSEEN).select(*columns).where(
+            F.col("sent_at") + F.expr("INTERVAL 1 MINUTE") < _now(clock, spark))
+
+    def watch(batch: DataFrame, batch_id: int) -> None:
+        open_rows.merge(M.beats_and_messages(batch), batch_id)
+        _move_on(clock, batch, batch_id)
+        before = reported.read(batch.sparkSession, "partition int, offset bigint", before=batch_id)
+        reported.write(known().join(before, ["partition", "offset"], "left_anti"), batch_id)
+
+    run_to_end(records.writeStream.option("checkpointLocation", f"{out}/_checkpoints/open")
+               .trigger(availableNow=True).foreachBatch(watch).start())
+    return known()
+
+
+def messages_without_heartbeat(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages whose producer sent no heartbeat within a minute of them."""
+    return lone_messages_job(stream_table(spark, data_dir, "topic_records"),
+                             run_dir(spark, "messages_without_heartbeat"))
+
+
 def silence_job(records: DataFrame, out: str) -> DataFrame:
     """Alerts for producers that fell silent, from a stream of all topics; a later call resumes.
 
@@ -149,15 +194,12 @@ def silence_job(records: DataFrame, out: str) -> DataFrame:
 
     def known() -> DataFrame:
         found = M.sessions(spans.read(spark, SPANS))
-        now = clock.read(spark, "now timestamp_ntz").agg(F.max("now")).first()[0]
-        return M.silences(found, F.lit(now).cast("timestamp_ntz"))
+        return M.silences(found, _now(clock, spark))
 
     def watch(batch: DataFrame, batch_id: int) -> None:
         messages = M.json_decode_messages(M.of_topic(batch), keep=("timestamp",))
         spans.merge(M.activity_spans(messages), batch_id)
-        times = batch.select(F.col("timestamp").alias("now")).unionByName(
-            clock.read(batch.sparkSession, "now timestamp_ntz", before=batch_id))
-        clock.write(times.agg(F.max("now").alias("now")), batch_id)
+        _move_on(clock, batch, batch_id)
         opened = known().where("resumed_at is null").select("threadName", "last_seen", "alert_at")
         before = raised.read(batch.sparkSession, alert, before=batch_id)
         raised.write(opened.join(before, ["threadName", "last_seen"], "left_anti"), batch_id)
@@ -463,3 +505,13 @@ paired AS (
   FROM sessions
 )
 SELECT * FROM paired WHERE resumed_at IS NOT NULL OR alert_at < (SELECT max("timestamp") FROM topic_records)'''
+MESSAGES_WITHOUT_HEARTBEAT_SQL = DECODE_CTE + '''
+, beats AS (
+  SELECT decode(key) AS producer, "timestamp" AS seen_at FROM topic_records
+  WHERE topic = 'heartbeats' AND key IS NOT NULL
+)
+SELECT partition, "offset", threadName, number, "timestamp" AS sent_at FROM once
+WHERE threadName IS NOT NULL
+  AND "timestamp" + INTERVAL 1 MINUTE < (SELECT max("timestamp") FROM topic_records)
+  AND NOT EXISTS (SELECT 1 FROM beats WHERE producer = threadName
+    AND seen_at BETWEEN "timestamp" - INTERVAL 1 MINUTE AND "timestamp" + INTERVAL 1 MINUTE)'''

@@ -265,23 +265,26 @@ def test_sessions_and_archive_do_not_depend_on_batches_or_restarts(spark, sf001,
 def test_silences_and_title_history_do_not_depend_on_batches_or_restarts(spark, sf001, tmp_path):
     from tallyflow.plans import videos as video_plans
 
-    jobs = {"topic_records": (["timestamp"], message_plans.silence_job, message_plans.producer_silence_alerts),
-            "video_files": (["line_id"], video_plans.title_history_job, video_plans.video_title_history)}
-    for name, (order, job, whole) in jobs.items():
-        src = tmp_path / name
+    jobs = [("topic_records", ["timestamp"], message_plans.silence_job, message_plans.producer_silence_alerts),
+            ("topic_records", ["timestamp"], message_plans.lone_messages_job, message_plans.messages_without_heartbeat),
+            ("video_files", ["line_id"], video_plans.title_history_job, video_plans.video_title_history)]
+    for name, order, job, whole in jobs:
+        src = tmp_path / job.__name__
         src.mkdir()
         first, second, _ = _split(sf001, name, str(src), 3, order)
         last = f"{src}/{name}-9999.parquet"
         os.rename(first, last + ".held")  # the oldest rows arrive last
         os.rename(second, first)
-        out = f"{tmp_path}/out-{name}"
+        out = f"{tmp_path}/out-{job.__name__}"
         job(stream_table(spark, str(src), name, max_files_per_trigger=1), out)
         os.rename(last + ".held", last)
         found = job(stream_table(spark, str(src), name, max_files_per_trigger=1), out)
         assert Counter(map(tuple, found.collect())) == Counter(map(tuple, whole(spark, sf001).collect())), name
     from tallyflow.streaming.sinks import BatchTable
-    raised = BatchTable(f"{tmp_path}/out-topic_records/raised").read(spark).select("threadName", "last_seen")
-    assert 0 < raised.count() == raised.distinct().count()
+    for told, key in (("silence_job/raised", ["threadName", "last_seen"]),
+                      ("lone_messages_job/reported", ["partition", "offset"])):
+        once = BatchTable(f"{tmp_path}/out-{told}").read(spark).select(*key)
+        assert 0 < once.count() == once.distinct().count()
 
 
 def test_csv_folder_sets_malformed_records_aside_and_resumes(spark, tmp_path):
