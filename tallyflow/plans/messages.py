@@ -230,11 +230,13 @@ def archive_job(records: DataFrame, out: str) -> DataFrame:
     """Archive a stream of records in folders by topic and hour, each once; a later call resumes.
 
     Returns the archived records with their own columns. Folder names are separate columns, so
-    reading them back can't change a topic's name.
+    reading them back can't change a topic's name. A batch adds one file to an hour for each partition of
+    the topic, so hours have few files, and a very full one is still written by several tasks.
     """
     once = records.dropDuplicates(["topic", "partition", "offset"])
     hour = F.replace(F.substring(F.col("timestamp").cast("string"), 1, 13), F.lit(" "), F.lit("T"))
-    run_to_end(sink_append(once.withColumns({"of_topic": F.col("topic"), "of_hour": hour}),
+    filed = once.withColumns({"of_topic": F.col("topic"), "of_hour": hour}).repartition("of_topic", "of_hour", "partition")
+    run_to_end(sink_append(filed,
                            f"{out}/archive", f"{out}/_checkpoints/archive",
                            partition_by=("of_topic", "of_hour")))
     return records.sparkSession.read.schema(records.schema).parquet(f"{out}/archive").select(*records.columns)
