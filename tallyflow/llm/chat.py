@@ -19,7 +19,8 @@ def maximal_conversations(turns: DataFrame) -> DataFrame:
     bits wide). Conversations with equal last hashes are copies: the smallest ``conv_id`` stays for
     all ``n_copies``. Those whose last hash occurs before the end of another are its snapshots and are
     removed by an anti-join. Both sides are unique by then, so a first turn or a conversation that
-    many logs share meets no crowd. Turns without ``conv_id`` belong to no conversation.
+    many logs share meets no crowd. Turns without ``conv_id`` belong to no conversation, and an empty
+    table has none.
     """
     turns = turns.select("conv_id", "turn", "role", "text").where("conv_id is not null").distinct()
     order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")

@@ -120,7 +120,7 @@ def linked_vectors(vectors: DataFrame) -> DataFrame:
 
     Vectors that are null, empty or zero, or hold null or non-finite values, and rows without
     ``vec_id``, link with nothing. Vectors of different lengths don't link. Rows that repeat a ``vec_id``
-    with the same vector count as copies of each other.
+    with the same vector count as copies of each other. An empty table gives no rows.
     """
     # Ids travel as text: pandas would round large ones next to nulls.
     rows = (vectors.select(F.col("vec_id").cast("string"), "embedding")

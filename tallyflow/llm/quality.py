@@ -80,7 +80,7 @@ def measures(text: Column) -> dict[str, Column]:
 def rule_ledger(docs: DataFrame) -> DataFrame:
     """``doc_id``, the measurements and ``failed`` (bit ``i``: rule ``i`` of ``RULES`` fails).
 
-    One row per row of ``docs``, repeated rows included. Null, empty and blank texts have no words
+    One row per row of ``docs``, repeated rows included; an empty table gives none. Null, empty and blank texts have no words
     and fail ``few_words``; a null ``doc_id`` stays null; other columns are ignored. Rows are
     measured where they are read, without a shuffle.
     """

@@ -8,7 +8,7 @@ import random
 import numpy as np
 import pytest
 
-from tallyflow.llm import chat, embedding_dedup, warc
+from tallyflow.llm import chat, embedding_dedup, quality, warc
 
 
 def test_linked_vectors_match_all_pairs(spark, monkeypatch):
@@ -129,3 +129,26 @@ def test_only_the_longest_snapshot_stays(spark):
     assert {c: (r.n_turns, r.n_copies) for c, r in rows.items()} == {3: (3, 2), 5: (1, 1), 6: (1, 1), 7: (2, 1)}
     assert rows[3].text == ("<|im_start|>user\nhi<|im_end|>\n<|im_start|>assistant\nhello<|im_end|>\n"
                             "<|im_start|>user\nbye < |im_end|><|im_end|>\n")
+
+
+def test_random_logs_match_plain_prefixes(spark):
+    rng = random.Random(11)
+    logs = {c: [(rng.choice("ua"), rng.choice(["x", "y", None])) for _ in range(rng.randrange(1, 5))] for c in range(150)}
+    turns = [(c, i, role, text, "extra") for c, log in logs.items() for i, (role, text) in enumerate(log)]
+    found = chat.maximal_conversations(spark.createDataFrame(
+        turns, "conv_id bigint, turn bigint, role string, text string, n_turns string")).collect()
+    want = {}
+    for c, log in logs.items():
+        if not any(len(other) > len(log) and other[:len(log)] == log for other in logs.values()):
+            same = [other for other, said in logs.items() if said == log]
+            want[min(same)] = (len(log), len(same))
+    assert {r.conv_id: (r.n_turns, r.n_copies) for r in found} == want
+
+
+def test_tables_without_rows_give_none(spark):
+    turns = spark.createDataFrame([], "conv_id bigint, turn bigint, role string, text string")
+    assert chat.format_conversations(turns).count() == 0
+    vectors = spark.createDataFrame([], "vec_id bigint, embedding array<float>")
+    assert embedding_dedup.linked_vectors(vectors).count() == 0
+    docs = spark.createDataFrame([], "doc_id bigint, text string")
+    assert quality.rule_ledger(docs).count() == 0 and quality.ablation(quality.rule_ledger(docs), "base-1").count() == 0
