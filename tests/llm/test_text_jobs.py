@@ -276,6 +276,39 @@ def test_components_of_chains_stars_and_loops(spark):
     assert got == want
 
 
+def test_planted_passages_and_edited_paragraphs_are_recalled(spark):
+    rng = random.Random(21)
+    some = ["".join(rng.choices("abcdefghijklmnop", k=rng.randrange(2, 9))) for _ in range(4000)]
+    docs = {i: [rng.choices(some, k=rng.randrange(30, 80)) for _ in range(rng.randrange(2, 6))] for i in range(400)}
+    planted, edited = [], set()
+    for k in range(0, 200, 2):  # a passage that starts and ends inside lines of two documents
+        passage = rng.choices(some, k=rng.randrange(51, 120))
+        for i in (k, k + 1):
+            line = rng.randrange(len(docs[i]))
+            at = rng.randrange(1, len(docs[i][line]))
+            docs[i][line][at:at] = passage
+        planted.append((k + 1, sum(map(len, docs[k + 1][:line])) + at, len(passage)))
+    for k in range(200, 400, 2):  # a paragraph, and the same with one word changed
+        paragraph = rng.choices(some, k=60)
+        changed = [*paragraph]
+        changed[rng.randrange(60)] = "changed"
+        docs[k].append(paragraph)
+        docs[k + 1].insert(0, changed)
+        edited.add((k + 1, 0))
+    texts = [(i, "\n".join(map(" ".join, lines))) for i, lines in docs.items()]
+    found = [r for r in paragraph_dedup.repeated_paragraphs(spark.createDataFrame(texts, DOCS).repartition(4)).collect()
+             if r.removed]
+    removed = {}
+    for r in found:
+        if r.word is not None:
+            removed.setdefault(r.doc_id, set()).update(range(r.word, r.last_word + 1))
+    whole = [set(range(at, at + size)) <= removed.get(i, set()) for i, at, size in planted]
+    assert sum(whole) >= 0.98 * len(planted)
+    assert all(words <= set().union(*(range(at, at + size) for j, at, size in planted if j == i))
+               for i, words in removed.items() if i < 200)  # nothing else is removed
+    assert len(edited & {(r.doc_id, r.paragraph) for r in found}) >= 0.98 * len(edited)
+
+
 def test_the_whole_pipeline_packs_what_its_stages_keep(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
     docs = spark.read.parquet(f"{folder}/documents.parquet")
