@@ -232,6 +232,8 @@ def misspellings(events: DataFrame, factor: int = 10, least: int = 4) -> DataFra
         return words.select("word", "cnt", F.lit(-1).alias("at"), F.xxhash64("word").alias("rest"))
 
     often = counts.where(F.col("cnt") >= factor)
+    # Leaving out each character of a very long word is costly, and only words of about its length can match.
+    counts = counts.where(F.length("word") <= often.agg(F.max(F.length("word")) + 1).scalar())
     pairs = []
     for rare, frequent in ((shortened(counts), whole(often)), (whole(counts), shortened(often)),
                            (shortened(counts), shortened(often))):
