@@ -7,7 +7,7 @@ import os
 import re
 import unicodedata
 from bisect import bisect_left, insort
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import accumulate, chain, groupby, pairwise
 
@@ -24,6 +24,10 @@ from tallyflow.sources.tables import table_path
 
 CAPACITY = 4096
 END = 1
+#: Pieces that one slice holds at most.
+SLICE = 50_000
+#: Sequence numbers: more than there are turns, and the bits that the sequences of one part may take.
+TURNS, PART_BITS = 32, 43
 
 
 class WordEncoder:
@@ -151,68 +155,72 @@ def tokenized_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPAC
     ).withColumn("doc_id", F.col("doc_id").cast("bigint"))
 
 
-def best_fit_runs(counts: dict[int, int], capacity: int) -> list[tuple[int, ...]]:
-    """Best fit, longest first, for ``counts`` pieces of each length.
+def _sweep(capacity: int, part: int, slice_: int, slices: int, turn: int,
+           pieces: pd.DataFrame, gaps: pd.DataFrame) -> pd.DataFrame:
+    """Best fit of one slice: its pieces in order of rank, each into the smallest gap that holds it.
 
-    Pieces of one length are alike, and so are sequences with the same room, so both are held as runs
-    and a sweep places a run at once: the smallest gap that holds the length takes as many pieces
-    as fit, sequence after sequence in order of rank, and the gaps are updated for the next sweep.
-    Returns ``(length, first rank, pieces, pieces per sequence, first sequence, offset)``. Work and
-    result depend on ``capacity``, not on the number of pieces.
+    Returns the places, then the gaps that are left (``row_id`` -1, ``offset`` the tokens before the gap).
+    These are dealt to the slices in order of room, so that each slice gets gaps of all sizes.
     """
-    runs, opened = [], 0
-    gaps: list[tuple[int, int, int]] = []  # room, first sequence, sequences
-    for length in sorted(counts, reverse=True):
-        rank, left = 0, counts[length]
-        while left:
-            at = bisect_left(gaps, (length,))
-            if at < len(gaps):
-                room, first, many = gaps.pop(at)
-            else:
-                room, first, many = capacity, opened, -(-left // (capacity // length))
-                opened += many
-            each = min(room // length, left)
-            used = min(many, left // each)
-            runs.append((length, rank, used * each, each, first, capacity - room))
-            rank, left = rank + used * each, left - used * each
-            if room > each * length:
-                insort(gaps, (room - each * length, first, used))
-            if many > used:
-                insort(gaps, (room, first + used, many - used))
-    return runs
-
-
-def pack(pieces: DataFrame, capacity: int = CAPACITY, part: str | None = None) -> DataFrame:
+    rooms = sorted(zip((capacity - gaps["offset"]).tolist(), gaps["sequence_id"].tolist()))
+    placed, opened = [], 0
+    pieces = pieces.sort_values("rank")
+    for row_id, length in zip(pieces["row_id"].tolist(), pieces["length"].tolist()):
+        at = bisect_left(rooms, (length,))
+        if at < len(rooms):
+            room, sequence = rooms.pop(at)
+        else:  # numbers that no other slice or turn gives out
+            room, sequence = capacity, (part << PART_BITS) + (opened * slices + slice_) * TURNS + turn
+            opened += 1
+        placed.append((row_id, sequence, capacity - room, slice_))
+        if room > length:
+            insort(rooms, (room - length, sequence))
+    left = [(-1, sequence, capacity - room, (slice_ + i) % slices) for i, (room, sequence) in enumerate(rooms)]
+    return pd.DataFrame(placed + left, columns=["row_id", "sequence_id", "offset", "slice"]).assign(
+        part=part, slices=slices)
+
+
+def pack(pieces: DataFrame, capacity: int = CAPACITY, part: str | None = None,
+         slice_rows: int = SLICE) -> DataFrame:
     """``pieces(doc_id, piece, length, ...)`` plus ``sequence_id`` and ``offset``.
 
     Lengths lie in 1..``capacity``. With ``part``, an integer column, the pieces of each part get
     sequences of their own, numbered in the order of the parts; otherwise all are packed together.
-    One task plans a part with ``best_fit_runs``, from counts per length (at most ``capacity`` of them);
-    each piece then finds its place from its rank among the pieces of its length. Ranks come from sorted range
-    blocks, so a length that many pieces share is spread over tasks. Only lengths and ids are sorted;
-    the pieces themselves move once.
+
+    Pieces are sorted by length, the longest first, and placed in turns: those of more than a quarter of
+    the capacity, then those of more than a sixteenth, and so on. In each turn the pieces and the gaps
+    that earlier turns left are dealt by rank to slices, a task for each, which place their pieces by best
+    fit and open sequences where no gap is large enough. No two slices hold the same gap. With one
+    slice (up to ``slice_rows`` pieces) this is best fit, longest first, over all pieces. Only lengths and
+    ids are sorted; the pieces themselves move once. An empty table gives no rows.
     """
     of = F.col(part).cast("long") if part else F.lit(0).cast("long")
     pieces = pieces.withColumn("row_id", F.monotonically_increasing_id()).checkpoint()
-    slim = pieces.select("row_id", "doc_id", "piece", "length", of.alias("part"),
-                         (of * (capacity + 1) + F.col("length")).alias("slot"))
-
-    def plan(counts: pd.DataFrame) -> pd.DataFrame:
-        runs = best_fit_runs(dict(zip(counts["length"].tolist(), counts["count"].tolist())), capacity)
-        found = pd.DataFrame(runs, columns=["of", "first", "many", "each", "sequence", "at"])
-        number = int(counts["part"].iloc[0])
-        found["of"] += number * (capacity + 1)
-        found["sequence"] += number << 32
-        return found
-
-    planned = slim.groupBy("part", "length").count().groupBy("part").applyInPandas(
-        plan, "of bigint, first bigint, many bigint, each bigint, sequence bigint, at bigint")
-    ranked = number_within_key(slim, "slot", ["doc_id", "piece", "row_id"], "rank")
-    nth = F.col("rank") - F.col("first")
-    placed = ranked.join(planned, (F.col("slot") == F.col("of")) & (nth >= 0) & (nth < F.col("many"))).select(
-        F.col("row_id").alias("of_row"), (F.col("sequence") + F.floor(nth / F.col("each"))).alias("sequence_id"),
-        (F.col("at") + nth % F.col("each") * F.col("length")).alias("offset"))
-    return pieces.join(placed, F.col("row_id") == F.col("of_row")).drop("row_id", "of_row")
+    slim = pieces.select("row_id", "doc_id", "piece", F.col("length").cast("long"), of.alias("part"))
+    ranked = number_within_key(slim, "part", [F.col("length").desc(), "doc_id", "piece", "row_id"], "rank")
+    slices = slim.groupBy(F.col("part").alias("of")).agg(
+        F.ceil(F.count(F.lit(1)) / slice_rows).cast("long").alias("slices"))
+    # Half the binary digits of a length: equal for lengths up to four times as large.
+    turn = F.floor((F.length(F.bin(F.col("length") - 1)) + 1) / 2).cast("int")
+    dealt = (ranked.join(slices, F.col("part") == F.col("of"))
+             .select("part", "row_id", "length", "rank", "slices", (F.col("rank") % F.col("slices")).alias("slice"),
+                     turn.alias("turn")).checkpoint())
+
+    def sweep(number: int) -> Callable[..., pd.DataFrame]:
+        def place(key: tuple[int, int], some: pd.DataFrame, gaps: pd.DataFrame) -> pd.DataFrame:
+            many = int((some if len(some) else gaps)["slices"].iloc[0])
+            return _sweep(capacity, int(key[0]), int(key[1]), many, number, some, gaps)
+        return place
+
+    schema = "row_id bigint, sequence_id bigint, offset bigint, slice bigint, part bigint, slices bigint"
+    spark = pieces.sparkSession
+    gaps = places = spark.createDataFrame([], schema)
+    for number in sorted((row["turn"] for row in dealt.select("turn").distinct().collect()), reverse=True):
+        found = (dealt.where(F.col("turn") == number).groupBy("part", "slice")
+                 .cogroup(gaps.groupBy("part", "slice")).applyInPandas(sweep(number), schema).checkpoint())
+        places, gaps = places.unionByName(found.where("row_id >= 0")), found.where("row_id < 0")
+    places = places.select(F.col("row_id").alias("of_row"), "sequence_id", "offset")
+    return pieces.join(places, F.col("row_id") == F.col("of_row")).drop("row_id", "of_row")
 
 
 def default_tokenizer() -> str:

@@ -90,18 +90,20 @@ def test_packing_opens_no_more_sequences_than_plain_best_fit(spark):
     assert packing.pack(pieces.limit(0), 100).count() == 0
 
 
-def test_best_fit_places_every_piece_once():
+def test_slices_share_gaps_and_fill_sequences_like_plain_best_fit(spark):
     rng = random.Random(5)
-    for _ in range(50):
-        counts = {rng.randint(1, 50): rng.randint(1, 30) for _ in range(12)}
-        room = {}
-        for length, first, many, each, sequence, offset in packing.best_fit_runs(counts, 50):
-            for k in range(many):
-                room.setdefault(sequence + k // each, set()).update(
-                    range(offset + k % each * length, offset + (k % each + 1) * length))
-            counts[length] -= many
-        assert not any(counts.values())
-        assert all(spots == set(range(len(spots))) and len(spots) <= 50 for spots in room.values())
+    lengths = [min(100, int(rng.lognormvariate(2.5, 1)) + 1) for _ in range(4000)] + [100, 100, 1, 1, 37] * 20
+    pieces = spark.createDataFrame([(i, 0, n) for i, n in enumerate(lengths)], "doc_id bigint, piece int, length int")
+    room = {}
+    for r in packing.pack(pieces, 100, slice_rows=500).collect():
+        assert r.length == lengths[r.doc_id]
+        lengths[r.doc_id] = None
+        spots = room.setdefault(r.sequence_id, set())
+        assert spots.isdisjoint(range(r.offset, r.offset + r.length))
+        spots.update(range(r.offset, r.offset + r.length))
+    assert set(lengths) == {None}
+    assert all(spots == set(range(len(spots))) and len(spots) <= 100 for spots in room.values())
+    assert len(room) <= -(-sum(map(len, room.values())) // 100) + 9  # nine slices may each end with a gap
 
 
 def _smallest_capacity(sizes, shards):
