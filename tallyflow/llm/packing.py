@@ -13,6 +13,7 @@ from itertools import accumulate, chain, groupby, pairwise
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -137,22 +138,28 @@ def tokenized_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPAC
         model = file.read()
     step = 4 * capacity
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    schema = pa.schema([("part", pa.int32()), ("doc_id", pa.int64()), ("piece", pa.int32()),
+                        ("start", pa.int64()), ("length", pa.int64()), ("tokens", pa.binary())])
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         closing = np.array([end], dtype="<u4").tobytes()
-        for batch in batches:
+        for batch in chain.from_iterable(map(_slices, batches)):
             rows = []
-            for part, doc_id, ids in zip(batch["part"], batch["doc_id"],
-                                         _encoder(model).encode(batch["text"].tolist())):
+            for part, doc_id, ids in zip(batch["part"].to_pylist(), batch["doc_id"].to_pylist(),
+                                         _encoder(model).encode(batch["text"].to_pylist())):
                 ids += closing
                 rows += [(part, doc_id, i // step, i // 4, len(ids[i:i + step]) // 4, ids[i:i + step])
                          for i in range(0, len(ids), step)]
-            yield pd.DataFrame(rows, columns=["part", "doc_id", "piece", "start", "length", "tokens"])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(column, kind) for column, kind in zip(zip(*rows), schema.types)], schema=schema)
+
+    return docs.select("part", F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")).alias("text")).mapInArrow(
+        cut, "part int, doc_id bigint, piece int, start bigint, length bigint, tokens binary")
+
 
-    # Ids travel as text: pandas would round large ones next to nulls.
-    return docs.select("part", F.col("doc_id").cast("string"),
-                       F.coalesce("text", F.lit("")).alias("text")).mapInPandas(
-        cut, "part int, doc_id string, piece int, start bigint, length bigint, tokens binary"
-    ).withColumn("doc_id", F.col("doc_id").cast("bigint"))
+def _slices(batch: pa.RecordBatch, rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    """The batch in parts, so that few texts and their ids are in memory at once."""
+    return (batch.slice(start, rows) for start in range(0, batch.num_rows, rows))
 
 
 def _sweep(capacity: int, part: int, slice_: int, slices: int, turn: int,
