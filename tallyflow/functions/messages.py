@@ -89,3 +89,29 @@ def decode_message(value: Column | str, fields: Column | str | None = None) -> C
         F.when(decoded, F.variant_get(name, "$", "string")).alias("threadName"),
         F.when(decoded, number_value).alias("number"),
         F.when(decoded, F.variant_get(created, "$", "string")).alias("createTime"))
+
+
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def json_field_types(value: Column | str) -> Column:
+    """``array<struct<field, json_type>>`` of a JSON object's own fields, each pair once.
+
+    ``json_type`` is string, number, boolean, null, object or array. Null for values that are not
+    one JSON object as a whole. The object may repeat a field: as a map, unlike a
+    variant, it keeps all copies. Values with repeats inside nested objects are left out.
+    """
+    text = _col(value).cast("string")
+    fields = "map<string, variant>"
+    # As in parse_alone: no text behind the object can close an array as well as an object.
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<{fields}>", _STRICT)
+    inside = F.from_json(F.concat(F.lit('{"value":'), text, F.lit("}")), f"map<string, {fields}>", _STRICT)
+
+    def typed(entry: Column) -> Column:
+        kind = F.regexp_extract(F.schema_of_variant(entry["value"]), "^[A-Z]+", 0)
+        name = (F.when(entry["value"].isNull() | (kind == "VOID"), "null")
+                .when(kind.isin("STRING", "BOOLEAN", "OBJECT", "ARRAY"), F.lower(kind)).otherwise("number"))
+        return F.struct(entry["key"].alias("field"), name.alias("json_type"))
+
+    alone = (F.size(listed) == 1) & F.map_values(inside)[0].isNotNull() & text.rlike(r"^\s*\{")
+    return F.when(alone, F.array_distinct(F.transform(F.map_entries(listed[0]), typed)))

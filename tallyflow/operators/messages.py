@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyflow.functions.messages import decode_message, encode_message, json_text_field, \
-    parse_message_fields
+from tallyflow.functions.messages import decode_message, encode_message, \
+    json_field_types, json_text_field, parse_message_fields
 from tallyflow.functions.errors import check_on_error, fail_on
 from tallyflow.functions.once import with_computed
 from tallyflow.functions.text import parse_timestamp_text
@@ -325,3 +325,16 @@ def peak_active(sessions: DataFrame) -> DataFrame:
     return (moments.join(carried, "minute").withColumn("less", -active).groupBy("hour_start")
             .agg(F.min(F.struct("less", "at")).alias("best"))
             .select("hour_start", (-F.col("best.less")).alias("peak"), F.col("best.at").alias("peak_at")))
+
+
+def field_types(records: DataFrame) -> DataFrame:
+    """``topic, field, json_type, records, first_at, last_at``: what the JSON objects of each topic hold.
+
+    Every record counts once, however often it was delivered. Values that are no JSON object are left out.
+    Values are parsed before records are compared, so only names and types move.
+    """
+    once = (records.select("topic", "partition", "offset", "timestamp", json_field_types("value").alias("fields"))
+            .dropDuplicates(["topic", "partition", "offset"]))
+    return (once.select("topic", "timestamp", F.inline("fields")).groupBy("topic", "field", "json_type")
+            .agg(F.count(F.lit(1)).alias("records"), F.min("timestamp").alias("first_at"),
+                 F.max("timestamp").alias("last_at")))

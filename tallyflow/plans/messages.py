@@ -75,6 +75,11 @@ def duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
                                   .select("topic", "partition", "offset"))
 
 
+def topic_field_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which JSON fields and types each topic carries and since when, to notice changes by producers."""
+    return M.field_types(read_table(spark, data_dir, "topic_records"))
+
+
 def _messages_once(spark: SparkSession, data_dir: str, extra=()) -> DataFrame:
     records = _records(spark, data_dir).select("partition", "offset", "value", *extra)
     return M.json_decode_messages(M.deliveries_once(records), keep=("partition", "offset", *extra))
@@ -517,3 +522,17 @@ WHERE threadName IS NOT NULL
   AND "timestamp" + INTERVAL 1 MINUTE < (SELECT max("timestamp") FROM topic_records)
   AND NOT EXISTS (SELECT 1 FROM beats WHERE producer = threadName
     AND seen_at BETWEEN "timestamp" - INTERVAL 1 MINUTE AND "timestamp" + INTERVAL 1 MINUTE)'''
+
+
+TOPIC_FIELD_TYPES_SQL = """
+WITH objects AS MATERIALIZED (
+  SELECT topic, "timestamp" AS sent_at, decode(value)::JSON AS object
+  FROM (SELECT DISTINCT ON (topic, partition, "offset") * FROM topic_records)
+  WHERE CASE WHEN json_valid(decode(value)) THEN json_type(decode(value)) = 'OBJECT' END
+), fields AS (
+  SELECT topic, sent_at, key AS field, CASE WHEN type IN ('NULL', 'OBJECT', 'ARRAY', 'BOOLEAN') THEN lower(type)
+         WHEN type = 'VARCHAR' THEN 'string' ELSE 'number' END AS json_type
+  FROM objects, json_each(object)
+)
+SELECT topic, field, json_type, count(*) AS records, min(sent_at) AS first_at, max(sent_at) AS last_at
+FROM fields GROUP BY ALL"""

@@ -46,6 +46,18 @@ def test_repeated_deliveries_and_hours(spark):
         ("t", 0, at(1), 1, 5, 5, 3), ("t", 0, at(2), 1, 6, 6, 0), ("u", 0, at(2), 1, 5, 5, 0)]
 
 
+def test_field_types_of_whole_json_objects(spark):
+    # Made-up values; some are damaged on purpose.
+    values = [b'{"a":1,"A":"1","b":null}', b'{"a":2.5,"a":"x","a":3}', b'{"c":[1],"d":{"a":1},"e":true}', b"{}", None, b"",
+              b"null", b'[{"a":1}]', b'{"a":1}],[1', b'{"a":1}}', b'{"a":1} x', b'{"a":1},{"a":2}', b"{'a':1}", b'{"a":NaN}']
+    records = spark.createDataFrame([("t", 0, i, v, at(i)) for i, v in enumerate(values)] + [("t", 0, 1, values[1], at(1))],
+                                    "topic string, partition int, offset bigint, value binary, timestamp timestamp_ntz")
+    assert rows(M.field_types(records)) == sorted([
+        ("t", "a", "number", 2, at(0), at(1)), ("t", "A", "string", 1, at(0), at(0)), ("t", "b", "null", 1, at(0), at(0)),
+        ("t", "a", "string", 1, at(1), at(1)), ("t", "c", "array", 1, at(2), at(2)),
+        ("t", "d", "object", 1, at(2), at(2)), ("t", "e", "boolean", 1, at(2), at(2))], key=str)
+
+
 def test_lines_in_windows_and_repeats(spark):
     lines = spark.createDataFrame(
         [(1, "2024-01-01 00:00:59,a b"), (4, "2024-01-01 00:01:00,a b"), (6, "2024-01-01 00:00:59,a b"), (7, "x"), (9, "x")],
