@@ -16,11 +16,12 @@ def stream_table(spark: SparkSession, data_dir: str, name: str,
     """Stream the parquet files of table ``name`` in ``data_dir`` as they appear.
 
     The schema is taken from the files present now, and new files are picked up on later
-    triggers. Only files named ``<name>.parquet`` or ``<name>-*.parquet`` belong to the table.
+    triggers. Only what is named ``<name>.parquet`` or ``<name>-*.parquet`` belongs to the table;
+    each of these is a file or a folder of files.
     """
     current = spark.read.parquet(table_path(data_dir, name))
-    return stream_parquet_folder(spark, data_dir, current.schema,
-                                 f"{{{name}.parquet,{name}-*.parquet}}", max_files_per_trigger)
+    return stream_parquet_folder(spark, table_path(data_dir, f"{{{name},{name}-*}}"), current.schema,
+                                 max_files_per_trigger=max_files_per_trigger)
 
 
 def stream_parquet_folder(spark: SparkSession, folder: str, schema: T.StructType,

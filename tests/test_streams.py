@@ -4,7 +4,9 @@ from the checkpoint neither repeats nor loses rows."""
 import os
 from collections import Counter
 
+import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from tallyflow.operators import counters as C
@@ -60,6 +62,23 @@ def test_window_counts_any_batches_and_restart(spark, sf001, tmp_path):
     assert _rows(rejects) == _rows(W.rejected_lines(lines))
 
 
+def _table_in_parts(spark, folder):
+    """``word_lines`` as one file in ``<folder>/one`` and as a folder of part files in ``<folder>/parts``."""
+    lines = [(i, f"2024-05-01 08:{i // 6:02d}:{i % 6 * 10:02d},w{i % 4}") for i in range(60)]
+    table = pa.table({"seq": [n for n, _ in lines], "value": [line for _, line in lines]})
+    os.makedirs(f"{folder}/one")
+    pq.write_table(table, f"{folder}/one/word_lines.parquet")
+    spark.createDataFrame(lines, "seq bigint, value string").repartition(3).write.parquet(
+        f"{folder}/parts/word_lines.parquet")
+
+
+@pytest.mark.parametrize("job", [word_plans.watermarked_window_word_counts, word_plans.sliding_window_word_counts])
+def test_a_table_in_part_files_streams_like_one_in_a_single_file(spark, tmp_path, job):
+    _table_in_parts(spark, tmp_path)
+    found = _rows(job(spark, f"{tmp_path}/parts"))
+    assert found and found == _rows(job(spark, f"{tmp_path}/one"))
+
+
 def test_frequency_stream_matches_batch(spark, sf001, tmp_path):
     src = tmp_path / "in"
     src.mkdir()
