@@ -72,7 +72,8 @@ def _table_in_parts(spark, folder):
         f"{folder}/parts/word_lines.parquet")
 
 
-@pytest.mark.parametrize("job", [word_plans.watermarked_window_word_counts, word_plans.sliding_window_word_counts])
+@pytest.mark.parametrize("job", [word_plans.watermarked_window_word_counts, word_plans.sliding_window_word_counts,
+                                 word_plans.window_counts_foreach_writer])
 def test_a_table_in_part_files_streams_like_one_in_a_single_file(spark, tmp_path, job):
     _table_in_parts(spark, tmp_path)
     found = _rows(job(spark, f"{tmp_path}/parts"))
