@@ -64,8 +64,9 @@ def csv_folder_job(spark: SparkSession, folder: str, out: str) -> DataFrame:
     def add(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         good = batch.where("malformed is null").select("file", *[F.nullif(c, F.lit("")).alias(c) for c in ("title", "like")])
-        records.write(good, batch_id)
-        rejects.write(batch.where("malformed is not null").select("file", "malformed"), batch_id)
+        # Many small files make many tasks; their rows are gathered, or each task would write a file of its own.
+        records.write(good.hint("rebalance"), batch_id)
+        rejects.write(batch.where("malformed is not null").select("file", "malformed").hint("rebalance"), batch_id)
         batch.unpersist()
 
     run_to_end(files.writeStream.option("checkpointLocation", f"{out}/_checkpoints/files")

@@ -6,6 +6,7 @@ import os
 from tallyflow.operators import words as W
 from tallyflow.operators.sql import stream_sql_projection
 from tallyflow.operators.videos import VIDEO_SCHEMA
+from tallyflow.plans.videos import csv_folder_job
 from tallyflow.sources.streams import stream_csv_directory, stream_text_lines
 from tallyflow.sources.text import read_numbered_lines
 from tallyflow.streaming.sinks import SnapshotTable, run_to_end, sink_append, sink_snapshot_table
@@ -36,6 +37,16 @@ def test_csv_folder_stream_with_sql_projection(spark, tmp_path):
     assert rows == [("b", None), ("示例，第一集", "7")]
 
 
+def test_records_of_many_small_csv_files_are_gathered_in_few(spark, tmp_path):
+    (tmp_path / "csv").mkdir()
+    for i in range(100):
+        _write(tmp_path / "csv" / f"{i}.csv", HEADER + f"l,h,t{i},y,d,v,m,{i},c,k\nbroken {i}\n")
+    found = csv_folder_job(spark, str(tmp_path / "csv"), str(tmp_path / "out"))
+    assert sorted((r.title, r.like) for r in found.collect()) == sorted((f"t{i}", str(i)) for i in range(100))
+    assert spark.read.parquet(f"{tmp_path}/out/rejects/batch=*").count() == 100
+    assert [len(list((tmp_path / "out" / kind).glob("batch=*/*.parquet"))) for kind in ("records", "rejects")] == [1, 1]
+
+
 def test_text_line_stream_into_window_counts(spark, tmp_path):
     folder = tmp_path / "lines"
     folder.mkdir()
