@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyflow.llm.stored import stored
+
 
 def _join_minimum(edges: DataFrame) -> DataFrame:
     """``a, b, low`` where ``low`` is the smallest node among ``a`` and its partners ``b``."""
@@ -37,14 +39,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     and adaptive execution splits a join on a node with many partners. Each step's edges are
     checkpointed, so a lost executor repeats one step at most.
     """
-    edges = (edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-             .where("a > b").distinct().checkpoint())
+    edges = stored(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+                   .where("a > b").distinct())
     state = None
     while True:
         seen = edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first()
         if seen == state:
             break
         state = seen
-        edges = _pass_to_smaller(_pass_to_larger(edges)).checkpoint()
+        edges = stored(_pass_to_smaller(_pass_to_larger(edges)))
     stars = edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
     return stars.unionByName(stars.select(F.col("component").alias("node"), "component").distinct())

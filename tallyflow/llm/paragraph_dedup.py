@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyflow.llm.shingles import MinHash, anchored_windows
 from tallyflow.llm.similarity import bands_for, similar_groups
+from tallyflow.llm.stored import stored
 from tallyflow.llm.text import bind, words
 from tallyflow.sources.tables import table_path
 
@@ -20,6 +21,8 @@ MIN_WORDS = 25
 ROWS = 5
 #: Passages of PASSAGE words that stand in two places share a window of WINDOW words.
 WINDOW, PASSAGE = 30, 50
+#: Texts that are read together.
+READ = 256
 
 
 def _runs(items: Column, together: Callable[[Column, Column], Column]) -> Column:
@@ -32,23 +35,41 @@ def _runs(items: Column, together: Callable[[Column, Column], Column]) -> Column
                       lambda first, last: F.struct(first.alias("first"), last.alias("last")))
 
 
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``batches`` in slices of ``READ`` texts, so that few are held as words at a time."""
+    for batch in batches:
+        for start in range(0, len(batch), READ):
+            yield batch.slice(start, READ)
+
+
 def paragraphs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """``doc_id, unit, last_line, text``: the paragraphs of at least ``min_words`` words.
 
     A line of that many words is a paragraph. Shorter lines in a row are one together, as in wrapped
     text; a blank line ends it. ``unit`` is the first line and ``last_line`` the last one, from 0.
     """
-    def joined(lines: Column) -> Column:
-        sized = F.transform(lines, lambda line, i: F.struct(i.alias("line"), F.size(words(line)).alias("n")))
-        runs = bind(F.filter(sized, lambda line: line["n"] > 0), lambda some: _runs(some, lambda a, b: (
-            F.greatest(a["n"], b["n"]) < min_words) & (a["line"] + 1 == b["line"])))
-        return F.transform(runs, lambda run: F.struct(
-            run["first"]["line"].alias("unit"), run["last"]["line"].alias("last_line"),
-            F.array_join(F.slice(lines, run["first"]["line"] + 1, run["last"]["line"] - run["first"]["line"] + 1),
-                         "\n").alias("text")))
-
-    found = docs.select(F.col("doc_id").cast("long"), F.inline(bind(F.split("text", "\n"), joined)))
-    return found.where(F.size(words(F.col("text"))) >= min_words)
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _slices(batches):
+            found = []
+            for row, text in enumerate(batch.column("text").cast(pa.binary()).to_pylist()):
+                lines = (text or b"").split(b"\n")
+                runs, open_run = [], False
+                for at, size in enumerate(len(line.split()) for line in lines):
+                    if open_run and 0 < size < min_words:
+                        runs[-1][1:] = at, runs[-1][2] + size
+                    elif size:
+                        runs.append([at, at, size])
+                    open_run = 0 < size < min_words
+                found += [(row, first, last, b"\n".join(lines[first:last + 1]))
+                          for first, last, size in runs if size >= min_words]
+            rows, first, last, texts = zip(*found) if found else ((), (), (), ())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id").take(pa.array(rows, pa.int64())), pa.array(first, pa.int32()),
+                 pa.array(last, pa.int32()), pa.array(texts, pa.binary()).cast(pa.string())],
+                ["doc_id", "unit", "last_line", "text"])
+
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+        cut, "doc_id bigint, unit int, last_line int, text string")
 
 
 def shared_windows(docs: DataFrame) -> DataFrame:
@@ -67,11 +88,10 @@ def shared_windows(docs: DataFrame) -> DataFrame:
                     "word": np.concatenate([at for at, _ in found])})
 
     placed = (docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
-              .mapInPandas(place, "window bigint, doc_id bigint, word int").checkpoint())
-    shared = (placed.groupBy("window")
-              .agg(*[F.min(c) < F.max(c) for c in ("doc_id", "word")]).toDF("window", "docs", "words")
-              .where("docs or words").select("window"))
-    return placed.join(shared, "window").distinct().checkpoint()
+              .mapInPandas(place, "window bigint, doc_id bigint, word int"))
+    places = F.count(F.lit(1)).over(Window.partitionBy("window"))
+    return stored(placed.repartition("window").distinct().withColumn("places", places)
+                  .where("places > 1").drop("places"))
 
 
 def shared_passages(windows: DataFrame) -> DataFrame:
@@ -85,7 +105,7 @@ def shared_passages(windows: DataFrame) -> DataFrame:
 
     def neighbour(side: Callable[[str], Column]) -> Column:
         step = F.abs(side("word").over(in_doc) - F.col("word"))
-        return F.when(step <= WINDOW, F.struct(side("window").over(in_doc).alias("window"), step.alias("step")))
+        return F.when(step <= WINDOW, F.xxhash64(side("window").over(in_doc), step))
 
     beside = windows.withColumns({"before": neighbour(F.lag), "behind": neighbour(F.lead)})
     ends = beside.groupBy("window").agg(*[
@@ -93,10 +113,10 @@ def shared_passages(windows: DataFrame) -> DataFrame:
         for c, name in (("before", "opens"), ("behind", "closes"))])
     opens = F.col("opens") | F.lag("closes", 1, True).over(in_doc)
     marked = windows.join(ends, "window").withColumn("opens", opens)
-    return (marked.withColumn("run", F.sum(F.col("opens").cast("int")).over(in_doc)).groupBy("doc_id", "run")
-            .agg(F.min_by("window", "word").alias("passage"), F.min("word").alias("word"),
-                 (F.max("word") + WINDOW - 1).alias("last_word"))
-            .select("passage", "doc_id", "word", "last_word").checkpoint())
+    return stored(marked.withColumn("run", F.sum(F.col("opens").cast("int")).over(in_doc)).groupBy("doc_id", "run")
+                  .agg(F.min_by("window", "word").alias("passage"), F.min("word").alias("word"),
+                       (F.max("word") + WINDOW - 1).alias("last_word"))
+                  .select("passage", "doc_id", "word", "last_word"))
 
 
 def _passage_texts(docs: DataFrame, places: DataFrame) -> DataFrame:
@@ -106,7 +126,7 @@ def _passage_texts(docs: DataFrame, places: DataFrame) -> DataFrame:
     texts = bind(words(F.col("text")), lambda every: F.transform("at", lambda place: F.struct(
         (-1 - place["word"]).alias("unit"), F.array_join(F.slice(
             every, place["word"] + 1, place["last_word"] - place["word"] + 1), " ").alias("text"))))
-    return found.select("doc_id", F.inline(texts)).checkpoint()
+    return stored(found.select("doc_id", F.inline(texts)))
 
 
 def _reached(docs: DataFrame, copies: DataFrame) -> DataFrame:
@@ -116,35 +136,45 @@ def _reached(docs: DataFrame, copies: DataFrame) -> DataFrame:
     no more words are compared on either side.
     """
     most = PASSAGE - WINDOW
-    shift = F.col("word") - F.col("first_word")
-    edges = copies.select("doc_id", "first_doc_id", shift.alias("shift"),
-                          F.explode(F.array("word", F.col("last_word") + 1)).alias("edge"))
-    wanted = edges.select("doc_id", "edge").union(edges.select("first_doc_id", F.col("edge") - F.col("shift")))
-    wanted = wanted.groupBy("doc_id").agg(F.collect_set("edge").alias("at"))
-    plain = F.translate("text", ascii_uppercase, ascii_lowercase)
-    around = bind(words(plain), lambda every: F.transform("at", lambda edge: F.struct(
-        edge.alias("edge"),
-        F.reverse(F.slice(every, F.greatest(edge - most, F.lit(0)) + 1, F.least(edge, F.lit(most))))
-        .alias("before"),
-        F.slice(every, edge + 1, F.lit(most)).alias("after"))))
-    around = (docs.select(F.col("doc_id").cast("long"), "text").join(wanted, "doc_id")
-              .select("doc_id", F.inline(around)).dropDuplicates(["doc_id", "edge"]).checkpoint())
-
-    def same(found: DataFrame, side: str, edge: Column, name: str) -> DataFrame:
-        here, there = (around.select(F.col("doc_id").alias(f"{k}_doc"), F.col("edge").alias(f"{k}_edge"),
-                                     F.col(side).alias(k)) for k in ("here", "there"))
-        pairs = (found.join(here, (F.col("doc_id") == F.col("here_doc")) & (edge == F.col("here_edge")))
-                 .join(there, (F.col("first_doc_id") == F.col("there_doc"))
-                       & (edge - shift == F.col("there_edge"))))
-        equal = F.zip_with("here", "there", lambda a, b: a.eqNullSafe(b))
-        until = F.array_position(equal, F.lit(False))
-        return pairs.select(*found.columns, F.when(until > 0, until - 1).otherwise(F.size(equal))
-                            .cast("int").alias(name))
-
-    found = same(copies, "before", F.col("word"), "left")
-    found = same(found, "after", F.col("last_word") + 1, "right")
+    kept = ["first_doc_id", "first_word", "length"]
+    spans = copies.withColumn("length", F.col("last_word") - F.col("word") + 1)
+    firsts = spans.select(*kept).distinct().select(
+        F.col("first_doc_id").alias("doc_id"), F.col("first_word").alias("word"), *kept, F.lit(True).alias("keeps"))
+    wanted = (spans.select("doc_id", "word", *kept, F.lit(False).alias("keeps")).unionByName(firsts)
+              .groupBy("doc_id").agg(F.collect_set(F.struct("word", *kept, "keeps")).alias("at")))
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _slices(batches):
+            found = []
+            for doc, text, at in zip(*batch.columns):
+                every = text.as_py().lower().split()
+                for place in at.as_py():
+                    start, end = place["word"], place["word"] + place["length"]
+                    found.append((doc.as_py(), *place.values(), b" ".join(every[max(start - most, 0):start][::-1]),
+                                  b" ".join(every[end:end + most])))
+            columns = zip(*found) if found else [()] * len(around)
+            yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(columns, around.types)], schema=around)
+
+    around = pa.schema([("doc_id", pa.int64()), ("word", pa.int32()), ("first_doc_id", pa.int64()),
+                        ("first_word", pa.int32()), ("length", pa.int32()), ("keeps", pa.bool_()),
+                        ("before", pa.binary()), ("after", pa.binary())])
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"))
+    beside = texts.join(wanted, "doc_id").dropDuplicates(["doc_id"]).mapInArrow(
+        read, "doc_id bigint, word int, first_doc_id bigint, first_word int, length int, keeps boolean, "
+              "before binary, after binary")
+    from_kept = (Window.partitionBy(*kept).orderBy(F.desc("keeps"))
+                 .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+
+    def same(side: str) -> Column:
+        here, there = (F.split(F.col(c).cast("string"), " ") for c in (side, f"kept_{side}"))
+        equal = F.zip_with(here, there, lambda a, b: a.eqNullSafe(b) & (a != ""))
+        return bind(equal, lambda found: bind(F.array_position(found, F.lit(False)), lambda until: F.when(
+            until > 0, until - 1).otherwise(F.size(found)).cast("int")))
+
+    found = (beside.withColumns({f"kept_{side}": F.first(side).over(from_kept) for side in ("before", "after")})
+             .where(~F.col("keeps")).withColumns({"left": same("before"), "right": same("after")}))
     return found.select("doc_id", (F.col("word") - F.col("left")).alias("word"),
-                        (F.col("last_word") + F.col("right")).alias("last_word"), "first_doc_id",
+                        (F.col("word") + F.col("length") - 1 + F.col("right")).alias("last_word"), "first_doc_id",
                         (F.col("first_word") - F.col("left")).alias("first_word")).distinct()
 
 
@@ -167,7 +197,7 @@ def _copied_passages(docs: DataFrame, places: DataFrame, named: DataFrame) -> Da
     copies = copies.select("doc_id", "first_doc_id", "shift", F.inline(runs)).select(
         "doc_id", "first.word", "last.last_word", "first_doc_id",
         (F.col("first.word") - F.col("shift")).alias("first_word"))
-    return _reached(docs, copies.checkpoint()).checkpoint()
+    return stored(_reached(docs, stored(copies)))
 
 
 def repeated_paragraphs(docs: DataFrame, percent: int = PERCENT, min_words: int = MIN_WORDS,
@@ -192,11 +222,11 @@ def repeated_paragraphs(docs: DataFrame, percent: int = PERCENT, min_words: int
     """
     copied = shared_passages(shared_windows(docs))
     named = copied.groupBy("passage").agg(F.min(F.struct("doc_id", "word", "last_word")).alias("one"))
-    named = named.select("passage", "one.*").checkpoint()
+    named = stored(named.select("passage", "one.*"))
     lines = paragraphs(docs, min_words)
     units = lines.drop("last_line").unionByName(_passage_texts(docs, named))
     found = similar_groups(units, MinHash(), percent, ROWS, bands_for(percent / 100, ROWS, recall))
-    found = found.where("doc_id is not null").select("doc_id", "unit", "component").distinct().checkpoint()
+    found = stored(found.where("doc_id is not null").select("doc_id", "unit", "component").distinct())
 
     places = found.where("unit >= 0")
     first = (places.groupBy("component").agg(F.min(F.struct("doc_id", "unit")).alias("first"),

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable
+from itertools import chain
 
 import numpy as np
 import xxhash
@@ -12,6 +14,20 @@ _MIX = np.uint64(0x9E3779B97F4A7C15)
 _ODD = np.random.default_rng(20240229).integers(0, 1 << 31, 1024, dtype=np.uint32) * 2 + 1
 
 
+def _whole(words: list[bytes]) -> np.ndarray:
+    """The one shingle of fewer than five words; none without words."""
+    return np.array([xxhash.xxh3_64_intdigest(b" ".join(words))] if words else [], dtype=np.uint64)
+
+
+def _mixed(hashes: np.ndarray) -> np.ndarray:
+    """The shingle that starts at each word, from the hashes of the words in their order."""
+    count = max(len(hashes) - SHINGLE + 1, 0)
+    mixed = np.zeros(count, dtype=np.uint64)
+    for k in range(SHINGLE):
+        mixed = (mixed ^ (mixed >> np.uint64(29)) ^ hashes[k:k + count]) * _MIX
+    return mixed ^ (mixed >> np.uint64(32))
+
+
 def shingle_hashes(text: str | None) -> np.ndarray:
     """The 5-word shingles of ``text`` in their order, as 64-bit hashes.
 
@@ -20,20 +36,34 @@ def shingle_hashes(text: str | None) -> np.ndarray:
     """
     words = (text or "").encode("utf-8", "surrogatepass").lower().split()
     if len(words) < SHINGLE:
-        whole = [xxhash.xxh3_64_intdigest(b" ".join(words))] if words else []
-        return np.array(whole, dtype=np.uint64)
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
-    count = len(words) - SHINGLE + 1
-    mixed = np.zeros(count, dtype=np.uint64)
-    for k in range(SHINGLE):
-        mixed = (mixed ^ (mixed >> np.uint64(29)) ^ hashes[k:k + count]) * _MIX
-    return mixed ^ (mixed >> np.uint64(32))
+        return _whole(words)
+    return _mixed(np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words)))
+
+
+def shingle_sets(texts: Iterable[str | None]) -> list[np.ndarray]:
+    """The distinct shingles of each text, sorted."""
+    words = [(text or "").encode("utf-8", "surrogatepass").lower().split() for text in texts]
+    sizes = np.array([len(some) for some in words], dtype=np.int64)
+    starts = np.cumsum(sizes) - sizes
+    mixed = _mixed(np.fromiter(map(xxhash.xxh3_64_intdigest, chain.from_iterable(words)), np.uint64, sizes.sum()))
+    found = []
+    for some, start, size in zip(words, starts.tolist(), sizes.tolist()):
+        if size < SHINGLE:
+            found.append(_whole(some))
+        else:
+            found.append(np.sort(mixed[start:start + size - SHINGLE + 1]))
+    if not found:
+        return []
+    every = np.concatenate(found)
+    ends = np.cumsum([len(one) for one in found])
+    new = np.append(True, every[1:] != every[:-1])
+    new[ends[ends < len(every)]] = True
+    return np.split(every[new], np.append(0, np.cumsum(new))[ends[:-1]]) if len(every) else found
 
 
 def shingle_set(text: str | None) -> np.ndarray:
     """The distinct shingles of ``text``, sorted."""
-    shingles = np.sort(shingle_hashes(text))
-    return shingles[np.append(True, shingles[1:] != shingles[:-1])] if len(shingles) else shingles
+    return shingle_sets([text])[0]
 
 
 def anchored_windows(text: str | None, width: int, passage: int) -> tuple[np.ndarray, np.ndarray]:
@@ -66,14 +96,15 @@ def set_id(shingles: np.ndarray) -> int:
     return xxhash.xxh3_64_intdigest(shingles.tobytes()) - (1 << 63)
 
 
-def minima(shingles: np.ndarray, size: int) -> np.ndarray:
-    """The smallest value of each of ``size`` 32-bit hash functions over a non-empty set."""
-    short = (shingles >> np.uint64(32)).astype(np.uint32)
-    low = np.full(size, np.iinfo(np.uint32).max, dtype=np.uint32)
-    for start in range(0, len(short), 1024):
-        part = _ODD[:size, None] * short[None, start:start + 1024]
-        np.minimum(low, part.min(axis=1), out=low)
-    return low
+def minima(sets: list[np.ndarray], size: int) -> np.ndarray:
+    """The smallest value of each of ``size`` 32-bit hash functions over non-empty sets, a row per set."""
+    low = np.empty((size, len(sets)), dtype=np.uint32)
+    if sets:
+        short = (np.concatenate(sets) >> np.uint64(32)).astype(np.uint32)
+        starts = np.cumsum([0] + [len(one) for one in sets[:-1]])
+        for row, odd in zip(low, _ODD[:size]):
+            np.minimum.reduceat(odd * short, starts, out=row)
+    return low.T
 
 
 class MinHash:
@@ -81,9 +112,9 @@ class MinHash:
 
     width = 2
 
-    def sign(self, shingles: np.ndarray, size: int) -> bytes:
-        low = minima(shingles, size)
-        return ((low.astype(np.uint64) * _MIX) >> np.uint64(48)).astype("<u2").tobytes()
+    def sign(self, sets: list[np.ndarray], size: int) -> list[bytes]:
+        low = minima(sets, size)
+        return [row.tobytes() for row in ((low.astype(np.uint64) * _MIX) >> np.uint64(48)).astype("<u2")]
 
     def estimate(self, left: np.ndarray, right: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         """Jaccard similarity of row pairs of signatures."""
@@ -101,11 +132,11 @@ class SetSketch:
     width = 1
     BASE, RATE = 1.1, 20.0
 
-    def sign(self, shingles: np.ndarray, size: int) -> bytes:
-        low = (minima(shingles, size).astype(np.float64) + 1.0) / 2.0 ** 32
+    def sign(self, sets: list[np.ndarray], size: int) -> list[bytes]:
+        low = (minima(sets, size).astype(np.float64) + 1.0) / 2.0 ** 32
         steps = np.floor(1.0 - np.log(-np.log1p(-np.minimum(low, 1 - 1e-16)) / self.RATE)
                          / math.log(self.BASE))
-        return np.clip(steps, 0, 255).astype(np.uint8).tobytes()
+        return [row.tobytes() for row in np.clip(steps, 0, 255).astype(np.uint8)]
 
     def _exceeds(self, share: np.ndarray) -> np.ndarray:
         """Chance of a larger register, from the share of the union that only this set has."""

@@ -21,18 +21,21 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyflow.llm.blocks import both_blocks, in_block_pairs
 from tallyflow.llm.components import connected_components
-from tallyflow.llm.shingles import set_id, shingle_set
+from tallyflow.llm.shingles import set_id, shingle_sets
+from tallyflow.llm.stored import stored
 
 #: Pairs whose estimated similarity lies this far below the threshold are not compared in full:
 #: five standard deviations of an estimate from 100 places.
 MARGIN = 0.18
 #: Buckets up to this size have their pairs listed; larger ones are compared in blocks of BLOCK.
 SMALL, BLOCK = 16, 512
+#: Texts that are signed together.
+SIGNED = 256
 
 
 def bands_for(similarity: float, rows: int, recall: float) -> int:
@@ -40,23 +43,27 @@ def bands_for(similarity: float, rows: int, recall: float) -> int:
     return math.ceil(math.log(1 - recall) / math.log(1 - similarity ** rows))
 
 
+def _slices(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """``batches`` in slices of ``SIGNED`` rows, so that few shingle sets are held at a time."""
+    for batch in batches:
+        for start in range(0, len(batch), SIGNED):
+            yield batch.iloc[start:start + SIGNED]
+
+
 def signed(units: DataFrame, kind, size: int) -> DataFrame:
     """``doc_id, unit, n_shingles, node, signature`` for ``units(doc_id, unit, text)``.
 
     ``node`` and ``signature`` are null for texts without words.
     """
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = []
-            for text in batch["text"]:
-                shingles = shingle_set(text)
-                rows.append((len(shingles), set_id(shingles), kind.sign(shingles, size))
-                            if len(shingles) else (0, None, None))
-            counts, names, signatures = zip(*rows) if rows else ((), (), ())
+        for part in _slices(batches):
+            sets = shingle_sets(part["text"])
+            signatures = iter(kind.sign([s for s in sets if len(s)], size))
             # An integer type with nulls: as floats, large names would lose their last digits.
-            yield pd.DataFrame({"doc_id": batch["doc_id"].to_numpy(), "unit": batch["unit"].to_numpy(),
-                                "n_shingles": counts, "node": pd.array(names, dtype="Int64"),
-                                "signature": signatures})
+            yield pd.DataFrame({"doc_id": part["doc_id"].to_numpy(), "unit": part["unit"].to_numpy(),
+                                "n_shingles": [len(s) for s in sets],
+                                "node": pd.array([set_id(s) if len(s) else None for s in sets], dtype="Int64"),
+                                "signature": [next(signatures) if len(s) else None for s in sets]})
 
     # Ids that may be null travel as text for the same reason.
     return units.select(F.col("doc_id").cast("string"), "unit", "text").mapInPandas(
@@ -64,22 +71,21 @@ def signed(units: DataFrame, kind, size: int) -> DataFrame:
     ).withColumn("doc_id", F.col("doc_id").cast("bigint"))
 
 
-def _candidate_sets(units: DataFrame, nodes: DataFrame) -> DataFrame:
-    """``node, signature, shingles`` of ``nodes(node, doc_id, unit, signature)``, from their texts."""
-    wanted = nodes.select(F.col("doc_id").alias("_doc"), F.col("unit").alias("_unit"),
-                          "node", "signature")
+def _candidate_sets(units: DataFrame, nodes: DataFrame, kind, size: int) -> DataFrame:
+    """``node, signature, shingles`` of ``nodes(node, doc_id, unit)``, from their texts."""
+    wanted = nodes.select(F.col("doc_id").alias("_doc"), F.col("unit").alias("_unit"), "node")
     texts = units.join(wanted, (F.col("doc_id") == F.col("_doc")) & (F.col("unit") == F.col("_unit")))
 
     def shingle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            sets = [shingle_set(text) for text in batch["text"]]
-            right = [set_id(s) == node for s, node in zip(sets, batch["node"])]
-            out = batch[["node", "signature"]].assign(shingles=[s.tobytes() for s in sets])
-            yield out[right]
+        for part in _slices(batches):
+            sets = zip(part["node"], shingle_sets(part["text"]))
+            sets = [(node, s) for node, s in sets if len(s) and set_id(s) == node]
+            yield pd.DataFrame({"node": [node for node, _ in sets], "signature": kind.sign([s for _, s in sets], size),
+                                "shingles": [s.tobytes() for _, s in sets]})
 
-    return (texts.select("node", "signature", "text")
-            .mapInPandas(shingle, "node bigint, signature binary, shingles binary")
-            .dropDuplicates(["node"]).checkpoint())
+    return stored(texts.select("node", "text")
+                  .mapInPandas(shingle, "node bigint, signature binary, shingles binary")
+                  .dropDuplicates(["node"]))
 
 
 def _shares(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
@@ -161,23 +167,23 @@ def similar_groups(units: DataFrame, kind, percent: int, rows: int, bands: int)
     shingles or more. ``node`` is null for texts without words, which are linked with nothing.
     """
     size = rows * bands
-    placed = signed(units, kind, size).checkpoint()
-    nodes = (placed.where("node is not null and doc_id is not null").groupBy("node")
-             .agg(F.min(F.struct("doc_id", "unit", "signature")).alias("one"))
-             .select("node", "one.*"))
+    placed = stored(signed(units, kind, size))
+    named = placed.where("node is not null and doc_id is not null")
     width = rows * kind.width
     slices = F.array(*[F.xxhash64(F.lit(i), F.substring("signature", i * width + 1, width))
                        for i in range(bands)])
-    dealt = nodes.select("node", F.posexplode(slices).alias("band", "bucket"))
-    crowded = dealt.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    members = dealt.join(crowded, "bucket").checkpoint()
+    dealt = (named.select("node", "signature").dropDuplicates(["node"])
+             .select("node", F.posexplode(slices).alias("band", "bucket")))
+    members = stored(dealt.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("bucket"))).where("n > 1"))
 
     known = members.groupBy("node").agg(F.sum("n").alias("known"))
     leaders = (members.join(known, "node").groupBy("bucket")
                .agg(F.max(F.struct("known", "node")).alias("lead"))
                .select("bucket", F.col("lead.node").alias("lead")))
-    members = members.join(leaders, "bucket").checkpoint()
-    sets = _candidate_sets(units, nodes.join(known, "node", "left_semi"))
+    members = stored(members.join(leaders, "bucket"))
+    nodes = (named.join(known, "node", "left_semi").groupBy("node")
+             .agg(F.min(F.struct("doc_id", "unit")).alias("one")).select("node", "one.*"))
+    sets = _candidate_sets(units, nodes, kind, size)
 
     def pairs(left: str, right: str, found: DataFrame) -> DataFrame:
         return (found.select(F.greatest(left, right).alias("a"), F.least(left, right).alias("b"))
@@ -191,7 +197,7 @@ def similar_groups(units: DataFrame, kind, percent: int, rows: int, bands: int)
         return found.join(part, name, "left").withColumn(
             f"{name}_in", F.coalesce(f"{name}_in", name))
 
-    settled = located(located(members, "node"), "lead").checkpoint()
+    settled = stored(located(located(members, "node"), "lead"))
     split = settled.where("node_in != lead_in").select("bucket").distinct()
     unsettled = settled.join(split, "bucket", "left_semi").select("bucket", "band", "n", "node", "node_in")
     small = unsettled.where(F.col("n") <= SMALL)

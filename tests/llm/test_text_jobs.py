@@ -5,6 +5,7 @@ All texts are made up for the tests.
 
 import os
 import random
+import time
 from collections import Counter
 
 import corpus_pipeline
@@ -255,6 +256,26 @@ def test_edited_paragraphs_of_short_lines_are_found(spark):
     assert rows == {(1, 1, 5, 1, 1, False), (2, 0, 5, 1, 1, True)}
 
 
+def test_repeated_paragraphs_leave_no_shuffles_on_disk(spark):
+    def shuffled():
+        files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        files = [files.apply(i) for i in range(files.size())]
+        return {f.getName(): f.length() for f in files if f.getName().endswith(".data")}
+
+    rng = random.Random(12)
+    texts = [" ".join(_words(rng, 300)) for _ in range(200)]
+    docs = spark.createDataFrame(list(enumerate(texts + texts)), DOCS)
+    before = shuffled()
+    found = paragraph_dedup.repeated_paragraphs(docs)
+    for _ in range(50):  # Spark deletes them in the background
+        left = sum(size for name, size in shuffled().items() if name not in before)
+        if left < 50_000:
+            break
+        time.sleep(0.2)
+    assert left < 50_000 < sum(map(len, texts))
+    assert found.where("removed").select("doc_id").distinct().count() == 200
+
+
 def test_texts_that_share_a_passage_share_a_window():
     rng = random.Random(5)
     for many in (1, 2, 1000):
