@@ -153,12 +153,14 @@ def _reached(docs: DataFrame, copies: DataFrame) -> DataFrame:
                     found.append((doc.as_py(), *place.values(), b" ".join(every[max(start - most, 0):start][::-1]),
                                   b" ".join(every[end:end + most])))
             columns = zip(*found) if found else [()] * len(around)
-            yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(columns, around.types)], schema=around)
+            yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(columns, around.types)],
+                                             schema=around)
 
     around = pa.schema([("doc_id", pa.int64()), ("word", pa.int32()), ("first_doc_id", pa.int64()),
                         ("first_word", pa.int32()), ("length", pa.int32()), ("keeps", pa.bool_()),
                         ("before", pa.binary()), ("after", pa.binary())])
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"))
+    texts = docs.where("text is not null").select(F.col("doc_id").cast("long"),
+                                                  F.col("text").cast("binary").alias("text"))
     beside = texts.join(wanted, "doc_id").dropDuplicates(["doc_id"]).mapInArrow(
         read, "doc_id bigint, word int, first_doc_id bigint, first_word int, length int, keeps boolean, "
               "before binary, after binary")

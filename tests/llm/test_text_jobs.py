@@ -195,7 +195,7 @@ def test_repeated_passages_inside_lines_are_found(spark):
                  + " ".join(passage[20:] + _words(rng, 90)),
               9: " ".join(passage + _words(rng, 200))}
     clean = {i: " ".join(_words(rng, 150)) for i in (1, 3, 5)}
-    odd = [(None, inside[2]), (2, inside[2]), (6, None), (7, ""), (8, " ".join(passage[:20]))]
+    odd = [(None, inside[2]), (2, inside[2]), (2, None), (6, None), (7, ""), (8, " ".join(passage[:20]))]
     docs = spark.createDataFrame([*inside.items(), *clean.items(), *odd], DOCS)
     rows = paragraph_dedup.repeated_paragraphs(docs).collect()
     assert {(r.doc_id, r.first_doc_id, r.removed) for r in rows} == {(2, 2, False), (4, 2, True), (9, 2, True)}
