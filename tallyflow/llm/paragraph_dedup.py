@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import islice
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyflow.llm.shingles import MinHash, anchored_windows
+from tallyflow.llm.shingles import MinHash, lines_of_texts, windows_of_texts
 from tallyflow.llm.similarity import bands_for, similar_groups
 from tallyflow.llm.stored import stored
 from tallyflow.llm.text import bind, words
@@ -50,18 +51,17 @@ def paragraphs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _slices(batches):
-            found = []
-            for row, text in enumerate(batch.column("text").cast(pa.binary()).to_pylist()):
-                lines = (text or b"").split(b"\n")
-                runs, open_run = [], False
-                for at, size in enumerate(len(line.split()) for line in lines):
+            texts, found = batch.column("text").cast(pa.binary()).to_pylist(), []
+            for row, lines in enumerate(lines_of_texts(batch.column("text"))):
+                runs, open_run, start = [], False, 0
+                for at, (end, size) in enumerate(lines):
                     if open_run and 0 < size < min_words:
-                        runs[-1][1:] = at, runs[-1][2] + size
+                        runs[-1][1:] = at, runs[-1][2] + size, runs[-1][3], end
                     elif size:
-                        runs.append([at, at, size])
-                    open_run = 0 < size < min_words
-                found += [(row, first, last, b"\n".join(lines[first:last + 1]))
-                          for first, last, size in runs if size >= min_words]
+                        runs.append([at, at, size, start, end])
+                    open_run, start = 0 < size < min_words, end + 1
+                found += [(row, first, last, texts[row][start:end])
+                          for first, last, size, start, end in runs if size >= min_words]
             rows, first, last, texts = zip(*found) if found else ((), (), (), ())
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").take(pa.array(rows, pa.int64())), pa.array(first, pa.int32()),
@@ -78,20 +78,21 @@ def shared_windows(docs: DataFrame) -> DataFrame:
     Windows are placed by content, not by lines, so they find passages that start inside a line.
     ``window`` names the words, and ``word`` is the place of the first one, from 0.
     """
-    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            found = [anchored_windows(text, WINDOW, PASSAGE) for text in batch["text"]]
-            if found:
-                yield pd.DataFrame({
-                    "window": np.concatenate([names for _, names in found]),
-                    "doc_id": np.repeat(batch["doc_id"].to_numpy(), [len(at) for at, _ in found]),
-                    "word": np.concatenate([at for at, _ in found])})
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _slices(batches):
+            text, word, window = windows_of_texts(batch.column("text"), WINDOW, PASSAGE)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(window), batch.column("doc_id").take(pa.array(text)), pa.array(word.astype(np.int32))],
+                ["window", "doc_id", "word"])
 
     placed = (docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
-              .mapInPandas(place, "window bigint, doc_id bigint, word int"))
-    places = F.count(F.lit(1)).over(Window.partitionBy("window"))
-    return stored(placed.repartition("window").distinct().withColumn("places", places)
-                  .where("places > 1").drop("places"))
+              .mapInArrow(place, "window bigint, doc_id bigint, word int"))
+    same = Window.partitionBy("window")
+    several = F.lit(False)
+    for c in ("doc_id", "word"):
+        several |= F.min(c).over(same) < F.max(c).over(same)
+    return stored(placed.repartition("window").withColumn("several", several).where("several")
+                  .drop("several").distinct())
 
 
 def shared_passages(windows: DataFrame) -> DataFrame:
@@ -129,6 +130,16 @@ def _passage_texts(docs: DataFrame, places: DataFrame) -> DataFrame:
     return stored(found.select("doc_id", F.inline(texts)))
 
 
+def _same_words(here: bytes, there: bytes) -> int:
+    """How many words ``here`` and ``there`` have in common from their start on."""
+    count = 0
+    for one, other in zip(here.split(), there.split()):
+        if one != other:
+            break
+        count += 1
+    return count
+
+
 def _reached(docs: DataFrame, copies: DataFrame) -> DataFrame:
     """``copies(doc_id, word, last_word, first_doc_id, first_word)`` made as long as their words repeat.
 
@@ -145,20 +156,19 @@ def _reached(docs: DataFrame, copies: DataFrame) -> DataFrame:
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _slices(batches):
-            found = []
-            for doc, text, at in zip(*batch.columns):
-                every = text.as_py().lower().split()
-                for place in at.as_py():
-                    start, end = place["word"], place["word"] + place["length"]
-                    found.append((doc.as_py(), *place.values(), b" ".join(every[max(start - most, 0):start][::-1]),
-                                  b" ".join(every[end:end + most])))
-            columns = zip(*found) if found else [()] * len(around)
-            yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(columns, around.types)],
-                                             schema=around)
-
-    around = pa.schema([("doc_id", pa.int64()), ("word", pa.int32()), ("first_doc_id", pa.int64()),
-                        ("first_word", pa.int32()), ("length", pa.int32()), ("keeps", pa.bool_()),
-                        ("before", pa.binary()), ("after", pa.binary())])
+            doc, texts, at = batch.columns
+            counts, places, before, after = at.value_lengths().to_numpy(), at.flatten().flatten(), [], []
+            spans = zip(places[0].to_pylist(), places[3].to_pylist())
+            for text, count in zip(texts.to_pylist(), counts.tolist()):
+                every = text.lower().split()
+                for start, length in islice(spans, count):
+                    before.append(b" ".join(every[max(start - most, 0):start][::-1]))
+                    after.append(b" ".join(every[start + length:start + length + most]))
+            doc = doc.take(pa.array(np.repeat(np.arange(len(batch)), counts)))
+            yield pa.RecordBatch.from_arrays(
+                [doc, *places, pa.array(before, pa.binary()), pa.array(after, pa.binary())],
+                ["doc_id", "word", *kept, "keeps", "before", "after"])
+
     texts = docs.where("text is not null").select(F.col("doc_id").cast("long"),
                                                   F.col("text").cast("binary").alias("text"))
     beside = texts.join(wanted, "doc_id").dropDuplicates(["doc_id"]).mapInArrow(
@@ -167,17 +177,20 @@ def _reached(docs: DataFrame, copies: DataFrame) -> DataFrame:
     from_kept = (Window.partitionBy(*kept).orderBy(F.desc("keeps"))
                  .rowsBetween(Window.unboundedPreceding, Window.currentRow))
 
-    def same(side: str) -> Column:
-        here, there = (F.split(F.col(c).cast("string"), " ") for c in (side, f"kept_{side}"))
-        equal = F.zip_with(here, there, lambda a, b: a.eqNullSafe(b) & (a != ""))
-        return bind(equal, lambda found: bind(F.array_position(found, F.lit(False)), lambda until: F.when(
-            until > 0, until - 1).otherwise(F.size(found)).cast("int")))
-
-    found = (beside.withColumns({f"kept_{side}": F.first(side).over(from_kept) for side in ("before", "after")})
-             .where(~F.col("keeps")).withColumns({"left": same("before"), "right": same("after")}))
-    return found.select("doc_id", (F.col("word") - F.col("left")).alias("word"),
-                        (F.col("word") + F.col("length") - 1 + F.col("right")).alias("last_word"), "first_doc_id",
-                        (F.col("first_word") - F.col("left")).alias("first_word")).distinct()
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            doc, word, first_doc, first_word, length, *sides = batch.columns
+            left, right = (pa.array(map(_same_words, here.to_pylist(), there.to_pylist()), pa.int32())
+                           for here, there in (sides[:2], sides[2:]))
+            last = pc.subtract(pc.add(pc.add(word, length), right), pa.scalar(1, pa.int32()))
+            yield pa.RecordBatch.from_arrays(
+                [doc, pc.subtract(word, left), last, first_doc, pc.subtract(first_word, left)],
+                ["doc_id", "word", "last_word", "first_doc_id", "first_word"])
+
+    sides = ("before", "after")
+    found = beside.withColumns({f"kept_{side}": F.first(side).over(from_kept) for side in sides}).where(~F.col("keeps"))
+    return found.select("doc_id", "word", *kept, *[c for side in sides for c in (side, f"kept_{side}")]).mapInArrow(
+        compare, "doc_id bigint, word int, last_word int, first_doc_id bigint, first_word int").distinct()
 
 
 def _copied_passages(docs: DataFrame, places: DataFrame, named: DataFrame) -> DataFrame:

@@ -3,20 +3,105 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable
-from itertools import chain
 
 import numpy as np
+import pyarrow as pa
 import xxhash
 
 SHINGLE = 5
+_U = np.uint64
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _ODD = np.random.default_rng(20240229).integers(0, 1 << 31, 1024, dtype=np.uint32) * 2 + 1
 
 
-def _whole(words: list[bytes]) -> np.ndarray:
-    """The one shingle of fewer than five words; none without words."""
-    return np.array([xxhash.xxh3_64_intdigest(b" ".join(words))] if words else [], dtype=np.uint64)
+def _first_bytes(data: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """The eight bytes of ``data`` from each place ``at`` on, as one number."""
+    return np.ndarray(len(data) - 7, "<u8", data, strides=(1,))[at]
+
+
+def _up_to_3(first: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """The XXH3 hashes of one to three bytes, the lowest ones of ``first``."""
+    middle, last = (first >> (at << _U(3)) & _U(0xFF) for at in (size >> _U(1), size - _U(1)))
+    value = ((first & _U(0xFF)) << _U(16) | middle << _U(24) | last | size << _U(8)) ^ _U(0x87275A9B)
+    value = (value ^ value >> _U(33)) * _U(0xC2B2AE3D27D4EB4F)
+    value = (value ^ value >> _U(29)) * _U(0x165667B19E3779F9)
+    return value ^ value >> _U(32)
+
+
+def _up_to_8(first: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """The XXH3 hashes of four to eight bytes, the lowest ones of ``first``."""
+    last = first >> ((size - _U(4)) << _U(3)) & _U(0xFFFFFFFF)
+    value = last + (first << _U(32)) ^ _U(0xC73AB174C5ECD5A2)
+    value ^= (value << _U(49) | value >> _U(15)) ^ (value << _U(24) | value >> _U(40))
+    value *= _U(0x9FB21C651E98DF25)
+    value = (value ^ (value >> _U(35)) + size) * _U(0x9FB21C651E98DF25)
+    return value ^ value >> _U(28)
+
+
+class Words:
+    """Where the words of many ``texts`` (an array of strings or bytes; null: empty) start and end.
+
+    ``data`` has the bytes of all texts, with ASCII capitals as small letters, and eight more. Text ``i``
+    goes from ``edges[i]`` to ``edges[i + 1]``. One pass over all bytes takes far less time than a
+    list of words for each text.
+    """
+
+    def __init__(self, texts: pa.Array):
+        texts = texts.cast(pa.large_binary())
+        if texts.null_count:
+            texts = texts.fill_null(b"")
+        _, edges, data = texts.buffers()
+        edges = (np.frombuffer(edges, np.int64)[texts.offset:texts.offset + len(texts) + 1] if len(texts)
+                 else np.zeros(1, np.int64))
+        self.edges, size = edges - edges[0], int(edges[-1] - edges[0])
+        self.data = np.zeros(size + 8, np.uint8)
+        if size:
+            self.data[:size] = np.frombuffer(data, np.uint8)[edges[0]:edges[-1]]
+        self.data += (self.data - np.uint8(65) < 26) * np.uint8(32)
+        space = (self.data[:size + 1] == 32) | (self.data[:size + 1] - np.uint8(9) < 5)
+        space[size] = True
+        start, end = ~space, space.copy()
+        start[1:] &= space[:-1]
+        end[1:] &= ~space[:-1]
+        end[0] = False
+        start[self.edges] = ~space[self.edges]
+        inner = self.edges[self.edges > 0]
+        end[inner] = ~space[inner - 1]
+        self.starts, self.ends = np.flatnonzero(start), np.flatnonzero(end)
+
+    def before(self, places: np.ndarray) -> np.ndarray:
+        """How many words start before each of ``places``."""
+        return np.searchsorted(self.starts, places)
+
+    def hashes(self) -> np.ndarray:
+        """The XXH3 hash of every word."""
+        size = (self.ends - self.starts).astype(np.uint64)
+        first = _first_bytes(self.data, self.starts)
+        found = _up_to_8(first, size)
+        short, long = np.flatnonzero(size < 4), np.flatnonzero(size > 8)
+        found[short] = _up_to_3(first[short], size[short])
+        data = self.data.tobytes()
+        found[long] = np.fromiter(
+            (xxhash.xxh3_64_intdigest(data[start:end])
+             for start, end in zip(self.starts[long].tolist(), self.ends[long].tolist())), np.uint64, len(long))
+        return found
+
+
+def lines_of_texts(texts: pa.Array) -> list[list[tuple[int, int]]]:
+    """For each text, where each of its lines ends (in bytes) and how many words it has."""
+    words = Words(texts)
+    breaks = np.flatnonzero(words.data == ord("\n"))
+    rows = np.append(np.arange(len(texts)), np.searchsorted(words.edges, breaks, "right") - 1)
+    ends = np.append(words.edges[1:], breaks)
+    order = np.lexsort((ends, rows))
+    rows, ends = rows[order], ends[order]
+    lines = list(zip((ends - words.edges[rows]).tolist(), np.diff(words.before(ends), prepend=0).tolist()))
+    edges = np.searchsorted(rows, np.arange(len(texts) + 1)).tolist()
+    return [lines[start:end] for start, end in zip(edges, edges[1:])]
+
+
+def _encoded(text: str | None) -> pa.Array:
+    return pa.array([(text or "").encode("utf-8", "surrogatepass")], pa.binary())
 
 
 def _mixed(hashes: np.ndarray) -> np.ndarray:
@@ -28,30 +113,21 @@ def _mixed(hashes: np.ndarray) -> np.ndarray:
     return mixed ^ (mixed >> np.uint64(32))
 
 
-def shingle_hashes(text: str | None) -> np.ndarray:
-    """The 5-word shingles of ``text`` in their order, as 64-bit hashes.
+def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
+    """The distinct 5-word shingles of each text as 64-bit hashes, sorted.
 
     ASCII capitals count as small letters. A text of one to four words has its whole word sequence
     as its only shingle; null and blank texts have none.
     """
-    words = (text or "").encode("utf-8", "surrogatepass").lower().split()
-    if len(words) < SHINGLE:
-        return _whole(words)
-    return _mixed(np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words)))
-
-
-def shingle_sets(texts: Iterable[str | None]) -> list[np.ndarray]:
-    """The distinct shingles of each text, sorted."""
-    words = [(text or "").encode("utf-8", "surrogatepass").lower().split() for text in texts]
-    sizes = np.array([len(some) for some in words], dtype=np.int64)
-    starts = np.cumsum(sizes) - sizes
-    mixed = _mixed(np.fromiter(map(xxhash.xxh3_64_intdigest, chain.from_iterable(words)), np.uint64, sizes.sum()))
+    words = Words(texts)
+    mixed, firsts = _mixed(words.hashes()), words.before(words.edges).tolist()
     found = []
-    for some, start, size in zip(words, starts.tolist(), sizes.tolist()):
-        if size < SHINGLE:
-            found.append(_whole(some))
+    for start, end in zip(firsts, firsts[1:]):
+        if end - start >= SHINGLE:
+            found.append(np.sort(mixed[start:end - SHINGLE + 1]))
         else:
-            found.append(np.sort(mixed[start:start + size - SHINGLE + 1]))
+            some = b" ".join(words.data[a:b].tobytes() for a, b in zip(words.starts[start:end], words.ends[start:end]))
+            found.append(np.array([xxhash.xxh3_64_intdigest(some)] if some else [], dtype=np.uint64))
     if not found:
         return []
     every = np.concatenate(found)
@@ -63,32 +139,47 @@ def shingle_sets(texts: Iterable[str | None]) -> list[np.ndarray]:
 
 def shingle_set(text: str | None) -> np.ndarray:
     """The distinct shingles of ``text``, sorted."""
-    return shingle_sets([text])[0]
+    return shingle_sets(_encoded(text))[0]
 
 
-def anchored_windows(text: str | None, width: int, passage: int) -> tuple[np.ndarray, np.ndarray]:
-    """First words and signed hashes of windows of ``width`` words, placed by the text's content.
+def _sliding(pick: np.ufunc, values: np.ndarray, run: int) -> np.ndarray:
+    """The smallest or largest (``pick``) of every ``run`` values in a row."""
+    reach = 1
+    while reach < run:
+        step = min(reach, run - reach)
+        values = pick(values[:-step], values[step:])
+        reach += step
+    return values
+
+
+def windows_of_texts(texts: pa.Array, width: int, passage: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Texts, first words and signed hashes of windows of ``width`` words, placed by content.
 
     A window starts where a shingle's hash is the smallest in some run of ``passage - width + 1``
     window starts. So two texts that share ``passage`` words in a row share a window at least,
     wherever the passage stands in them. ``width`` is a multiple of the shingle's five words.
     """
-    shingles = shingle_hashes(text)
-    starts = len(shingles) - (width - SHINGLE)
-    if starts < 1:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    order, run = shingles[:starts], min(passage - width + 1, starts)
-    runs = starts - run + 1
-    low, high = order[:runs].copy(), np.zeros(starts, np.uint64)
-    for k in range(1, run):
-        np.minimum(low, order[k:k + runs], out=low)
-    for k in range(run):
-        np.maximum(high[k:k + runs], low, out=high[k:k + runs])
-    at = np.flatnonzero(order == high)
+    words = Words(texts)
+    shingles, firsts = _mixed(words.hashes()), words.before(words.edges)
+    found = []
+    for first, count in zip(firsts.tolist(), np.diff(firsts).tolist()):
+        starts = count - width + 1
+        if starts > 0:
+            order, run = shingles[first:first + starts], min(passage - width + 1, starts)
+            low = np.zeros(starts + run - 1, np.uint64)
+            low[run - 1:starts] = _sliding(np.minimum, order, run)
+            found.append(np.flatnonzero(order == _sliding(np.maximum, low, run)) + first)
+    at = np.concatenate(found) if found else np.zeros(0, np.int64)
     name = np.zeros(len(at), dtype=np.uint64)
     for k in range(0, width, SHINGLE):
         name = (name ^ (name >> np.uint64(29)) ^ shingles[at + k]) * _MIX
-    return at, name.view(np.int64)
+    text = np.searchsorted(firsts, at, "right") - 1
+    return text, at - firsts[text], name.view(np.int64)
+
+
+def anchored_windows(text: str | None, width: int, passage: int) -> tuple[np.ndarray, np.ndarray]:
+    """First words and signed hashes of the windows of one text."""
+    return windows_of_texts(_encoded(text), width, passage)[1:]
 
 
 def set_id(shingles: np.ndarray) -> int:

@@ -21,6 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -43,11 +44,11 @@ def bands_for(similarity: float, rows: int, recall: float) -> int:
     return math.ceil(math.log(1 - recall) / math.log(1 - similarity ** rows))
 
 
-def _slices(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """``batches`` in slices of ``SIGNED`` rows, so that few shingle sets are held at a time."""
     for batch in batches:
         for start in range(0, len(batch), SIGNED):
-            yield batch.iloc[start:start + SIGNED]
+            yield batch.slice(start, SIGNED)
 
 
 def signed(units: DataFrame, kind, size: int) -> DataFrame:
@@ -55,20 +56,18 @@ def signed(units: DataFrame, kind, size: int) -> DataFrame:
 
     ``node`` and ``signature`` are null for texts without words.
     """
-    def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in _slices(batches):
-            sets = shingle_sets(part["text"])
+            sets = shingle_sets(part.column("text"))
             signatures = iter(kind.sign([s for s in sets if len(s)], size))
-            # An integer type with nulls: as floats, large names would lose their last digits.
-            yield pd.DataFrame({"doc_id": part["doc_id"].to_numpy(), "unit": part["unit"].to_numpy(),
-                                "n_shingles": [len(s) for s in sets],
-                                "node": pd.array([set_id(s) if len(s) else None for s in sets], dtype="Int64"),
-                                "signature": [next(signatures) if len(s) else None for s in sets]})
+            yield pa.RecordBatch.from_arrays(
+                [part.column("doc_id"), part.column("unit"), pa.array([len(s) for s in sets], pa.int64()),
+                 pa.array([set_id(s) if len(s) else None for s in sets], pa.int64()),
+                 pa.array([next(signatures) if len(s) else None for s in sets], pa.binary())],
+                ["doc_id", "unit", "n_shingles", "node", "signature"])
 
-    # Ids that may be null travel as text for the same reason.
-    return units.select(F.col("doc_id").cast("string"), "unit", "text").mapInPandas(
-        sign, "doc_id string, unit int, n_shingles bigint, node bigint, signature binary"
-    ).withColumn("doc_id", F.col("doc_id").cast("bigint"))
+    return units.select(F.col("doc_id").cast("bigint"), F.col("unit").cast("int"), "text").mapInArrow(
+        sign, "doc_id bigint, unit int, n_shingles bigint, node bigint, signature binary")
 
 
 def _candidate_sets(units: DataFrame, nodes: DataFrame, kind, size: int) -> DataFrame:
@@ -76,15 +75,17 @@ def _candidate_sets(units: DataFrame, nodes: DataFrame, kind, size: int) -> Data
     wanted = nodes.select(F.col("doc_id").alias("_doc"), F.col("unit").alias("_unit"), "node")
     texts = units.join(wanted, (F.col("doc_id") == F.col("_doc")) & (F.col("unit") == F.col("_unit")))
 
-    def shingle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in _slices(batches):
-            sets = zip(part["node"], shingle_sets(part["text"]))
+            sets = zip(part.column("node").to_pylist(), shingle_sets(part.column("text")))
             sets = [(node, s) for node, s in sets if len(s) and set_id(s) == node]
-            yield pd.DataFrame({"node": [node for node, _ in sets], "signature": kind.sign([s for _, s in sets], size),
-                                "shingles": [s.tobytes() for _, s in sets]})
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([node for node, _ in sets], pa.int64()),
+                 pa.array(kind.sign([s for _, s in sets], size), pa.binary()),
+                 pa.array([s.tobytes() for _, s in sets], pa.binary())], ["node", "signature", "shingles"])
 
     return stored(texts.select("node", "text")
-                  .mapInPandas(shingle, "node bigint, signature binary, shingles binary")
+                  .mapInArrow(shingle, "node bigint, signature binary, shingles binary")
                   .dropDuplicates(["node"]))
 
 
@@ -172,7 +173,7 @@ def similar_groups(units: DataFrame, kind, percent: int, rows: int, bands: int)
     width = rows * kind.width
     slices = F.array(*[F.xxhash64(F.lit(i), F.substring("signature", i * width + 1, width))
                        for i in range(bands)])
-    dealt = (named.select("node", "signature").dropDuplicates(["node"])
+    dealt = (named.select("node", "signature").distinct()
              .select("node", F.posexplode(slices).alias("band", "bucket")))
     members = stored(dealt.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("bucket"))).where("n > 1"))
 

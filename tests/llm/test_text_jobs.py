@@ -8,10 +8,14 @@ import random
 import time
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
+import xxhash
+
 import corpus_pipeline
 from tallyflow.llm import document_dedup, line_dedup, paragraph_dedup, quality
 from tallyflow.llm.components import connected_components
-from tallyflow.llm.shingles import anchored_windows, shingle_set
+from tallyflow.llm.shingles import Words, anchored_windows, lines_of_texts, shingle_set
 
 DOCS = "doc_id bigint, text string"
 
@@ -297,6 +301,41 @@ def test_components_of_chains_stars_and_loops(spark):
     assert got == want
 
 
+def test_words_of_many_texts_are_hashed_as_one_by_one():
+    rng = random.Random(3)
+    parts = [" ", "\n", "\t", "\r\n", "\x0b\x0c", "\x1c", "A", "bc", "Def", "four", "É", "seven77", "eight888",
+             "nine99999", "x" * 40]
+    texts = [None, "", "\n", *("".join(rng.choices(parts, k=rng.randrange(40))) for _ in range(2000)), "end", None]
+    for found in (pa.array(texts), pa.array(texts).slice(5, 700), pa.array(texts[:2]), pa.array([], pa.string())):
+        plain = [(text or "").encode() for text in found.to_pylist()]
+        words = Words(found)
+        assert words.hashes().tolist() == [
+            xxhash.xxh3_64_intdigest(word) for text in plain for word in text.lower().split()]
+        assert [[size for _, size in lines] for lines in lines_of_texts(found)] == [
+            [len(line.split()) for line in text.split(b"\n")] for text in plain]
+        assert [[text[:end].count(b"\n") for end, _ in lines] for text, lines in zip(plain, lines_of_texts(found))] == [
+            [*range(text.count(b"\n") + 1)] for text in plain]
+
+
+def test_hashing_texts_together_takes_less_time_than_word_by_word():
+    rng = random.Random(4)
+    some = ["".join(rng.choices("abcdefghij", k=rng.choice([2, 3, 4, 5, 6, 7, 8, 10]))) for _ in range(20_000)]
+    texts = [" ".join(rng.choices(some, k=500)) for _ in range(256)]
+    column = pa.array(texts)
+
+    def seconds(job):
+        times = []
+        for _ in range(7):
+            start = time.process_time()
+            job()
+            times.append(time.process_time() - start)
+        return min(times)
+
+    one_by_one = seconds(lambda: [np.fromiter(map(xxhash.xxh3_64_intdigest, text.encode().lower().split()), np.uint64)
+                                  for text in texts])
+    assert seconds(lambda: Words(column).hashes()) < one_by_one
+
+
 def test_planted_passages_and_edited_paragraphs_are_recalled(spark):
     rng = random.Random(21)
     some = ["".join(rng.choices("abcdefghijklmnop", k=rng.randrange(2, 9))) for _ in range(4000)]
